@@ -1,0 +1,63 @@
+"""Reading and editing the archive of packed tracks."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gantryflow.functions import clock, packed
+from gantryflow.operators.readings import with_parsed
+from gantryflow.sources.tables import read_table
+
+_ARCHIVE_KEYS = ("task_id", "track_date", "car")
+
+
+def unpack_tracks(archive: DataFrame) -> DataFrame:
+    """One typed row per visit of ``station=time|...`` and ``station,...`` tracks.
+
+    ``status`` is ``ok``, ``untimed``, ``bad_time`` or ``malformed``; nothing is dropped but
+    empty pieces.
+    """
+    track, piece, is_timed = F.col("track"), F.col("piece"), F.col("is_timed")
+    pieces = F.when(is_timed, packed.entries(track)).otherwise(F.split(packed.trim_commas(track), ","))
+    rows = archive.withColumn("is_timed", track.contains("=") | track.contains("|")).select(
+        *_ARCHIVE_KEYS, is_timed, F.posexplode(F.array_remove(pieces, "")).alias("index", "piece")
+    )
+    station = F.when(~is_timed, piece).when(packed.is_well_formed(piece), packed.name_of(piece))
+    rows = with_parsed(rows, "monitor_id", station)
+    has_time = is_timed & F.col("monitor_id").isNotNull()
+    rows = with_parsed(rows, "second", F.when(has_time, clock.parse_seconds(packed.value_of(piece))))
+    status = (
+        F.when(~is_timed, "untimed")
+        .when(F.col("monitor_id").isNull(), "malformed")
+        .when(F.col("second").isNull(), "bad_time")
+        .otherwise("ok")
+    )
+    return rows.select(
+        *_ARCHIVE_KEYS,
+        (F.col("index") + 1).alias("entry_no"),
+        status.alias("status"),
+        "monitor_id",
+        clock.timestamp("second").alias("visit_time"),
+    )
+
+
+def overwrite_field(archive: DataFrame, name: str, value: str) -> DataFrame:
+    """Each track with its first entry of that name overwritten, and what the entry held before."""
+    edited = archive.withColumn("new_track", packed.set_field("track", name, value))
+    return edited.select(
+        *_ARCHIVE_KEYS,
+        packed.get_field("track", name).alias("old_value"),
+        "new_track",
+        (~F.col("new_track").eqNullSafe(F.col("track"))).alias("changed"),
+    )
+
+
+def packed_track_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive as one row per visit."""
+    return unpack_tracks(read_table(spark, data_dir, "track_archive"))
+
+
+def packed_track_edit(
+    spark: SparkSession, data_dir: str, station: str = "0000", value: str = "withheld"
+) -> DataFrame:
+    """The archive with the time of each track's first visit to one station withheld."""
+    return overwrite_field(read_table(spark, data_dir, "track_archive"), station, value)
