@@ -102,6 +102,10 @@ class Timelines:
 
         return self._union(lambda plain: plain.withColumn("copy", F.col("copies")), spread)
 
+    def where(self, condition: Column) -> "Timelines":
+        """Only the rows that meet the condition."""
+        return self._map(lambda plain: plain.where(condition), lambda hot: hot.where(condition))
+
     def with_previous(self, *names: str, depth: int = 1) -> "Timelines":
         """Add ``previous_<name>`` from the row before, ``previous2_<name>`` and so on."""
         lags = {

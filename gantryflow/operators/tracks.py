@@ -21,6 +21,17 @@ def car_tracks(passages: DataFrame, by: Sequence[str] = (), keep: Sequence[str]
     return Timelines.of(sightings(passages), (*by, "car"), ("monitor_id", *keep), hot)
 
 
+def arrivals(tracks: Timelines) -> Timelines:
+    """The tracks without further readings at the station where the car just was."""
+    lagged = tracks.with_previous("second", "monitor_id")
+    return lagged.where(_is_arrival())
+
+
+def _is_arrival() -> Column:
+    elsewhere = F.col("monitor_id") != F.col("previous_monitor_id")
+    return opens_session(TRIP_PAUSE_SECONDS) | elsewhere
+
+
 def is_move(back: int = 0, min_seconds: int = 1) -> Column:
     """Whether the row ``back`` rows earlier was reached from another station without a pause."""
     gap = F.col(previous("second", back)) - F.col(previous("second", back + 1))
@@ -46,7 +57,7 @@ def trips(tracks: Timelines) -> DataFrame:
     ``first`` and ``last`` are the trip's outer rows as structs. ``route`` lists its stations with
     immediate repeats written once, and ``stops`` counts them.
     """
-    new_stop = opens_session(TRIP_PAUSE_SECONDS) | F.expr("monitor_id != previous_monitor_id")
+    new_stop = _is_arrival()
     row = F.struct(*tracks.order)
     return tracks.with_sessions("trip_no", TRIP_PAUSE_SECONDS, "monitor_id").summarise(
         "trip_no",

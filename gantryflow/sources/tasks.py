@@ -147,8 +147,3 @@ def number_of_task(tasks: Sequence[Task], name: str) -> Column:
     task_ids = F.lit([task.task_id for task in tasks]).cast("array<bigint>")
     numbers = F.lit([task.number(name) for task in tasks]).cast("array<bigint>")
     return F.map_from_arrays(task_ids, numbers)[F.col("task_id")]
-
-
-def task_partitions(tasks: Sequence[Task]) -> list[str]:
-    """The partitions that hold these tasks' rows in a table partitioned by ``task_id``."""
-    return [f"task_id={task.task_id}" for task in tasks]
