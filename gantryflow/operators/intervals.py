@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 
 
-def quiet_periods(activity: DataFrame, keys: Sequence[str], longer_than: int) -> DataFrame:
+def quiet_periods(
+    activity: DataFrame, keys: Sequence[str], longer_than: int, *ties: Column
+) -> DataFrame:
     """The pauses of more than ``longer_than`` between a key's spells of activity.
 
     A spell runs from ``first`` to ``last`` and holds no such pause itself. Callers reduce the
     events to one spell per clock period of ``longer_than``, so a key has few rows however many
-    events it has. Each pause comes as ``since`` and ``until`` on the spell that ends it.
+    events it has. Each pause comes as ``since`` and ``until`` on the spell that ends it; ``ties``
+    chooses among spells that begin together.
     """
-    earlier = Window.partitionBy(*keys).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("first", *ties)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return activity.withColumns(
         {"since": F.max("last").over(earlier), "until": F.col("first")}
     ).where(F.col("until") - F.col("since") > longer_than)

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from gantryflow.sources import folders
 from gantryflow.sources.tables import literal_rows
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 _PENDING = "pending"
 _PUBLISHED = "published"
 
@@ -25,6 +27,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def replacing(*key: str) -> Merge:
+    """The merge in which a change takes the place of the stored row with the same key."""
+    return lambda stored, changes: stored.join(changes, list(key), "anti").unionByName(changes)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table with one folder per partition and one writer at a time.
@@ -64,9 +71,7 @@ class StoredTable:
                 nothing = self.read([]).drop(*self.partition_by)
                 nothing.write.mode("overwrite").parquet(f"{self.path}/{leaf}")
 
-    def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
+    def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Rewrite the partitions that ``changes`` touches with ``merge(stored rows, changes)``.
 
         ``merge`` must give the same rows when the same changes are applied twice. The merged

@@ -1,0 +1,72 @@
+"""Rows that one micro-batch leaves for the next.
+
+Some live jobs need a key's readings in order, which no built-in streaming operator offers. A keyed
+state function would pull all rows of a hot car, camera or station through one task. These jobs
+instead run the batch operators, which split hot keys, on each micro-batch together with the few
+recent rows that later messages can still affect.
+"""
+
+import json
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gantryflow.functions import clock
+from gantryflow.sources import folders
+from gantryflow.sources.tables import literal_rows
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The least and greatest arrival, in microseconds, of all messages up to a micro-batch."""
+
+    batch_id: int
+    first: int | None
+    last: int | None
+
+
+class Carry:
+    """Two folders used in turn: a micro-batch reads one and writes the other.
+
+    A batch that is repeated after a stop therefore finds its input unchanged.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def progress(self, batch_id: int) -> Progress:
+        """How far the feed had got when this micro-batch finished."""
+        note = folders.read_note(self._spark, f"{self._side(batch_id)}/progress") if batch_id >= 0 else None
+        return Progress(**json.loads(note)) if note else Progress(-1, None, None)
+
+    def latest(self) -> Progress:
+        """The progress of the last finished micro-batch."""
+        return max(self.progress(0), self.progress(1), key=lambda progress: progress.batch_id)
+
+    def advance(self, messages: DataFrame, batch_id: int) -> Progress:
+        """The progress once these messages are taken in too."""
+        before = self.progress(batch_id - 1)
+        arrival = clock.to_micros("received_at")
+        ends = (before.first, before.last, *messages.agg(F.min(arrival), F.max(arrival)).first())
+        known = [end for end in ends if end is not None]
+        return Progress(batch_id, min(known, default=None), max(known, default=None))
+
+    def finish(self, progress: Progress) -> None:
+        """Mark a micro-batch's rows as complete."""
+        note = json.dumps(asdict(progress))
+        folders.write_note(self._spark, f"{self._side(progress.batch_id)}/progress", note)
+
+    def rows(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """What a micro-batch left under this name; nothing before the first one."""
+        if batch_id < 0:
+            return literal_rows(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(f"{self._side(batch_id)}/{name}")
+
+    def leave(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Store rows for the next micro-batch."""
+        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self._side(batch_id)}/{name}")
+
+    def _side(self, batch_id: int) -> str:
+        return f"{self._path}/{'odd' if batch_id % 2 else 'even'}"
