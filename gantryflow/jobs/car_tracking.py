@@ -37,7 +37,7 @@ def timed_tracks(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _last_visits(passages: DataFrame) -> DataFrame:
-    visits = sightings(passages).groupBy("task_id", "car", "monitor_id")
+    visits = sightings(passages).groupBy("car", "monitor_id", "task_id")
     latest = visits.agg(F.max(F.struct("second", "action_time")).alias("visit"))
     return latest.select("task_id", "car", "monitor_id", "visit.*")
 

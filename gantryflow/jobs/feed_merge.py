@@ -7,11 +7,11 @@ from gantryflow.functions.values import null_if_empty, present
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import feed_records
 from gantryflow.sources import folders
-from gantryflow.sources.scratch import new_folder
+from gantryflow.sources.scratch import materialize, new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import PASSAGE_COLUMNS, SCHEMAS, read_tables
 
-IDENTITY = ["monitor_id", "camera_id", "car", "action_time"]
+IDENTITY = ["car", "action_time", "monitor_id", "camera_id"]
 
 _SCHEMA = f"{SCHEMAS['passages']}, origin string, reading_day string"
 
@@ -34,9 +34,9 @@ def latest_readings(messages: DataFrame) -> DataFrame:
 
 
 def _apply(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    replaced = stored.join(readings, IDENTITY, "semi").select(*IDENTITY).distinct()
-    marked = readings.join(replaced.withColumn("origin", F.lit("updated")), IDENTITY, "left")
-    return stored.join(readings, IDENTITY, "anti").unionByName(marked.fillna("inserted", ["origin"]))
+    stored_ones = stored.select(*IDENTITY, F.lit("updated").alias("origin")).distinct()
+    marked = readings.join(stored_ones, IDENTITY, "left").fillna("inserted", ["origin"])
+    return stored.join(readings, IDENTITY, "anti").unionByName(marked)
 
 
 class MergedPassages:
@@ -55,7 +55,7 @@ class MergedPassages:
 
     def merge(self, messages: DataFrame) -> None:
         """Upsert the feed's readings, rewriting only the days that they belong to."""
-        self._table.upsert(_with_reading_day(latest_readings(messages)), _apply)
+        self._table.upsert(materialize(_with_reading_day(latest_readings(messages))), _apply)
 
     def read(self) -> DataFrame:
         """The whole table."""

@@ -14,9 +14,10 @@ from gantryflow.jobs.road_reports import AREA_TOP_ROADS, ROUTE_CONVERSION
 from gantryflow.jobs.station_flow import STATION_FLOW
 from gantryflow.jobs.task_job import TaskJob, TaskRun
 from gantryflow.session import run_together
+from gantryflow.sources.frames import literal_rows
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
-from gantryflow.sources.tables import literal_rows, read_table
+from gantryflow.sources.tables import read_table
 from gantryflow.sources.tasks import TaskError, require_task, to_task, validate_tasks
 
 log = logging.getLogger(__name__)

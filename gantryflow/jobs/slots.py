@@ -12,8 +12,8 @@ from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import read_table
 
-_SCHEMA = "task_id bigint, slot_date date, monitor_id string, range_time string, entries array<string>"
-_KEY = ("task_id", "slot_date", "monitor_id", "range_time")
+_SCHEMA = "task_id bigint, slot_date date, monitor_id string, slot bigint, entries array<string>"
+_KEY = ("slot", "monitor_id", "task_id", "slot_date")
 
 
 def last_visits_in(tracks: DataFrame) -> DataFrame:
@@ -28,8 +28,10 @@ class SlotTable:
     Visits have task_id, car, monitor_id, ``action_time`` as written, and ``second``.
     """
 
+    NAME = "slot_cars"
+
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._table = StoredTable(spark, f"{out_dir}/slot_cars", _SCHEMA, ("task_id", "slot_date"))
+        self._table = StoredTable(spark, f"{out_dir}/{self.NAME}", _SCHEMA, ("task_id", "slot_date"))
 
     def upsert(self, visits: DataFrame) -> None:
         """Insert new slots and extend existing ones; days without new visits are not touched."""
@@ -49,7 +51,7 @@ class SlotTable:
         return self._table.read().select(
             "task_id",
             "monitor_id",
-            "range_time",
+            clock.slot_label("slot").alias("range_time"),
             F.array_join("entries", "|").alias("cars"),
             F.size("entries").cast("long").alias("entry_count"),
         )
@@ -60,7 +62,7 @@ class SlotTable:
             "task_id",
             clock.date_of("second").alias("slot_date"),
             "monitor_id",
-            clock.slot_label("second").alias("range_time"),
+            clock.floor_to("second", clock.SLOT).alias("slot"),
             packed.entry("car", "action_time").alias("entry"),
         )
 

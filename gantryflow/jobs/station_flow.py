@@ -8,8 +8,8 @@ from gantryflow.operators.ranking import top_rows
 from gantryflow.plans.health import health_totals, station_health
 from gantryflow.plans.stations import DETAIL_COLUMNS, fastest_passages
 from gantryflow.session import run_together
+from gantryflow.sources.frames import literal_rows
 from gantryflow.sources.scratch import materialize
-from gantryflow.sources.tables import literal_rows
 from gantryflow.sources.tasks import for_each_task, number_of_task
 
 

@@ -29,31 +29,35 @@ def count_between(periods: DataFrame, events: DataFrame, key: str, name: str) ->
     """For each distinct period, count its key's events strictly between ``since`` and ``until``.
 
     No period is paired with its events. The count is a difference of two running totals, each
-    the sum of one over the key's earlier days and one over the seconds of the day itself, so a
-    busy key is sorted one day at a time.
+    the sum of one over the key's earlier hours and one over the seconds of the hour itself.
+    Events are counted per second only in the hours in which some period begins or ends.
     """
-    counts = (
-        events.join(periods.select(key).distinct(), key, "semi")
-        .groupBy(key, "second")
-        .agg(F.count("*").alias("events"))
-        .withColumn("day", clock.floor_to("second", clock.DAY))
-    )
-    daily_counts = counts.groupBy(key, F.col("day").alias("second")).agg(
-        F.sum("events").alias("events")
-    )
+    hour = clock.floor_to("second", clock.HOUR)
     ends = F.array(
         F.struct((F.col("until") - 1).alias("second"), F.lit(1).alias("sign")),
         F.struct(F.col("since").alias("second"), F.lit(-1).alias("sign")),
     )
-    probes = periods.select("*", F.inline(ends)).withColumn("day", clock.floor_to("second", clock.DAY))
-    daily_probes = probes.withColumn("second", F.col("day") - 1).drop("day")
+    probes = periods.select("*", F.inline(ends)).withColumn("hour", hour)
+    probed_hours = probes.select(key, "hour", F.lit(True).alias("probed")).distinct()
 
-    rows = counts
-    for more in (daily_counts, probes, daily_probes):
-        rows = rows.unionByName(more, allowMissingColumns=True)
-    so_far = F.sum("events").over(Window.partitionBy(key, "day").orderBy("second"))
+    # Rows without an hour make up a key's hourly level; the others that of one hour's seconds.
+    def on_both_levels(rows: DataFrame, hourly_position: Column) -> DataFrame:
+        hourly = F.struct(F.lit(None).alias("level"), hourly_position.alias("position"))
+        inside = F.struct(F.col("hour").alias("level"), F.col("second").alias("position"))
+        return rows.select("*", F.inline(F.array(hourly, inside)))
+
+    marked = events.select(key, "second", hour.alias("hour")).join(probed_hours, [key, "hour"], "left")
+    counts = (
+        on_both_levels(marked, F.col("hour"))
+        .where(F.col("level").isNull() | F.col("probed"))
+        .groupBy(key, "level", "position")
+        .agg(F.count("*").alias("events"))
+    )
+    so_far = F.sum("events").over(Window.partitionBy(key, "level").orderBy("position"))
     return (
-        rows.withColumn("so_far", F.coalesce(so_far, F.lit(0)))
+        on_both_levels(probes, F.col("hour") - 1)
+        .unionByName(counts, allowMissingColumns=True)
+        .withColumn("so_far", F.coalesce(so_far, F.lit(0)))
         .where(F.col("sign").isNotNull())
         .groupBy(*periods.columns)
         .agg(F.sum(F.col("sign") * F.col("so_far")).alias(name))

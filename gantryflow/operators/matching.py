@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantryflow.operators.timelines import Timelines
-from gantryflow.sources.tables import literal_rows
+from gantryflow.sources.frames import literal_rows
 
 
 def route_steps(spark: SparkSession, routes: Mapping[int, Sequence[str]]) -> DataFrame:

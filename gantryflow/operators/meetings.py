@@ -4,7 +4,7 @@ Pairing everyone who crosses a crowded station within minutes grows with the squ
 traffic. Three exact reductions avoid that:
 
 * A car's readings at a station shrink to one *stay* per time cell, with its first and last
-  second. Stays are only ever compared with those of the same and the two adjacent cells.
+  second. Stays are only ever compared with those of the same or an adjacent cell.
 * A pair that must meet at k stations also meets outside any k - 1 of them. Up to k - 1 crowded
   stations therefore propose no pairs; they are only looked up for pairs found elsewhere.
 * A lookup starts from the car with fewer stays, so a plate that is seen everywhere is never
@@ -16,39 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.functions import clock
+from gantryflow.functions.values import ColumnOrName
 from gantryflow.sources.scratch import materialize
 
 MEETING_SECONDS = 300
 
-
-def _crowded_stations(stays: DataFrame, at_most: int) -> list[str]:
-    """The stations that would each propose more pairs than half of all the rest together."""
-    cells = stays.groupBy("monitor_id", "cell").agg(F.pow(F.count("*"), 2).alias("pairs"))
-    loads = cells.rollup("monitor_id").agg(F.sum("pairs").alias("pairs"))
-    heaviest = loads.orderBy(F.desc("pairs"), F.asc_nulls_first("monitor_id")).take(at_most + 1)
-    if not heaviest:
-        return []
-    everything, *stations = heaviest
-    while stations and 2 * stations[-1].pairs <= everything.pairs - sum(s.pairs for s in stations):
-        stations.pop()
-    return [station.monitor_id for station in stations]
-
-
-def _side(stays: DataFrame, name: str) -> DataFrame:
-    """The stays with ``car`` renamed to ``name`` and their other own columns prefixed with it."""
-    own = [column for column in stays.columns if column not in ("car", "monitor_id", "cell")]
-    return stays.withColumnsRenamed({"car": name} | {column: f"{name}_{column}" for column in own})
-
-
-def _with_adjacent_cells(stays: DataFrame) -> DataFrame:
-    cell = F.col("cell")
-    return stays.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
-
-
-def _close(a: str, b: str, gap: int) -> Column:
-    return (F.col(f"{a}_first") - F.col(f"{b}_last") <= gap) & (
-        F.col(f"{b}_first") - F.col(f"{a}_last") <= gap
-    )
+_PAIR = ["car_a", "car_b"]
 
 
 @dataclass(frozen=True)
@@ -61,88 +35,107 @@ class Meetings:
     @classmethod
     def of(cls, sightings: DataFrame, gap: int = MEETING_SECONDS) -> "Meetings":
         """Prepare the meetings among these sightings."""
-        stays = sightings.groupBy("car", "monitor_id", cls.cell_of(F.col("second"), gap)).agg(
+        cell = clock.floor_to("second", gap).alias("cell")
+        stays = sightings.groupBy("car", "monitor_id", cell).agg(
             F.min("second").alias("first"), F.max("second").alias("last")
         )
         return cls(materialize(stays), gap)
 
-    @staticmethod
-    def cell_of(second: Column, gap: int) -> Column:
+    def cell_of(self, second: ColumnOrName) -> Column:
         """The time cell of a reading."""
-        return F.floor(second / gap).alias("cell")
+        return clock.floor_to(second, self.gap).alias("cell")
 
     def pairs(self, min_stations: int, involving: DataFrame | None = None) -> DataFrame:
-        """The pairs that meet at ``min_stations`` or more, each once, with their ``stations``.
+        """The pairs ``car_a`` < ``car_b`` that meet at enough stations, with these ``stations``.
 
-        ``light`` is the car with fewer stays and ``heavy`` the other. ``involving`` limits the
-        pairs to those with at least one of its distinct cars.
+        ``involving`` limits them to the pairs with at least one of its cars.
         """
-        crowded = _crowded_stations(self.stays, min_stations - 1)
-        position = F.array_position(F.lit(crowded).cast("array<string>"), F.col("monitor_id"))
-        crowded_bit = F.when(position > 0, F.pow(2, position - 1).cast("long")).otherwise(0)
-
-        cars = (
-            self.stays.groupBy("car")
-            .agg(F.count("*").alias("stays"), F.bit_or(crowded_bit).alias("crowded"))
-            .where(F.col("stays") >= min_stations)
-        )
-        if involving is None:
-            cars = cars.withColumn("wanted", F.lit(True))
-        else:
-            wanted = involving.select("car", F.lit(True).alias("wanted"))
-            cars = cars.join(wanted, "car", "left").fillna(False, ["wanted"])
-
+        crowded = self.crowded_stations(min_stations - 1)
         is_crowded = F.col("monitor_id").isin(crowded)
-        candidates = self._propose(self.stays.where(~is_crowded).join(cars, "car")).where(
-            F.size("stations") + F.bit_count("crowded") >= min_stations
-        )
-        if crowded:
-            candidates = self._add_stations(candidates, self.stays.where(is_crowded))
-        return candidates.where(F.size("stations") >= min_stations).select(
-            "light", "heavy", F.sort_array("stations").alias("stations")
-        )
+        found = self._propose(self.stays.where(~is_crowded), involving)
+        pairs = _with_stations(found, min_stations - len(crowded))
+        if not crowded:
+            return pairs
+        candidates = materialize(pairs)
+        places = candidates.select(*_PAIR, F.explode(F.lit(crowded)).alias("monitor_id"))
+        confirmed = self._look_up(places, self.stays.where(is_crowded))
+        return _with_stations(_places_of(candidates).union(confirmed.select(*places.columns)), min_stations)
 
     def stays_of(self, pairs: DataFrame) -> DataFrame:
-        """Every two stays in which one of these ``pairs`` meets, with both firsts and lasts."""
-        places = pairs.select("light", "heavy", F.explode("stations").alias("monitor_id"))
-        light = places.join(_side(self.stays, "light"), ["light", "monitor_id"])
-        both = _with_adjacent_cells(light).join(
-            _side(self.stays, "heavy"), ["heavy", "monitor_id", "cell"]
-        )
-        return both.where(_close("light", "heavy", self.gap)).drop("cell")
+        """Every two stays in which one of these ``pairs`` meets.
 
-    def _propose(self, stays: DataFrame) -> DataFrame:
-        """The pairs that meet in these stays, with the ``crowded`` stations that both cars use."""
-        a, b = F.col("a"), F.col("b")
-        a_is_light = (F.col("a_stays") < F.col("b_stays")) | (
-            (F.col("a_stays") == F.col("b_stays")) & (a < b)
-        )
+        The car with fewer stays at the station is ``light``, with ``light_first`` and
+        ``light_last``; the other is ``heavy`` likewise.
+        """
+        cars = pairs.select(F.explode(F.array(*_PAIR)).alias("car"))
+        return self._look_up(_places_of(pairs), materialize(self.stays.join(cars, "car", "semi")))
+
+    def crowded_stations(self, at_most: int) -> list[str]:
+        """The stations that would each propose more pairs than half of all the rest together."""
+        days = self.stays.groupBy("monitor_id", clock.floor_to("cell", clock.DAY)).count()
+        loads = days.rollup("monitor_id").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+        heaviest = loads.orderBy(F.desc("pairs"), F.asc_nulls_first("monitor_id")).take(at_most + 1)
+        if not heaviest:
+            return []
+        everything, *stations = heaviest
+        while stations and 2 * stations[-1].pairs <= everything.pairs - sum(s.pairs for s in stations):
+            stations.pop()
+        return [station.monitor_id for station in stations]
+
+    def _propose(self, stays: DataFrame, involving: DataFrame | None) -> DataFrame:
+        """The pair and station of every meeting in these stays."""
+        if involving is None:
+            probes = self._in_cells(stays, (0, 1))
+            in_order = F.struct("a_first", "a") < F.struct("b_first", "b")
+        else:
+            probes = self._in_cells(stays.join(involving, "car", "semi"), (-1, 0, 1))
+            in_order = F.lit(True)
         return (
-            _side(_with_adjacent_cells(stays.where("wanted")), "a")
-            .join(_side(stays, "b"), ["monitor_id", "cell"])
-            .where(_close("a", "b", self.gap) & (a_is_light | ~F.col("b_wanted")))
-            .select(
-                F.when(a_is_light, a).otherwise(b).alias("light"),
-                F.when(a_is_light, b).otherwise(a).alias("heavy"),
-                F.col("a_crowded").bitwiseAND(F.col("b_crowded")).alias("crowded"),
-                "monitor_id",
-            )
-            .groupBy("light", "heavy", "crowded")
-            .agg(F.collect_set("monitor_id").alias("stations"))
+            _side(probes, "a")
+            .join(_side(stays, "b"), ["spot", "monitor_id", "cell"])
+            .where(in_order & (F.col("a") != F.col("b")) & self._close("a", "b"))
+            .select(F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id")
         )
 
-    def _add_stations(self, candidates: DataFrame, crowded_stays: DataFrame) -> DataFrame:
-        """Extend each candidate's ``stations`` by the crowded ones at which it meets too."""
-        probes = candidates.where(F.col("crowded") != 0).select("light", "heavy")
-        met = (
-            probes.join(_side(crowded_stays, "light"), "light")
-            .join(_side(_with_adjacent_cells(crowded_stays), "heavy"), ["heavy", "monitor_id", "cell"])
-            .where(_close("light", "heavy", self.gap))
-            .select("light", "heavy", "monitor_id")
-        )
+    def _look_up(self, places: DataFrame, stays: DataFrame) -> DataFrame:
+        """The stays in which each pair meets at the station named with it."""
+        weights = stays.groupBy("car", "monitor_id").count()
+        for car in _PAIR:
+            places = places.join(weights.toDF(car, "monitor_id", f"{car}_stays"), [car, "monitor_id"])
+        a_is_light = F.col("car_a_stays") <= F.col("car_b_stays")
+        probes = places.select(
+            *_PAIR,
+            F.when(a_is_light, F.col("car_a")).otherwise(F.col("car_b")).alias("car"),
+            F.when(a_is_light, F.col("car_b")).otherwise(F.col("car_a")).alias("heavy"),
+            "monitor_id",
+        ).join(stays, ["car", "monitor_id"])
         return (
-            candidates.select("light", "heavy", F.explode("stations").alias("monitor_id"))
-            .unionByName(met)
-            .groupBy("light", "heavy")
-            .agg(F.collect_set("monitor_id").alias("stations"))
+            _side(self._in_cells(probes, (-1, 0, 1)), "light")
+            .join(_side(stays, "heavy"), ["spot", "heavy", "monitor_id", "cell"])
+            .where(self._close("light", "heavy"))
+            .drop("spot", "cell")
         )
+
+    def _in_cells(self, stays: DataFrame, shifts: tuple[int, ...]) -> DataFrame:
+        cells = F.array(*(F.col("cell") + shift * self.gap for shift in shifts))
+        return stays.withColumn("cell", F.explode(cells))
+
+    def _close(self, a: str, b: str) -> Column:
+        a_after_b = F.col(f"{a}_first") - F.col(f"{b}_last")
+        b_after_a = F.col(f"{b}_first") - F.col(f"{a}_last")
+        return F.greatest(a_after_b, b_after_a) <= self.gap
+
+
+def _side(stays: DataFrame, name: str) -> DataFrame:
+    """The stays as one side of a join. ``spot`` leads the keys because numbers sort faster."""
+    renamed = stays.withColumnsRenamed({"car": name, "first": f"{name}_first", "last": f"{name}_last"})
+    return renamed.withColumn("spot", F.xxhash64("monitor_id", "cell"))
+
+
+def _places_of(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_PAIR, F.explode("stations").alias("monitor_id"))
+
+
+def _with_stations(places: DataFrame, at_least: int) -> DataFrame:
+    pairs = places.groupBy(*_PAIR).agg(F.sort_array(F.collect_set("monitor_id")).alias("stations"))
+    return pairs.where(F.size("stations") >= at_least)

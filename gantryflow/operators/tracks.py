@@ -18,7 +18,7 @@ def car_tracks(passages: DataFrame, by: Sequence[str] = (), keep: Sequence[str]
     further columns to carry along, which also break remaining ties.
     """
     hot = find_hot_keys(passages, "car")
-    return Timelines.of(sightings(passages), (*by, "car"), ("monitor_id", *keep), hot)
+    return Timelines.of(sightings(passages), ("car", *by), ("monitor_id", *keep), hot)
 
 
 def arrivals(tracks: Timelines) -> Timelines:

@@ -14,6 +14,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL states this result; random draws, estimates and learned models have none."""
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The named statement, complete with those it selects from."""
     text = _files()[name].read_text(encoding="utf-8").strip()

@@ -9,7 +9,8 @@ from gantryflow.functions import clock
 from gantryflow.functions.values import ID_WIDTHS, parse_int, total, zero_pad
 from gantryflow.operators.readings import sightings, with_second, with_speed
 from gantryflow.operators.timelines import Fold, Timelines, find_hot_keys
-from gantryflow.sources.tables import PASSAGE_COLUMNS, literal_rows, read_table, read_tables
+from gantryflow.sources.frames import literal_rows
+from gantryflow.sources.tables import PASSAGE_COLUMNS, read_table, read_tables
 
 # What a well-formed id or plate looks like.
 _SHAPES = {

@@ -2,15 +2,17 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, packed
 from gantryflow.functions.values import present
 from gantryflow.operators.meetings import MEETING_SECONDS, Meetings
+from gantryflow.operators.neighbours import look_around
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import sightings
 from gantryflow.operators.similarity import similar_owners
+from gantryflow.operators.timelines import find_hot_keys
 from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import read_table, read_tables
 from gantryflow.sources.watchlist import current_plates
@@ -40,8 +42,8 @@ def list_slot_cars(passages: DataFrame) -> DataFrame:
 def find_following_pairs(passages: DataFrame, min_stations: int = 3) -> DataFrame:
     """The pairs of cars that pass several stations within five minutes of each other."""
     return Meetings.of(sightings(passages)).pairs(min_stations).select(
-        F.least("light", "heavy").alias("car_a"),
-        F.greatest("light", "heavy").alias("car_b"),
+        "car_a",
+        "car_b",
         F.size("stations").cast("long").alias("shared_stations"),
         F.array_join("stations", ",").alias("stations"),
     )
@@ -61,17 +63,17 @@ def rank_followers(
     def follows(behind: str, ahead: str) -> Column:
         return F.struct(
             F.col(ahead).alias("car"),
-            Meetings.cell_of(F.col(f"{ahead}_first"), meetings.gap),
+            meetings.cell_of(f"{ahead}_first"),
             F.col(behind).alias("follower"),
             F.col(f"{behind}_first").alias("first"),
             F.col(f"{behind}_last").alias("last"),
         )
 
     either_way = F.inline(F.array(follows("light", "heavy"), follows("heavy", "light")))
-    stays = meetings.stays_of(meetings.pairs(min_stations, listed)).select("monitor_id", either_way)
+    stays = meetings.stays_of(materialize(meetings.pairs(min_stations, listed))).select("monitor_id", either_way)
     seen = (
         sightings(passages.join(listed, "car", "semi"))
-        .select("car", "monitor_id", "second", Meetings.cell_of(F.col("second"), meetings.gap))
+        .select("car", "monitor_id", "second", meetings.cell_of("second"))
         .distinct()
     )
     first, last = ((F.col(end) - F.col("second")).between(1, meetings.gap) for end in ("first", "last"))
@@ -89,71 +91,16 @@ def rank_followers(
     return ranked.select("listed_car", "place", "follower", "followed_sightings", "stations")
 
 
-def _in_blocks(rows: DataFrame, reach: int) -> DataFrame:
-    """Put each row into its block of time, and as a ``guest`` into a block within reach."""
-    width = 48 * reach
-    blocks = F.array(*(clock.floor_to(F.col("second") + shift, width) for shift in (-reach, reach)))
-    return rows.withColumn("block", F.explode(F.array_distinct(blocks))).withColumn(
-        "guest", F.col("block") != clock.floor_to("second", width)
-    )
-
-
-def _sum_around(value: Column, by_second: WindowSpec, reach: int) -> Column:
-    """A sliding sum from two running sums, because Spark re-adds a sliding frame for every row."""
-    upper, lower = (
-        F.sum(value).over(by_second.rangeBetween(Window.unboundedPreceding, end))
-        for end in (reach, -reach - 1)
-    )
-    return upper - F.coalesce(lower, F.lit(0))
-
-
-def _station_seconds(seen: DataFrame, reach: int) -> DataFrame:
-    """Per station and occupied second: the sightings ``around`` it and two cars that went before.
-
-    ``ahead`` is the latest earlier sighting, and ``other_ahead`` the latest of any other car than
-    that. Only the two smallest plates of a second can be either.
-    """
-    second = ["monitor_id", "second"]
-    counts = seen.groupBy(*second).count()
-    rows = _in_blocks(top_rows(seen, second, ["car"], 2).join(counts, second), reach)
-    block = Window.partitionBy("monitor_id", "block")
-    in_order = block.orderBy("second", F.desc("car"))
-    before = F.lag(F.struct("second", "car")).over(in_order)
-    other_car = F.when(F.col("ahead.car") != F.col("car"), F.col("ahead"))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    once = F.when(F.col("place") == 1, F.col("count"))
-    return (
-        rows.withColumn("ahead", before)
-        .withColumn("other_ahead", F.last(other_car, ignorenulls=True).over(earlier))
-        .withColumn("around", _sum_around(once, block.orderBy("second"), reach))
-        .where(~F.col("guest") & (F.col("place") == F.least("count", F.lit(2))))
-        .select(*second, "around", "ahead", "other_ahead")
-    )
-
-
 def count_companions(passages: DataFrame, reach: int = MEETING_SECONDS) -> DataFrame:
-    """For every sighting, how many sightings of other cars are near it, and the car just ahead.
-
-    No two sightings are paired: the count is the station's traffic around that second, less the
-    car's own sightings around it.
-    """
-    seen = sightings(passages).select("monitor_id", "second", "car").distinct()
-    own_track = Window.partitionBy("monitor_id", "car", "block").orderBy("second")
-    rows = (
-        _in_blocks(seen, reach)
-        .withColumn("own", _sum_around(F.lit(1), own_track, reach))
-        .where(~F.col("guest"))
-        .join(_station_seconds(seen, reach), ["monitor_id", "second"])
-    )
-    ahead = F.when(F.col("ahead.car") != F.col("car"), F.col("ahead")).otherwise(F.col("other_ahead"))
-    behind = F.col("second") - ahead["second"]
-    return rows.select(
+    """For every sighting, how many sightings of other cars are near it, and the car just ahead."""
+    seen = sightings(passages).select("monitor_id", "second", "car")
+    return look_around(seen, reach, find_hot_keys(passages, "monitor_id")).select(
         "monitor_id",
         clock.timestamp("second").alias("event_time"),
         "car",
-        (F.col("around") - F.col("own")).alias("companions"),
-        F.when(behind <= reach, ahead["car"]).alias("car_ahead"),
-        F.when(behind <= reach, behind).alias("seconds_behind"),
+        "companions",
+        F.col("ahead.car").alias("car_ahead"),
+        (F.col("second") - F.col("ahead.second")).alias("seconds_behind"),
     )
 
 

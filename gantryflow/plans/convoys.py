@@ -16,7 +16,7 @@ from gantryflow.sources.tables import read_table
 def group_linked_cars(passages: DataFrame, min_stations: int = 5) -> DataFrame:
     """The groups that cars form, directly or through others, by meeting at many stations."""
     links = Meetings.of(sightings(passages)).pairs(min_stations)
-    groups = connected_components(links.withColumnsRenamed({"light": "source", "heavy": "target"}))
+    groups = connected_components(links.withColumnsRenamed({"car_a": "source", "car_b": "target"}))
     return groups.select(
         F.col("node").alias("car"), "group_id", "group_size", F.col("degree").alias("links")
     )

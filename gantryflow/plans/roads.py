@@ -10,8 +10,9 @@ from gantryflow.functions.values import flow_level, null_if_empty, present
 from gantryflow.operators.histograms import count_stations, merge_histograms, pack_histograms
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import with_speed
+from gantryflow.sources.frames import literal_rows
 from gantryflow.sources.scratch import new_folder
-from gantryflow.sources.tables import literal_rows, read_table, read_tables
+from gantryflow.sources.tables import read_table, read_tables
 
 
 def top_roads(

@@ -12,7 +12,8 @@ from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import sightings
 from gantryflow.operators.timelines import previous
 from gantryflow.operators.tracks import car_tracks, is_move
-from gantryflow.sources.tables import literal_rows, read_table, read_tables
+from gantryflow.sources.frames import literal_rows
+from gantryflow.sources.tables import read_table, read_tables
 from gantryflow.sources.tasks import Task, passages_of_tasks, valid_tasks
 
 
@@ -107,7 +108,7 @@ def funnel_routes(passages: DataFrame, tasks: Sequence[Task], limit: int = 1800)
     stopped_at = (
         on_route.join(steps, ["task_id", "monitor_id"])
         .withColumn("block", F.explode(F.array_distinct(blocks)))
-        .groupBy("task_id", "car", "block")
+        .groupBy("car", "block", "task_id")
         .agg(F.sort_array(F.collect_set(visit)).alias("visits"))
         .groupBy("task_id", "car")
         .agg(F.max(_depth_within(F.col("visits"), limit)).alias("step"))

@@ -10,7 +10,8 @@ from gantryflow.functions import clock
 from gantryflow.functions.values import present
 from gantryflow.operators.readings import timed
 from gantryflow.plans.stations import summarise_stations
-from gantryflow.sources.tables import PASSAGE_COLUMNS, literal_rows, read_tables
+from gantryflow.sources.frames import literal_rows
+from gantryflow.sources.tables import PASSAGE_COLUMNS, read_tables
 from gantryflow.sources.tasks import (
     VEHICLE_PARAMETERS,
     Task,

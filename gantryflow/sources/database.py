@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.session import SETTINGS_PREFIX, setting
-from gantryflow.sources.store import cached
+from gantryflow.sources.frames import cached
 
 # Written tables carry this column, so that several tasks can read them back side by side.
 SHARD = "shard"
@@ -59,8 +59,13 @@ class Database:
             return rows
         return reader.options(partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS).load().drop(SHARD)
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's content in one transaction, creating the table if need be."""
+    def replace(self, table: str, rows: DataFrame, task_id: int | None = None) -> None:
+        """Make ``rows`` the content of the table, or of one task's part of it.
+
+        The executors fill a staging table, and one transaction then swaps the rows, so readers
+        never see half a report. The table is created if need be.
+        """
+        scope = "" if task_id is None else f" WHERE {self._quoted('task_id')} = {task_id:d}"
         sharded = rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns), F.lit(SHARDS)))
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
         if not self.has_table(table):
@@ -68,7 +73,7 @@ class Database:
         self._write(staging, sharded.limit(0), "errorifexists")
         try:
             self._fill(staging, sharded)
-            self._transact(f"DELETE FROM {table}", f"INSERT INTO {table} SELECT * FROM {staging}")
+            self._transact(f"DELETE FROM {table}{scope}", f"INSERT INTO {table} SELECT * FROM {staging}")
         finally:
             self._transact(f"DROP TABLE {staging}")
 
@@ -82,6 +87,11 @@ class Database:
                     return
         raise RuntimeError(f"{staging} does not hold the {expected} rows that were written to it")
 
+    def _quoted(self, column: str) -> str:
+        with self._connection() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        return f"{quote}{column}{quote}"
+
     def _count(self, table: str) -> int:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
@@ -111,4 +121,4 @@ class Database:
     def _options(self) -> dict[str, str]:
         options = {"url": self.url, "user": self.user, "password": self.password}
         given = {name: value for name, value in options.items() if value is not None}
-        return {**given, "numPartitions": str(self.connections)}
+        return {**given, "numPartitions": str(self.connections), "preferTimestampNTZ": "true"}

@@ -1,7 +1,6 @@
 """Stored results: plain partitioned Parquet tables, written so that reruns are harmless."""
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gantryflow.sources import folders
-from gantryflow.sources.tables import literal_rows
+from gantryflow.sources.frames import literal_rows, with_schema
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -17,16 +16,6 @@ _PENDING = "pending"
 _PUBLISHED = "published"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while several actions use them. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def replacing(*key: str) -> Merge:
     """The merge in which a change takes the place of the stored row with the same key."""
     return lambda stored, changes: stored.join(changes, list(key), "anti").unionByName(changes)
@@ -79,15 +68,16 @@ class StoredTable:
         that was cut off is finished by the next upsert, so a stop at any point loses nothing.
         """
         self._publish_staged()
-        if not folders.exists(self.spark, self.path):
-            self.write(self._clustered(merge(self.read([]), changes)))
-            return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            if not touched:
+        overwritten = []
+        if folders.exists(self.spark, self.path):
+            if not (touched := self.partitions_of(changes)):
                 return
-            merged = merge(self.read(touched), changes)
-            self._save(self._clustered(merged), self._staging.path, "static")
+            overwritten = [partition for partition in touched if self.partitions(partition)]
+        merged = self._clustered(merge(self.read(overwritten), changes))
+        if not overwritten:
+            self.write(merged)
+            return
+        self._save(merged, self._staging.path, "static")
         folders.write_note(self.spark, self._staging_note, _PENDING)
         self._publish_staged()
 
@@ -122,7 +112,6 @@ class StoredTable:
         return rows.hint("rebalance", *self.partition_by)
 
     def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        fields = StructType.fromDDL(self.schema)
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
+        typed = with_schema(rows, StructType.fromDDL(self.schema))
         writer = typed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(path)

@@ -1,12 +1,12 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gantryflow.session import setting
+from gantryflow.sources.database import Database
+from gantryflow.sources.frames import with_schema
+
 PASSAGE_COLUMNS = (
     "action_date",
     "monitor_id",
@@ -41,26 +41,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    source = setting(spark, f"table.{name}", table_path(data_dir, name))
+    match source.split(":", 1):
+        case ["catalog", table]:
+            return spark.table(table)
+        case ["database", table]:
+            return Database.from_settings(spark).read(table)
+    return spark.read.parquet(source)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+    """Read an input table with its declared schema; a missing column is an error.
 
-    A missing column is an error, because Spark would silently fill it with nulls.
+    The table lies in the data folder unless ``spark.gantryflow.table.<name>`` names another
+    Parquet path, a table of the session (``catalog:<table>``) or one of the relational database
+    (``database:<table>``).
     """
-    schema = StructType.fromDDL(SCHEMAS[name])
-    path = table_path(data_dir, name)
-    stored = {found.lower() for found in spark.read.parquet(path).columns}
-    if missing := [wanted for wanted in schema.names if wanted not in stored]:
+    stored = _stored_table(spark, data_dir, name)
+    declared = StructType.fromDDL(SCHEMAS[name])
+    found = {column.lower() for column in stored.columns}
+    if missing := [column for column in declared.names if column not in found]:
         raise MissingColumnError(f"table {name} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path)
+    return with_schema(stored, declared)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Parameters as a DataFrame whose size Spark knows and that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions.values import present
 from gantryflow.sources import folders
-from gantryflow.sources.tables import literal_rows
+from gantryflow.sources.frames import literal_rows
 
 _PREFIX = "saved_at="
 

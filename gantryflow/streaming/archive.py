@@ -92,9 +92,9 @@ class FirstDeliveries(LiveJob):
 
 def stream_feed_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive the feed up to now and return every message, good or quarantined."""
-    return FeedArchive(spark, Feed.from_settings(spark, data_dir), out_dir).catch_up()
+    return FeedArchive(spark, Feed.from_settings(spark, data_dir), out_dir).run()
 
 
 def stream_first_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feed up to now without the copies that were sent again."""
-    return FirstDeliveries(spark, Feed.from_settings(spark, data_dir), out_dir).catch_up()
+    return FirstDeliveries(spark, Feed.from_settings(spark, data_dir), out_dir).run()

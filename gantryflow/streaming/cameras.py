@@ -1,58 +1,77 @@
 """Live alerts about registered cameras that have gone quiet."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gantryflow.functions import clock
 from gantryflow.operators.intervals import quiet_periods
 from gantryflow.operators.readings import feed_records
 from gantryflow.plans.health import CAMERA, registered_cameras
 from gantryflow.session import run_together
-from gantryflow.sources.store import cached
 from gantryflow.sources.tables import read_table
-from gantryflow.streaming.carry import Carry, Progress
+from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
 
 SILENCE_MICROS = 1800 * clock.MICROS
 
-_SPELLS = "monitor_id string, camera_id string, first bigint, last bigint"
 _SILENCES = (
     "monitor_id string, camera_id string, silent_from timestamp_ntz, silent_until timestamp_ntz, "
     "recovered boolean"
 )
 
 
-class CameraSilence(LiveJob):
+class CameraSilence(CarryingJob):
     """Watches for cameras that send nothing for more than half an hour.
 
-    A silence is appended to ``alerts`` as soon as the rest of the feed has moved on by that long,
-    and to ``silences`` once it is over.
+    A silence is appended to ``silence_alerts`` as soon as the rest of the feed has moved on by
+    that long, and to ``silences`` once it is over. The job carries spells of activity per camera.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, registry: DataFrame, out_dir: str | None = None):
+    carried_schema = "monitor_id string, camera_id string, first bigint, last bigint"
+
+    def __init__(
+        self, spark: SparkSession, feed: Feed, registry: DataFrame, out_dir: str | None = None
+    ):
         super().__init__(spark, feed, out_dir)
         self._cameras = registered_cameras(registry).select(*CAMERA)
-        self.alerts = self.batch_log("alerts", _SILENCES)
-        self._ended = self.batch_log("silences", _SILENCES)
-        self._carry = Carry(spark, f"{self.out_dir}/carry")
+        self.alerts = self.batch_log("silence_alerts", _SILENCES)
+        self.silences = self.batch_log("silences", _SILENCES)
+
+    def reduce(self, messages: DataFrame) -> DataFrame:
+        return (
+            feed_records(messages)
+            .withColumn("arrival", clock.to_micros("received_at"))
+            .groupBy(*CAMERA, clock.floor_to("arrival", SILENCE_MICROS))
+            .agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
+            .join(self._cameras, list(CAMERA), "semi")
+        )
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"silences": messages.writeStream.foreachBatch(self._take_in)}
+    def publish(self, rows: DataFrame, progress: Progress) -> None:
+        silences = self._silences(rows, progress)
+        checked_up_to = F.lit(self.progress_at(progress.batch_id - 1).last)
+        is_known = (F.col("since") + SILENCE_MICROS < checked_up_to).eqNullSafe(True)
+        is_over = F.col("until") < self.all_arrived_before(progress)
+        run_together(
+            self.spark,
+            lambda: self.alerts.append(silences.where(~is_known), progress.batch_id),
+            lambda: self.silences.append(silences.where(is_over), progress.batch_id),
+        )
+
+    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        """All that is settled becomes one spell from the start of the feed."""
+        is_settled = F.col("first") < self.all_arrived_before(progress)
+        first = F.when(is_settled, F.lit(progress.first)).otherwise(F.col("first"))
+        return rows.groupBy(*CAMERA, first.alias("first")).agg(F.max("last").alias("last"))
 
     def result(self) -> DataFrame:
-        progress = self._carry.latest()
-        spells = self._carry.rows("spells", _SPELLS, progress.batch_id)
-        ended = self._ended.read()
-        return ended.union(self._silences(spells, progress).select(*ended.columns))
+        progress, over = self.latest(), self.silences.read()
+        unsettled = self._silences(self.carried(progress.batch_id), progress)
+        return over.union(unsettled.select(*over.columns))
 
     def _silences(self, spells: DataFrame, progress: Progress) -> DataFrame:
-        """The long pauses between a camera's spells of activity and the two ends of the feed."""
-        ends = F.lit([progress.first, progress.last]).cast("array<bigint>")
-        bounds = self._cameras.withColumn("first", F.explode(ends)).withColumn("last", F.col("first"))
+        """The long pauses between a camera's spells and the two ends of the feed."""
+        ends = F.explode(F.lit([progress.first, progress.last]).cast("array<bigint>"))
+        bounds = self._cameras.withColumn("first", ends).withColumn("last", F.col("first"))
         marks = spells.withColumn("recovered", F.lit(True)).unionByName(
             bounds.withColumn("recovered", F.lit(False))
         )
@@ -60,37 +79,10 @@ class CameraSilence(LiveJob):
             {"silent_from": clock.from_micros("since"), "silent_until": clock.from_micros("until")}
         )
 
-    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
-        before, progress = self._carry.progress(batch_id - 1), self._carry.advance(messages, batch_id)
-        complete_before = F.lit(progress.last).cast("long") - self.feed.disorder_seconds * clock.MICROS
-        arrival = clock.to_micros("received_at")
-        heard = (
-            feed_records(messages)
-            .groupBy(*CAMERA, clock.floor_to(arrival, SILENCE_MICROS))
-            .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"))
-            .join(self._cameras, list(CAMERA), "semi")
-        )
-        carried = self._carry.rows("spells", _SPELLS, batch_id - 1)
-        with (
-            cached(carried.union(heard.select(*carried.columns))) as spells,
-            cached(self._silences(spells, progress)) as silences,
-        ):
-            known_before = (F.col("since") + SILENCE_MICROS < F.lit(before.last)).eqNullSafe(True)
-            # All that is settled becomes one spell from the start of the feed.
-            settled = F.col("first") < complete_before
-            remaining = spells.groupBy(
-                *CAMERA, F.when(settled, F.lit(progress.first)).otherwise(F.col("first")).alias("first")
-            ).agg(F.max("last").alias("last"))
-            run_together(
-                self.spark,
-                partial(self.alerts.append, silences.where(~known_before), batch_id),
-                partial(self._ended.append, silences.where(F.col("until") < complete_before), batch_id),
-                partial(self._carry.leave, "spells", remaining, batch_id),
-            )
-        self._carry.finish(progress)
-
-
-def stream_camera_silence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+
+def stream_camera_silence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All long silences of registered cameras in the feed up to now."""
     registry = read_table(spark, data_dir, "camera_registry")
-    return CameraSilence(spark, Feed.from_settings(spark, data_dir), registry, out_dir).catch_up()
+    return CameraSilence(spark, Feed.from_settings(spark, data_dir), registry, out_dir).run()

@@ -1,72 +1,100 @@
-"""Rows that one micro-batch leaves for the next.
+"""Live jobs that need a key's recent messages in order.
 
-Some live jobs need a key's readings in order, which no built-in streaming operator offers. A keyed
-state function would pull all rows of a hot car, camera or station through one task. These jobs
-instead run the batch operators, which split hot keys, on each micro-batch together with the few
-recent rows that later messages can still affect.
+No built-in streaming operator offers that, and a keyed state function would pull all rows of a hot
+car, camera or station through one task. These jobs instead run the batch operators, which split
+hot keys, on each micro-batch together with the few rows that the batch before carried over because
+later messages could still affect them. A backlog therefore never becomes state.
 """
 
 import json
+from abc import abstractmethod
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gantryflow.functions import clock
+from gantryflow.session import run_together
 from gantryflow.sources import folders
-from gantryflow.sources.tables import literal_rows
+from gantryflow.sources.frames import cached, literal_rows
+from gantryflow.streaming.job import LiveJob
+from gantryflow.streaming.timing import MOST_LATE_SECONDS
 
 
 @dataclass(frozen=True)
 class Progress:
     """The least and greatest arrival, in microseconds, of all messages up to a micro-batch."""
 
-    batch_id: int
-    first: int | None
-    last: int | None
+    batch_id: int = -1
+    first: int | None = None
+    last: int | None = None
 
 
-class Carry:
-    """Two folders used in turn: a micro-batch reads one and writes the other.
+class CarryingJob(LiveJob):
+    """The carried rows lie in two folders used in turn: a micro-batch reads one and writes the other.
 
     A batch that is repeated after a stop therefore finds its input unchanged.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+    carried_schema: str
 
-    def progress(self, batch_id: int) -> Progress:
-        """How far the feed had got when this micro-batch finished."""
-        note = folders.read_note(self._spark, f"{self._side(batch_id)}/progress") if batch_id >= 0 else None
-        return Progress(**json.loads(note)) if note else Progress(-1, None, None)
+    @abstractmethod
+    def reduce(self, messages: DataFrame) -> DataFrame:
+        """What the job needs from new messages, as rows of ``carried_schema``."""
 
-    def latest(self) -> Progress:
-        """The progress of the last finished micro-batch."""
-        return max(self.progress(0), self.progress(1), key=lambda progress: progress.batch_id)
-
-    def advance(self, messages: DataFrame, batch_id: int) -> Progress:
-        """The progress once these messages are taken in too."""
-        before = self.progress(batch_id - 1)
-        arrival = clock.to_micros("received_at")
-        ends = (before.first, before.last, *messages.agg(F.min(arrival), F.max(arrival)).first())
-        known = [end for end in ends if end is not None]
-        return Progress(batch_id, min(known, default=None), max(known, default=None))
+    @abstractmethod
+    def publish(self, rows: DataFrame, progress: Progress) -> None:
+        """Store what follows from the carried and the new rows; doing so twice must be harmless."""
 
-    def finish(self, progress: Progress) -> None:
-        """Mark a micro-batch's rows as complete."""
-        note = json.dumps(asdict(progress))
-        folders.write_note(self._spark, f"{self._side(progress.batch_id)}/progress", note)
+    @abstractmethod
+    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        """The part of these rows that the next micro-batch needs."""
+
+    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        return {type(self).__name__: messages.writeStream.foreachBatch(self._take_in)}
 
-    def rows(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        """What a micro-batch left under this name; nothing before the first one."""
+    def carried(self, batch_id: int) -> DataFrame:
+        """The rows that one of the last two micro-batches carried over; none before the first."""
         if batch_id < 0:
-            return literal_rows(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(f"{self._side(batch_id)}/{name}")
+            return literal_rows(self.spark, [], self.carried_schema)
+        return self.spark.read.schema(self.carried_schema).parquet(f"{self._folder(batch_id)}/rows")
+
+    def progress_at(self, batch_id: int) -> Progress:
+        """How far the feed had got when one of the last two micro-batches finished."""
+        note = batch_id >= 0 and folders.read_note(self.spark, f"{self._folder(batch_id)}/progress")
+        return Progress(**json.loads(note)) if note else Progress()
 
-    def leave(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Store rows for the next micro-batch."""
-        rows.hint("rebalance").write.mode("overwrite").parquet(f"{self._side(batch_id)}/{name}")
+    def latest(self) -> Progress:
+        """The progress of the last finished micro-batch."""
+        return max(self.progress_at(0), self.progress_at(1), key=lambda progress: progress.batch_id)
+
+    def all_arrived_before(self, progress: Progress) -> Column:
+        """No message still to come was received before this microsecond."""
+        return F.lit(progress.last).cast("long") - self.feed.disorder_seconds * clock.MICROS
+
+    def all_read_before(self, progress: Progress) -> Column:
+        """No punctual reading still to come was made before this second."""
+        return F.floor(self.all_arrived_before(progress) / clock.MICROS) - MOST_LATE_SECONDS
+
+    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
+        progress = self._advance(messages, batch_id)
+        carried = self.carried(batch_id - 1)
+        with cached(carried.union(self.reduce(messages).select(*carried.columns))) as rows:
+            kept = self.carry_over(rows, progress).select(*carried.columns).hint("rebalance")
+            run_together(
+                self.spark,
+                lambda: self.publish(rows, progress),
+                lambda: kept.write.mode("overwrite").parquet(f"{self._folder(batch_id)}/rows"),
+            )
+        note = json.dumps(asdict(progress))
+        folders.write_note(self.spark, f"{self._folder(batch_id)}/progress", note)
+
+    def _advance(self, messages: DataFrame, batch_id: int) -> Progress:
+        before = self.progress_at(batch_id - 1)
+        span = messages.agg(*(clock.to_micros(end("received_at")) for end in (F.min, F.max))).first()
+        known = [end for end in (before.first, before.last, *span) if end is not None]
+        return Progress(batch_id, min(known, default=None), max(known, default=None))
 
-    def _side(self, batch_id: int) -> str:
-        return f"{self._path}/{'odd' if batch_id % 2 else 'even'}"
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.out_dir}/carried/{type(self).__name__}/{'odd' if batch_id % 2 else 'even'}"

@@ -101,9 +101,9 @@ class CarTrips(LiveJob):
 
 def stream_car_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Where and when every car was last seen in the feed up to now."""
-    return CarLastSeen(spark, Feed.from_settings(spark, data_dir), out_dir).catch_up()
+    return CarLastSeen(spark, Feed.from_settings(spark, data_dir), out_dir).run()
 
 
 def stream_car_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All trips in the feed up to now, those still under way included."""
-    return CarTrips(spark, Feed.from_settings(spark, data_dir), out_dir).catch_up()
+    return CarTrips(spark, Feed.from_settings(spark, data_dir), out_dir).run()

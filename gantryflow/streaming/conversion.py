@@ -1,89 +1,87 @@
 """The step-by-step conversion of a route, kept current from the feed."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from gantryflow.functions import clock
-from gantryflow.functions.values import half_up_ratio
+from gantryflow.functions.values import half_up_ratio, total
 from gantryflow.operators.matching import prefix_matches, route_steps
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.timelines import Timelines, find_hot_keys
-from gantryflow.session import run_together
-from gantryflow.sources.store import cached
-from gantryflow.streaming.carry import Carry
+from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import MOST_LATE_SECONDS, punctual_sightings
+from gantryflow.streaming.timing import punctual_sightings
 
 DEFAULT_ROUTE = ("0000", "0001", "0002", "0003")
 
-_READINGS = "car string, second bigint, monitor_id string"
-_COUNTS = "step int, matches bigint"
 
-
-class RouteConversion(LiveJob):
-    """Updates the matches of every prefix of a route with each micro-batch.
+class RouteConversion(CarryingJob):
+    """Appends the current matches and rate of every step to ``conversion`` with each micro-batch.
 
     A late reading can complete a match or break one that was counted. So a batch adds the matches
-    in the recent ends of the tracks with its readings, and takes away those without them.
+    in the carried ends of the tracks with its readings, and takes away those without them.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, route: Sequence[str], out_dir: str | None = None):
+    carried_schema = "car string, second bigint, monitor_id string"
+
+    def __init__(
+        self, spark: SparkSession, feed: Feed, route: Sequence[str], out_dir: str | None = None
+    ):
         super().__init__(spark, feed, out_dir)
         self._route = list(route)
         self._steps = route_steps(spark, {0: self._route})
-        self._carry = Carry(spark, f"{self.out_dir}/carry")
-
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"conversion": messages.writeStream.foreachBatch(self._take_in)}
-
-    def result(self) -> DataFrame:
-        counts = self._carry.rows("counts", _COUNTS, self._carry.latest().batch_id)
-        before = counts.select((F.col("step") + 1).alias("step"), F.col("matches").alias("before"))
-        steps = self._steps.join(counts, "step", "left").join(before, "step", "left").fillna(0)
-        return steps.select(
-            "step",
-            F.array_join(F.slice(F.lit(self._route), 1, F.col("step")), ",").alias("prefix"),
-            "matches",
-            half_up_ratio("matches", "before").alias("rate"),
+        self.conversion = self.batch_log(
+            "conversion", "step int, prefix string, matches bigint, rate double"
         )
 
-    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
-        progress = self._carry.advance(messages, batch_id)
-        complete_before = (progress.last or 0) // clock.MICROS - self.feed.disorder_seconds - MOST_LATE_SECONDS
-        recent = self._carry.rows("readings", _READINGS, batch_id - 1)
-        counts = self._carry.rows("counts", _COUNTS, batch_id - 1)
-        with cached(recent.union(punctual_sightings(messages).select(*recent.columns))) as readings:
-            updated = counts.union(self._change(recent, readings)).groupBy("step")
-            run_together(
-                self.spark,
-                partial(self._carry.leave, "counts", updated.agg(F.sum("matches").alias("matches")), batch_id),
-                partial(self._carry.leave, "readings", self._still_needed(readings, complete_before), batch_id),
-            )
-        self._carry.finish(progress)
+    def reduce(self, messages: DataFrame) -> DataFrame:
+        return punctual_sightings(messages)
 
-    def _change(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
-        tracks = Timelines.of(signed, ["sign", "car"], ["monitor_id"], find_hot_keys(after, "car"))
-        matches = prefix_matches(tracks, self._steps, len(self._route))
-        return matches.select("step", F.col("matches") * F.col("sign"))
+    def publish(self, rows: DataFrame, progress: Progress) -> None:
+        without_new = self.carried(progress.batch_id - 1).withColumn("sign", F.lit(-1))
+        signed = without_new.union(rows.withColumn("sign", F.lit(1)))
+        tracks = Timelines.of(signed, ["car", "sign"], ["monitor_id"], find_hot_keys(rows, "car"))
+        change = prefix_matches(tracks, self._steps, len(self._route)).select(
+            "step", F.col("matches") * F.col("sign")
+        )
+        so_far = self.conversion.read(progress.batch_id - 1).select("step", "matches")
+        self.conversion.append(self._report(so_far.union(change)), progress.batch_id)
 
-    def _still_needed(self, readings: DataFrame, complete_before: int) -> DataFrame:
+    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
         """Readings that others may yet get between, and older ones that may have begun a match."""
-        is_settled = F.col("second") < complete_before
+        is_settled = F.col("second") < self.all_read_before(progress)
         newest_first = [F.desc("second"), F.desc("monitor_id")]
-        ends = top_rows(readings.where(is_settled), ["car"], newest_first, len(self._route) - 1)
+        ends = top_rows(rows.where(is_settled), ["car"], newest_first, len(self._route) - 1)
         entered = F.bool_or(F.col("monitor_id") == self._route[0]).over(Window.partitionBy("car"))
-        begun = ends.withColumn("entered", entered).where("entered").select(*readings.columns)
-        return readings.where(~is_settled).union(begun)
+        begun = ends.withColumn("entered", entered).where("entered").select(*rows.columns)
+        return rows.where(~is_settled).union(begun)
+
+    def result(self) -> DataFrame:
+        batch_id = self.latest().batch_id
+        current = self.conversion.read(batch_id)
+        return current if batch_id >= 0 else self._report(current)
+
+    def _report(self, counts: DataFrame) -> DataFrame:
+        summed = counts.groupBy("step").agg(total("matches").alias("matches"))
+        before = F.lag("matches").over(Window.partitionBy("route_id").orderBy("step"))
+        return (
+            self._steps.join(summed, "step", "left")
+            .fillna(0)
+            .select(
+                "step",
+                F.array_join(F.slice(F.lit(self._route), 1, F.col("step")), ",").alias("prefix"),
+                "matches",
+                half_up_ratio("matches", before).alias("rate"),
+            )
+        )
 
 
 def stream_route_conversion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, route: Sequence[str] = DEFAULT_ROUTE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    route: Sequence[str] = DEFAULT_ROUTE,
 ) -> DataFrame:
     """The route's conversion for the feed up to now."""
-    return RouteConversion(spark, Feed.from_settings(spark, data_dir), route, out_dir).catch_up()
+    return RouteConversion(spark, Feed.from_settings(spark, data_dir), route, out_dir).run()

@@ -21,7 +21,8 @@ class Feed:
     Messages reach a job roughly in the order of ``received_at``. ``disorder_seconds`` is how far
     a message may trail those of earlier micro-batches, for example because one partition lags;
     jobs keep their state for that much longer. Within a micro-batch the order is free.
-    ``batch_limit`` caps a micro-batch, in files or in Kafka messages.
+    ``batch_limit`` caps a micro-batch, in files or in Kafka messages. With ``follow`` a job
+    keeps running; without, it stops once it has caught up.
     """
 
     path: str | None = None
@@ -31,6 +32,7 @@ class Feed:
     trigger_seconds: float = 5
     disorder_seconds: int = 300
     batch_limit: int | None = None
+    follow: bool = False
 
     def __post_init__(self) -> None:
         if self.servers is None and self.path is None:
@@ -49,6 +51,7 @@ class Feed:
             "trigger_seconds": ("triggerSeconds", float),
             "disorder_seconds": ("disorderSeconds", int),
             "batch_limit": ("batchLimit", int),
+            "follow": ("follow", lambda text: text.lower() == "true"),
         }
         given = {
             field: read(text)

@@ -1,6 +1,5 @@
 """What all live jobs share: starting, checkpointing, catching up and reading the result."""
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gantryflow.session import run_together
 from gantryflow.sources import folders
+from gantryflow.sources.frames import cached
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
-from gantryflow.sources.tables import literal_rows
 from gantryflow.streaming.feed import Feed
 
-log = logging.getLogger(__name__)
-
 # Applied to a job's queries unless the session says otherwise.
 STREAM_DEFAULTS = {
     # State lives on disk rather than on the heap, so a long backlog cannot exhaust an executor.
@@ -54,9 +50,9 @@ class BatchLog:
         """Store the rows of one micro-batch."""
         self._table.replace(rows.withColumn("batch", F.lit(batch_id)), [f"batch={batch_id}"])
 
-    def read(self) -> DataFrame:
-        """The rows of all micro-batches."""
-        return self._table.read().drop("batch")
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one micro-batch, or of all."""
+        return self._table.read(None if batch_id is None else [f"batch={batch_id}"]).drop("batch")
 
 
 class LiveJob(ABC):
@@ -85,13 +81,11 @@ class LiveJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Take in all messages that have arrived, stop, and return the result."""
-        queries = self._start(availableNow=True)
-        try:
-            run_together(self.spark, *(query.awaitTermination for query in queries))
-        finally:
-            for query in queries:
-                query.stop()
-        return self.result()
+        return self._finish(self._start(availableNow=True))
+
+    def run(self) -> DataFrame:
+        """Follow the feed until the job is stopped, or just catch up, as the feed says."""
+        return self._finish(self.start()) if self.feed.follow else self.catch_up()
 
     def table(self, name: str, schema: str, *partition_by: str) -> StoredTable:
         """One of the job's partitioned tables."""
@@ -112,18 +106,34 @@ class LiveJob(ABC):
     @staticmethod
     def on_change(totals: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """A query that hands each micro-batch's changed totals to ``store``."""
-        return totals.writeStream.outputMode("update").foreachBatch(store)
 
-    def open_state(self, output: str, operator: int = 0) -> DataFrame | None:
+        def compute_once(changed: DataFrame, batch_id: int) -> None:
+            with cached(changed):
+                store(changed, batch_id)
+
+        return totals.writeStream.outputMode("update").foreachBatch(compute_once)
+
+    def open_state(self, output: str) -> DataFrame | None:
         """The groups that a query still holds, as ``key`` and ``value``; None before any batch."""
         checkpoint = self._checkpoint(output)
         if not any(name.isdigit() for name in folders.names_in(self.spark, f"{checkpoint}/commits")):
             return None
-        return self.spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        return self.spark.read.format("statestore").load(checkpoint)
 
     def _checkpoint(self, output: str) -> str:
         return f"{self.out_dir}/checkpoints/{output}"
 
+    def _finish(self, queries: list[StreamingQuery]) -> DataFrame:
+        """Wait for all queries to end. If one fails, stop the others and raise its error."""
+        try:
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            for query in queries:
+                query.stop()
+        return self.result()
+
     def _start(self, **trigger: object) -> list[StreamingQuery]:
         outputs = self.outputs(self.feed.messages(self.spark))
         with _stream_defaults(self.spark):

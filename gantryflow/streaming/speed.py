@@ -87,9 +87,9 @@ def live_road_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Run the live road job over the feed up to now and return its speed windows."""
     out_dir = out_dir or new_folder(spark, "live-road")
     editions = watchlist_editions(spark, data_dir, out_dir)
-    return LiveRoad(spark, Feed.from_settings(spark, data_dir), editions, out_dir).catch_up()
+    return LiveRoad(spark, Feed.from_settings(spark, data_dir), editions, out_dir).run()
 
 
 def stream_event_time_speed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The speed windows by reading time, for the feed up to now."""
-    return EventTimeSpeed(spark, Feed.from_settings(spark, data_dir), out_dir).catch_up()
+    return EventTimeSpeed(spark, Feed.from_settings(spark, data_dir), out_dir).run()

@@ -9,9 +9,10 @@ from gantryflow.functions.values import present
 from gantryflow.operators.readings import feed_records, with_speed
 from gantryflow.sources.store import replacing
 from gantryflow.sources.tables import read_table
+from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
 from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import by_arrival, local_time
+from gantryflow.streaming.timing import arrival_instant, by_arrival, local_time
 
 SLOW_BELOW_KMH = 30
 TOP_ROADS = 3
@@ -20,71 +21,84 @@ _EPISODES = (
     "monitor_id string, episode_start timestamp_ntz, episode_end timestamp_ntz, "
     "car_count bigint, avg_speed double"
 )
-# The state store names a run's aggregates after their function, in an order of its own.
-_RUN_STATE = {
-    ("monitor_id", "string"): "monitor_id",
-    ("min", "timestamp"): "start",
-    ("max", "timestamp"): "end",
-    ("sum", "bigint"): "count",
-    ("sum", "double"): "sum",
-}
 _RANKING = (
     "window_start timestamp_ntz, area_id string, place int, area_name string, road_id string, "
     "car_count bigint, period string"
 )
 
 
-class CongestionEpisodes(LiveJob):
+class CongestionEpisodes(CarryingJob):
     """Appends to ``episodes`` each run of two or more slow five-minute slots, once it has ended.
 
-    Closed slots that are slow feed a session window, which joins those that touch.
+    The job carries the slots that can still change and, as one piece each, the runs before them.
     """
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        readings = with_speed(feed_records(messages)).where(present("monitor_id") & (F.col("speed") >= 0))
-        slots = (
-            by_arrival(readings, self.feed.disorder_seconds)
-            .groupBy("monitor_id", F.window("instant", f"{clock.SLOT} seconds"))
-            .agg(F.count("*").alias("count"), F.sum("speed").cast("double").alias("sum"))
+    carried_schema = "monitor_id string, start bigint, end bigint, cars bigint, speed_sum bigint"
+
+    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
+        super().__init__(spark, feed, out_dir)
+        self.episodes = self.batch_log("episodes", _EPISODES)
+
+    def reduce(self, messages: DataFrame) -> DataFrame:
+        start = clock.floor_to(F.unix_seconds(arrival_instant()), clock.SLOT)
+        return (
+            with_speed(feed_records(messages))
+            .where(present("monitor_id") & (F.col("speed") >= 0))
+            .groupBy("monitor_id", start.alias("start"))
+            .agg(F.count("*").alias("cars"), F.sum("speed").alias("speed_sum"))
+            .withColumn("end", F.col("start") + clock.SLOT)
         )
-        runs = self._runs(self._slow(slots), F.window_time("window"), f"{clock.SLOT + 1} seconds")
-        return {"episodes": self.append_to("episodes", self._episodes(runs))}
+
+    def publish(self, rows: DataFrame, progress: Progress) -> None:
+        ended = self._settled_runs(rows, progress).where("has_ended")
+        self.episodes.append(_episodes(ended), progress.batch_id)
+
+    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        lasting = self._settled_runs(rows, progress).where(~F.col("has_ended")).drop("has_ended")
+        unsettled = _added_up(rows).where(~self._is_past(F.col("end"), progress))
+        return lasting.unionByName(unsettled)
 
     def result(self) -> DataFrame:
-        ended = self.appended("episodes", _EPISODES)
-        if (open_runs := self.open_state("episodes", operator=0)) is None:
-            return ended
-        open_slots = self.open_state("episodes", operator=1).select("key.*", "value.*")
-        held = open_runs.select("value.*").drop("session_window")
-        pieces = held.toDF(*(_RUN_STATE[column] for column in held.dtypes)).unionByName(
-            self._slow(open_slots).drop("window")
-        )
-        length = F.make_interval(secs=F.unix_seconds("end") - F.unix_seconds("start"))
-        return ended.union(self._episodes(self._runs(pieces, F.col("start"), length)))
-
-    @staticmethod
-    def _slow(slots: DataFrame) -> DataFrame:
-        return slots.where(F.col("sum") < F.col("count") * SLOW_BELOW_KMH).select("*", "window.*")
-
-    @staticmethod
-    def _runs(pieces: DataFrame, time: Column, reach: Column | str) -> DataFrame:
-        timed = pieces.withColumn("time", time).drop("window")
-        return timed.groupBy("monitor_id", F.session_window("time", reach)).agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.sum("count").alias("count"),
-            F.sum("sum").alias("sum"),
-        )
+        lasting = _slow_runs(self.carried(self.latest().batch_id))
+        return self.episodes.read().union(_episodes(lasting))
 
-    @staticmethod
-    def _episodes(runs: DataFrame) -> DataFrame:
-        return runs.where(F.unix_seconds("end") - F.unix_seconds("start") > clock.SLOT).select(
-            "monitor_id",
-            local_time("start").alias("episode_start"),
-            local_time("end").alias("episode_end"),
-            F.col("count").alias("car_count"),
-            (F.col("sum") / F.col("count")).alias("avg_speed"),
-        )
+    def _settled_runs(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        runs = _slow_runs(rows.where(self._is_past(F.col("end"), progress)))
+        return runs.withColumn("has_ended", self._is_past(F.col("end") + clock.SLOT, progress))
+
+    def _is_past(self, second: Column, progress: Progress) -> Column:
+        return second * clock.MICROS <= self.all_arrived_before(progress)
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("cars", "speed_sum")]
+
+
+def _added_up(pieces: DataFrame) -> DataFrame:
+    return pieces.groupBy("monitor_id", "start", "end").agg(*_totals())
+
+
+def _slow_runs(pieces: DataFrame) -> DataFrame:
+    """Join the slow pieces that touch: they have the same amount of other time before them."""
+    slow = _added_up(pieces).where(F.col("speed_sum") < F.col("cars") * SLOW_BELOW_KMH)
+    in_order = Window.partitionBy("monitor_id").orderBy("start")
+    other_time = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
+    return (
+        slow.withColumn("run", other_time)
+        .groupBy("monitor_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *_totals())
+        .drop("run")
+    )
+
+
+def _episodes(runs: DataFrame) -> DataFrame:
+    return runs.where(F.col("end") - F.col("start") > clock.SLOT).select(
+        "monitor_id",
+        clock.timestamp("start").alias("episode_start"),
+        clock.timestamp("end").alias("episode_end"),
+        F.col("cars").alias("car_count"),
+        (F.col("speed_sum") / F.col("cars")).alias("avg_speed"),
+    )
 
 
 class AreaTopRoads(LiveJob):
@@ -121,10 +135,10 @@ class AreaTopRoads(LiveJob):
 
 def stream_congestion_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All congestion episodes in the feed up to now, those that still last included."""
-    return CongestionEpisodes(spark, Feed.from_settings(spark, data_dir), out_dir).catch_up()
+    return CongestionEpisodes(spark, Feed.from_settings(spark, data_dir), out_dir).run()
 
 
 def stream_area_top_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three busiest roads per area and quarter hour, for the feed up to now."""
     areas = read_table(spark, data_dir, "areas")
-    return AreaTopRoads(spark, Feed.from_settings(spark, data_dir), areas, out_dir).catch_up()
+    return AreaTopRoads(spark, Feed.from_settings(spark, data_dir), areas, out_dir).run()

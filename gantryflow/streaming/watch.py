@@ -1,35 +1,27 @@
 """Live alerts about wanted cars: where they pass, and who comes right after them."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gantryflow.functions import clock
 from gantryflow.operators.meetings import MEETING_SECONDS
-from gantryflow.operators.ranking import top_rows
+from gantryflow.operators.neighbours import next_readings
 from gantryflow.operators.readings import with_fields
-from gantryflow.session import run_together, setting
+from gantryflow.session import setting
 from gantryflow.sources.scratch import new_folder
-from gantryflow.sources.store import cached
 from gantryflow.sources.tables import read_table
 from gantryflow.sources.watchlist import WatchlistFolder
-from gantryflow.streaming.carry import Carry
+from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
 from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import MOST_LATE_SECONDS, punctual_sightings
+from gantryflow.streaming.timing import punctual_sightings
 
 FOLLOWERS = 3
 
-# Followers are looked up in blocks of this many seconds, which must not exceed the search range.
-_BLOCK_SECONDS = 20
-
 _HITS = (
     "message_id bigint, received_at timestamp_ntz, saved_at timestamp_ntz, car string, "
     "monitor_id string, action_time string, payload string"
 )
-_READINGS = "message_id bigint, monitor_id string, car string, second bigint"
 _ALERTS = (
     "lead_message_id bigint, place int, monitor_id string, listed_car string, "
     "follower_message_id bigint, follower string, seconds_behind bigint"
@@ -76,92 +68,60 @@ def watchlist_editions(spark: SparkSession, data_dir: str, out_dir: str) -> Watc
     return editions
 
 
-def _front_runners(readings: DataFrame) -> DataFrame:
-    """Per station and ``span`` of time, the readings that can be among any lead's followers.
+class FollowingAlerts(CarryingJob):
+    """Appends to ``following_alerts`` the three readings just behind a listed car's.
 
-    A lead skips one car, its own. So a span's first few readings suffice, as long as no car
-    fills more than half of them.
+    An alert is written once no late reading can get in between. Until then the job carries the
+    readings of the last few minutes.
     """
-    span, order = ["monitor_id", "span", "length"], ["second", "message_id"]
-    per_car = top_rows(readings, [*span, "car"], order, FOLLOWERS)
-    return top_rows(per_car.drop("place"), span, order, 2 * FOLLOWERS).drop("place")
 
+    carried_schema = "message_id bigint, monitor_id string, car string, second bigint"
 
-def next_readings(leads: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each lead, the first three readings of other cars at its station within five minutes.
-
-    A lead is compared with the front runners of the single seconds of its own block and with
-    those of the following blocks, a bounded number however dense the traffic is.
-    """
-    second, block = F.col("second"), clock.floor_to("second", _BLOCK_SECONDS)
-    spans = F.array(
-        F.struct(second.alias("span"), F.lit(1).alias("length")),
-        F.struct(block.alias("span"), F.lit(_BLOCK_SECONDS).alias("length")),
-    )
-    candidates = _front_runners(readings.select("*", F.inline(spans))).withColumn("block", block)
-    lookups = leads.select(
-        F.col("message_id").alias("lead_message_id"),
-        "monitor_id",
-        F.col("car").alias("listed_car"),
-        second.alias("lead_second"),
-        F.explode(F.sequence(block, second + MEETING_SECONDS, F.lit(_BLOCK_SECONDS))).alias("block"),
-    ).withColumn("length", F.when(F.col("block") <= F.col("lead_second"), 1).otherwise(_BLOCK_SECONDS))
-    behind = second - F.col("lead_second")
-    pairs = lookups.join(candidates, ["monitor_id", "block", "length"]).where(
-        behind.between(1, MEETING_SECONDS) & (F.col("car") != F.col("listed_car"))
-    )
-    return top_rows(pairs, ["lead_message_id"], ["second", "message_id"], FOLLOWERS).select(
-        "lead_message_id",
-        "place",
-        "monitor_id",
-        "listed_car",
-        F.col("message_id").alias("follower_message_id"),
-        F.col("car").alias("follower"),
-        behind.alias("seconds_behind"),
-    )
-
-
-class FollowingAlerts(LiveJob):
-    """Appends to ``alerts`` the cars just behind a listed one, once no late reading can get between."""
-
-    def __init__(self, spark: SparkSession, feed: Feed, watchlist: DataFrame, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, feed: Feed, watchlist: DataFrame, out_dir: str | None = None
+    ):
         super().__init__(spark, feed, out_dir)
         self._listed = watchlist.select(F.col("plate").alias("car"))
-        self._alerts = self.batch_log("alerts", _ALERTS)
-        self._carry = Carry(spark, f"{self.out_dir}/carry")
+        self.alerts = self.batch_log("following_alerts", _ALERTS)
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": messages.writeStream.foreachBatch(self._take_in)}
+    def reduce(self, messages: DataFrame) -> DataFrame:
+        return punctual_sightings(messages)
+
+    def publish(self, rows: DataFrame, progress: Progress) -> None:
+        due = rows.where(self._is_settled(progress))
+        self.alerts.append(self._followers(due, rows), progress.batch_id)
+
+    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        return rows.where(~self._is_settled(progress))
 
     def result(self) -> DataFrame:
-        recent = self._carry.rows("readings", _READINGS, self._carry.latest().batch_id)
-        return self._alerts.read().union(self._followers(recent, F.lit(True)))
-
-    def _followers(self, readings: DataFrame, is_due: Column) -> DataFrame:
-        return next_readings(readings.where(is_due).join(self._listed, "car", "semi"), readings)
-
-    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
-        progress = self._carry.advance(messages, batch_id)
-        complete_before = (progress.last or 0) // clock.MICROS - self.feed.disorder_seconds - MOST_LATE_SECONDS
-        is_settled = F.col("second") + MEETING_SECONDS < complete_before
-        recent = self._carry.rows("readings", _READINGS, batch_id - 1)
-        with cached(recent.union(punctual_sightings(messages).select(*recent.columns))) as readings:
-            run_together(
-                self.spark,
-                partial(self._alerts.append, self._followers(readings, is_settled), batch_id),
-                partial(self._carry.leave, "readings", readings.where(~is_settled), batch_id),
-            )
-        self._carry.finish(progress)
+        recent = self.carried(self.latest().batch_id)
+        return self.alerts.read().union(self._followers(recent, recent))
+
+    def _is_settled(self, progress: Progress) -> Column:
+        return F.col("second") + MEETING_SECONDS < self.all_read_before(progress)
+
+    def _followers(self, due: DataFrame, readings: DataFrame) -> DataFrame:
+        leads = due.join(self._listed, "car", "semi")
+        return next_readings(leads, readings, MEETING_SECONDS, FOLLOWERS).select(
+            "lead_message_id",
+            "place",
+            "monitor_id",
+            F.col("lead_car").alias("listed_car"),
+            F.col("message_id").alias("follower_message_id"),
+            F.col("car").alias("follower"),
+            (F.col("second") - F.col("lead_second")).alias("seconds_behind"),
+        )
 
 
 def stream_watchlist_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All watch-list hits in the feed up to now."""
     out_dir = out_dir or new_folder(spark, "hits")
     editions = watchlist_editions(spark, data_dir, out_dir)
-    return WatchlistHits(spark, Feed.from_settings(spark, data_dir), editions, out_dir).catch_up()
+    return WatchlistHits(spark, Feed.from_settings(spark, data_dir), editions, out_dir).run()
 
 
 def stream_following_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The followers of cars from any edition of the watch list, in the feed up to now."""
     watchlist = read_table(spark, data_dir, "watchlist")
-    return FollowingAlerts(spark, Feed.from_settings(spark, data_dir), watchlist, out_dir).catch_up()
+    return FollowingAlerts(spark, Feed.from_settings(spark, data_dir), watchlist, out_dir).run()
