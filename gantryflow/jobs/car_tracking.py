@@ -45,7 +45,9 @@ def _last_visits(passages: DataFrame) -> DataFrame:
 def store_tracks(run: TaskRun) -> DataFrame:
     """Store car_tracks, stamped with the run date, and the tasks' part of the slot table."""
     passages = run.passages()
-    stamped = timed_tracks(passages, ["task_id"]).withColumn("track_date", F.lit(run.run_date.isoformat()))
+    stamped = timed_tracks(passages, ["task_id"]).withColumn(
+        "track_date", F.lit(run.run_date.isoformat())
+    )
     tracks, _ = run_together(
         run.spark,
         lambda: run.store("car_tracks", stamped),

@@ -10,7 +10,9 @@ from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import read_table
 
-_FLOW_SCHEMA = "monitor_id string, flow_date date, car_count bigint, distinct_cars bigint, refreshed boolean"
+_FLOW_SCHEMA = (
+    "monitor_id string, flow_date date, car_count bigint, distinct_cars bigint, refreshed boolean"
+)
 _CARS_SCHEMA = "flow_date date, load_id bigint, monitor_id string, car string, count bigint"
 
 
@@ -30,7 +32,11 @@ class DailyFlow:
         """Take in a load and rewrite the days it touches. A load replaces one of the same id."""
         cars = (
             timed(passages, "monitor_id")
-            .groupBy(clock.date_of("second").alias("flow_date"), "monitor_id", null_if_empty("car").alias("car"))
+            .groupBy(
+                clock.date_of("second").alias("flow_date"),
+                "monitor_id",
+                null_if_empty("car").alias("car"),
+            )
             .count()
             .withColumn("load_id", F.lit(load_id))
         )

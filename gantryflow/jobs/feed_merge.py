@@ -23,7 +23,9 @@ def _with_reading_day(passages: DataFrame) -> DataFrame:
     the partition of the rows that it replaces.
     """
     day = F.col("action_time").substr(1, 10)
-    return passages.withColumn("reading_day", F.when(day.rlike(r"^\d{4}-\d\d-\d\d"), day).otherwise("other"))
+    return passages.withColumn(
+        "reading_day", F.when(day.rlike(r"^\d{4}-\d\d-\d\d"), day).otherwise("other")
+    )
 
 
 def latest_readings(messages: DataFrame) -> DataFrame:
@@ -62,7 +64,9 @@ class MergedPassages:
         return self._table.read().drop("reading_day")
 
 
-def feed_merge_into_passages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feed_merge_into_passages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored copy of the passages and return the merged table."""
     passages, feed = read_tables(spark, data_dir, "passages", "passage_feed")
     table = MergedPassages(spark, out_dir or new_folder(spark, "merged"))

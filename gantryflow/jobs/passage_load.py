@@ -31,7 +31,9 @@ class PassageStore:
     """The typed table and the quarantine, each with one folder ``filed_under=<action_date>``."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.typed = StoredTable(spark, f"{out_dir}/typed_passages", _TYPED_SCHEMA, ("filed_under",))
+        self.typed = StoredTable(
+            spark, f"{out_dir}/typed_passages", _TYPED_SCHEMA, ("filed_under",)
+        )
         self.quarantine = StoredTable(
             spark, f"{out_dir}/quarantined_passages", _QUARANTINE_SCHEMA, ("filed_under",)
         )
@@ -58,9 +60,13 @@ class PassageStore:
 
     def summary(self) -> DataFrame:
         """What both tables hold per date and status, to reconcile a load with its source."""
-        good = self.typed.read().select("action_date", F.lit("ok").alias("status"), "action_time", "speed")
+        good = self.typed.read().select(
+            "action_date", F.lit("ok").alias("status"), "action_time", "speed"
+        )
         bad = self.quarantine.read().select(
-            "action_date", "status", clock.timestamp(clock.parse_seconds("action_time")), parse_int("speed")
+            "action_date", "status", clock.timestamp(
+                clock.parse_seconds("action_time")
+            ), parse_int("speed")
         )
         return (
             good.union(bad)

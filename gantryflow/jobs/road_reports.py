@@ -26,6 +26,8 @@ def area_top_roads_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return AREA_TOP_ROADS.run_all(spark, data_dir, out_dir)
 
 
-def route_conversion_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_conversion_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run all ``route_conversion`` tasks and return their stored reports."""
     return ROUTE_CONVERSION.run_all(spark, data_dir, out_dir)

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 from itertools import batched
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,24 +61,27 @@ def run_open_tasks(
         .when(F.col("task_type").isNull() | ~F.col("task_type").isin(*jobs), "unsupported")
         .when(F.col("problem").isNotNull(), "rejected")
     )
-    requests = validate_tasks(read_table(spark, data_dir, "job_tasks")).withColumn("outcome", refusal)
+    requests = validate_tasks(
+        read_table(spark, data_dir, "job_tasks")
+    ).withColumn("outcome", refusal)
     unfinished = requests.join(done, "task_id", "anti")
     accepted = [to_task(row) for row in unfinished.where(F.col("outcome").isNull()).collect()]
 
-    def record_refusals() -> None:
-        refused = unfinished.where(F.col("outcome").isNotNull())
-        dated = refused.withColumnsRenamed({"startDate": "start_date", "endDate": "end_date"})
-        ledger.write(dated.withColumn("input_rows", F.lit(None)))
+    refused = unfinished.where(F.col("outcome").isNotNull()).withColumn("input_rows", F.lit(None))
+    ledger.write(refused.withColumnsRenamed({"startDate": "start_date", "endDate": "end_date"}))
+    one_writer = Lock()
 
     def work_off(job: TaskJob) -> None:
         own = sorted((t for t in accepted if t.task_type == job.task_type), key=lambda t: t.task_id)
         for tasks in batched(own, TASKS_PER_RUN):
             run = TaskRun(spark, data_dir, out_dir, tasks)
             job.run(run)
-            ledger.write(_done_entries(run))
+            entries = _done_entries(run)
+            with one_writer:
+                ledger.write(entries)
             log.info("finished %s tasks %s", job.task_type, [task.task_id for task in tasks])
 
-    run_together(spark, record_refusals, *(partial(work_off, job) for job in jobs.values()))
+    run_together(spark, *(partial(work_off, job) for job in jobs.values()))
     return ledger.read()
 
 

@@ -23,7 +23,7 @@ def last_visits_in(tracks: DataFrame) -> DataFrame:
 
 
 class SlotTable:
-    """Stored by task and day. A slot's entries are a set, so loads may repeat and come in any order.
+    """Stored by task and day. A slot's entries are a set, so loads may repeat, in any order.
 
     Visits have task_id, car, monitor_id, ``action_time`` as written, and ``second``.
     """
@@ -31,7 +31,9 @@ class SlotTable:
     NAME = "slot_cars"
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._table = StoredTable(spark, f"{out_dir}/{self.NAME}", _SCHEMA, ("task_id", "slot_date"))
+        self._table = StoredTable(
+            spark, f"{out_dir}/{self.NAME}", _SCHEMA, ("task_id", "slot_date")
+        )
 
     def upsert(self, visits: DataFrame) -> None:
         """Insert new slots and extend existing ones; days without new visits are not touched."""

@@ -51,11 +51,13 @@ class TaskJob:
     run: Callable[[TaskRun], DataFrame]
 
     def run_task(self, spark: SparkSession, data_dir: str, out_dir: str, task_id: int) -> DataFrame:
-        """Run one task; raises ``TaskError`` before writing anything if it is unknown or invalid."""
+        """Run one task; an unknown or invalid one raises ``TaskError`` and writes nothing."""
         task = require_task(read_table(spark, data_dir, "job_tasks"), task_id, self.task_type)
         return self.run(TaskRun(spark, data_dir, out_dir, [task]))
 
     def run_all(self, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         """Run every valid task of the type. Without ``out_dir`` results go to a new folder."""
         tasks = valid_tasks(read_table(spark, data_dir, "job_tasks"), self.task_type)
-        return self.run(TaskRun(spark, data_dir, out_dir or new_folder(spark, self.task_type), tasks))
+        return self.run(
+            TaskRun(spark, data_dir, out_dir or new_folder(spark, self.task_type), tasks)
+        )

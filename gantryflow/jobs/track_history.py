@@ -41,7 +41,9 @@ class TrackHistory:
         visits = (
             archive.select("car", F.explode(packed.entries("track")).alias("entry"))
             .where(packed.is_well_formed(entry))
-            .withColumns({"monitor_id": packed.name_of(entry), "action_time": packed.value_of(entry)})
+            .withColumns(
+                {"monitor_id": packed.name_of(entry), "action_time": packed.value_of(entry)}
+            )
         )
         self._add(visits, archived=True)
 
@@ -50,7 +52,7 @@ class TrackHistory:
         self._add(passages, archived=False)
 
     def read(self) -> DataFrame:
-        """One row per car, with its whole history as ``station=time|...`` and where that came from."""
+        """One row per car, with its whole history as ``station=time|...`` and its origin."""
         stored = self._table.read()
         order = ["monitor_id", "in_archive", "in_passages"]
         visits = Timelines.of(stored, ["car"], order, find_hot_keys(stored, "car"))
@@ -62,7 +64,9 @@ class TrackHistory:
             archived=Fold.using(F.max, "in_archive"),
             recent=Fold.using(F.max, "in_passages"),
         )
-        origin = F.when(~F.col("recent"), "archive").when(~F.col("archived"), "passages").otherwise("both")
+        origin = F.when(~F.col("recent"), "archive").when(
+            ~F.col("archived"), "passages"
+        ).otherwise("both")
         return histories.withColumn("origin", origin).drop("archived", "recent")
 
     def _add(self, readings: DataFrame, archived: bool) -> None:
@@ -71,7 +75,9 @@ class TrackHistory:
         self._table.upsert(visits.select(*_VISIT, *flags), _unite)
 
 
-def track_history_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def track_history_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the archive's history, upsert the passages into it, and return every car's history."""
     archive, passages = read_tables(spark, data_dir, "track_archive", "passages")
     history = TrackHistory(spark, out_dir or new_folder(spark, "history"))

@@ -36,11 +36,17 @@ def forecast_flow(
     )
     is_learned = (hour >= start - learn_hours * clock.HOUR) & (hour < start)
     learned = hourly.where(is_learned).withColumns(kind)
-    city = learned.groupBy(*kind).agg(F.sum(count).alias("city"), F.count_distinct(hour).alias("hours"))
+    city = learned.groupBy(*kind).agg(
+        F.sum(count).alias("city"), F.count_distinct(hour).alias("hours")
+    )
     own = learned.groupBy("monitor_id", *kind).agg(F.sum(count).alias("own"))
-    stations = hourly.where(hour < start).groupBy("monitor_id").agg(total(F.when(is_learned, count)).alias("level"))
+    stations = hourly.where(hour < start).groupBy("monitor_id").agg(
+        total(F.when(is_learned, count)).alias("level")
+    )
 
-    future = F.sequence(F.lit(start), F.lit(start + (forecast_hours - 1) * clock.HOUR), F.lit(clock.HOUR))
+    future = F.sequence(
+        F.lit(start), F.lit(start + (forecast_hours - 1) * clock.HOUR), F.lit(clock.HOUR)
+    )
     expected = F.col("city") * F.col("level") / (learned.agg(F.sum(count)).first()[0] or 1)
     correction = (F.col("own") + CITY_WEIGHT) / (expected + CITY_WEIGHT)
     baseline = F.col("level") / learn_hours
@@ -61,6 +67,8 @@ def forecast_flow(
     )
 
 
-def hourly_flow_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def hourly_flow_forecast(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
     """Four days of hourly flow per station, forecast from the ten days before."""
     return forecast_flow(read_table(spark, data_dir, "passages"), cut)

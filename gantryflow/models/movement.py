@@ -53,7 +53,9 @@ def predict_next_stations(passages: DataFrame, cut: datetime) -> DataFrame:
     contexts = F.inline(
         F.array(
             *(
-                F.struct(F.xxhash64(F.lit(number), *names).alias("context"), F.lit(doubt).alias("doubt"))
+                F.struct(
+                    F.xxhash64(F.lit(number), *names).alias("context"), F.lit(doubt).alias("doubt")
+                )
                 for number, (names, doubt) in enumerate(CONTEXTS.items())
             )
         )
@@ -75,8 +77,12 @@ def predict_next_stations(passages: DataFrame, cut: datetime) -> DataFrame:
         moves.where(~is_learned)
         .select(*move, contexts)
         .join(model, "context", "left")
-        .groupBy("car", clock.timestamp("second").alias("arrive_time"), "from_station", "to_station")
-        .agg(F.coalesce(commonest("guess", "confidence"), "from_station").alias("predicted_station"))
+        .groupBy(
+            "car", clock.timestamp("second").alias("arrive_time"), "from_station", "to_station"
+        )
+        .agg(
+            F.coalesce(commonest("guess", "confidence"), "from_station").alias("predicted_station")
+        )
     )
 
 
@@ -86,7 +92,9 @@ def predict_travel_times(passages: DataFrame, cut: datetime, min_moves: int = 20
     The prediction is the link's median time, scaled by how much longer or shorter than their
     links' medians cars usually take at that time of day after passing at that speed.
     """
-    rows = car_tracks(passages, keep=["speed"]).with_previous("second", "monitor_id", "speed").rows()
+    rows = car_tracks(passages, keep=["speed"]).with_previous(
+        "second", "monitor_id", "speed"
+    ).rows()
     departure = F.col("previous_second")
     moves = materialize(
         rows.where(is_move()).select(
@@ -96,24 +104,33 @@ def predict_travel_times(passages: DataFrame, cut: datetime, min_moves: int = 20
             F.col("previous_monitor_id").alias("from_station"),
             F.col("monitor_id").alias("to_station"),
             (F.col("second") - departure).alias("actual_seconds"),
-            F.when(clock.is_weekend(departure), -1).otherwise(clock.hour_of_day(departure)).alias("period"),
+            F.when(
+                clock.is_weekend(departure), -1
+            ).otherwise(clock.hour_of_day(departure)).alias("period"),
             F.coalesce(F.floor(parse_int("previous_speed") / 10), F.lit(-1)).alias("speed_class"),
         )
     )
     is_learned = F.col("second") < clock.seconds_at(cut)
-    learned, link, situation = moves.where(is_learned), ["from_station", "to_station"], ["period", "speed_class"]
+    learned, link, situation = moves.where(is_learned), ["from_station", "to_station"], [
+        "period",
+        "speed_class",
+    ]
     links = materialize(exact_quantiles(learned, link, "actual_seconds", usual=50))
     factors = (
         learned.join(links, link)
         .groupBy(*situation)
         .agg(
-            F.percentile_approx(F.col("actual_seconds") / F.col("usual"), 0.5, 1000).alias("factor"),
+            F.percentile_approx(
+                F.col("actual_seconds") / F.col("usual"), 0.5, 1000
+            ).alias("factor"),
             F.count("*").alias("moves"),
         )
         .where(F.col("moves") >= min_moves)
     )
     # A link never driven before is most like the many that were driven only rarely.
-    unknown_link = exact_quantiles(links, [], "usual", median=50).first().median or UNLEARNED_SECONDS
+    unknown_link = exact_quantiles(
+        links, [], "usual", median=50
+    ).first().median or UNLEARNED_SECONDS
     predicted = F.coalesce("usual", F.lit(unknown_link)) * F.coalesce("factor", F.lit(1.0))
     return (
         moves.where(~is_learned)
@@ -123,11 +140,15 @@ def predict_travel_times(passages: DataFrame, cut: datetime, min_moves: int = 20
     )
 
 
-def next_station_prediction(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def next_station_prediction(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
     """The predicted and actual next station of all moves after the cut."""
     return predict_next_stations(read_table(spark, data_dir, "passages"), cut)
 
 
-def travel_time_prediction(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def travel_time_prediction(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
     """The predicted and actual duration of all moves after the cut."""
     return predict_travel_times(read_table(spark, data_dir, "passages"), cut)

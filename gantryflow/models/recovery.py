@@ -68,10 +68,15 @@ def _candidates(moves: DataFrame, hidden: DataFrame, spots: DataFrame) -> DataFr
         moves.join(hidden, ["previous_station", "next_station"])
         .where(best_score > NO_HOLE_SCORE)
         .withColumn("cell", F.explode(cells))
-        .join(spots.withColumn("cell", F.floor(F.col("second") / SEARCH_SECONDS)), ["monitor_id", "cell"])
+        .join(
+            spots.withColumn("cell", F.floor(F.col("second") / SEARCH_SECONDS)),
+            ["monitor_id", "cell"],
+        )
         .where(F.expr("second > departure AND second < arrival") & (error <= SEARCH_SECONDS))
         .select(
-            *_HOLE, *_SPOT, "previous_station", "next_station", (best_score * F.exp(-error / spread)).alias("score")
+            *_HOLE, *_SPOT, "previous_station", "next_station", (
+                best_score * F.exp(-error / spread)
+            ).alias("score")
         )
         .where(F.col("score") > NO_HOLE_SCORE)
     )
@@ -86,11 +91,15 @@ def recover_plates(passages: DataFrame) -> DataFrame:
     """
     has_plate = present("car")
     details = [name for name in PASSAGE_COLUMNS if name not in ("car", "monitor_id")]
-    unread = materialize(timed(passages.where(~has_plate), "monitor_id").select(*_SPOT, *details).distinct())
+    unread = materialize(
+        timed(passages.where(~has_plate), "monitor_id").select(*_SPOT, *details).distinct()
+    )
     unread_share = passages.agg(F.avg((~has_plate).cast("double"))).first()[0] or 0.0
     moves = materialize(_moves(passages))
 
-    candidates = _candidates(moves, _hidden_stations(moves, unread_share), unread.select(*_SPOT).distinct())
+    candidates = _candidates(
+        moves, _hidden_stations(moves, unread_share), unread.select(*_SPOT).distinct()
+    )
     all_scores = F.sum("score").over(Window.partitionBy(*_HOLE)) + NO_HOLE_SCORE
     rated = candidates.withColumn("confidence", F.col("score") / all_scores)
     spot = Window.partitionBy(*_SPOT)

@@ -40,7 +40,9 @@ def hourly_profiles(passages: DataFrame, min_passages: int = 30) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, centers_path: str, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, centers_path: str, clusters: int = 5, seed: int = 0
+) -> DataFrame:
     """Sort profiles into clusters by k-means, store the centres, and give each car's distance."""
     profiles = materialize(profiles.sortWithinPartitions("car"))
     points = profiles.withColumn("features", array_to_vector("profile"))
@@ -82,7 +84,9 @@ def describe_movement(passages: DataFrame) -> DataFrame:
         F.log(rows).alias("log_passages"),
         F.log(stations).alias("log_stations"),
         F.log(F.max("rows")).alias("log_most_at_one_station"),
-        F.coalesce(F.try_divide(F.sum("speed_sum"), F.sum("speeds")), F.lit(0.0)).alias("mean_speed"),
+        F.coalesce(
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")), F.lit(0.0)
+        ).alias("mean_speed"),
         *((F.sum(name) / rows).alias(f"{name}_share") for name in traits),
     )
 
@@ -97,7 +101,9 @@ def classify_vehicles(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
     traits = [name for name in movement.columns if name not in ("car", "passage_count")]
     registered = F.col("registered_type")
     cars = materialize(
-        movement.join(vehicles.select("car", F.col("vehicle_type").alias("registered_type")), "car", "left")
+        movement.join(
+            vehicles.select("car", F.col("vehicle_type").alias("registered_type")), "car", "left"
+        )
         .withColumn("held_out", registered.isNotNull() & F.right("car", F.lit(1)).isin("0", "1"))
     )
     result = ["car", "passage_count", "registered_type", "held_out"]
@@ -110,14 +116,18 @@ def classify_vehicles(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=traits, outputCol="features"),
-            LogisticRegression(family="multinomial", weightCol="weight", regParam=0.002, maxIter=20),
+            LogisticRegression(
+                family="multinomial", weightCol="weight", regParam=0.002, maxIter=20
+            ),
         ]
     ).fit(indexer.transform(examples.join(weights, "registered_type")))
     predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
     return model.transform(cars).select(*result, predicted.alias("predicted_type"))
 
 
-def car_profile_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def car_profile_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Five usage profiles of the cars with thirty passages or more."""
     path = f"{out_dir or new_folder(spark, 'profiles')}/profile_centers"
     return cluster_profiles(hourly_profiles(read_table(spark, data_dir, "passages")), path)

@@ -62,7 +62,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             for end in ("source", "target")
         )
         winner = F.min(F.least(own, other)).getField("node")
-        passes.append(materialize(edges.groupBy(F.col("source").alias("node")).agg(winner.alias("into"))))
+        passes.append(
+            materialize(edges.groupBy(F.col("source").alias("node")).agg(winner.alias("into")))
+        )
         contracted = _renamed(edges, passes[-1], "source", "target")
         edges = materialize(contracted.where(F.col("source") != F.col("target")).distinct())
     return _groups_after(nodes, passes)
@@ -137,7 +139,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     nodes = materialize(
         edges.select(F.inline(ends), "weight")
         .groupBy("node")
-        .agg(F.sum(weight_in).alias("weight_in"), F.sum(F.col("weight") - weight_in).alias("weight_out"))
+        .agg(
+            F.sum(weight_in).alias("weight_in"),
+            F.sum(F.col("weight") - weight_in).alias("weight_out"),
+        )
     )
     shares = edges.join(nodes, F.col("source") == F.col("node")).select(
         "node", "target", (F.col("weight") / F.col("weight_out")).alias("share")
@@ -154,7 +159,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
         for _ in range(STEPS_PER_STORE):
             state = _spread_rank(state, links, damping, momentum)
         state = materialize(state)
-        error, whole = state.agg(F.max(F.abs(F.col("plain") - F.col("x_before"))), F.sum("plain")).first()
+        error, whole = state.agg(
+            F.max(F.abs(F.col("plain") - F.col("x_before"))), F.sum("plain")
+        ).first()
         if error is None or error <= tolerance / 2:
             return nodes.join(state.select("node", (F.col("plain") / whole).alias("score")), "node")
         if error > last_error * damping**STEPS_PER_STORE:

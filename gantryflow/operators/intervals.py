@@ -46,7 +46,9 @@ def count_between(periods: DataFrame, events: DataFrame, key: str, name: str) ->
         inside = F.struct(F.col("hour").alias("level"), F.col("second").alias("position"))
         return rows.select("*", F.inline(F.array(hourly, inside)))
 
-    marked = events.select(key, "second", hour.alias("hour")).join(probed_hours, [key, "hour"], "left")
+    marked = events.select(key, "second", hour.alias("hour")).join(
+        probed_hours, [key, "hour"], "left"
+    )
     counts = (
         on_both_levels(marked, F.col("hour"))
         .where(F.col("level").isNull() | F.col("probed"))

@@ -59,7 +59,9 @@ class Meetings:
         candidates = materialize(pairs)
         places = candidates.select(*_PAIR, F.explode(F.lit(crowded)).alias("monitor_id"))
         confirmed = self._look_up(places, self.stays.where(is_crowded))
-        return _with_stations(_places_of(candidates).union(confirmed.select(*places.columns)), min_stations)
+        return _with_stations(
+            _places_of(candidates).union(confirmed.select(*places.columns)), min_stations
+        )
 
     def stays_of(self, pairs: DataFrame) -> DataFrame:
         """Every two stays in which one of these ``pairs`` meets.
@@ -78,7 +80,9 @@ class Meetings:
         if not heaviest:
             return []
         everything, *stations = heaviest
-        while stations and 2 * stations[-1].pairs <= everything.pairs - sum(s.pairs for s in stations):
+        while stations and 2 * stations[-1].pairs <= everything.pairs - sum(
+            s.pairs for s in stations
+        ):
             stations.pop()
         return [station.monitor_id for station in stations]
 
@@ -94,14 +98,18 @@ class Meetings:
             _side(probes, "a")
             .join(_side(stays, "b"), ["spot", "monitor_id", "cell"])
             .where(in_order & (F.col("a") != F.col("b")) & self._close("a", "b"))
-            .select(F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id")
+            .select(
+                F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id"
+            )
         )
 
     def _look_up(self, places: DataFrame, stays: DataFrame) -> DataFrame:
         """The stays in which each pair meets at the station named with it."""
         weights = stays.groupBy("car", "monitor_id").count()
         for car in _PAIR:
-            places = places.join(weights.toDF(car, "monitor_id", f"{car}_stays"), [car, "monitor_id"])
+            places = places.join(
+                weights.toDF(car, "monitor_id", f"{car}_stays"), [car, "monitor_id"]
+            )
         a_is_light = F.col("car_a_stays") <= F.col("car_b_stays")
         probes = places.select(
             *_PAIR,
@@ -128,7 +136,9 @@ class Meetings:
 
 def _side(stays: DataFrame, name: str) -> DataFrame:
     """The stays as one side of a join. ``spot`` leads the keys because numbers sort faster."""
-    renamed = stays.withColumnsRenamed({"car": name, "first": f"{name}_first", "last": f"{name}_last"})
+    renamed = stays.withColumnsRenamed(
+        {"car": name, "first": f"{name}_first", "last": f"{name}_last"}
+    )
     return renamed.withColumn("spot", F.xxhash64("monitor_id", "cell"))
 
 

@@ -66,7 +66,9 @@ def _with_traffic(rows: DataFrame, weight: Column, reach: int, *within: str) ->
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = F.col("before")
     other_car = F.when(before["car"] != F.col("car"), before)
-    latest_other = F.last(other_car, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    latest_other = F.last(other_car, ignorenulls=True).over(
+        in_order.rowsBetween(Window.unboundedPreceding, -1)
+    )
     opens_second = before["second"] < F.col("second")
     earlier = F.when(opens_second, F.struct(before.alias("latest"), "latest_other"))
     return (

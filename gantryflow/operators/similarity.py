@@ -77,7 +77,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pairs_of_owners(set_pairs: DataFrame, sets: DataFrame, owners: DataFrame) -> DataFrame:
-    """Unfold pairs of sets. A set with many owners is cut into blocks that go to different tasks."""
+    """Unfold pairs of sets. A set with many owners is cut into blocks for different tasks."""
     sized = sets.withColumn("blocks", F.ceil(F.col("owners") / OWNERS_PER_BLOCK))
     members = owners.join(sized, "tokens").select(
         "set", "owner", F.pmod(F.xxhash64("owner"), F.col("blocks")).alias("block")

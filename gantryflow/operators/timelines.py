@@ -55,7 +55,9 @@ class Fold:
     @classmethod
     def distinct(cls, value: ColumnOrName) -> "Fold":
         """The array of distinct values."""
-        return cls(F.collect_set(value), lambda sets: F.array_distinct(F.flatten(F.array_agg(sets))))
+        return cls(
+            F.collect_set(value), lambda sets: F.array_distinct(F.flatten(F.array_agg(sets)))
+        )
 
 
 @dataclass(frozen=True)
@@ -139,7 +141,9 @@ class Timelines:
         """Add the sum of a non-null value over the key's rows up to and including this one."""
 
         def running(*within: str) -> Column:
-            return F.sum(value).over(self._window(*within).rowsBetween(Window.unboundedPreceding, 0))
+            return F.sum(value).over(
+                self._window(*within).rowsBetween(Window.unboundedPreceding, 0)
+            )
 
         def across_slices(sliced: DataFrame) -> DataFrame:
             totals = sliced.groupBy(*self.keys, "slice").agg(F.sum(value).alias("own"))

@@ -68,7 +68,9 @@ def profile_quality(passages: DataFrame) -> DataFrame:
 def collapse_repeats(passages: DataFrame, max_gap: int = 5) -> DataFrame:
     """One row per real crossing: a chain of readings of one car at one station, seconds apart."""
     readings = with_speed(sightings(passages))
-    visits = Timelines.of(readings, ["car", "monitor_id"], ["speed"], find_hot_keys(passages, "car"))
+    visits = Timelines.of(
+        readings, ["car", "monitor_id"], ["speed"], find_hot_keys(passages, "car")
+    )
     crossings = visits.with_sessions("crossing", max_gap).summarise(
         "crossing",
         first_time=Fold.using(F.min, clock.timestamp("second")),
@@ -97,7 +99,7 @@ def derive_time_keys(passages: DataFrame, run_date: date) -> DataFrame:
 
 
 def restore_padding(passages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Passages per padded station, camera and area, how many needed it, and the registry's verdict."""
+    """Passages per padded ids, how many needed padding, and whether the camera is registered."""
     padded = {name: zero_pad(name, width) for name, width in ID_WIDTHS.items()}
     repaired = F.greatest(*(value != F.col(name) for name, value in padded.items()))
     counts = (

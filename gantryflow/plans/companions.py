@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, packed
 from gantryflow.functions.values import present
+from gantryflow.operators.joins import narrowed_to
 from gantryflow.operators.meetings import MEETING_SECONDS, Meetings
 from gantryflow.operators.neighbours import look_around
 from gantryflow.operators.ranking import top_rows
@@ -70,13 +71,16 @@ def rank_followers(
         )
 
     either_way = F.inline(F.array(follows("light", "heavy"), follows("heavy", "light")))
-    stays = meetings.stays_of(materialize(meetings.pairs(min_stations, listed))).select("monitor_id", either_way)
+    pairs = materialize(meetings.pairs(min_stations, listed))
+    stays = meetings.stays_of(pairs).select("monitor_id", either_way).join(listed, "car", "semi")
     seen = (
-        sightings(passages.join(listed, "car", "semi"))
+        sightings(narrowed_to(passages, listed))
         .select("car", "monitor_id", "second", meetings.cell_of("second"))
         .distinct()
     )
-    first, last = ((F.col(end) - F.col("second")).between(1, meetings.gap) for end in ("first", "last"))
+    first, last = (
+        (F.col(end) - F.col("second")).between(1, meetings.gap) for end in ("first", "last")
+    )
     counts = (
         stays.join(seen, ["car", "monitor_id", "cell"])
         .where(first | last)

@@ -24,7 +24,9 @@ def group_linked_cars(passages: DataFrame, min_stations: int = 5) -> DataFrame:
 
 def _drives(passages: DataFrame, stations: int) -> DataFrame:
     """Every unbroken drive of one car past this many stations, with an ``id``."""
-    rows = arrivals(car_tracks(passages)).with_previous("second", "monitor_id", depth=stations - 1).rows()
+    rows = arrivals(car_tracks(passages)).with_previous(
+        "second", "monitor_id", depth=stations - 1
+    ).rows()
     for back in range(stations - 1):
         rows = rows.where(is_move(back))
     backs = range(stations - 1, -1, -1)
@@ -52,7 +54,9 @@ def _keeping_pace(drives: DataFrame, stations: int, headway: int, tolerance: int
     ahead = (
         keyed.withColumnsRenamed({"id": "source", "car": "car_ahead", "times": "times_ahead"})
         .withColumn("start_cell", F.explode(F.expr("array(start_cell, start_cell + 1)")))
-        .withColumn("pace_cell", F.explode(F.expr("array(pace_cell - 1, pace_cell, pace_cell + 1)")))
+        .withColumn(
+            "pace_cell", F.explode(F.expr("array(pace_cell - 1, pace_cell, pace_cell + 1)"))
+        )
     )
     gaps = [times[n] - F.col("times_ahead")[n] for n in range(stations)]
     steady = gaps[0].between(0, headway) & (F.greatest(*gaps) - F.least(*gaps) <= tolerance)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import present, total
-from gantryflow.operators.ranking import top_rows
+from gantryflow.operators.ranking import rank_rows, top_rows
 from gantryflow.operators.readings import timed, with_speed
-from gantryflow.sources.scratch import new_folder
+from gantryflow.sources.scratch import materialize, new_folder
 from gantryflow.sources.tables import read_table, read_tables
 
 # 2**14 registers: at most 16 KiB per sketch, with a standard error of about 0.8 %.
@@ -90,30 +90,25 @@ def estimate_area_overlap(passages: DataFrame, areas: DataFrame) -> DataFrame:
     Cars are never paired. The readings shrink to one sketch per area, and the report is worked
     out from those few sketches.
     """
-    sketches = (
-        passages.where(present("car"))
-        .join(areas, "area_id", "semi")
-        .groupBy("area_id")
-        .agg(_car_sketch().alias("sketch"))
-        .agg(F.sort_array(F.collect_list(F.struct("area_id", "sketch"))).alias("areas"))
-    )
-    later_areas = F.slice("areas", F.col("index") + 2, F.size("areas"))
-    pairs = sketches.select("areas", F.posexplode("areas").alias("index", "a")).select(
-        "a", F.explode(later_areas).alias("b")
-    )
-    either = F.col("approx_union")
-    shared = F.hll_sketch_estimate("a.sketch") + F.hll_sketch_estimate("b.sketch") - either
-    return pairs.withColumn(
-        "approx_union", F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch"))
-    ).select(
-        F.col("a.area_id").alias("area_a"),
-        F.col("b.area_id").alias("area_b"),
-        either,
-        F.least(F.greatest(shared, F.lit(0)), either).alias("approx_shared"),
+    listed = passages.where(present("car")).join(areas, "area_id", "semi")
+    sketches = materialize(listed.groupBy("area_id").agg(_car_sketch().alias("sketch")))
+    numbered = rank_rows(sketches, (), ["area_id"])
+    a, b = (numbered.toDF(f"area_{side}", side, f"place_{side}") for side in "ab")
+    earlier = F.explode(F.sequence(F.lit(0), F.col("place_b") - 1))
+    either = F.hll_sketch_estimate(F.hll_union("a", "b"))
+    shared = F.hll_sketch_estimate("a") + F.hll_sketch_estimate("b") - F.col("approx_union")
+    return (
+        b.withColumn("place_a", earlier)
+        .join(a, "place_a")
+        .withColumn("approx_union", either)
+        .withColumn("approx_shared", F.least(F.greatest(shared, F.lit(0)), "approx_union"))
+        .select("area_a", "area_b", "approx_union", "approx_shared")
     )
 
 
-def approx_distinct_cars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_distinct_cars(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per station and day, then answer all grains from the stored sketches."""
     path = f"{out_dir or new_folder(spark, 'sketches')}/station_day_sketches"
     sketches = sketch_station_days(read_table(spark, data_dir, "passages"))

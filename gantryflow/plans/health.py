@@ -59,7 +59,9 @@ def station_health(passages: DataFrame, registry: DataFrame, by: Sequence[str] =
         .where(F.col("registered_count") > 0)
     )
     is_normal = F.col("seen_count") == F.col("registered_count")
-    state = F.when(F.col("car_count") == 0, "silent").when(is_normal, "normal").otherwise("abnormal")
+    state = F.when(
+        F.col("car_count") == 0, "silent"
+    ).when(is_normal, "normal").otherwise("abnormal")
     missing = F.when(is_normal, F.array()).otherwise(F.col("unseen"))
     return stations.select(
         *by,
@@ -93,14 +95,18 @@ def reconcile_cameras(passages: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.col("registry_rows") == 0, "unregistered")
         .otherwise("reporting")
     )
-    cameras = camera_counts(passages.where(present("camera_id")), registry).withColumn("state", state)
+    cameras = camera_counts(
+        passages.where(present("camera_id")), registry
+    ).withColumn("state", state)
     stations = cameras.groupBy("monitor_id").agg(
         F.every(F.col("state") == "reporting").alias("station_matches")
     )
     return cameras.join(stations, "monitor_id")
 
 
-def find_outages(passages: DataFrame, registry: DataFrame, longer_than: int = clock.DAY) -> DataFrame:
+def find_outages(
+    passages: DataFrame, registry: DataFrame, longer_than: int = clock.DAY
+) -> DataFrame:
     """The periods in which a registered camera read nothing, within the span of all readings.
 
     ``station_rows`` counts what the station's other cameras read meanwhile, which tells a broken
@@ -117,7 +123,9 @@ def find_outages(passages: DataFrame, registry: DataFrame, longer_than: int = cl
     marks = activity.join(cameras, list(CAMERA), "semi").unionByName(
         _marks_at(cameras, F.lit(list(span)).cast("array<bigint>")), allowMissingColumns=True
     )
-    outages = materialize(quiet_periods(marks, CAMERA, longer_than).select(*CAMERA, "since", "until"))
+    outages = materialize(
+        quiet_periods(marks, CAMERA, longer_than).select(*CAMERA, "since", "until")
+    )
     return count_between(outages, readings, "monitor_id", "station_rows").select(
         *CAMERA,
         clock.timestamp("since").alias("silent_from"),

@@ -71,7 +71,9 @@ def measure_links(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     """Median and slow travel time per link and hour, and the delay against the link's best hour."""
     link = ["from_station", "to_station"]
     by_hour = moves(passages).withColumn("start_hour", clock.hour_of_day("departure"))
-    times = exact_quantiles(by_hour, [*link, "start_hour"], "seconds", median_seconds=50, p90_seconds=90)
+    times = exact_quantiles(
+        by_hour, [*link, "start_hour"], "seconds", median_seconds=50, p90_seconds=90
+    )
     best = F.min("median_seconds").over(Window.partitionBy(*link))
     return times.where(F.col("count") >= min_moves).select(
         *link,

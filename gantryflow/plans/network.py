@@ -32,7 +32,9 @@ def find_quickest_paths(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     links = exact_quantiles(_edges(passages), ["source", "target"], "seconds", cost=50)
     flows = sightings(passages).groupBy(F.col("monitor_id").alias("node")).count()
     busiest = flows.orderBy(F.desc("count"), "node").limit(1)
-    paths = shortest_paths(materialize(links.where(F.col("count") >= min_moves)), materialize(busiest))
+    paths = shortest_paths(
+        materialize(links.where(F.col("count") >= min_moves)), materialize(busiest)
+    )
     return paths.toDF("monitor_id", "total_seconds", "hops", "previous_station")
 
 

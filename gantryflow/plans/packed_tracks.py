@@ -17,14 +17,18 @@ def unpack_tracks(archive: DataFrame) -> DataFrame:
     empty pieces.
     """
     track, piece, is_timed = F.col("track"), F.col("piece"), F.col("is_timed")
-    pieces = F.when(is_timed, packed.entries(track)).otherwise(F.split(packed.trim_commas(track), ","))
+    pieces = F.when(is_timed, packed.entries(track)).otherwise(
+        F.split(packed.trim_commas(track), ",")
+    )
     rows = archive.withColumn("is_timed", track.contains("=") | track.contains("|")).select(
         *_ARCHIVE_KEYS, is_timed, F.posexplode(F.array_remove(pieces, "")).alias("index", "piece")
     )
     station = F.when(~is_timed, piece).when(packed.is_well_formed(piece), packed.name_of(piece))
     rows = with_parsed(rows, "monitor_id", station)
     has_time = is_timed & F.col("monitor_id").isNotNull()
-    rows = with_parsed(rows, "second", F.when(has_time, clock.parse_seconds(packed.value_of(piece))))
+    rows = with_parsed(
+        rows, "second", F.when(has_time, clock.parse_seconds(packed.value_of(piece)))
+    )
     status = (
         F.when(~is_timed, "untimed")
         .when(F.col("monitor_id").isNull(), "malformed")

@@ -5,19 +5,25 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import commonest, in_speed_band, present
+from gantryflow.operators.joins import narrowed_to
 from gantryflow.operators.readings import sightings, with_speed
 from gantryflow.operators.tracks import car_tracks
+from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import read_table, read_tables
 from gantryflow.sources.watchlist import current_plates
 
 
 def trace_listed_plates(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Whether, when and where each plate on the newest watch list was seen."""
-    plates = current_plates(watchlist)
+    plates = materialize(current_plates(watchlist))
     per_station = (
-        sightings(passages.join(plates, F.col("car") == F.col("plate")))
-        .groupBy("plate", "monitor_id")
-        .agg(F.count("*").alias("rows"), F.min("second").alias("first"), F.max("second").alias("last"))
+        sightings(narrowed_to(passages, plates.toDF("car")))
+        .groupBy(F.col("car").alias("plate"), "monitor_id")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("second").alias("first"),
+            F.max("second").alias("last"),
+        )
     )
     seen = per_station.groupBy("plate").agg(
         F.sum("rows").alias("passage_count"),
@@ -53,7 +59,9 @@ def find_speeders(passages: DataFrame, vehicles: DataFrame, min_fast: int = 3) -
     )
 
 
-def find_cloned_plates(passages: DataFrame, max_seconds: int = 10, min_conflicts: int = 2) -> DataFrame:
+def find_cloned_plates(
+    passages: DataFrame, max_seconds: int = 10, min_conflicts: int = 2
+) -> DataFrame:
     """The plates that repeatedly get from one station to another faster than any car could."""
     gap = F.col("second") - F.col("previous_second")
     first = F.min(F.struct("previous_second", "previous_monitor_id", "monitor_id"))
@@ -93,7 +101,10 @@ def match_misread_plates(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
         read.unionByName(vehicles.select("car", F.lit(True).alias("registered")))
         .where(present("car"))
         .groupBy("car")
-        .agg(F.count_if(~F.col("registered")).alias("readings"), F.max("registered").alias("registered"))
+        .agg(
+            F.count_if(~F.col("registered")).alias("readings"),
+            F.max("registered").alias("registered"),
+        )
     )
     unknown = plates.where(~F.col("registered"))
     neighbours = (

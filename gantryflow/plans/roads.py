@@ -46,7 +46,7 @@ def flow_by_road_name(passages: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def daily_road_histograms(passages: DataFrame) -> DataFrame:
-    """One compact histogram per day, area and road. Ids that would break the packing are left out."""
+    """One compact histogram per day, area and road, without ids that break the packing."""
     packable = passages.where(present("monitor_id") & ~F.col("monitor_id").rlike("[|=]"))
     keys = ["action_date", "area_id", "road_id"]
     histograms = pack_histograms(count_stations(packable, keys), keys, bare_ones=True)
@@ -103,7 +103,9 @@ def named_road_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow_by_road_name(*read_tables(spark, data_dir, "passages", "areas"))
 
 
-def area_histogram_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def area_histogram_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the daily road histograms, then merge the stored texts into one per area."""
     path = f"{out_dir or new_folder(spark, 'histograms')}/daily_road_histograms"
     daily = daily_road_histograms(read_table(spark, data_dir, "passages"))

@@ -102,7 +102,9 @@ def funnel_routes(passages: DataFrame, tasks: Sequence[Task], limit: int = 1800)
     """
     steps = _steps_of(passages.sparkSession, tasks).withColumnRenamed("route_id", "task_id")
     stations = sorted({station for task in tasks for station in task.items("roadFlow")})
-    on_route = passages_of_tasks(sightings(passages.where(F.col("monitor_id").isin(stations))), tasks)
+    on_route = passages_of_tasks(
+        sightings(passages.where(F.col("monitor_id").isin(stations))), tasks
+    )
     blocks = F.array(*(clock.floor_to(F.col("second") - back, 12 * limit) for back in (0, limit)))
     visit = F.struct("second", (-F.col("step")).alias("rank"))
     stopped_at = (
@@ -133,7 +135,9 @@ def count_transitions(passages: DataFrame) -> DataFrame:
 
     def step(origin: str, destination: Column, times: Column) -> Column:
         return F.struct(
-            F.col(origin).alias("from_station"), destination.alias("to_station"), times.alias("times")
+            F.col(origin).alias(
+                "from_station"
+            ), destination.alias("to_station"), times.alias("times")
         )
 
     here, copies = F.col("monitor_id"), F.col("copies")
@@ -164,7 +168,9 @@ def count_transitions(passages: DataFrame) -> DataFrame:
 
 def most_driven_routes(passages: DataFrame, longest: int = 5, per_length: int = 20) -> DataFrame:
     """The station sequences of each length from two that are driven most often without a pause."""
-    rows = car_tracks(passages).with_previous("second", "monitor_id", "copies", depth=longest - 1).rows()
+    rows = car_tracks(passages).with_previous(
+        "second", "monitor_id", "copies", depth=longest - 1
+    ).rows()
     endings, unbroken = [], F.lit(True)
     for back in range(1, longest):
         unbroken &= is_move(back - 1, min_seconds=0)

@@ -69,7 +69,7 @@ def tracks_of_draws(passages: DataFrame, draws: DataFrame, by: Sequence[str] = (
     The sample's details hold a car's passages once per draw, so a car that was drawn in two
     hours has every station of its track twice.
     """
-    car = [*by, "car"]
+    car, draw = [*by, "car"], [*by, "date_hour", "draw_no", "quota", "car"]
     drawn = materialize(draws.groupBy(*car).agg(F.count("*").alias("times_drawn")))
     tracks = car_tracks(passages.join(drawn, car), by=[*by, "times_drawn"])
     details = F.col("copies") * F.col("times_drawn")
@@ -82,9 +82,7 @@ def tracks_of_draws(passages: DataFrame, draws: DataFrame, by: Sequence[str] = (
         draws.join(drawn, car)
         .join(summaries, [*car, "times_drawn"], "left")
         .fillna({"detail_rows": 0, "track": ""})
-        .select(
-            *by, "date_hour", "draw_no", "quota", "car", "times_drawn", "detail_rows", "track", "last_date"
-        )
+        .select(*draw, "times_drawn", "detail_rows", "track", "last_date")
     )
 
 
@@ -92,7 +90,9 @@ def hourly_sample_quota(
     spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SAMPLE_SIZE
 ) -> DataFrame:
     """Every hour's distinct cars and its share of the sample."""
-    quotas = allot_quotas(cars_per_hour(read_table(spark, data_dir, "passages")), F.lit(sample_size))
+    quotas = allot_quotas(
+        cars_per_hour(read_table(spark, data_dir, "passages")), F.lit(sample_size)
+    )
     return quotas.select("date_hour", "sample_date", "hour_cars", "day_cars", "per_day", "quota")
 
 
@@ -101,4 +101,6 @@ def sampled_car_tracks(
 ) -> DataFrame:
     """A sample of the cars that have a track, each with that track."""
     passages = read_table(spark, data_dir, "passages").where(present("monitor_id"))
-    return tracks_of_draws(passages, materialize(draw_cars(passages, F.lit(sample_size), seed=seed)))
+    return tracks_of_draws(
+        passages, materialize(draw_cars(passages, F.lit(sample_size), seed=seed))
+    )

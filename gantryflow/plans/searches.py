@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
-from gantryflow.functions.values import present
+from gantryflow.functions.values import null_if_empty, present
+from gantryflow.operators.joins import narrowed_to
 from gantryflow.operators.readings import timed
 from gantryflow.plans.stations import summarise_stations
 from gantryflow.sources.frames import literal_rows
@@ -58,7 +59,9 @@ def search_scenes(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     spark = passages.sparkSession
     periods = literal_rows(
         spark, [(task.task_id, *task.dates) for task in tasks], "task_id bigint, a string, b string"
-    ).select("task_id", clock.parse_seconds("a").alias("after"), clock.parse_seconds("b").alias("before"))
+    ).select(
+        "task_id", clock.parse_seconds("a").alias("after"), clock.parse_seconds("b").alias("before")
+    )
     scenes = _listed(spark, tasks, "monitorIds", "monitor_id").join(periods, "task_id")
     stations = sorted(set(chain.from_iterable(task.items("monitorIds") for task in tasks)))
     return (
@@ -109,18 +112,20 @@ def search_vehicles(passages: DataFrame, vehicles: DataFrame, tasks: Sequence[Ta
 
     anywhere = [task.task_id for task in tasks if "monitorIds" not in task.params]
     stations = _listed(spark, tasks, "monitorIds", "monitor_id").withColumn("listed", F.lit(True))
-    return (
-        passages_of_tasks(passages, tasks)
+    seen = (
+        narrowed_to(passages_of_tasks(passages, tasks), fitting.select("task_id", "car"))
+        .groupBy("car", "task_id", "monitor_id", "action_date")
+        .count()
         .join(stations, ["task_id", "monitor_id"], "left")
         .where(F.col("task_id").isin(anywhere) | F.col("listed"))
-        .join(fitting.select("task_id", "car", "brand", "model_name"), ["task_id", "car"])
-        .groupBy("task_id", "car", "brand", "model_name")
+        .groupBy("car", "task_id")
         .agg(
-            F.count("*").alias("passage_count"),
-            F.count_distinct(F.nullif("monitor_id", F.lit(""))).alias("station_count"),
+            F.sum("count").alias("passage_count"),
+            F.count_distinct(null_if_empty("monitor_id")).alias("station_count"),
             F.max("action_date").alias("last_date"),
         )
     )
+    return fitting.select("task_id", "car", "brand", "model_name").join(seen, ["task_id", "car"])
 
 
 def stations_in_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +154,7 @@ def cars_at_two_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_attribute_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all ``vehicle_search`` tasks."""
-    job_tasks, passages, vehicles = read_tables(spark, data_dir, "job_tasks", "passages", "vehicles")
+    job_tasks, passages, vehicles = read_tables(
+        spark, data_dir, "job_tasks", "passages", "vehicles"
+    )
     return search_vehicles(passages, vehicles, valid_tasks(job_tasks, "vehicle_search"))

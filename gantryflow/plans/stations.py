@@ -19,7 +19,15 @@ from gantryflow.plans.health import registered_cameras
 from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import read_table, read_tables
 
-DETAIL_COLUMNS = ("action_date", "monitor_id", "camera_id", "car", "action_time", "speed", "road_id")
+DETAIL_COLUMNS = (
+    "action_date",
+    "monitor_id",
+    "camera_id",
+    "car",
+    "action_time",
+    "speed",
+    "road_id",
+)
 
 _BAND_COUNTS = tuple(f"{band}_count" for band in SPEED_BANDS)
 
@@ -58,7 +66,7 @@ def passages_of_busiest(passages: DataFrame, registry: DataFrame, stations: int
 
 
 def count_speed_bands(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each station's passages per speed band; ``other_count`` holds those without a usable speed."""
+    """Each station's passages per speed band; ``other_count`` holds those in none."""
     counts = [
         F.count_if(in_speed_band("speed", band)).alias(name)
         for band, name in zip(SPEED_BANDS, _BAND_COUNTS, strict=True)
@@ -131,7 +139,9 @@ def find_peak_hours(passages: DataFrame) -> DataFrame:
         .withColumn("day", clock.floor_to("slot", clock.DAY))
     )
     reach = clock.HOUR - clock.SLOT
-    hour_up_to_slot = Window.partitionBy("monitor_id", "day").orderBy("slot").rangeBetween(-reach, 0)
+    hour_up_to_slot = Window.partitionBy(
+        "monitor_id", "day"
+    ).orderBy("slot").rangeBetween(-reach, 0)
     days = (
         slots.withColumn("in_period", F.sum("count").over(hour_up_to_slot))
         .groupBy("monitor_id", "day")

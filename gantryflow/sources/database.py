@@ -37,7 +37,9 @@ class Database:
         url = setting(spark, "database.url")
         if url is None:
             if spark.sparkContext.master.partition("[")[0] != "local":
-                raise RuntimeError(f"set {SETTINGS_PREFIX}database.url to a database on the network")
+                raise RuntimeError(
+                    f"set {SETTINGS_PREFIX}database.url to a database on the network"
+                )
             spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
             url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
         user, password = setting(spark, "database.user"), setting(spark, "database.password")
@@ -57,7 +59,9 @@ class Database:
         rows = reader.load()
         if SHARD not in rows.columns:
             return rows
-        return reader.options(partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS).load().drop(SHARD)
+        return reader.options(
+            partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS
+        ).load().drop(SHARD)
 
     def replace(self, table: str, rows: DataFrame, task_id: int | None = None) -> None:
         """Make ``rows`` the content of the table, or of one task's part of it.
@@ -73,7 +77,9 @@ class Database:
         self._write(staging, sharded.limit(0), "errorifexists")
         try:
             self._fill(staging, sharded)
-            self._transact(f"DELETE FROM {table}{scope}", f"INSERT INTO {table} SELECT * FROM {staging}")
+            self._transact(
+                f"DELETE FROM {table}{scope}", f"INSERT INTO {table} SELECT * FROM {staging}"
+            )
         finally:
             self._transact(f"DROP TABLE {staging}")
 

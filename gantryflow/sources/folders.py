@@ -29,6 +29,13 @@ def names_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def any_file_in(spark: SparkSession, path: str) -> str | None:
+    """The path of one of the folder's files, or None if it has none."""
+    files, location = _locate(spark, path)
+    listing = files.listStatusIterator(location)
+    return listing.next().getPath().toString() if listing.hasNext() else None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text, such as the state of a two-step write."""
     files, location = _locate(spark, path)

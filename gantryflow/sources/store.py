@@ -49,16 +49,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows`` the whole content of these partitions, also where that means no rows."""
-        before = {
-            leaf: folders.names_in(self.spark, f"{self.path}/{leaf}")
-            for partition in partitions
-            for leaf in self.partitions(partition)
-        }
+        leaves = [f"{self.path}/{leaf}" for part in partitions for leaf in self.partitions(part)]
+        old_files = {leaf: folders.any_file_in(self.spark, leaf) for leaf in leaves}
         self.write(rows)
-        for leaf, files in before.items():
-            if folders.names_in(self.spark, f"{self.path}/{leaf}") == files:
-                nothing = self.read([]).drop(*self.partition_by)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{leaf}")
+        for leaf, old_file in old_files.items():
+            if old_file is not None and folders.exists(self.spark, old_file):
+                self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(leaf)
 
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Rewrite the partitions that ``changes`` touches with ``merge(stored rows, changes)``.

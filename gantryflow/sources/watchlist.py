@@ -20,7 +20,9 @@ _PREFIX = "saved_at="
 def current_plates(watchlist: DataFrame) -> DataFrame:
     """The distinct plates of the newest edition in the watch-list table."""
     newest = watchlist.select(F.max("saved_at")).scalar()
-    return watchlist.where(present("plate") & (F.col("saved_at") == newest)).select("plate").distinct()
+    return watchlist.where(
+        present("plate") & (F.col("saved_at") == newest)
+    ).select("plate").distinct()
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,9 @@ class WatchlistFolder:
 
         Each comes with its edition's ``saved_at`` and ``replaced_at``, null for the newest.
         """
-        names = [name.removeprefix(_PREFIX) for name in folders.names_in(self.spark, self.path, _PREFIX)]
+        names = [
+            name.removeprefix(_PREFIX) for name in folders.names_in(self.spark, self.path, _PREFIX)
+        ]
         saved = sorted((datetime.fromisoformat(name), name) for name in names)
         replaced = [moment for moment, _ in saved[1:]] + [None]
         editions = [
@@ -54,7 +58,11 @@ class WatchlistFolder:
         periods = "saved_at timestamp_ntz, replaced_at timestamp_ntz"
         if not editions:
             return literal_rows(self.spark, [], f"plate string, {periods}")
-        reader = self.spark.read.schema("value string, saved_at string").option("basePath", self.path)
+        reader = self.spark.read.schema(
+            "value string, saved_at string"
+        ).option("basePath", self.path)
         lines = reader.text([f"{self.path}/{_PREFIX}{name}" for name, _, _ in editions])
         plates = lines.toDF("plate", "name").where(present("plate")).distinct()
-        return plates.join(literal_rows(self.spark, editions, f"name string, {periods}"), "name").drop("name")
+        return plates.join(
+            literal_rows(self.spark, editions, f"name string, {periods}"), "name"
+        ).drop("name")

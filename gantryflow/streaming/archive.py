@@ -1,6 +1,6 @@
 """Decoding the feed into stored tables, and passing each payload on once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,11 +8,11 @@ from gantryflow.functions import clock
 from gantryflow.functions.values import null_if_empty
 from gantryflow.operators.readings import reading_status, with_fields, with_second, with_speed
 from gantryflow.sources.tables import PASSAGE_COLUMNS
+from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
 from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import by_arrival
 
-RESEND_SECONDS = 600
+RESEND_MICROS = 600 * clock.MICROS
 
 _DECODED = (
     "message_id bigint, status string, action_date string, monitor_id string, camera_id string, "
@@ -22,12 +22,14 @@ _DELIVERED = "message_id bigint, received_at timestamp_ntz, payload string"
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Every message with typed fields and a ``status``; a payload of another shape has no fields."""
+    """Every message with typed fields and a ``status``; a misshapen payload has no fields."""
     is_record = F.col("is_record")
     fields = with_fields(messages).withColumns(
         {name: F.when(is_record, null_if_empty(name)) for name in PASSAGE_COLUMNS}
     )
-    status = F.when(is_record, reading_status(F.col("second"), F.col("speed"))).otherwise("bad_shape")
+    status = F.when(
+        is_record, reading_status(F.col("second"), F.col("speed"))
+    ).otherwise("bad_shape")
     return (
         with_speed(with_second(fields))
         .withColumn("action_time", clock.timestamp("second"))
@@ -40,7 +42,9 @@ class FeedArchive(LiveJob):
 
     def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         decoded, is_good = decode(messages), F.col("status") == "ok"
-        good = decoded.where(is_good).drop("payload").withColumn("day", F.col("action_time").cast("date"))
+        good = decoded.where(is_good).drop("payload").withColumn(
+            "day", F.col("action_time").cast("date")
+        )
         return {
             "readings": self.append_to("readings", good).partitionBy("day"),
             "quarantine": self.append_to("quarantine", decoded.where(~is_good)),
@@ -50,51 +54,69 @@ class FeedArchive(LiveJob):
         return self.appended("readings", _DECODED).union(self.appended("quarantine", _DECODED))
 
 
-class FirstDeliveries(LiveJob):
+class FirstDeliveries(CarryingJob):
     """Appends to ``deliveries`` each message whose payload did not come in the ten minutes before.
 
-    Within ten clock minutes only a payload's first message can qualify, and it does if the last
-    one of the ten minutes before is far enough back. So the job keeps two values per payload and
-    sliding window, however often a heartbeat repeats, and forgets them when the window closes.
+    Within ten clock minutes only a payload's first message can qualify, so messages shrink to one
+    burst per payload and such period, however often a heartbeat repeats. A burst is carried for as
+    long as it can still make a message a copy; once it is dealt with, it loses its message id.
     """
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        window = F.window("instant", f"{2 * RESEND_SECONDS} seconds", f"{RESEND_SECONDS} seconds")
-        arrival = F.unix_micros("instant")
-        is_recent = arrival >= F.unix_micros("window.start") + RESEND_SECONDS * clock.MICROS
-        halves = (
-            by_arrival(messages.where(F.col("payload").isNotNull()), self.feed.disorder_seconds)
-            .withColumn("window", window)
-            .groupBy("window", "payload")
-            .agg(
-                F.min(F.when(is_recent, F.struct(arrival.alias("arrival"), "message_id"))).alias("min"),
-                F.max(F.when(~is_recent, arrival)).alias("max"),
-            )
+    carried_schema = "payload string, first bigint, message_id bigint, last bigint"
+
+    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
+        super().__init__(spark, feed, out_dir)
+        self.deliveries = self.batch_log("deliveries", _DELIVERED)
+
+    def reduce(self, messages: DataFrame) -> DataFrame:
+        opener = F.min(F.struct(F.col("arrival").alias("first"), "message_id"))
+        return (
+            messages.where(F.col("payload").isNotNull())
+            .withColumn("arrival", clock.to_micros("received_at"))
+            .groupBy(_payload_hash(), "payload", clock.floor_to("arrival", RESEND_MICROS))
+            .agg(opener.alias("opener"), F.max("arrival").alias("last"))
+            .select("payload", "opener.*", "last")
         )
-        return {"deliveries": self.append_to("deliveries", self._first_deliveries(halves))}
 
-    def result(self) -> DataFrame:
-        delivered = self.appended("deliveries", _DELIVERED)
-        if (state := self.open_state("deliveries")) is None:
-            return delivered
-        return delivered.union(self._first_deliveries(state.select("key.payload", "value.*")))
-
-    @staticmethod
-    def _first_deliveries(halves: DataFrame) -> DataFrame:
-        first, last_before = F.col("min"), F.col("max")
-        is_copy = (first["arrival"] - last_before <= RESEND_SECONDS * clock.MICROS).eqNullSafe(True)
-        return halves.where(first.isNotNull() & ~is_copy).select(
-            first["message_id"].alias("message_id"),
-            clock.from_micros(first["arrival"]).alias("received_at"),
-            "payload",
+    def publish(self, rows: DataFrame, progress: Progress) -> None:
+        settled = rows.where(F.col("first") < self.all_arrived_before(progress))
+        self.deliveries.append(_first_deliveries(settled), progress.batch_id)
+
+    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
+        horizon = self.all_arrived_before(progress)
+        recent = rows.where(F.col("last") + RESEND_MICROS >= horizon)
+        return recent.withColumn(
+            "message_id", F.when(F.col("first") >= horizon, F.col("message_id"))
         )
 
+    def result(self) -> DataFrame:
+        return self.deliveries.read().union(_first_deliveries(self.carried(self.latest().batch_id)))
+
+
+def _payload_hash() -> Column:
+    """A leading key that sorts fast; payloads themselves all begin with the same date."""
+    return F.xxhash64("payload")
+
+
+def _first_deliveries(bursts: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(_payload_hash(), "payload").orderBy("first", "message_id")
+    pause = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bursts.withColumn("is_new", F.coalesce(pause > RESEND_MICROS, F.lit(True)))
+        .where(F.col("is_new") & F.col("message_id").isNotNull())
+        .select("message_id", clock.from_micros("first").alias("received_at"), "payload")
+    )
+
 
-def stream_feed_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_feed_archive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Archive the feed up to now and return every message, good or quarantined."""
     return FeedArchive(spark, Feed.from_settings(spark, data_dir), out_dir).run()
 
 
-def stream_first_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_first_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The feed up to now without the copies that were sent again."""
     return FirstDeliveries(spark, Feed.from_settings(spark, data_dir), out_dir).run()

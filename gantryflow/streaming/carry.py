@@ -8,7 +8,7 @@ later messages could still affect them. A backlog therefore never becomes state.
 
 import json
 from abc import abstractmethod
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class Progress:
 
 
 class CarryingJob(LiveJob):
-    """The carried rows lie in two folders used in turn: a micro-batch reads one and writes the other.
+    """Carried rows lie in two folders used in turn: a micro-batch reads one and writes the other.
 
     A batch that is repeated after a stop therefore finds its input unchanged.
     """
@@ -92,9 +92,15 @@ class CarryingJob(LiveJob):
 
     def _advance(self, messages: DataFrame, batch_id: int) -> Progress:
         before = self.progress_at(batch_id - 1)
-        span = messages.agg(*(clock.to_micros(end("received_at")) for end in (F.min, F.max))).first()
-        known = [end for end in (before.first, before.last, *span) if end is not None]
-        return Progress(batch_id, min(known, default=None), max(known, default=None))
+        ends = (clock.to_micros(end("received_at")) for end in (F.min, F.max))
+        first, last = messages.agg(*ends).first()
+        if first is None:
+            return replace(before, batch_id=batch_id)
+        if before.first is None:
+            return Progress(batch_id, first, last)
+        if first < before.last - self.feed.disorder_seconds * clock.MICROS:
+            self.warn_of_disorder(batch_id)
+        return Progress(batch_id, min(first, before.first), max(last, before.last))
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.out_dir}/carried/{type(self).__name__}/{'odd' if batch_id % 2 else 'even'}"

@@ -30,7 +30,9 @@ class CarLastSeen(LiveJob):
     turn, and are upserted into ``last_seen`` every ``upsert_every`` batches. Readers see both.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None, upsert_every: int = 60):
+    def __init__(
+        self, spark: SparkSession, feed: Feed, out_dir: str | None = None, upsert_every: int = 60
+    ):
         super().__init__(spark, feed, out_dir)
         self._upsert_every = upsert_every
         self._cars = self.table("last_seen", f"{_LAST_SEEN}, shard int", "shard")
@@ -59,7 +61,9 @@ class CarLastSeen(LiveJob):
             self._changes.write(cars.withColumn("turn", F.lit(turn)))
             return
         changes = cars.unionByName(self._changes.read().drop("turn"))
-        self._cars.upsert(changes.withColumn("shard", F.pmod(F.hash("car"), F.lit(8))), self._newest)
+        self._cars.upsert(
+            changes.withColumn("shard", F.pmod(F.hash("car"), F.lit(8))), self._newest
+        )
 
     @staticmethod
     def _newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -99,7 +103,9 @@ class CarTrips(LiveJob):
         )
 
 
-def stream_car_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_car_last_seen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Where and when every car was last seen in the feed up to now."""
     return CarLastSeen(spark, Feed.from_settings(spark, data_dir), out_dir).run()
 

@@ -46,7 +46,10 @@ class Feed:
         readers = {
             "path": ("path", str),
             "servers": ("servers", str),
-            "topics": ("topics", lambda text: tuple(t.strip() for t in text.split(",") if t.strip())),
+            "topics": (
+                "topics",
+                lambda text: tuple(t.strip() for t in text.split(",") if t.strip()),
+            ),
             "time_zone": ("timeZone", str),
             "trigger_seconds": ("triggerSeconds", float),
             "disorder_seconds": ("disorderSeconds", int),
@@ -100,7 +103,9 @@ def kafka_messages(records: DataFrame, topics: tuple[str, ...], time_zone: str)
         F.lit("UTC"), F.lit(time_zone), clock.from_micros(F.unix_micros("timestamp"))
     )
     return records.select(
-        (F.shiftleft(topic_number, 56) + F.shiftleft(partition, 44) + F.col("offset")).alias("message_id"),
+        (
+            F.shiftleft(topic_number, 56) + F.shiftleft(partition, 44) + F.col("offset")
+        ).alias("message_id"),
         "topic",
         local_time.alias("received_at"),
         F.col("value").cast("string").alias("payload"),

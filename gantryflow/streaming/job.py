@@ -1,5 +1,6 @@
 """What all live jobs share: starting, checkpointing, catching up and reading the result."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -8,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gantryflow.session import SETTINGS_PREFIX
 from gantryflow.sources import folders
 from gantryflow.sources.frames import cached
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.streaming.feed import Feed
 
+log = logging.getLogger(__name__)
+
 # Applied to a job's queries unless the session says otherwise.
 STREAM_DEFAULTS = {
     # State lives on disk rather than on the heap, so a long backlog cannot exhaust an executor.
@@ -40,6 +44,15 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _batches_with_late_rows(queries: list[StreamingQuery]) -> set[int]:
+    return {
+        progress.batchId
+        for query in queries
+        for progress in query.recentProgress
+        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    }
+
+
 class BatchLog:
     """An append-only table with a folder per micro-batch, so a repeated batch repeats no row."""
 
@@ -116,19 +129,35 @@ class LiveJob(ABC):
     def open_state(self, output: str) -> DataFrame | None:
         """The groups that a query still holds, as ``key`` and ``value``; None before any batch."""
         checkpoint = self._checkpoint(output)
-        if not any(name.isdigit() for name in folders.names_in(self.spark, f"{checkpoint}/commits")):
+        if not any(
+            name.isdigit() for name in folders.names_in(self.spark, f"{checkpoint}/commits")
+        ):
             return None
         return self.spark.read.format("statestore").load(checkpoint)
 
+    def warn_of_disorder(self, batch_id: int) -> None:
+        """Report messages that came after the results they belong to had been settled."""
+        log.warning(
+            "%s: micro-batch %d has messages over %d s behind earlier ones, so its results may be "
+            "off; raise %sfeed.disorderSeconds",
+            type(self).__name__,
+            batch_id,
+            self.feed.disorder_seconds,
+            SETTINGS_PREFIX,
+        )
+
     def _checkpoint(self, output: str) -> str:
         return f"{self.out_dir}/checkpoints/{output}"
 
     def _finish(self, queries: list[StreamingQuery]) -> DataFrame:
         """Wait for all queries to end. If one fails, stop the others and raise its error."""
         try:
-            running = queries
+            running, reported = queries, set()
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                for batch in _batches_with_late_rows(queries) - reported:
+                    self.warn_of_disorder(batch)
+                    reported.add(batch)
         finally:
             for query in queries:
                 query.stop()
@@ -138,6 +167,8 @@ class LiveJob(ABC):
         outputs = self.outputs(self.feed.messages(self.spark))
         with _stream_defaults(self.spark):
             return [
-                writer.option("checkpointLocation", self._checkpoint(name)).trigger(**trigger).start()
+                writer.option(
+                    "checkpointLocation", self._checkpoint(name)
+                ).trigger(**trigger).start()
                 for name, writer in outputs.items()
             ]

@@ -1,6 +1,6 @@
 """Live flow and speed per station, over one minute sliding by ten seconds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,11 +8,10 @@ from gantryflow.functions import clock
 from gantryflow.functions.values import present
 from gantryflow.operators.readings import feed_records, timed, with_fields, with_speed
 from gantryflow.sources.scratch import new_folder
-from gantryflow.sources.store import replacing
 from gantryflow.sources.watchlist import WatchlistFolder
 from gantryflow.streaming.feed import Feed
 from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import by_arrival, by_reading_time, local_time, too_early, too_late
+from gantryflow.streaming.timing import arrival_instant, local_time, too_early, too_late
 from gantryflow.streaming.watch import WatchlistHits, watchlist_editions
 
 # A micro-batch rewrites only the partitions, of this many seconds each, that it changes.
@@ -20,42 +19,69 @@ _PARTITION_SECONDS = 900
 
 _WINDOWS = (
     "monitor_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
-    "car_count bigint, speed_sum bigint, avg_speed double, period string"
+    "car_count bigint, speed_sum bigint, avg_speed double, last_batch bigint, period bigint"
 )
+_WINDOW_KEY = ["window_start", "monitor_id", "window_end", "period"]
+
+
+def sliding_speed(readings: DataFrame) -> DataFrame:
+    """The ``cars`` and the sum of their ``speeds`` per station and window of ``instant``."""
+    totals = readings.groupBy(F.window("instant", "1 minute", "10 seconds"), "monitor_id").agg(
+        F.count("*").alias("cars"), F.sum("speed").alias("speeds")
+    )
+    return totals.select(
+        "monitor_id",
+        local_time("window.start").alias("window_start"),
+        local_time("window.end").alias("window_end"),
+        "cars",
+        "speeds",
+        clock.floor_to(F.unix_seconds("window.start"), _PARTITION_SECONDS).alias("period"),
+    )
 
 
 class _SlidingSpeed(LiveJob):
-    """Keeps the table ``windows`` current. Finished windows leave the state but stay stored."""
+    """Keeps the table ``windows`` current by adding each micro-batch's totals to it.
+
+    The table is the only state. No window is held in memory and none ever closes, so a message
+    counts however long it was held up.
+    """
 
     def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
         super().__init__(spark, feed, out_dir)
         self._windows = self.table("windows", _WINDOWS, "period")
 
     def result(self) -> DataFrame:
-        return self._windows.read().drop("period")
-
-    def _slide(self, readings: DataFrame) -> DataStreamWriter:
-        totals = readings.groupBy("monitor_id", F.window("instant", "1 minute", "10 seconds")).agg(
-            F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum")
-        )
-        period = clock.floor_to(F.unix_seconds("window.start"), _PARTITION_SECONDS)
-        windows = totals.select(
-            "monitor_id",
-            local_time("window.start").alias("window_start"),
-            local_time("window.end").alias("window_end"),
-            "car_count",
-            "speed_sum",
-            (F.col("speed_sum") / F.col("car_count")).alias("avg_speed"),
-            clock.minute_key(period).alias("period"),
-        )
-        by_window = replacing("monitor_id", "window_start")
-        return self.on_change(windows, lambda changed, _: self._windows.upsert(changed, by_window))
+        return self._windows.read().drop("last_batch", "period")
+
+    def _add_batch(self, readings: DataFrame, batch_id: int) -> None:
+        def merge(stored: DataFrame, added: DataFrame) -> DataFrame:
+            # A batch that is repeated after a stop finds its own id on the windows it reached.
+            is_repeat = F.col("last_batch") >= batch_id
+            totals = {
+                total: F.when(is_repeat, F.col(total)).otherwise(
+                    F.zeroifnull(total) + F.zeroifnull(part)
+                )
+                for total, part in {"car_count": "cars", "speed_sum": "speeds"}.items()
+            }
+            return (
+                stored.join(added, _WINDOW_KEY, "full")
+                .withColumns({**totals, "last_batch": F.lit(batch_id)})
+                .withColumn("avg_speed", F.col("speed_sum") / F.col("car_count"))
+            )
+
+        self._windows.upsert(sliding_speed(readings), merge)
+
+    def _slide(self, readings: DataFrame, instant: Column) -> DataStreamWriter:
+        timed_speeds = readings.select("monitor_id", "speed", instant.alias("instant"))
+        return timed_speeds.writeStream.foreachBatch(self._add_batch)
 
 
 class LiveRoad(_SlidingSpeed):
-    """The live road job: speed windows by arrival time, watch-list ``hits``, ``skipped`` messages."""
+    """Speed windows by arrival time and watch-list hits; unusable messages go to ``skipped``."""
 
-    def __init__(self, spark: SparkSession, feed: Feed, editions: WatchlistFolder, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, feed: Feed, editions: WatchlistFolder, out_dir: str | None = None
+    ):
         super().__init__(spark, feed, out_dir)
         self.watchlist = WatchlistHits(spark, feed, editions, self.out_dir)
 
@@ -63,7 +89,7 @@ class LiveRoad(_SlidingSpeed):
         readings = with_speed(with_fields(messages))
         usable = present("monitor_id") & F.col("speed").isNotNull()
         return {
-            "windows": self._slide(by_arrival(readings.where(usable), self.feed.disorder_seconds)),
+            "windows": self._slide(readings.where(usable), arrival_instant()),
             "skipped": self.append_to("skipped", readings.where(~usable).select(*messages.columns)),
             **self.watchlist.outputs(messages),
         }
@@ -75,10 +101,12 @@ class EventTimeSpeed(_SlidingSpeed):
     def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         readings = with_speed(timed(feed_records(messages)))
         fault = F.when(too_late(), "too_late").when(too_early(), "too_early")
-        unpunctual = readings.select(*messages.columns, fault.alias("fault")).dropna(subset=["fault"])
+        unpunctual = readings.select(
+            *messages.columns, fault.alias("fault")
+        ).dropna(subset=["fault"])
         kept = readings.where(fault.isNull() & present("monitor_id") & F.col("speed").isNotNull())
         return {
-            "windows": self._slide(by_reading_time(kept, self.feed.disorder_seconds)),
+            "windows": self._slide(kept, F.timestamp_seconds("second")),
             "unpunctual": self.append_to("unpunctual", unpunctual),
         }
 
@@ -90,6 +118,8 @@ def live_road_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return LiveRoad(spark, Feed.from_settings(spark, data_dir), editions, out_dir).run()
 
 
-def stream_event_time_speed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_event_time_speed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The speed windows by reading time, for the feed up to now."""
     return EventTimeSpeed(spark, Feed.from_settings(spark, data_dir), out_dir).run()

@@ -23,7 +23,7 @@ _EPISODES = (
 )
 _RANKING = (
     "window_start timestamp_ntz, area_id string, place int, area_name string, road_id string, "
-    "car_count bigint, period string"
+    "car_count bigint, period bigint"
 )
 
 
@@ -104,7 +104,9 @@ def _episodes(runs: DataFrame) -> DataFrame:
 class AreaTopRoads(LiveJob):
     """Keeps ``ranking`` current: every road's place in its area, per quarter hour of arrival."""
 
-    def __init__(self, spark: SparkSession, feed: Feed, areas: DataFrame, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, feed: Feed, areas: DataFrame, out_dir: str | None = None
+    ):
         super().__init__(spark, feed, out_dir)
         self._areas = areas
         self._ranking = self.table("ranking", _RANKING, "period")
@@ -116,7 +118,7 @@ class AreaTopRoads(LiveJob):
             .groupBy(F.window("instant", "15 minutes"), "area_id", "road_id")
             .agg(F.count("*").alias("car_count"))
             .withColumn("window_start", local_time("window.start"))
-            .withColumn("period", clock.minute_key(F.unix_seconds("window.start")))
+            .withColumn("period", F.unix_seconds("window.start"))
             .drop("window")
         )
         return {"ranking": self.on_change(counts, self._rank)}
@@ -133,12 +135,16 @@ class AreaTopRoads(LiveJob):
         self._ranking.upsert(counts.join(self._areas, "area_id"), merge)
 
 
-def stream_congestion_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_congestion_episodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All congestion episodes in the feed up to now, those that still last included."""
     return CongestionEpisodes(spark, Feed.from_settings(spark, data_dir), out_dir).run()
 
 
-def stream_area_top_roads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_area_top_roads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The three busiest roads per area and quarter hour, for the feed up to now."""
     areas = read_table(spark, data_dir, "areas")
     return AreaTopRoads(spark, Feed.from_settings(spark, data_dir), areas, out_dir).run()

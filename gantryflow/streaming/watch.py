@@ -34,7 +34,9 @@ class WatchlistHits(LiveJob):
     The editions are looked up for every micro-batch, so a new one needs no restart.
     """
 
-    def __init__(self, spark: SparkSession, feed: Feed, editions: WatchlistFolder, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, feed: Feed, editions: WatchlistFolder, out_dir: str | None = None
+    ):
         super().__init__(spark, feed, out_dir)
         self._editions = editions
         self._hits = self.batch_log("hits", _HITS)
@@ -114,14 +116,18 @@ class FollowingAlerts(CarryingJob):
         )
 
 
-def stream_watchlist_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_watchlist_hits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All watch-list hits in the feed up to now."""
     out_dir = out_dir or new_folder(spark, "hits")
     editions = watchlist_editions(spark, data_dir, out_dir)
     return WatchlistHits(spark, Feed.from_settings(spark, data_dir), editions, out_dir).run()
 
 
-def stream_following_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_following_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The followers of cars from any edition of the watch list, in the feed up to now."""
     watchlist = read_table(spark, data_dir, "watchlist")
     return FollowingAlerts(spark, Feed.from_settings(spark, data_dir), watchlist, out_dir).run()

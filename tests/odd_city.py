@@ -58,7 +58,9 @@ def _reading(chance: random.Random, car: str, station: str, moment: datetime) ->
         "camera_id": station + chance.choice("112"),
         "car": car,
         "action_time": _time_text(chance, moment),
-        "speed": str(chance.choice([0, 29, 30] if station == "0001" else [0, 59, 60, 89, 90, 119, 120, 200])),
+        "speed": str(
+            chance.choice([0, 29, 30] if station == "0001" else [0, 59, 60, 89, 90, 119, 120, 200])
+        ),
         "road_id": chance.choice("1234"),
         "area_id": chance.choice(["00", "01", "02", "03"]),
     }
@@ -68,7 +70,9 @@ def _reading(chance: random.Random, car: str, station: str, moment: datetime) ->
     return tuple(values.values())
 
 
-def _trip(chance: random.Random, car: str, moment: datetime, length: int) -> list[tuple[datetime, tuple]]:
+def _trip(
+    chance: random.Random, car: str, moment: datetime, length: int
+) -> list[tuple[datetime, tuple]]:
     readings, position = [], chance.choice([0, 0, 0, 3, 6])
     for _ in range(length):
         moment += timedelta(seconds=chance.choice(GAPS))
@@ -82,7 +86,10 @@ def _passages(chance: random.Random) -> list[tuple]:
     rows = []
     for rank, car in enumerate(PLATES):
         for start in TRIP_STARTS if rank < 3 else chance.sample(TRIP_STARTS, 4):
-            rows += [row for _, row in _trip(chance, car, start, 20 if rank < 3 else chance.randint(1, 9))]
+            rows += [
+                row
+                for _, row in _trip(chance, car, start, 20 if rank < 3 else chance.randint(1, 9))
+            ]
     for start in TRIP_STARTS[:8]:
         for step, station in enumerate(STATIONS[:2]):
             rows.append(_reading(chance, "岚B00001", station, start + timedelta(minutes=step)))
@@ -98,27 +105,53 @@ def _feed(chance: random.Random, passages: list[tuple]) -> list[tuple]:
             for moment, row in _trip(chance, car, FEED_START, 18):
                 sent.append((moment + timedelta(seconds=chance.choice(delays)), payload_of(row)))
     for arrival, payload in chance.sample(sent, 30):
-        sent.append((arrival + timedelta(seconds=chance.choice([1, 600, 600.000001, 1100])), payload))
+        sent.append(
+            (arrival + timedelta(seconds=chance.choice([1, 600, 600.000001, 1100])), payload)
+        )
     ahead = ("2024-03-11", "0000", "00001", PLATES[5], "2024-03-11 01:00:00", "50", "1", "00")
     sent.append((FEED_START, payload_of(ahead)))
     for _ in range(80):
         old = chance.choice(passages)
-        broken = [None, "", "ping", "ping", payload_of(old[:4]), payload_of(old[:6]), payload_of((*old, "x"))]
+        broken = [
+            None,
+            "",
+            "ping",
+            "ping",
+            payload_of(old[:4]),
+            payload_of(old[:6]),
+            payload_of((*old, "x")),
+        ]
         corrected = payload_of((*old[:5], "77", *old[6:]))
-        sent.append((FEED_START + timedelta(seconds=chance.randrange(0, 12000, 300)), chance.choice([*broken, corrected])))
+        sent.append(
+            (
+                FEED_START + timedelta(seconds=chance.randrange(0, 12000, 300)),
+                chance.choice([*broken, corrected]),
+            )
+        )
     ids = chance.sample(range(len(sent)), len(sent))
-    return [(number, chance.choice(["north", "south"]), *message) for number, message in zip(ids, sent)]
+    return [
+        (number, chance.choice(["north", "south"]), *message) for number, message in zip(ids, sent)
+    ]
 
 
 def _archive(chance: random.Random) -> list[tuple]:
     broken = ["", "0000", "0000=", "=x", "0000=a=b", "0001=null", "00000=2024-02-20 07:55:00"]
     tracks = [None, "", ",", "|", ",0000,0001,", ",,0001,,0000 ,,", "0000"]
     for _ in range(60):
-        moments = [chance.choice(TRIP_STARTS) + timedelta(seconds=chance.choice(GAPS)) for _ in range(6)]
-        entries = [f"{chance.choice(STATIONS[:4])}={_time_text(chance, moment)}" for moment in moments]
+        moments = [
+            chance.choice(TRIP_STARTS) + timedelta(seconds=chance.choice(GAPS)) for _ in range(6)
+        ]
+        entries = [
+            f"{chance.choice(STATIONS[:4])}={_time_text(chance, moment)}" for moment in moments
+        ]
         tracks.append("|".join(chance.sample(entries + chance.sample(broken, 2), 7)))
     rows = [
-        (chance.choice([31, 32]), f"2024-02-1{chance.randint(5, 7)}", chance.choice([None, "", "old", *PLATES]), track)
+        (
+            chance.choice([31, 32]),
+            f"2024-02-1{chance.randint(5, 7)}",
+            chance.choice([None, "", "old", *PLATES]),
+            track,
+        )
         for track in tracks
     ]
     return rows + rows[:12]
@@ -132,7 +165,9 @@ def _tasks() -> list[tuple]:
         task(3, "station_flow", topNum="0"),
         task(4, "station_flow", topNum="1234567890"),
         task(5, "station_flow", topNum="３"),
-        raw_task(6, "station_flow", '{"startDate": [""], "endDate": [9], "topNum": [2, 5], "x": 1}'),
+        raw_task(
+            6, "station_flow", '{"startDate": [""], "endDate": [9], "topNum": [2, 5], "x": 1}'
+        ),
         task(7, "car_sampling", extractNum="60"),
         task(8, "car_sampling", extractNum="-5"),
         task(9, "car_tracking"),
@@ -150,8 +185,20 @@ def _tasks() -> list[tuple]:
         task(21, "car_search", cars=f"{PLATES[1]},,{PLATES[4]},{PLATES[1]},nobody"),
         task(22, "area_stations", areaName="Twin"),
         task(23, "area_stations", areaName="北_区", **day),
-        task(24, "station_search", startDate="2024-02-20 07:55:00", endDate="2024-02-20 42:00:00", monitorIds="0000,,0001,0000"),
-        task(25, "station_search", startDate="2024-02-20 08:00:00", endDate="2024-03-10 02:30:00", monitorIds="0001"),
+        task(
+            24,
+            "station_search",
+            startDate="2024-02-20 07:55:00",
+            endDate="2024-02-20 42:00:00",
+            monitorIds="0000,,0001,0000",
+        ),
+        task(
+            25,
+            "station_search",
+            startDate="2024-02-20 08:00:00",
+            endDate="2024-03-10 02:30:00",
+            monitorIds="0001",
+        ),
         task(26, "station_search", monitorIds="0000"),
         task(27, "vehicle_search"),
         task(28, "vehicle_search", bodyColor=" WHITE", brand="élan", monitorIds="0000,0002,0000"),
@@ -173,7 +220,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "passages": passages,
         "passage_feed": _feed(chance, passages),
         "camera_registry": [(station, station + lane) for station in STATIONS[:6] for lane in "12"]
-        + [("0001", "00011"), ("0002", "00029"), ("0002", "00029"), ("0008", "00011"), ("0011", "other")]
+        + [
+            ("0001", "00011"),
+            ("0002", "00029"),
+            ("0002", "00029"),
+            ("0008", "00011"),
+            ("0011", "other"),
+        ]
         + [(None, "00001"), ("1", None), ("", "x"), ("11", "")],
         "vehicles": [
             (
@@ -187,8 +240,17 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
             )
             for car in [*PLATES[1:18], "岚A00099", ""]
         ],
-        "watchlist": [(saved_at, plate) for saved_at, plates in editions.items() for plate in plates],
+        "watchlist": [
+            (saved_at, plate) for saved_at, plates in editions.items() for plate in plates
+        ],
         "track_archive": _archive(chance),
-        "areas": [("00", "Twin"), ("01", "Twin"), ("02", None), ("03", "北_区"), ("04", "TWIN "), ("05", "")],
+        "areas": [
+            ("00", "Twin"),
+            ("01", "Twin"),
+            ("02", None),
+            ("03", "北_区"),
+            ("04", "TWIN "),
+            ("05", ""),
+        ],
         "job_tasks": _tasks(),
     }

@@ -56,7 +56,9 @@ def task(task_id: int, task_type: str | None, status: str = "new", **params: str
     return raw_task(task_id, task_type, json.dumps({k: [v] for k, v in params.items()}), status)
 
 
-def raw_task(task_id: int, task_type: str | None, text: str | None, status: str | None = "new") -> tuple:
+def raw_task(
+    task_id: int, task_type: str | None, text: str | None, status: str | None = "new"
+) -> tuple:
     """A request with its parameter text as given."""
     return (task_id, "test", None, None, None, task_type, status, text)
 
@@ -72,7 +74,9 @@ def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
     path.parent.mkdir(parents=True, exist_ok=True)
     unfinished = path.with_name(f"_{path.name}")
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), unfinished)
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), unfinished
+    )
     unfinished.rename(path)
 
 
@@ -86,7 +90,9 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
     """The rows as a bag of tuples, with fractions cut to nine digits."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    values = (column.to_pylist() for column in (table.select(columns) if columns else table).columns)
+    values = (
+        column.to_pylist() for column in (table.select(columns) if columns else table).columns
+    )
     return Counter(
         tuple(float(f"{value:.9g}") if isinstance(value, float) else value for value in row)
         for row in zip(*values)

@@ -44,8 +44,14 @@ def test_filed_dates_come_in_two_forms(spark):
 
 
 def test_arrival_times_keep_their_microseconds(spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1960, 1, 1, 0, 0, 0, 999999), datetime.max]
-    check(spark, clock.from_micros(clock.to_micros("x")), dict(zip(moments, moments)), "timestamp_ntz")
+    moments = [
+        datetime(2024, 3, 10, 2, 30, 0, 1),
+        datetime(1960, 1, 1, 0, 0, 0, 999999),
+        datetime.max,
+    ]
+    check(
+        spark, clock.from_micros(clock.to_micros("x")), dict(zip(moments, moments)), "timestamp_ntz"
+    )
 
 
 def test_speeds_are_plain_integers(spark):
@@ -55,14 +61,27 @@ def test_speeds_are_plain_integers(spark):
 
 
 def test_speed_band_limits(spark):
-    band = F.concat_ws("+", *(F.when(values.in_speed_band("x", name), name) for name in values.SPEED_BANDS))
-    limits = {-1: "", 0: "low", 59: "low", 60: "normal", 89: "normal", 90: "medium", 119: "medium", 120: "high"}
+    band = F.concat_ws(
+        "+", *(F.when(values.in_speed_band("x", name), name) for name in values.SPEED_BANDS)
+    )
+    limits = {
+        -1: "",
+        0: "low",
+        59: "low",
+        60: "normal",
+        89: "normal",
+        90: "medium",
+        119: "medium",
+        120: "high",
+    }
     check(spark, band, limits, "int")
 
 
 def test_flow_grade_limits(spark):
     grades = {150: "D", 151: "C", 160: "C", 161: "B", 170: "B", 171: "A"}
-    check(spark, values.flow_level("x"), {n: f"{grade} LEVEL" for n, grade in grades.items()}, "int")
+    check(
+        spark, values.flow_level("x"), {n: f"{grade} LEVEL" for n, grade in grades.items()}, "int"
+    )
 
 
 def test_padding_never_cuts(spark):
@@ -70,12 +89,19 @@ def test_padding_never_cuts(spark):
 
 
 def test_ties_in_a_ratio_go_up(spark):
-    check(spark, values.half_up_ratio("x", F.lit(200)), {201: 1.01, 1: 0.01, 29: 0.15, 0: 0.0}, "bigint")
+    check(
+        spark,
+        values.half_up_ratio("x", F.lit(200)),
+        {201: 1.01, 1: 0.01, 29: 0.15, 0: 0.0},
+        "bigint",
+    )
     check(spark, values.half_up_ratio(F.lit(1), "x"), {0: None, 3: 0.33}, "bigint")
 
 
 def test_packed_fields_are_read_by_whole_name(spark):
-    check(spark, packed.get_field("x", "a"), {"aa=1|a=|a=2=3|a=4|a=5": "4", "b=1": None, None: None})
+    check(
+        spark, packed.get_field("x", "a"), {"aa=1|a=|a=2=3|a=4|a=5": "4", "b=1": None, None: None}
+    )
 
 
 def test_setting_a_field_leaves_the_rest_alone(spark):
@@ -84,7 +110,11 @@ def test_setting_a_field_leaves_the_rest_alone(spark):
 
 
 def test_the_last_entry_of_a_name_wins_in_a_map(spark):
-    check(spark, packed.to_map("x"), {"b=9|a=2|b=1|a=|c": [("a", "2"), ("b", "1")], "": [], None: None})
+    check(
+        spark,
+        packed.to_map("x"),
+        {"b=9|a=2|b=1|a=|c": [("a", "2"), ("b", "1")], "": [], None: None},
+    )
 
 
 def test_key_helpers_take_separator_and_number_of_prefixes(spark):

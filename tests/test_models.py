@@ -75,7 +75,9 @@ def test_travel_times_beat_the_overall_median(spark, sample_dir, moves):
 @pytest.mark.parametrize("predict", [movement.predict_next_stations, movement.predict_travel_times])
 def test_predictions_do_not_change_with_what_happens_afterwards(spark, sample_dir, predict):
     passages = read_table(spark, sample_dir, "passages")
-    until_next_day = passages.where(clock.parse_seconds("action_time") < clock.seconds_at(CUT) + clock.DAY)
+    until_next_day = passages.where(
+        clock.parse_seconds("action_time") < clock.seconds_at(CUT) + clock.DAY
+    )
     assert rows_of(predict(until_next_day, CUT)) < rows_of(predict(passages, CUT))
 
 
@@ -85,9 +87,13 @@ def test_profiles_lie_nearest_to_their_own_stored_center(spark, sample_dir, out_
     counts = pd.crosstab(times.car, times.t.dt.hour).loc[lambda table: table.sum(axis=1) >= 30]
     assert list(rows.passage_count) == list(counts.sum(axis=1))
     profiles = counts.div(counts.sum(axis=1), axis=0).to_numpy()
-    centers = np.stack(pd.read_parquet(Path(out_dir, "profile_centers")).sort_values("cluster_id").center)
+    centers = np.stack(
+        pd.read_parquet(Path(out_dir, "profile_centers")).sort_values("cluster_id").center
+    )
 
-    assert centers == pytest.approx(np.stack([profiles[rows.cluster_id == n].mean(axis=0) for n in range(5)]))
+    assert centers == pytest.approx(
+        np.stack([profiles[rows.cluster_id == n].mean(axis=0) for n in range(5)])
+    )
     distances = np.linalg.norm(profiles[:, None] - centers, axis=2)
     assert rows.distance.to_numpy() == pytest.approx(distances[rows.index, rows.cluster_id])
     assert (distances.argmin(axis=1) == rows.cluster_id).mean() >= 0.95
@@ -98,20 +104,28 @@ def test_vehicle_types_are_recognised_without_their_held_out_labels(spark, sampl
     passages, vehicles = read_tables(spark, sample_dir, "passages", "vehicles")
     rows = table_of(usage.classify_vehicles(passages, vehicles), "car")
     held_out = rows[rows.held_out]
-    recall = (held_out.predicted_type == held_out.registered_type).groupby(held_out.registered_type).mean()
+    recall = (held_out.predicted_type == held_out.registered_type).groupby(
+        held_out.registered_type
+    ).mean()
     assert recall.mean() >= 0.75
 
     scrambled = F.when(F.col("car").rlike("[01]$"), "tractor").otherwise(F.col("vehicle_type"))
-    blind = table_of(usage.classify_vehicles(passages, vehicles.withColumn("vehicle_type", scrambled)), "car")
+    blind = table_of(
+        usage.classify_vehicles(passages, vehicles.withColumn("vehicle_type", scrambled)), "car"
+    )
     assert blind.predicted_type.equals(rows.predicted_type)
 
 
 def test_hidden_plates_are_recovered(spark, sample_dir):
     passages = read_table(spark, sample_dir, "passages").where("car != ''")
     is_hidden = F.pmod(F.xxhash64("car", "action_time"), F.lit(50)) == 0
-    recovered = table_of(recovery.recover_plates(passages.withColumn("car", F.when(~is_hidden, F.col("car")))))
+    recovered = table_of(
+        recovery.recover_plates(passages.withColumn("car", F.when(~is_hidden, F.col("car"))))
+    )
     truth = table_of(passages.where(is_hidden).distinct())
-    both = recovered.merge(truth, on=["monitor_id", "camera_id", "action_time"], suffixes=("", "_true"))
+    both = recovered.merge(
+        truth, on=["monitor_id", "camera_id", "action_time"], suffixes=("", "_true")
+    )
     assigned = both[both.car.notna()]
     assert len(assigned) >= 0.4 * len(both)
     assert (assigned.car == assigned.car_true).mean() >= 0.9

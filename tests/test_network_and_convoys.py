@@ -22,7 +22,9 @@ def links(sample_dir) -> dict[tuple[str, str], list[int]]:
 
 
 def test_importance_is_the_walkers_long_run_share(spark, sample_dir, links):
-    stations, moves_in, moves_out, scores = zip(*sorted(network.station_importance(spark, sample_dir).collect()))
+    stations, moves_in, moves_out, scores = zip(
+        *sorted(network.station_importance(spark, sample_dir).collect())
+    )
     counts = np.array([[len(links.get((a, b), ())) for b in stations] for a in stations])
     assert counts.sum() == sum(map(len, links.values()))
     assert (moves_in, moves_out) == (tuple(counts.sum(axis=0)), tuple(counts.sum(axis=1)))
@@ -32,18 +34,25 @@ def test_importance_is_the_walkers_long_run_share(spark, sample_dir, links):
 
 
 def test_no_link_improves_a_quickest_path(spark, sample_dir, links):
-    paths = {station: tuple(path) for station, *path in network.quickest_paths(spark, sample_dir).collect()}
+    paths = {
+        station: tuple(path)
+        for station, *path in network.quickest_paths(spark, sample_dir).collect()
+    }
     offers = defaultdict(list, {"0000": [(0, 0, None)]})
     for (source, target), durations in links.items():
         if len(durations) >= 5 and source in paths:
-            offers[target].append((paths[source][0] + median_low(durations), paths[source][1] + 1, source))
+            offers[target].append(
+                (paths[source][0] + median_low(durations), paths[source][1] + 1, source)
+            )
     assert paths == {station: min(ways) for station, ways in offers.items()}
 
 
 def test_zones_are_connected_and_hold_most_moves(spark, sample_dir, links):
     rows = network.station_zones(spark, sample_dir).collect()
     zone_of = {row.monitor_id: row.zone_id for row in rows}
-    inner = {link: len(moves) for link, moves in links.items() if zone_of[link[0]] == zone_of[link[1]]}
+    inner = {
+        link: len(moves) for link, moves in links.items() if zone_of[link[0]] == zone_of[link[1]]
+    }
     all_moves, volumes = sum(map(len, links.values())), Counter()
     for row in rows:
         volumes[row.zone_id] += row.moves
@@ -69,7 +78,12 @@ def test_a_convoy_is_found_among_cars_that_drift_apart(spark):
     rows += [*rows[:3], passage("A", "0007", 703), passage(None, "0001", 101), passage("A", "", 5)]
     for other in range(8):
         start = chance.randrange(400)
-        rows += [passage(f"other{other}", s, start + (130 + 25 * other) * n) for n, s in enumerate(stations)]
+        rows += [
+            passage(f"other{other}", s, start + (130 + 25 * other) * n)
+            for n, s in enumerate(stations)
+        ]
 
     seen_together = ",".join(stations[:5] + stations[6:])
-    assert sorted_rows(find_moving_convoys(frame(spark, "passages", rows))) == [("A,BB,CCC", 3, seen_together, 11, at(0), at(1553))]
+    assert sorted_rows(find_moving_convoys(frame(spark, "passages", rows))) == [
+        ("A,BB,CCC", 3, seen_together, 11, at(0), at(1553))
+    ]

@@ -10,13 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gantryflow.operators import graph, similarity, timelines
+from gantryflow.catalog import entry_points
+from gantryflow.operators import graph, joins, similarity, timelines
 from gantryflow.operators.histograms import merge_histograms
 from gantryflow.operators.meetings import Meetings
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.timelines import Timelines, find_hot_keys
 from gantryflow.sources.frames import literal_rows
-from tests.support import rows_of, sorted_rows
+from tests.support import assert_matches_sql, rows_of, sorted_rows
 
 SIGHTINGS = "car string, second bigint, monitor_id string"
 
@@ -38,22 +39,32 @@ def test_hot_keys_are_sliced_and_give_the_same_rows(spark, configure, monkeypatc
         for car in ("cold", "hot")
         for position, row in enumerate(sorted(r for r in rows if r[0] == car), 1)
     ]
-    assert sorted_rows(numbered.selectExpr("car", "end - copies + copy", "second", "monitor_id")) == expected
+    assert sorted_rows(
+        numbered.selectExpr("car", "end - copies + copy", "second", "monitor_id")
+    ) == expected
 
     seconds = [second for _, second, _ in sorted({row for row in rows if row[0] == "hot"})]
     lagged = tracks.with_previous("second", depth=3).rows().where("car = 'hot'")
-    assert rows_of(lagged, "second", "previous3_second") == Counter(zip(seconds, [None] * 3 + seconds))
+    assert rows_of(lagged, "second", "previous3_second") == Counter(
+        zip(seconds, [None] * 3 + seconds)
+    )
 
 
 @pytest.mark.parametrize("limit", [0, 3, 1200])
 def test_top_rows_for_small_and_large_limits(spark, limit):
     numbers = spark.range(3000).withColumn("group", F.col("id") < 2000)
-    expected = [(top - place, group, place) for group, top, size in [(True, 2000, 2000), (False, 3000, 1000)] for place in range(1, min(limit, size) + 1)]
+    expected = [
+        (top - place, group, place)
+        for group, top, size in [(True, 2000, 2000), (False, 3000, 1000)]
+        for place in range(1, min(limit, size) + 1)
+    ]
     assert rows_of(top_rows(numbers, ["group"], [F.desc("id")], limit)) == Counter(expected)
 
 
 def test_histograms_merge_bare_ids_and_empty_texts(spark):
-    texts = literal_rows(spark, [(None, "b|a=2"), (None, "a|ab=10"), (None, "")], "area string, monitor_infos string")
+    texts = literal_rows(
+        spark, [(None, "b|a=2"), (None, "a|ab=10"), (None, "")], "area string, monitor_infos string"
+    )
     assert sorted_rows(merge_histograms(texts, ["area"])) == [(None, "a=3|ab=10|b=1", 3, 14, 3)]
 
 
@@ -62,7 +73,10 @@ def test_meetings_are_exact_whichever_stations_are_only_looked_up(spark, crowded
     chance = random.Random(2)
     cars = [f"car{n:02d}" for n in range(30)] + ["taxi"] * 10
     stations = [f"s{n}" for n in range(8)] * 30 + crowded * 300
-    rows = [(chance.choice(cars), 50 * chance.randrange(-20, 120) + chance.randrange(2), s) for s in stations]
+    rows = [
+        (chance.choice(cars), 50 * chance.randrange(-20, 120) + chance.randrange(2), s)
+        for s in stations
+    ]
     met = defaultdict(set)
     for (a, a_second, station), (b, b_second, other) in combinations(sorted(rows), 2):
         if a != b and station == other and abs(a_second - b_second) <= 300:
@@ -93,12 +107,18 @@ def test_page_rank_on_one_way_cycles_and_dead_ends(spark):
     walk = 0.85 * follow / follow.sum(axis=1, keepdims=True) + 0.15 / 7
     scores = graph.page_rank(literal_rows(spark, edges, "source int, target int, weight bigint"))
     expected = np.linalg.matrix_power(walk, 500)[0]
-    assert [score for _, score in sorted_rows(scores, "node", "score")] == pytest.approx(expected, rel=1e-3)
+    assert [
+        score for _, score in sorted_rows(scores, "node", "score")
+    ] == pytest.approx(expected, rel=1e-3)
 
 
 def test_shortest_paths_prefer_fewer_hops_then_the_smaller_predecessor(spark):
     chance = random.Random(3)
-    edges = [(f"{n:02d}", f"{n + jump:02d}", chance.randint(1, 3)) for n in range(3, 40) for jump in (-1, 1, 2)]
+    edges = [
+        (f"{n:02d}", f"{n + jump:02d}", chance.randint(1, 3))
+        for n in range(3, 40)
+        for jump in (-1, 1, 2)
+    ]
     edges.append(("island", "03", 1))
     expected, queue = {}, [(0, 0, None, "05")]
     while queue:
@@ -115,7 +135,9 @@ def test_shortest_paths_prefer_fewer_hops_then_the_smaller_predecessor(spark):
 
 
 def test_communities_separate_loosely_joined_cliques(spark):
-    edges = [(a, b, 10) for first in (0, 10, 20) for a, b in combinations(range(first, first + 5), 2)]
+    edges = [
+        (a, b, 10) for first in (0, 10, 20) for a, b in combinations(range(first, first + 5), 2)
+    ]
     edges += [(4, 10, 1), (14, 20, 1)]
     groups = graph.communities(literal_rows(spark, edges, "source int, target int, weight bigint"))
     assert all(group == node // 10 * 10 for node, group in rows_of(groups, "node", "group_id"))
@@ -131,6 +153,17 @@ def test_similar_sets_are_all_found_also_in_large_equal_groups(spark, monkeypatc
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if min(len(x), len(y)) >= 5 and 5 * len(x & y) >= 4 * len(x | y)
     ]
-    items = literal_rows(spark, [(n, item) for n in sets for item in sets[n]] * 2, "owner int, item int")
+    items = literal_rows(
+        spark, [(n, item) for n in sets for item in sets[n]] * 2, "owner int, item int"
+    )
     pairs = similarity.similar_owners(items, Fraction(4, 5), 5)
     assert sorted_rows(pairs, "owner_a", "owner_b", "shared") == expected
+
+
+def test_too_many_keys_are_not_broadcast_and_change_no_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 2)
+    rows = spark.range(10)
+    assert joins.narrowed_to(rows, spark.range(2)).count() == 2
+    assert joins.narrowed_to(rows, spark.range(3)) is rows
+    for name in ("watchlist_back_search", "watchlist_followers", "vehicle_attribute_search"):
+        assert_matches_sql(entry_points()[name](spark, odd_dir), name, odd_dir)

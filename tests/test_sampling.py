@@ -12,15 +12,24 @@ from tests.support import frame, passage, rows_of, run_sql, sorted_rows, task, w
 
 def test_draws_fill_the_quotas_and_tracks_repeat_per_draw(spark, odd_dir):
     hours, tracks = defaultdict(set), defaultdict(list)
-    for moment, station, car in sorted_rows(run_sql(odd_dir, statement("sightings")), "t", "monitor_id", "car"):
+    for moment, station, car in sorted_rows(
+        run_sql(odd_dir, statement("sightings")), "t", "monitor_id", "car"
+    ):
         hours[f"{moment:%Y-%m-%d_%H}"].add(car)
         tracks[car].append((moment, station))
     days = Counter(hour[:10] for hour, cars in hours.items() for _ in cars)
-    quotas = {h: min(int(len(cars) / days[h[:10]] * (100 // len(days))), len(cars)) for h, cars in hours.items()}
+    quotas = {
+        h: min(int(len(cars) / days[h[:10]] * (100 // len(days))), len(cars))
+        for h, cars in hours.items()
+    }
 
     draws = sampled_car_tracks(spark, odd_dir, sample_size=100).collect()
     assert sorted((d.date_hour, d.draw_no, d.quota) for d in draws) == [
-        (hour, number + 1, quota) for hour, quota in sorted(quotas.items()) for number in range(quota)
+        (
+            hour,
+            number + 1,
+            quota,
+        ) for hour, quota in sorted(quotas.items()) for number in range(quota)
     ]
     assert len({(draw.date_hour, draw.car) for draw in draws}) == len(draws)
     times_drawn = Counter(draw.car for draw in draws)
@@ -34,7 +43,9 @@ def test_draws_fill_the_quotas_and_tracks_repeat_per_draw(spark, odd_dir):
 
 def test_every_car_is_equally_likely_and_the_seed_decides(spark):
     cars = ["often"] * 20 + list("abc")
-    passages = frame(spark, "passages", [passage(car, "0001", 3600 * h) for h in range(-12, 588) for car in cars])
+    passages = frame(
+        spark, "passages", [passage(car, "0001", 3600 * h) for h in range(-12, 588) for car in cars]
+    )
     draws = rows_of(draw_cars(passages, F.lit(650)), "date_hour", "car")
     assert all(110 < count < 190 for count in Counter(car for _, car in draws).values())
     assert rows_of(draw_cars(passages.repartition(3), F.lit(650)), "date_hour", "car") == draws
@@ -42,9 +53,15 @@ def test_every_car_is_equally_likely_and_the_seed_decides(spark):
 
 
 def test_the_job_stores_one_draw_in_three_tables(spark, tmp_path, out_dir):
-    rows = [passage("A", "0001", 0), passage("A", "0002", 3600), passage("A", "0003", action_time="?")]
+    rows = [
+        passage("A", "0001", 0),
+        passage("A", "0002", 3600),
+        passage("A", "0003", action_time="?"),
+    ]
     rows += [passage("lost", None), passage("", "0001")]
-    data_dir = write_tables(tmp_path, passages=rows, job_tasks=[task(1, "car_sampling", extractNum="999999999")])
+    data_dir = write_tables(
+        tmp_path, passages=rows, job_tasks=[task(1, "car_sampling", extractNum="999999999")]
+    )
     for _ in range(2):
         draws = car_sampling_job(spark, data_dir, out_dir)
 
@@ -53,7 +70,10 @@ def test_the_job_stores_one_draw_in_three_tables(spark, tmp_path, out_dir):
         ("2024-02-20_12", 2, 2, "lost"),
         ("2024-02-20_13", 1, 1, "A"),
     ]
-    assert rows_of(spark.read.parquet(f"{out_dir}/sampled_passages"), "task_id", "car") == {(1, "A"): 6, (1, "lost"): 1}
+    assert rows_of(spark.read.parquet(f"{out_dir}/sampled_passages"), "task_id", "car") == {
+        (1, "A"): 6,
+        (1, "lost"): 1,
+    }
     assert rows_of(spark.read.parquet(f"{out_dir}/sampled_tracks"), "car", "track") == {
         ("A", "0001,0001,0002,0002"): 2,
         ("lost", ""): 1,

@@ -57,33 +57,51 @@ def test_a_feed_merge_that_was_cut_off_can_be_rerun(spark, odd_dir, out_dir):
 def test_reloading_a_date_replaces_only_that_date_in_both_tables(spark, out_dir):
     store = PassageStore(spark, out_dir)
     still_bad = passage("B", "0001", 86_400, speed="+x")
-    store.load(frame(spark, "passages", [passage("A", "0001", speed="?"), passage("B", "0001", 86_400), still_bad]))
+    store.load(
+        frame(
+            spark,
+            "passages",
+            [passage("A", "0001", speed="?"), passage("B", "0001", 86_400), still_bad],
+        )
+    )
     next_day = files_in(f"{store.typed.path}/filed_under=2024-02-21")
     store.load(frame(spark, "passages", [passage("A", "0001", speed="+61")]))
 
-    assert sorted_rows(store.typed.read(), "car", "action_time", "speed") == [("A", at(0), 61), ("B", at(86_400), 50)]
+    assert sorted_rows(store.typed.read(), "car", "action_time", "speed") == [
+        ("A", at(0), 61),
+        ("B", at(86_400), 50),
+    ]
     assert sorted_rows(store.quarantine.read()) == [(*still_bad, "bad_speed", "2024-02-21")]
     assert next_day and next_day <= files_in(store.typed.path)
 
 
 def test_a_missing_column_fails_the_load(spark, tmp_path, out_dir):
-    pq.write_table(pa.table({name: ["x"] for name in PASSAGE_COLUMNS[:-1]}), tmp_path / "passages.parquet")
+    pq.write_table(
+        pa.table({name: ["x"] for name in PASSAGE_COLUMNS[:-1]}), tmp_path / "passages.parquet"
+    )
     with pytest.raises(ValueError, match="passages lacks the columns area_id"):
         passage_table_load(spark, str(tmp_path), out_dir)
 
 
 def test_a_table_can_come_from_the_catalog(spark, empty_dir, configure):
-    spark.sql("SELECT 'North' AS AREA_NAME, 7 AS area_id, 0 AS other").createOrReplaceTempView("districts")
+    spark.sql(
+        "SELECT 'North' AS AREA_NAME, 7 AS area_id, 0 AS other"
+    ).createOrReplaceTempView("districts")
     configure("table.areas", "catalog:districts")
     assert sorted_rows(read_table(spark, empty_dir, "areas")) == [("7", "North")]
 
 
 def test_a_late_load_rewrites_only_its_days_and_may_repeat(spark, out_dir):
     flow = DailyFlow(spark, out_dir)
-    flow.apply_load(1, frame(spark, "passages", [passage("A", "0001"), passage("A", "0001", 86_400)]))
+    flow.apply_load(
+        1, frame(spark, "passages", [passage("A", "0001"), passage("A", "0001", 86_400)])
+    )
     untouched = files_in(f"{out_dir}/daily_flow/flow_date=2024-02-21")
     for _ in range(2):
         flow.apply_load(2, frame(spark, "passages", [passage("A", "0001"), passage(None, "0001")]))
 
-    assert sorted_rows(flow.read()) == [("0001", date(2024, 2, 20), 3, 1, True), ("0001", date(2024, 2, 21), 1, 1, False)]
+    assert sorted_rows(flow.read()) == [
+        ("0001", date(2024, 2, 20), 3, 1, True),
+        ("0001", date(2024, 2, 21), 1, 1, False),
+    ]
     assert untouched and untouched <= files_in(f"{out_dir}/daily_flow")

@@ -46,7 +46,12 @@ class Inbox:
         """Deliver passages or bare payloads, each at so many seconds after noon."""
         self.add(
             [
-                (self._sent + number, "north", at(seconds), payload_of(sent) if isinstance(sent, tuple) else sent)
+                (
+                    self._sent + number,
+                    "north",
+                    at(seconds),
+                    payload_of(sent) if isinstance(sent, tuple) else sent,
+                )
                 for number, (seconds, sent) in enumerate(arrivals)
             ]
         )
@@ -75,17 +80,27 @@ def forget_last_commits(out_dir: str) -> None:
     """Leave the checkpoints as a crash would after the last batch with data was written."""
     for checkpoint in Path(out_dir, "checkpoints").iterdir():
         offsets = {
-            int(log.name): log.read_text().splitlines()[-1] for log in checkpoint.glob("offsets/[0-9]*")
+            int(log.name): log.read_text().splitlines()[-1] for log in checkpoint.glob(
+                "offsets/[0-9]*"
+            )
         }
-        cut_off, *later = sorted(n for n, offset in offsets.items() if offset == offsets[max(offsets)])
-        logs = [checkpoint / "commits", checkpoint / "offsets", Path(out_dir, checkpoint.name, "_spark_metadata")]
+        cut_off, *later = sorted(
+            n for n, offset in offsets.items() if offset == offsets[max(offsets)]
+        )
+        logs = [
+            checkpoint / "commits",
+            checkpoint / "offsets",
+            Path(out_dir, checkpoint.name, "_spark_metadata"),
+        ]
         for log, batch in [(logs[0], cut_off), *((log, batch) for log in logs for batch in later)]:
             (log / str(batch)).unlink(missing_ok=True)
             (log / f".{batch}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_batches_restarts_and_a_crash_change_nothing(spark, odd_dir, inbox, out_dir, configure, name):
+def test_batches_restarts_and_a_crash_change_nothing(
+    spark, odd_dir, inbox, out_dir, configure, name
+):
     configure("feed.path", inbox.folder)
     for number, part in enumerate(odd_feed_in_parts(3, inbox.feed.disorder_seconds)):
         inbox.add(part)
@@ -102,7 +117,9 @@ def test_last_seen_is_right_in_any_order_and_between_upserts(spark, odd_dir, inb
     assert_matches_sql(job.catch_up(), "stream_car_last_seen", odd_dir)
 
 
-def test_live_road_delivers_while_running_and_follows_the_watch_list(spark, inbox, tmp_path, out_dir):
+def test_live_road_delivers_while_running_and_follows_the_watch_list(
+    spark, inbox, tmp_path, out_dir
+):
     def save_edition(seconds: int, text: str) -> None:
         folder = tmp_path / "editions" / f"saved_at={at(seconds):%Y%m%dT%H%M%S}"
         folder.mkdir(parents=True)
@@ -112,13 +129,20 @@ def test_live_road_delivers_while_running_and_follows_the_watch_list(spark, inbo
     job = LiveRoad(spark, inbox.feed, WatchlistFolder(spark, str(tmp_path / "editions")), out_dir)
     queries = job.start()
     try:
-        inbox.send(punctual("岚A", "0001", 0), punctual("岚A", "0001", 5, speed="70"), punctual("B", "", 6), (7, None))
+        inbox.send(
+            punctual("岚A", "0001", 0),
+            punctual("岚A", "0001", 5, speed="70"),
+            punctual("B", "", 6),
+            (7, None),
+        )
         for query in queries:
             query.processAllAvailable()
         assert sorted_rows(job.result(), "car_count", "avg_speed") == [(2, 60.0)] * 6
 
         save_edition(7000, "B")
-        inbox.send(punctual("岚A", "0001", 6999), punctual("岚A", "0001", 7000), punctual("B", "0001", 7001))
+        inbox.send(
+            punctual("岚A", "0001", 6999), punctual("岚A", "0001", 7000), punctual("B", "0001", 7001)
+        )
         for query in queries:
             query.processAllAvailable()
     finally:
@@ -127,9 +151,11 @@ def test_live_road_delivers_while_running_and_follows_the_watch_list(spark, inbo
 
     hits = sorted_rows(job.watchlist.result(), "received_at", "car", "saved_at")
     assert hits == [(at(5), "岚A", at(5)), (at(6999), "岚A", at(5)), (at(7001), "B", at(7000))]
-    assert sorted_rows(spark.read.parquet(f"{out_dir}/skipped"), "received_at") == [(at(6),), (at(7),)]
+    assert sorted_rows(
+        spark.read.parquet(f"{out_dir}/skipped"), "received_at"
+    ) == [(at(6),), (at(7),)]
     assert job.result().count() == 13
-    assert job.open_state("windows").count() == 7
+    assert not any(query.lastProgress.stateOperators for query in queries)
 
 
 def test_a_clock_running_ahead_costs_no_other_record_its_place(spark, inbox, out_dir):
@@ -138,7 +164,10 @@ def test_a_clock_running_ahead_costs_no_other_record_its_place(spark, inbox, out
     job.catch_up()
     inbox.send((10, passage("B", "0001", -590)))
     assert sorted_rows(job.catch_up(), "car_count") == [(1,)] * 6
-    assert sorted_rows(spark.read.parquet(f"{out_dir}/unpunctual"), "fault") == [("too_early",), ("too_late",)]
+    assert sorted_rows(spark.read.parquet(f"{out_dir}/unpunctual"), "fault") == [
+        ("too_early",),
+        ("too_late",),
+    ]
 
 
 def test_a_late_reading_unites_two_trips_and_closed_trips_leave_the_state(spark, inbox, out_dir):
@@ -147,7 +176,9 @@ def test_a_late_reading_unites_two_trips_and_closed_trips_leave_the_state(spark,
     assert job.catch_up().count() == 2
     inbox.send((2100, passage("A", "0002", 1800)), punctual("B", "0001", 9000))
     assert job.catch_up().count() == 2
-    assert sorted_rows(spark.read.parquet(f"{out_dir}/trips")) == [("A", at(0), at(2000), "0001", "0003", 3)]
+    assert sorted_rows(spark.read.parquet(f"{out_dir}/trips")) == [
+        ("A", at(0), at(2000), "0001", "0003", 3)
+    ]
     assert job.open_state("trips").count() == 1
 
 
@@ -157,12 +188,18 @@ def test_payloads_are_passed_on_while_copies_keep_coming_and_then_forgotten(spar
     job.catch_up()
     stored = sorted_rows(spark.read.parquet(f"{out_dir}/deliveries"), "payload", "received_at")
     assert stored == [("once", at(0)), ("ping", at(0))]
-    assert set(sorted_rows(job.open_state("deliveries").select("key.payload"))) == {("ping",)}
+    assert set(sorted_rows(job.carried(job.latest().batch_id), "payload")) == {("ping",)}
 
 
 def test_silence_is_raised_once_and_before_the_camera_returns(spark, inbox, out_dir):
-    job = CameraSilence(spark, inbox.feed, frame(spark, "camera_registry", [("0001", "00011")]), out_dir)
-    for arrivals in ([punctual("A", "0001", 0), (1800, "ping")], [(1801, "ping")], [(2500, "ping")]):
+    job = CameraSilence(
+        spark, inbox.feed, frame(spark, "camera_registry", [("0001", "00011")]), out_dir
+    )
+    for arrivals in (
+        [punctual("A", "0001", 0), (1800, "ping")],
+        [(1801, "ping")],
+        [(2500, "ping")],
+    ):
         inbox.send(*arrivals)
         result = job.catch_up()
     assert sorted_rows(job.alerts.read()) == [("0001", "00011", at(0), at(1801), False)]
@@ -192,18 +229,34 @@ def test_late_readings_break_and_complete_matches(spark, inbox, out_dir):
 
 def test_followers_are_written_behind_a_flood_of_the_leads_own_readings(spark, inbox, out_dir):
     job = FollowingAlerts(spark, inbox.feed, frame(spark, "watchlist", [(at(0), "A")]), out_dir)
-    others = [punctual(car, "0001", seconds) for car, seconds in [("B", 40), ("C", 41), ("B", 300), ("D", 300)]]
+    others = [
+        punctual(car, "0001", seconds)
+        for car, seconds in [("B", 40), ("C", 41), ("B", 300), ("D", 300)]
+    ]
     inbox.send(punctual("A", "0001", 0), *[punctual("A", "0001", 40)] * 20, *others, (5000, "ping"))
     job.catch_up()
     alerts = job.alerts.read().where("lead_message_id = 0")
-    assert sorted_rows(alerts, "place", "follower", "seconds_behind") == [(1, "B", 40), (2, "C", 41), (3, "B", 300)]
+    assert sorted_rows(alerts, "place", "follower", "seconds_behind") == [
+        (1, "B", 40),
+        (2, "C", 41),
+        (3, "B", 300),
+    ]
 
 
 def test_the_archive_has_a_folder_per_day_and_keeps_bad_payloads(spark, inbox, out_dir):
-    inbox.send(punctual("A", "0001", 0), (1, passage("A", "0001", action_time="2024-02-20 25:00:00")), (2, "a,b"))
+    inbox.send(
+        punctual("A", "0001", 0),
+        (1, passage("A", "0001", action_time="2024-02-20 25:00:00")),
+        (2, "a,b"),
+    )
     FeedArchive(spark, inbox.feed, out_dir).catch_up()
-    assert sorted(p.name for p in Path(out_dir, "readings").glob("day=*")) == ["day=2024-02-20", "day=2024-02-21"]
-    assert sorted_rows(pq.read_table(f"{out_dir}/quarantine"), "status", "payload") == [("bad_shape", "a,b")]
+    assert sorted(p.name for p in Path(out_dir, "readings").glob("day=*")) == [
+        "day=2024-02-20",
+        "day=2024-02-21",
+    ]
+    assert sorted_rows(
+        pq.read_table(f"{out_dir}/quarantine"), "status", "payload"
+    ) == [("bad_shape", "a,b")]
 
 
 def test_the_feed_comes_from_settings(spark, odd_dir, configure):
@@ -224,3 +277,13 @@ def test_kafka_records_become_messages_on_the_local_clock(spark):
     messages = kafka_messages(records, ("a", "b"), "Asia/Shanghai")
     assert sorted_rows(messages, "received_at", "payload") == [(at(0), "岚")] * 4
     assert messages.select("message_id").distinct().count() == 4
+
+
+@pytest.mark.parametrize("job_type", [CarTrips, FirstDeliveries])
+def test_more_disorder_than_configured_is_reported(spark, inbox, out_dir, caplog, job_type):
+    job = job_type(spark, inbox.feed, out_dir)
+    for seconds in (9000, 0):
+        assert "disorderSeconds" not in caplog.text
+        inbox.send(punctual("A", "0001", seconds))
+        job.catch_up()
+    assert "disorderSeconds" in caplog.text

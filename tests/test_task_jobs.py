@@ -21,21 +21,31 @@ from tests.support import assert_matches_sql, passage, rows_of, sorted_rows, tas
     ("task_id", "reason"),
     [(404, "no task 404"), (4, "topNum is not one to nine digits"), (9, "of type car_tracking")],
 )
-def test_an_unusable_task_fails_clearly_and_writes_nothing(spark, odd_dir, out_dir, task_id, reason):
+def test_an_unusable_task_fails_clearly_and_writes_nothing(
+    spark, odd_dir, out_dir, task_id, reason
+):
     with pytest.raises(TaskError, match=reason):
         STATION_FLOW.run_task(spark, odd_dir, out_dir, task_id)
     assert not Path(out_dir).exists()
 
 
-def test_station_flow_stores_four_tables_and_a_rerun_replaces_only_its_task(spark, tmp_path, out_dir):
+def test_station_flow_stores_four_tables_and_a_rerun_replaces_only_its_task(
+    spark, tmp_path, out_dir
+):
     tables = {
-        "passages": [passage("A", "0001", speed="130"), passage("B", "0001", speed="x"), passage("A", "rogue")],
+        "passages": [
+            passage("A", "0001", speed="130"),
+            passage("B", "0001", speed="x"),
+            passage("A", "rogue"),
+        ],
         "camera_registry": [("0001", "00011"), ("0002", "b"), ("0002", "a")],
     }
     tasks = [task(1, "station_flow", topNum="5"), task(2, "station_flow", topNum="5")]
     STATION_FLOW.run_all(spark, write_tables(tmp_path / "a", job_tasks=tasks, **tables), out_dir)
     emptied = [task(2, "station_flow", topNum="5", endDate="2024-01-02")]
-    STATION_FLOW.run_task(spark, write_tables(tmp_path / "b", job_tasks=emptied, **tables), out_dir, 2)
+    STATION_FLOW.run_task(
+        spark, write_tables(tmp_path / "b", job_tasks=emptied, **tables), out_dir, 2
+    )
 
     def stored(name: str, *columns: str) -> list[tuple]:
         return sorted_rows(spark.read.parquet(f"{out_dir}/{name}"), "task_id", *columns)
@@ -46,13 +56,23 @@ def test_station_flow_stores_four_tables_and_a_rerun_replaces_only_its_task(spar
     ]
     assert stored("top_stations", "monitor_id", "car_count") == [(1, "0001", 2)]
     assert stored("top_station_passages", "car", "speed") == [(1, "A", "130"), (1, "B", "x")]
-    assert stored("fastest_passages", "station_place", "monitor_id", "speed") == [(1, 1, "0001", 130), (1, 2, "rogue", 50)]
+    assert stored("fastest_passages", "station_place", "monitor_id", "speed") == [
+        (1, 1, "0001", 130),
+        (1, 2, "rogue", 50),
+    ]
 
 
 def test_tracking_stamps_the_run_date_and_keeps_last_visits_in_slots(spark, tmp_path, out_dir):
-    rows = [passage("A", "0001", 0), passage("A", "0001", 600), passage("B", "0001", 899), passage("C", "0001", 86_400)]
+    rows = [
+        passage("A", "0001", 0),
+        passage("A", "0001", 600),
+        passage("B", "0001", 899),
+        passage("C", "0001", 86_400),
+    ]
     wide = write_tables(tmp_path / "a", passages=rows, job_tasks=[task(1, "car_tracking")])
-    narrow = write_tables(tmp_path / "b", passages=rows, job_tasks=[task(1, "car_tracking", endDate="2024-02-20")])
+    narrow = write_tables(
+        tmp_path / "b", passages=rows, job_tasks=[task(1, "car_tracking", endDate="2024-02-20")]
+    )
     started = date.today().isoformat()
     for data_dir in (wide, narrow):
         CAR_TRACKING.run_task(spark, data_dir, out_dir, 1)
@@ -66,8 +86,14 @@ def test_tracking_stamps_the_run_date_and_keeps_last_visits_in_slots(spark, tmp_
 
 def test_a_route_may_be_very_long(spark, tmp_path, out_dir):
     route = [str(station) for station in range(2000)]
-    rows = [passage(car, station, n) for car, end in [("A", 2000), ("B", 1500)] for n, station in enumerate(route[:end])]
-    data_dir = write_tables(tmp_path, passages=rows, job_tasks=[task(1, "route_conversion", roadFlow=",".join(route))])
+    rows = [
+        passage(car, station, n)
+        for car, end in [("A", 2000), ("B", 1500)]
+        for n, station in enumerate(route[:end])
+    ]
+    data_dir = write_tables(
+        tmp_path, passages=rows, job_tasks=[task(1, "route_conversion", roadFlow=",".join(route))]
+    )
     steps = ROUTE_CONVERSION.run_task(spark, data_dir, out_dir, 1)
     assert rows_of(steps, "matches", "rate") == {(2, 1.0): 1499, (1, 0.5): 1, (1, 1.0): 499}
 
@@ -91,7 +117,9 @@ def test_a_resumed_run_redoes_only_unfinished_tasks(spark, odd_dir, out_dir):
     done = spark.read.parquet(f"{out_dir}/task_ledger").where("outcome = 'done'")
     assert {row.task_type for row in done.collect()} == set(jobs) - {"area_top_roads"}
 
-    assert_matches_sql(runner.run_open_tasks(spark, odd_dir, out_dir, jobs), "task_runner_resume", odd_dir)
+    assert_matches_sql(
+        runner.run_open_tasks(spark, odd_dir, out_dir, jobs), "task_runner_resume", odd_dir
+    )
     assert started == dict.fromkeys(jobs, 1) | {"area_top_roads": 2}
     roads = rows_of(spark.read.parquet(f"{out_dir}/area_top_roads"), "task_id", "area_id", "place")
     assert set(roads.values()) == {1}
