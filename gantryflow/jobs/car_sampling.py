@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.jobs.task_job import TaskJob, TaskRun
-from gantryflow.plans.sampling import draw_cars, tracks_of_draws
-from gantryflow.plans.stations import DETAIL_COLUMNS
+from gantryflow.plans.sampling import draw_cars, passages_of_draws, tracks_of_draws
 from gantryflow.session import run_together, setting
 from gantryflow.sources.tasks import number_of_task
 
@@ -18,12 +17,9 @@ def store_sample(run: TaskRun) -> DataFrame:
     seed = int(setting(run.spark, "sampleSeed", "0"))
     sample_size = number_of_task(run.tasks, "extractNum")
     draws = run.store("sampled_cars", draw_cars(passages, sample_size, ["task_id"], seed))
-    details = passages.join(draws, ["task_id", "car"]).select(
-        "task_id", "date_hour", "draw_no", *DETAIL_COLUMNS
-    )
     run_together(
         run.spark,
-        lambda: run.store("sampled_passages", details),
+        lambda: run.store("sampled_passages", passages_of_draws(passages, draws, ["task_id"])),
         lambda: run.store("sampled_tracks", tracks_of_draws(passages, draws, ["task_id"])),
     )
     return draws

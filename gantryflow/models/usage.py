@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
+from gantryflow.functions.values import TOP_PLAUSIBLE_KMH
 from gantryflow.operators.readings import sightings, timed, with_speed
 from gantryflow.sources.scratch import materialize, new_folder
 from gantryflow.sources.tables import read_table, read_tables
@@ -22,9 +23,6 @@ DAY_PARTS = {
     "midday": (10, 11, 12, 13, 14, 15),
 }
 
-# Faster readings are camera faults.
-TOP_PLAUSIBLE_KMH = 259
-
 
 def hourly_profiles(passages: DataFrame, min_passages: int = 30) -> DataFrame:
     """For each frequent car, the 24 shares of its passages per hour of day, as ``profile``."""

@@ -50,16 +50,12 @@ def find_following_pairs(passages: DataFrame, min_stations: int = 3) -> DataFram
     )
 
 
-def rank_followers(
-    passages: DataFrame, watchlist: DataFrame, min_stations: int = 3, followers: int = 10
-) -> DataFrame:
-    """For each wanted car, the cars that most often pass a station within five minutes after it.
+def _followed_seconds(meetings: Meetings, pairs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per listed ``car``, follower, station and time cell, which seconds of it are followed.
 
-    Whoever follows a car also meets it, so sightings are only counted for pairs that meet often
-    enough.
+    They are those ``before`` the follower's last reading in the cell, and those ``from`` which
+    its first reading in the next cell is within reach.
     """
-    listed = materialize(current_plates(watchlist).toDF("car"))
-    meetings = Meetings.of(sightings(passages))
 
     def follows(behind: str, ahead: str) -> Column:
         return F.struct(
@@ -71,23 +67,45 @@ def rank_followers(
         )
 
     either_way = F.inline(F.array(follows("light", "heavy"), follows("heavy", "light")))
+    in_next_cell = F.col("first") >= F.col("cell") + meetings.gap
+    return (
+        meetings.stays_of(pairs)
+        .select("monitor_id", either_way)
+        .join(listed, "car", "semi")
+        .where(F.col("first") >= F.col("cell"))
+        .groupBy("car", "follower", "monitor_id", "cell")
+        .agg(
+            F.max(F.when(~in_next_cell, F.col("last"))).alias("before"),
+            F.min(F.when(in_next_cell, F.col("first") - meetings.gap)).alias("from"),
+        )
+    )
+
+
+def rank_followers(
+    passages: DataFrame, watchlist: DataFrame, min_stations: int = 3, followers: int = 10
+) -> DataFrame:
+    """For each wanted car, the cars that most often pass a station within five minutes after it.
+
+    Whoever follows a car also meets it, so sightings are only counted for pairs that meet often
+    enough.
+    """
+    listed = materialize(current_plates(watchlist).toDF("car"))
+    meetings = Meetings.of(sightings(passages))
     pairs = materialize(meetings.pairs(min_stations, listed))
-    stays = meetings.stays_of(pairs).select("monitor_id", either_way).join(listed, "car", "semi")
     seen = (
         sightings(narrowed_to(passages, listed))
         .select("car", "monitor_id", "second", meetings.cell_of("second"))
         .distinct()
     )
-    first, last = (
-        (F.col(end) - F.col("second")).between(1, meetings.gap) for end in ("first", "last")
-    )
     counts = (
-        stays.join(seen, ["car", "monitor_id", "cell"])
-        .where(first | last)
-        .groupBy(F.col("car").alias("listed_car"), "follower", "monitor_id")
-        .agg(F.count_distinct("second").alias("followed"))
-        .groupBy("listed_car", "follower")
-        .agg(F.sum("followed").alias("followed_sightings"), F.count("*").alias("stations"))
+        _followed_seconds(meetings, pairs, listed)
+        .join(seen, ["cell", "car", "monitor_id"])
+        .where((F.col("second") < F.col("before")) | (F.col("second") >= F.col("from")))
+        .groupBy(F.col("car").alias("listed_car"), "follower")
+        .agg(
+            F.count("*").alias("followed_sightings"),
+            F.count_distinct("monitor_id").alias("stations"),
+        )
         .where(F.col("stations") >= min_stations)
     )
     order = [F.desc("followed_sightings"), F.desc("stations"), "follower"]

@@ -112,6 +112,33 @@ def find_commuters(passages: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
+def find_overnight_stations(passages: DataFrame, min_nights: int = 2) -> DataFrame:
+    """Where each car most often spends the night, which is where to look for it.
+
+    A car stays overnight after a reading if its next one is over six hours later and 03:00 lies
+    between them. A stay of several nights counts once.
+    """
+    night_of = {
+        end: clock.date_of(F.col(end) - 3 * clock.HOUR) for end in ("previous_second", "second")
+    }
+    rests = F.col("second") - F.col("previous_second") > 6 * clock.HOUR
+    return (
+        car_tracks(passages)
+        .with_previous("second", "monitor_id")
+        .rows()
+        .where(rests & (night_of["second"] > night_of["previous_second"]))
+        .groupBy("car", "previous_monitor_id")
+        .count()
+        .groupBy("car")
+        .agg(
+            commonest("previous_monitor_id", "count").alias("monitor_id"),
+            F.max("count").alias("stays_there"),
+            F.sum("count").alias("stays"),
+        )
+        .where(F.col("stays_there") >= min_nights)
+    )
+
+
 def passage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks, row by row, with the gap before each passage."""
     return number_passages(read_table(spark, data_dir, "passages"))
@@ -135,3 +162,8 @@ def link_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def commuter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cars that drive one route in the same peak on three days or more."""
     return find_commuters(read_table(spark, data_dir, "passages"))
+
+
+def overnight_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station that each car last passes before the night, if it does so repeatedly."""
+    return find_overnight_stations(read_table(spark, data_dir, "passages"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock
 from gantryflow.functions.values import commonest, in_speed_band, present
 from gantryflow.operators.joins import narrowed_to
+from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import sightings, with_speed
 from gantryflow.operators.tracks import car_tracks
 from gantryflow.sources.scratch import materialize
@@ -133,6 +134,27 @@ def match_misread_plates(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
     return found.fillna(0, ["candidate_count"])
 
 
+def count_first_sightings(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per day and station, the plates first seen there, and how many of them are unregistered.
+
+    Many new registered cars mark a gateway to the city; many new unregistered plates mark a
+    station that misreads.
+    """
+    firsts = top_rows(
+        sightings(passages).select(
+            "car", "second", "monitor_id"
+        ), ["car"], ["second", "monitor_id"], 1
+    )
+    return (
+        firsts.join(vehicles.select("car", F.lit(True).alias("registered")), "car", "left")
+        .groupBy(clock.date_of("second").alias("first_date"), "monitor_id")
+        .agg(
+            F.count("*").alias("new_cars"),
+            F.count_if(F.col("registered").isNull()).alias("unregistered_cars"),
+        )
+    )
+
+
 def watchlist_back_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The past sightings of every plate that is wanted now."""
     return trace_listed_plates(*read_tables(spark, data_dir, "passages", "watchlist"))
@@ -151,3 +173,8 @@ def cloned_plate_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 def misread_plate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unregistered plates and what they most likely were."""
     return match_misread_plates(*read_tables(spark, data_dir, "passages", "vehicles"))
+
+
+def first_seen_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when new plates turn up."""
+    return count_first_sightings(*read_tables(spark, data_dir, "passages", "vehicles"))

@@ -11,6 +11,7 @@ from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import timed
 from gantryflow.operators.timelines import Fold, repeated
 from gantryflow.operators.tracks import car_tracks
+from gantryflow.plans.stations import DETAIL_COLUMNS
 from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import read_table
 
@@ -63,6 +64,16 @@ def draw_cars(
     )
 
 
+def passages_of_draws(
+    passages: DataFrame, draws: DataFrame, by: Sequence[str] = (), once: bool = False
+) -> DataFrame:
+    """All passages of the drawn cars, under each draw or, with ``once``, under the car's first."""
+    car, draw = [*by, "car"], ["date_hour", "draw_no"]
+    if once:
+        draws = top_rows(draws, car, draw, 1)
+    return passages.join(draws, car).select(*by, *draw, *DETAIL_COLUMNS)
+
+
 def tracks_of_draws(passages: DataFrame, draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each draw with its car's whole track.
 
@@ -96,6 +107,15 @@ def hourly_sample_quota(
     return quotas.select("date_hour", "sample_date", "hour_cars", "day_cars", "per_day", "quota")
 
 
+def sampled_car_passages(
+    spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
+    """Every passage of a sample of cars, once however often the car was drawn."""
+    passages = read_table(spark, data_dir, "passages")
+    draws = materialize(draw_cars(passages, F.lit(sample_size), seed=seed))
+    return passages_of_draws(passages, draws, once=True)
+
+
 def sampled_car_tracks(
     spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:

@@ -22,18 +22,19 @@ def local_time(instant: ColumnOrName) -> Column:
     return clock.from_micros(F.unix_micros(instant))
 
 
-def _delay() -> Column:
+def delay_micros() -> Column:
+    """How long after its reading a record arrived."""
     return clock.to_micros("received_at") - F.col("second") * clock.MICROS
 
 
 def too_late() -> Column:
     """Whether the reading took too long to arrive."""
-    return _delay() > MOST_LATE_SECONDS * clock.MICROS
+    return delay_micros() > MOST_LATE_SECONDS * clock.MICROS
 
 
 def too_early() -> Column:
     """Whether the camera's clock runs ahead."""
-    return _delay() < -MOST_EARLY_SECONDS * clock.MICROS
+    return delay_micros() < -MOST_EARLY_SECONDS * clock.MICROS
 
 
 def punctual_sightings(messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.jobs.car_sampling import car_sampling_job
 from gantryflow.plain_sql import statement
-from gantryflow.plans.sampling import draw_cars, sampled_car_tracks
+from gantryflow.plans.sampling import draw_cars, sampled_car_passages, sampled_car_tracks
 from tests.support import frame, passage, rows_of, run_sql, sorted_rows, task, write_tables
 
 
@@ -78,3 +78,11 @@ def test_the_job_stores_one_draw_in_three_tables(spark, tmp_path, out_dir):
         ("A", "0001,0001,0002,0002"): 2,
         ("lost", ""): 1,
     }
+
+
+def test_sampled_passages_come_once_however_often_a_car_is_drawn(spark, odd_dir):
+    sampled = sampled_car_passages(spark, odd_dir, sample_size=60).toArrow()
+    cars = set(sampled["car"].to_pylist())
+    everything = rows_of(run_sql(odd_dir, "FROM passages"), "car", "action_time", "speed")
+    expected = {row: count for row, count in everything.items() if row[0] in cars}
+    assert cars and rows_of(sampled, "car", "action_time", "speed") == expected
