@@ -63,11 +63,8 @@ class PassageStore:
         good = self.typed.read().select(
             "action_date", F.lit("ok").alias("status"), "action_time", "speed"
         )
-        bad = self.quarantine.read().select(
-            "action_date", "status", clock.timestamp(
-                clock.parse_seconds("action_time")
-            ), parse_int("speed")
-        )
+        time = clock.timestamp(clock.parse_seconds("action_time"))
+        bad = self.quarantine.read().select("action_date", "status", time, parse_int("speed"))
         return (
             good.union(bad)
             .groupBy("action_date", "status")

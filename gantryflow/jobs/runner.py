@@ -33,7 +33,7 @@ TASKS_PER_RUN = 16
 
 _LEDGER_SCHEMA = (
     "task_id bigint, task_type string, start_date string, end_date string, "
-    "outcome string, input_rows bigint"
+    "outcome string, input_rows bigint, problem string"
 )
 
 
@@ -51,8 +51,8 @@ def run_open_tasks(
     """Run every open, valid task that the ledger does not have as done, and return the ledger.
 
     Other requests are recorded as ``skipped`` (closed already), ``unsupported`` (no batch job) or
-    ``rejected`` (invalid). If a job fails, the other jobs still finish before the error is
-    raised, and the next run takes up what is left.
+    ``rejected``, with the ``problem``. If a job fails, the other jobs still finish before the error
+    is raised, and the next run takes up what is left.
     """
     ledger = StoredTable(spark, f"{out_dir}/task_ledger", _LEDGER_SCHEMA, ("task_id",))
     done = ledger.read().where(F.col("outcome") == "done")
@@ -61,10 +61,8 @@ def run_open_tasks(
         .when(F.col("task_type").isNull() | ~F.col("task_type").isin(*jobs), "unsupported")
         .when(F.col("problem").isNotNull(), "rejected")
     )
-    requests = validate_tasks(
-        read_table(spark, data_dir, "job_tasks")
-    ).withColumn("outcome", refusal)
-    unfinished = requests.join(done, "task_id", "anti")
+    requests = validate_tasks(read_table(spark, data_dir, "job_tasks"))
+    unfinished = requests.join(done, "task_id", "anti").withColumn("outcome", refusal)
     accepted = [to_task(row) for row in unfinished.where(F.col("outcome").isNull()).collect()]
 
     refused = unfinished.where(F.col("outcome").isNotNull()).withColumn("input_rows", F.lit(None))
@@ -88,7 +86,7 @@ def run_open_tasks(
 def _done_entries(run: TaskRun) -> DataFrame:
     counts = dict(run.passages().groupBy("task_id").count().collect())
     entries = [
-        (task.task_id, task.task_type, *task.dates, "done", counts.get(task.task_id, 0))
+        (task.task_id, task.task_type, *task.dates, "done", counts.get(task.task_id, 0), None)
         for task in run.tasks
     ]
     return literal_rows(run.spark, entries, _LEDGER_SCHEMA)
@@ -96,4 +94,4 @@ def _done_entries(run: TaskRun) -> DataFrame:
 
 def task_runner_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all open tasks; with the ``out_dir`` of an earlier run, resume that one."""
-    return run_open_tasks(spark, data_dir, out_dir or new_folder(spark, "tasks"))
+    return run_open_tasks(spark, data_dir, out_dir or new_folder(spark, "tasks")).drop("problem")

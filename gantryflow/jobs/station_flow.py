@@ -16,9 +16,8 @@ from gantryflow.sources.tasks import for_each_task, number_of_task
 def _totals(run: TaskRun, health: DataFrame) -> DataFrame:
     """One row of health totals per task, also when the registry is empty."""
     every_task = literal_rows(run.spark, [(task.task_id,) for task in run.tasks], "task_id bigint")
-    return every_task.join(
-        health_totals(health, ["task_id"]), "task_id", "left"
-    ).fillna(0).fillna("")
+    totals = health_totals(health, ["task_id"])
+    return every_task.join(totals, "task_id", "left").fillna(0).fillna("")
 
 
 def _ranking(run: TaskRun, health: DataFrame) -> DataFrame:

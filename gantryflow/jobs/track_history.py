@@ -64,9 +64,8 @@ class TrackHistory:
             archived=Fold.using(F.max, "in_archive"),
             recent=Fold.using(F.max, "in_passages"),
         )
-        origin = F.when(~F.col("recent"), "archive").when(
-            ~F.col("archived"), "passages"
-        ).otherwise("both")
+        archived, recent = F.col("archived"), F.col("recent")
+        origin = F.when(~recent, "archive").when(~archived, "passages").otherwise("both")
         return histories.withColumn("origin", origin).drop("archived", "recent")
 
     def _add(self, readings: DataFrame, archived: bool) -> None:

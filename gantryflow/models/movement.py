@@ -6,64 +6,70 @@ network and with the cars, so they are joined to the later moves like any other
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import commonest, parse_int
 from gantryflow.models.forecast import DEFAULT_CUT
 from gantryflow.operators.quantiles import exact_quantiles
-from gantryflow.operators.tracks import car_tracks, is_move
+from gantryflow.operators.tracks import arrivals, car_tracks, is_move
 from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import read_table
 
 # What a prediction may know, and the doubt: how many contrary moves its evidence is charged with.
 # A car's own habits need little evidence; what all cars do at a station says less about this one.
 CONTEXTS = {
-    ("car", "station_before", "from_station"): 0.3,
+    ("car", "came_from", "from_station"): 0.3,
     ("car", "from_station", "afternoon"): 1.0,
-    ("second_station_before", "station_before", "from_station"): 1.5,
-    ("station_before", "from_station"): 1.5,
+    ("before_that", "came_from", "from_station"): 1.5,
+    ("came_from", "from_station"): 1.5,
     ("from_station",): 3.0,
 }
 
 # Used only if there is no move at all to learn from.
 UNLEARNED_SECONDS = 120.0
 
+_LINK = ["from_station", "to_station"]
+_SITUATION = ["period", "speed_class"]
+
+
+def _moves_with_history(passages: DataFrame) -> DataFrame:
+    """Every move with the two stations before it on the same drive, empty where there are none."""
+    stops = arrivals(car_tracks(passages)).with_columns(
+        from_station=F.when(is_move(), F.col("previous_monitor_id")).otherwise(""),
+        afternoon=clock.hour_of_day("previous_second") >= 12,
+    )
+    came_from = F.coalesce("previous_from_station", F.lit(""))
+    before_that = F.when(came_from != "", F.col("previous2_from_station")).otherwise("")
+    return (
+        stops.with_previous("from_station", depth=2)
+        .rows()
+        .where(F.col("from_station") != "")
+        .withColumnRenamed("monitor_id", "to_station")
+        .withColumns({"came_from": came_from, "before_that": before_that})
+        .select("car", "second", *_LINK, "came_from", "before_that", "afternoon")
+    )
+
+
+def _in_each_context() -> Column:
+    contexts = []
+    for number, (names, doubt) in enumerate(CONTEXTS.items()):
+        key = F.xxhash64(F.lit(number), *names)
+        contexts.append(F.struct(key.alias("context"), F.lit(doubt).alias("doubt")))
+    return F.inline(F.array(*contexts))
+
 
 def predict_next_stations(passages: DataFrame, cut: datetime) -> DataFrame:
     """Every move that arrives from ``cut`` on, with the station predicted at its departure.
 
     Each context names the destination that followed it most often, and the most confident wins.
     """
-    rows = car_tracks(passages).with_previous("second", "monitor_id", depth=3).rows()
-    moves = materialize(
-        rows.where(is_move()).select(
-            "car",
-            "second",
-            F.col("previous_monitor_id").alias("from_station"),
-            F.col("monitor_id").alias("to_station"),
-            F.when(is_move(1), F.col("previous2_monitor_id")).otherwise("").alias("station_before"),
-            F.when(is_move(1) & is_move(2), F.col("previous3_monitor_id"))
-            .otherwise("")
-            .alias("second_station_before"),
-            (clock.hour_of_day("previous_second") >= 12).alias("afternoon"),
-        )
-    )
-    contexts = F.inline(
-        F.array(
-            *(
-                F.struct(
-                    F.xxhash64(F.lit(number), *names).alias("context"), F.lit(doubt).alias("doubt")
-                )
-                for number, (names, doubt) in enumerate(CONTEXTS.items())
-            )
-        )
-    )
+    moves = materialize(_moves_with_history(passages))
     is_learned = F.col("second") < clock.seconds_at(cut)
     model = (
         moves.where(is_learned)
-        .select("to_station", contexts)
+        .select("to_station", _in_each_context())
         .groupBy("context", "doubt", "to_station")
         .count()
         .groupBy("context", "doubt")
@@ -72,17 +78,31 @@ def predict_next_stations(passages: DataFrame, cut: datetime) -> DataFrame:
             (F.max("count") / (F.sum("count") + F.col("doubt"))).alias("confidence"),
         )
     )
-    move = ["car", "second", "from_station", "to_station"]
+    best_guess = F.coalesce(commonest("guess", "confidence"), "from_station")
     return (
         moves.where(~is_learned)
-        .select(*move, contexts)
+        .select("car", clock.timestamp("second").alias("arrive_time"), *_LINK, _in_each_context())
         .join(model, "context", "left")
-        .groupBy(
-            "car", clock.timestamp("second").alias("arrive_time"), "from_station", "to_station"
-        )
-        .agg(
-            F.coalesce(commonest("guess", "confidence"), "from_station").alias("predicted_station")
-        )
+        .groupBy("car", "arrive_time", *_LINK)
+        .agg(best_guess.alias("predicted_station"))
+    )
+
+
+def _moves_with_situation(passages: DataFrame) -> DataFrame:
+    """Every move with its hour of a working day, -1 at weekends, and its speed at departure."""
+    tracks = car_tracks(passages, keep=["speed"]).with_previous("second", "monitor_id", "speed")
+    departure = F.col("previous_second")
+    period = F.when(clock.is_weekend(departure), -1).otherwise(clock.hour_of_day(departure))
+    moved = tracks.rows().where(is_move())
+    return moved.select(
+        "car",
+        "second",
+        clock.timestamp(departure).alias("depart_time"),
+        F.col("previous_monitor_id").alias("from_station"),
+        F.col("monitor_id").alias("to_station"),
+        (F.col("second") - departure).alias("actual_seconds"),
+        period.alias("period"),
+        F.coalesce(F.floor(parse_int("previous_speed") / 10), F.lit(-1)).alias("speed_class"),
     )
 
 
@@ -90,53 +110,28 @@ def predict_travel_times(passages: DataFrame, cut: datetime, min_moves: int = 20
     """Every move that arrives from ``cut`` on, with the seconds predicted at its departure.
 
     The prediction is the link's median time, scaled by how much longer or shorter than their
-    links' medians cars usually take at that time of day after passing at that speed.
+    links' medians cars usually take at that time of day after passing at that speed. A link never
+    driven before gets the median of all links, most of which are rarely driven too.
     """
-    rows = car_tracks(passages, keep=["speed"]).with_previous(
-        "second", "monitor_id", "speed"
-    ).rows()
-    departure = F.col("previous_second")
-    moves = materialize(
-        rows.where(is_move()).select(
-            "car",
-            "second",
-            clock.timestamp(departure).alias("depart_time"),
-            F.col("previous_monitor_id").alias("from_station"),
-            F.col("monitor_id").alias("to_station"),
-            (F.col("second") - departure).alias("actual_seconds"),
-            F.when(
-                clock.is_weekend(departure), -1
-            ).otherwise(clock.hour_of_day(departure)).alias("period"),
-            F.coalesce(F.floor(parse_int("previous_speed") / 10), F.lit(-1)).alias("speed_class"),
-        )
-    )
+    moves = materialize(_moves_with_situation(passages))
     is_learned = F.col("second") < clock.seconds_at(cut)
-    learned, link, situation = moves.where(is_learned), ["from_station", "to_station"], [
-        "period",
-        "speed_class",
-    ]
-    links = materialize(exact_quantiles(learned, link, "actual_seconds", usual=50))
+    links = materialize(exact_quantiles(moves.where(is_learned), _LINK, "actual_seconds", usual=50))
+    any_link = exact_quantiles(links, [], "usual", median=50).first().median or UNLEARNED_SECONDS
+    ratio = F.col("actual_seconds") / F.col("usual")
     factors = (
-        learned.join(links, link)
-        .groupBy(*situation)
-        .agg(
-            F.percentile_approx(
-                F.col("actual_seconds") / F.col("usual"), 0.5, 1000
-            ).alias("factor"),
-            F.count("*").alias("moves"),
-        )
+        moves.where(is_learned)
+        .join(links, _LINK)
+        .groupBy(*_SITUATION)
+        .agg(F.percentile_approx(ratio, 0.5, 1000).alias("factor"), F.count("*").alias("moves"))
         .where(F.col("moves") >= min_moves)
     )
-    # A link never driven before is most like the many that were driven only rarely.
-    unknown_link = exact_quantiles(
-        links, [], "usual", median=50
-    ).first().median or UNLEARNED_SECONDS
-    predicted = F.coalesce("usual", F.lit(unknown_link)) * F.coalesce("factor", F.lit(1.0))
+    predicted = F.coalesce("usual", F.lit(any_link)) * F.coalesce("factor", F.lit(1.0))
     return (
         moves.where(~is_learned)
-        .join(links, link, "left")
-        .join(factors, situation, "left")
-        .select("car", "depart_time", *link, "actual_seconds", predicted.alias("predicted_seconds"))
+        .join(links, _LINK, "left")
+        .join(factors, _SITUATION, "left")
+        .withColumn("predicted_seconds", predicted)
+        .select("car", "depart_time", *_LINK, "actual_seconds", "predicted_seconds")
     )
 
 

@@ -63,22 +63,17 @@ def _candidates(moves: DataFrame, hidden: DataFrame, spots: DataFrame) -> DataFr
     spread = duration * TIMING_ERROR + 1
     best_score = F.col("chance") / (2 * spread)
     cells = F.sequence(*(F.floor(expected / SEARCH_SECONDS) + shift for shift in (-1, 1)))
+    in_cells = spots.withColumn("cell", F.floor(F.col("second") / SEARCH_SECONDS))
     error = F.abs(F.col("second") - expected)
     return (
         moves.join(hidden, ["previous_station", "next_station"])
         .where(best_score > NO_HOLE_SCORE)
         .withColumn("cell", F.explode(cells))
-        .join(
-            spots.withColumn("cell", F.floor(F.col("second") / SEARCH_SECONDS)),
-            ["monitor_id", "cell"],
-        )
+        .join(in_cells, ["monitor_id", "cell"])
         .where(F.expr("second > departure AND second < arrival") & (error <= SEARCH_SECONDS))
-        .select(
-            *_HOLE, *_SPOT, "previous_station", "next_station", (
-                best_score * F.exp(-error / spread)
-            ).alias("score")
-        )
+        .withColumn("score", best_score * F.exp(-error / spread))
         .where(F.col("score") > NO_HOLE_SCORE)
+        .select(*_HOLE, *_SPOT, "previous_station", "next_station", "score")
     )
 
 

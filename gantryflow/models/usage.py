@@ -41,17 +41,17 @@ def hourly_profiles(passages: DataFrame, min_passages: int = 30) -> DataFrame:
 def cluster_profiles(
     profiles: DataFrame, centers_path: str, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Sort profiles into clusters by k-means, store the centres, and give each car's distance."""
+    """Cluster profiles by k-means, store the centres as a new table, and give the distances."""
     profiles = materialize(profiles.sortWithinPartitions("car"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    if profiles.isEmpty():
+    if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id")
         assigned = k_means.fit(points).transform(points)
     mean = F.array(*(F.avg(F.col("profile")[n]) for n in HOURS))
     centers = assigned.groupBy("cluster_id").agg(F.count("*").alias("cars"), mean.alias("center"))
-    centers.write.mode("overwrite").parquet(centers_path)
+    centers.write.parquet(centers_path)
     stored = profiles.sparkSession.read.schema(centers.schema).parquet(centers_path)
     squares = F.zip_with("profile", "center", lambda own, center: (own - center) * (own - center))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
@@ -82,9 +82,7 @@ def describe_movement(passages: DataFrame) -> DataFrame:
         F.log(rows).alias("log_passages"),
         F.log(stations).alias("log_stations"),
         F.log(F.max("rows")).alias("log_most_at_one_station"),
-        F.coalesce(
-            F.try_divide(F.sum("speed_sum"), F.sum("speeds")), F.lit(0.0)
-        ).alias("mean_speed"),
+        F.zeroifnull(F.try_divide(F.sum("speed_sum"), F.sum("speeds"))).alias("mean_speed"),
         *((F.sum(name) / rows).alias(f"{name}_share") for name in traits),
     )
 

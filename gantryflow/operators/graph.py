@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions.values import commonest
@@ -49,27 +49,31 @@ def _groups_after(nodes: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of distinct undirected edges with its ``degree``, group_id and group_size.
 
-    In every pass a node merges into the neighbour with the smallest hash, itself included. With
-    a new hash per pass the graph shrinks by a constant factor whatever its shape, so even a long
-    chain needs only logarithmically many passes (Boegeholz, Brand and Todor, 2020).
+    In every pass a node merges into the one with the smallest hash within a few hops. With a new
+    hash per pass the graph shrinks by a constant factor whatever its shape, so even a long chain
+    needs only logarithmically many passes (Boegeholz, Brand and Todor, 2020).
     """
     edges = materialize(both_ways(edges.select("source", "target")))
     nodes = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
     passes = []
     while not edges.isEmpty():
-        own, other = (
-            F.struct(F.xxhash64(F.lit(len(passes)), end).alias("lot"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        winner = F.min(F.least(own, other)).getField("node")
-        passes.append(
-            materialize(edges.groupBy(F.col("source").alias("node")).agg(winner.alias("into")))
-        )
+        passes.append(materialize(_luckiest_nearby(edges, seed=len(passes))))
         contracted = _renamed(edges, passes[-1], "source", "target")
         edges = materialize(contracted.where(F.col("source") != F.col("target")).distinct())
     return _groups_after(nodes, passes)
 
 
+def _luckiest_nearby(edges: DataFrame, seed: int, hops: int = 3) -> DataFrame:
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("into"))
+
+    best = edges.groupBy("source").agg(F.min(F.least(ticket("source"), ticket("target"))))
+    for _ in range(hops - 1):
+        offers = edges.join(best.toDF("target", "offer"), "target")
+        best = offers.groupBy("source").agg(F.min(F.least(ticket("source"), "offer")))
+    return best.toDF("node", "best").select("node", "best.into")
+
+
 def communities(edges: DataFrame, small_share: float = 0.06, max_passes: int = 40) -> DataFrame:
     """Each ``node`` with its weighted ``degree`` in connected groups of high modularity.
 
@@ -159,9 +163,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
         for _ in range(STEPS_PER_STORE):
             state = _spread_rank(state, links, damping, momentum)
         state = materialize(state)
-        error, whole = state.agg(
-            F.max(F.abs(F.col("plain") - F.col("x_before"))), F.sum("plain")
-        ).first()
+        error, whole = state.selectExpr("max(abs(plain - x_before))", "sum(plain)").first()
         if error is None or error <= tolerance / 2:
             return nodes.join(state.select("node", (F.col("plain") / whole).alias("score")), "node")
         if error > last_error * damping**STEPS_PER_STORE:

@@ -20,9 +20,8 @@ def quiet_periods(
     """
     in_order = Window.partitionBy(*keys).orderBy("first", *ties)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return activity.withColumns(
-        {"since": F.max("last").over(earlier), "until": F.col("first")}
-    ).where(F.col("until") - F.col("since") > longer_than)
+    pauses = activity.withColumns({"since": F.max("last").over(earlier), "until": F.col("first")})
+    return pauses.where(F.col("until") - F.col("since") > longer_than)
 
 
 def count_between(periods: DataFrame, events: DataFrame, key: str, name: str) -> DataFrame:

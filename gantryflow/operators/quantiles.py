@@ -23,10 +23,9 @@ def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, **percents:
             }
         )
     )
+    reached, size = F.col("up_to_here"), F.col("in_group")
     quantiles = [
-        F.min(
-            F.when(F.col("up_to_here") * 100 >= F.col("in_group") * percent, F.col(value))
-        ).alias(name)
+        F.min(F.when(reached * 100 >= size * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return histogram.groupBy(*by).agg(

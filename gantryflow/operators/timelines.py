@@ -106,7 +106,11 @@ class Timelines:
 
     def where(self, condition: Column) -> "Timelines":
         """Only the rows that meet the condition."""
-        return self._map(lambda plain: plain.where(condition), lambda hot: hot.where(condition))
+        return self._map_both(lambda rows: rows.where(condition))
+
+    def with_columns(self, **values: Column) -> "Timelines":
+        """Add or replace columns that depend on the row alone."""
+        return self._map_both(lambda rows: rows.withColumns(values))
 
     def with_previous(self, *names: str, depth: int = 1) -> "Timelines":
         """Add ``previous_<name>`` from the row before, ``previous2_<name>`` and so on."""
@@ -187,6 +191,9 @@ class Timelines:
         hot_rows = None if self.sliced is None else sliced(self.sliced)
         return replace(self, plain=plain(self.plain), sliced=hot_rows)
 
+    def _map_both(self, change: Callable) -> "Timelines":
+        return self._map(change, change)
+
     def _union(self, plain: Callable, sliced: Callable) -> DataFrame:
         both = self._map(plain, sliced)
         return both.plain if both.sliced is None else both.plain.unionByName(both.sliced)

@@ -24,9 +24,8 @@ def group_linked_cars(passages: DataFrame, min_stations: int = 5) -> DataFrame:
 
 def _drives(passages: DataFrame, stations: int) -> DataFrame:
     """Every unbroken drive of one car past this many stations, with an ``id``."""
-    rows = arrivals(car_tracks(passages)).with_previous(
-        "second", "monitor_id", depth=stations - 1
-    ).rows()
+    stops = arrivals(car_tracks(passages))
+    rows = stops.with_previous("second", "monitor_id", depth=stations - 1).rows()
     for back in range(stations - 1):
         rows = rows.where(is_move(back))
     backs = range(stations - 1, -1, -1)

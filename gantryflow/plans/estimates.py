@@ -109,10 +109,10 @@ def estimate_area_overlap(passages: DataFrame, areas: DataFrame) -> DataFrame:
 def approx_distinct_cars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per station and day, then answer all grains from the stored sketches."""
+    """Store a sketch per station and day as a new table, then answer all grains from it."""
     path = f"{out_dir or new_folder(spark, 'sketches')}/station_day_sketches"
     sketches = sketch_station_days(read_table(spark, data_dir, "passages"))
-    sketches.write.mode("overwrite").parquet(path)
+    sketches.write.parquet(path)
     return estimate_distinct_cars(spark.read.schema(sketches.schema).parquet(path))
 
 

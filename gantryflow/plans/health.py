@@ -59,9 +59,8 @@ def station_health(passages: DataFrame, registry: DataFrame, by: Sequence[str] =
         .where(F.col("registered_count") > 0)
     )
     is_normal = F.col("seen_count") == F.col("registered_count")
-    state = F.when(
-        F.col("car_count") == 0, "silent"
-    ).when(is_normal, "normal").otherwise("abnormal")
+    is_silent = F.col("car_count") == 0
+    state = F.when(is_silent, "silent").when(is_normal, "normal").otherwise("abnormal")
     missing = F.when(is_normal, F.array()).otherwise(F.col("unseen"))
     return stations.select(
         *by,
@@ -95,9 +94,8 @@ def reconcile_cameras(passages: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.col("registry_rows") == 0, "unregistered")
         .otherwise("reporting")
     )
-    cameras = camera_counts(
-        passages.where(present("camera_id")), registry
-    ).withColumn("state", state)
+    counts = camera_counts(passages.where(present("camera_id")), registry)
+    cameras = counts.withColumn("state", state)
     stations = cameras.groupBy("monitor_id").agg(
         F.every(F.col("state") == "reporting").alias("station_matches")
     )

@@ -7,7 +7,7 @@ from gantryflow.operators.graph import communities, page_rank, shortest_paths
 from gantryflow.operators.quantiles import exact_quantiles
 from gantryflow.operators.readings import sightings
 from gantryflow.operators.tracks import moves
-from gantryflow.sources.scratch import materialize
+from gantryflow.sources.scratch import materialize_together
 from gantryflow.sources.tables import read_table
 
 
@@ -32,9 +32,8 @@ def find_quickest_paths(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     links = exact_quantiles(_edges(passages), ["source", "target"], "seconds", cost=50)
     flows = sightings(passages).groupBy(F.col("monitor_id").alias("node")).count()
     busiest = flows.orderBy(F.desc("count"), "node").limit(1)
-    paths = shortest_paths(
-        materialize(links.where(F.col("count") >= min_moves)), materialize(busiest)
-    )
+    usable = links.where(F.col("count") >= min_moves)
+    paths = shortest_paths(*materialize_together(usable, busiest))
     return paths.toDF("monitor_id", "total_seconds", "hops", "previous_station")
 
 

@@ -140,11 +140,7 @@ def count_first_sightings(passages: DataFrame, vehicles: DataFrame) -> DataFrame
     Many new registered cars mark a gateway to the city; many new unregistered plates mark a
     station that misreads.
     """
-    firsts = top_rows(
-        sightings(passages).select(
-            "car", "second", "monitor_id"
-        ), ["car"], ["second", "monitor_id"], 1
-    )
+    firsts = top_rows(sightings(passages), ["car"], ["second", "monitor_id"], 1)
     return (
         firsts.join(vehicles.select("car", F.lit(True).alias("registered")), "car", "left")
         .groupBy(clock.date_of("second").alias("first_date"), "monitor_id")

@@ -135,9 +135,9 @@ def count_transitions(passages: DataFrame) -> DataFrame:
 
     def step(origin: str, destination: Column, times: Column) -> Column:
         return F.struct(
-            F.col(origin).alias(
-                "from_station"
-            ), destination.alias("to_station"), times.alias("times")
+            F.col(origin).alias("from_station"),
+            destination.alias("to_station"),
+            times.alias("times"),
         )
 
     here, copies = F.col("monitor_id"), F.col("copies")
@@ -168,9 +168,7 @@ def count_transitions(passages: DataFrame) -> DataFrame:
 
 def most_driven_routes(passages: DataFrame, longest: int = 5, per_length: int = 20) -> DataFrame:
     """The station sequences of each length from two that are driven most often without a pause."""
-    rows = car_tracks(passages).with_previous(
-        "second", "monitor_id", "copies", depth=longest - 1
-    ).rows()
+    tracks = car_tracks(passages).with_previous("second", "monitor_id", "copies", depth=longest - 1)
     endings, unbroken = [], F.lit(True)
     for back in range(1, longest):
         unbroken &= is_move(back - 1, min_seconds=0)
@@ -179,7 +177,8 @@ def most_driven_routes(passages: DataFrame, longest: int = 5, per_length: int =
         # A repeated reading can begin or end a route but not lie inside one.
         unbroken &= F.col(previous("copies", back)) == 1
     counts = (
-        rows.select("car", F.posexplode(F.array(*endings)).alias("index", "route"))
+        tracks.rows()
+        .select("car", F.posexplode(F.array(*endings)).alias("index", "route"))
         .where(F.col("route").isNotNull())
         .groupBy((F.col("index") + 2).alias("route_length"), "route")
         .agg(F.count("*").alias("matches"), F.count_distinct("car").alias("cars"))

@@ -57,11 +57,9 @@ def search_scenes(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     The day a passage was filed under plays no role, since late readings are filed days later.
     """
     spark = passages.sparkSession
-    periods = literal_rows(
-        spark, [(task.task_id, *task.dates) for task in tasks], "task_id bigint, a string, b string"
-    ).select(
-        "task_id", clock.parse_seconds("a").alias("after"), clock.parse_seconds("b").alias("before")
-    )
+    limits = [(task.task_id, *task.dates) for task in tasks]
+    written = literal_rows(spark, limits, "task_id bigint, after string, before string")
+    periods = written.withColumns({end: clock.parse_seconds(end) for end in ("after", "before")})
     scenes = _listed(spark, tasks, "monitorIds", "monitor_id").join(periods, "task_id")
     stations = sorted(set(chain.from_iterable(task.items("monitorIds") for task in tasks)))
     return (

@@ -139,11 +139,9 @@ def find_peak_hours(passages: DataFrame) -> DataFrame:
         .withColumn("day", clock.floor_to("slot", clock.DAY))
     )
     reach = clock.HOUR - clock.SLOT
-    hour_up_to_slot = Window.partitionBy(
-        "monitor_id", "day"
-    ).orderBy("slot").rangeBetween(-reach, 0)
+    day = Window.partitionBy("monitor_id", "day").orderBy("slot")
     days = (
-        slots.withColumn("in_period", F.sum("count").over(hour_up_to_slot))
+        slots.withColumn("in_period", F.sum("count").over(day.rangeBetween(-reach, 0)))
         .groupBy("monitor_id", "day")
         .agg(
             F.sum("count").alias("day_count"),

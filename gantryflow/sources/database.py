@@ -59,9 +59,8 @@ class Database:
         rows = reader.load()
         if SHARD not in rows.columns:
             return rows
-        return reader.options(
-            partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS
-        ).load().drop(SHARD)
+        in_parts = reader.options(partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS)
+        return in_parts.load().drop(SHARD)
 
     def replace(self, table: str, rows: DataFrame, task_id: int | None = None) -> None:
         """Make ``rows`` the content of the table, or of one task's part of it.

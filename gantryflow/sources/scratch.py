@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gantryflow.session import run_together
 from gantryflow.sources import folders
 
 
@@ -36,3 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     folders.make_temporary_folder(spark, path)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(first: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """``materialize`` for several independent results, computed side by side."""
+    steps = (partial(materialize, rows) for rows in (first, *others))
+    return run_together(first.sparkSession, *steps)

@@ -7,8 +7,6 @@ ranges reach the scan of the passages as literal filters, and all tasks of a job
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -38,6 +36,7 @@ VEHICLE_PARAMETERS = {
     "modelYear": "model_year",
 }
 
+_COUNT = r"^\d{1,9}\z"
 _COUNT_PARAMETERS = ("topNum", "extractNum")
 _ALL_PARAMETERS = (
     *DATE_PARAMETERS,
@@ -79,17 +78,17 @@ def _parameters(text: Column) -> Column:
 
 def _problem() -> Column:
     """The first reason why a request cannot run, or null."""
-    task_type = F.col("task_type")
-    known = F.coalesce(task_type.isin(*REQUIRED_PARAMETERS), F.lit(False))
-    problem = F.when(~known, "its type is unknown")
-    needs = [(F.lit(True), name) for name in DATE_PARAMETERS]
-    needs += [(task_type == kind, n) for kind, names in REQUIRED_PARAMETERS.items() for n in names]
-    for needed, name in needs:
-        problem = problem.when(needed & F.col(name).isNull(), f"{name} is lacking")
-        if name in _COUNT_PARAMETERS:
-            is_count = F.col(name).rlike(r"^\d{1,9}\z")
-            problem = problem.when(needed & ~is_count, f"{name} is not one to nine digits")
-    return problem
+
+    def checks(name: str) -> str:
+        lacking = f"WHEN {name} IS NULL THEN '{name} is lacking' "
+        no_count = f"WHEN {name} NOT RLIKE r'{_COUNT}' THEN '{name} is not one to nine digits' "
+        return lacking + no_count if name in _COUNT_PARAMETERS else lacking
+
+    by_type = " ".join(
+        f"WHEN '{task_type}' THEN CASE {''.join(map(checks, DATE_PARAMETERS + names))} END"
+        for task_type, names in REQUIRED_PARAMETERS.items()
+    )
+    return F.expr(f"CASE task_type {by_type} ELSE 'its type is unknown' END")
 
 
 def validate_tasks(job_tasks: DataFrame) -> DataFrame:
@@ -133,13 +132,14 @@ def for_each_task(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
 
 def passages_of_tasks(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Every passage once per task whose dates include it, compared as text, with ``task_id``."""
-    in_range = {task.dates: F.col("action_date").between(*task.dates) for task in tasks}
-    task_ids = F.array(*(F.when(in_range[task.dates], task.task_id) for task in tasks))
-    return (
-        passages.where(reduce(or_, in_range.values(), F.lit(False)))
-        .withColumn("task_id", F.explode(task_ids.cast("array<bigint>")))
-        .where(F.col("task_id").isNotNull())
-    )
+    no_task = F.array().cast("array<bigint>")
+    in_any_range, task_ids = F.lit(False), [no_task]
+    for dates in dict.fromkeys(task.dates for task in tasks):
+        in_range = F.col("action_date").between(*dates)
+        sharing = F.lit([task.task_id for task in tasks if task.dates == dates])
+        task_ids.append(F.when(in_range, sharing).otherwise(no_task))
+        in_any_range |= in_range
+    return passages.where(in_any_range).withColumn("task_id", F.explode(F.concat(*task_ids)))
 
 
 def number_of_task(tasks: Sequence[Task], name: str) -> Column:

@@ -15,14 +15,14 @@ from gantryflow.sources import folders
 from gantryflow.sources.frames import literal_rows
 
 _PREFIX = "saved_at="
+_PERIOD = "saved_at timestamp_ntz, replaced_at timestamp_ntz"
 
 
 def current_plates(watchlist: DataFrame) -> DataFrame:
     """The distinct plates of the newest edition in the watch-list table."""
     newest = watchlist.select(F.max("saved_at")).scalar()
-    return watchlist.where(
-        present("plate") & (F.col("saved_at") == newest)
-    ).select("plate").distinct()
+    edition = watchlist.where(F.col("saved_at") == newest)
+    return edition.where(present("plate")).select("plate").distinct()
 
 
 @dataclass(frozen=True)
@@ -55,14 +55,10 @@ class WatchlistFolder:
             for (start, name), end in zip(saved, replaced)
             if start <= last and (end is None or end > first)
         ]
-        periods = "saved_at timestamp_ntz, replaced_at timestamp_ntz"
+        periods = literal_rows(self.spark, editions, f"name string, {_PERIOD}")
         if not editions:
-            return literal_rows(self.spark, [], f"plate string, {periods}")
-        reader = self.spark.read.schema(
-            "value string, saved_at string"
-        ).option("basePath", self.path)
-        lines = reader.text([f"{self.path}/{_PREFIX}{name}" for name, _, _ in editions])
-        plates = lines.toDF("plate", "name").where(present("plate")).distinct()
-        return plates.join(
-            literal_rows(self.spark, editions, f"name string, {periods}"), "name"
-        ).drop("name")
+            return periods.withColumnRenamed("name", "plate")
+        reader = self.spark.read.schema("value string, saved_at string")
+        paths = [f"{self.path}/{_PREFIX}{name}" for name, _, _ in editions]
+        lines = reader.option("basePath", self.path).text(paths).toDF("plate", "name")
+        return lines.where(present("plate")).distinct().join(periods, "name").drop("name")

@@ -27,9 +27,8 @@ def decode(messages: DataFrame) -> DataFrame:
     fields = with_fields(messages).withColumns(
         {name: F.when(is_record, null_if_empty(name)) for name in PASSAGE_COLUMNS}
     )
-    status = F.when(
-        is_record, reading_status(F.col("second"), F.col("speed"))
-    ).otherwise("bad_shape")
+    record_status = reading_status(F.col("second"), F.col("speed"))
+    status = F.when(is_record, record_status).otherwise("bad_shape")
     return (
         with_speed(with_second(fields))
         .withColumn("action_time", clock.timestamp("second"))

@@ -12,6 +12,9 @@ from gantryflow.streaming.feed import Feed
 from gantryflow.streaming.job import LiveJob
 from gantryflow.streaming.timing import by_reading_time, punctual_sightings, too_early
 
+# Folders of the last-seen table; many tasks write to each.
+_SHARDS = 8
+
 _LAST_SEEN = (
     "car string, last_time timestamp_ntz, message_id bigint, monitor_id string, camera_id string, "
     "first_time timestamp_ntz, readings bigint"
@@ -61,9 +64,8 @@ class CarLastSeen(LiveJob):
             self._changes.write(cars.withColumn("turn", F.lit(turn)))
             return
         changes = cars.unionByName(self._changes.read().drop("turn"))
-        self._cars.upsert(
-            changes.withColumn("shard", F.pmod(F.hash("car"), F.lit(8))), self._newest
-        )
+        shard = F.pmod(F.hash("car"), F.lit(_SHARDS))
+        self._cars.upsert(changes.withColumn("shard", shard), self._newest)
 
     @staticmethod
     def _newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -79,6 +81,7 @@ class CarTrips(LiveJob):
 
     def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         visit = F.struct("second", "monitor_id")
+        # The aggregates bear the names that the state store gives them, so both read alike.
         sessions = (
             by_reading_time(punctual_sightings(messages), self.feed.disorder_seconds)
             .groupBy("car", F.session_window("instant", f"{TRIP_PAUSE_SECONDS} seconds"))

@@ -102,10 +102,9 @@ def kafka_messages(records: DataFrame, topics: tuple[str, ...], time_zone: str)
     local_time = F.convert_timezone(
         F.lit("UTC"), F.lit(time_zone), clock.from_micros(F.unix_micros("timestamp"))
     )
+    message_id = F.shiftleft(topic_number, 56) + F.shiftleft(partition, 44) + F.col("offset")
     return records.select(
-        (
-            F.shiftleft(topic_number, 56) + F.shiftleft(partition, 44) + F.col("offset")
-        ).alias("message_id"),
+        message_id.alias("message_id"),
         "topic",
         local_time.alias("received_at"),
         F.col("value").cast("string").alias("payload"),

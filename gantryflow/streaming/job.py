@@ -4,6 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,21 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_STARTING = Lock()
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STREAM_DEFAULTS[name])
-    try:
-        yield
-    finally:
+    with _STARTING:
+        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STREAM_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _batches_with_late_rows(queries: list[StreamingQuery]) -> set[int]:
@@ -86,7 +90,7 @@ class LiveJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The answer for all messages taken in so far, including what is still open."""
+        """The answer for all messages so far, open ones included. Read it between micro-batches."""
 
     def start(self) -> list[StreamingQuery]:
         """Take in new messages at the feed's interval until the queries are stopped."""
@@ -129,9 +133,8 @@ class LiveJob(ABC):
     def open_state(self, output: str) -> DataFrame | None:
         """The groups that a query still holds, as ``key`` and ``value``; None before any batch."""
         checkpoint = self._checkpoint(output)
-        if not any(
-            name.isdigit() for name in folders.names_in(self.spark, f"{checkpoint}/commits")
-        ):
+        commits = folders.names_in(self.spark, f"{checkpoint}/commits")
+        if not any(name.isdigit() for name in commits):
             return None
         return self.spark.read.format("statestore").load(checkpoint)
 
@@ -167,8 +170,6 @@ class LiveJob(ABC):
         outputs = self.outputs(self.feed.messages(self.spark))
         with _stream_defaults(self.spark):
             return [
-                writer.option(
-                    "checkpointLocation", self._checkpoint(name)
-                ).trigger(**trigger).start()
+                writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(name))
                 for name, writer in outputs.items()
             ]

@@ -101,13 +101,11 @@ class EventTimeSpeed(_SlidingSpeed):
     def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         readings = with_speed(timed(feed_records(messages)))
         fault = F.when(too_late(), "too_late").when(too_early(), "too_early")
-        unpunctual = readings.select(
-            *messages.columns, fault.alias("fault")
-        ).dropna(subset=["fault"])
+        faulty = readings.where(fault.isNotNull()).select(*messages.columns, fault.alias("fault"))
         kept = readings.where(fault.isNull() & present("monitor_id") & F.col("speed").isNotNull())
         return {
             "windows": self._slide(kept, F.timestamp_seconds("second")),
-            "unpunctual": self.append_to("unpunctual", unpunctual),
+            "unpunctual": self.append_to("unpunctual", faulty),
         }
 
 

@@ -12,7 +12,7 @@ from gantryflow.functions import clock
 from gantryflow.models import forecast, movement, recovery, usage
 from gantryflow.plain_sql import statement
 from gantryflow.sources.tables import read_table, read_tables
-from tests.support import rows_of, run_sql
+from tests.support import passage, rows_of, run_sql, write_tables
 
 CUT = forecast.DEFAULT_CUT
 MODELS = [function for function in entry_points().values() if ".models." in function.__module__]
@@ -104,10 +104,8 @@ def test_vehicle_types_are_recognised_without_their_held_out_labels(spark, sampl
     passages, vehicles = read_tables(spark, sample_dir, "passages", "vehicles")
     rows = table_of(usage.classify_vehicles(passages, vehicles), "car")
     held_out = rows[rows.held_out]
-    recall = (held_out.predicted_type == held_out.registered_type).groupby(
-        held_out.registered_type
-    ).mean()
-    assert recall.mean() >= 0.75
+    is_right = held_out.predicted_type == held_out.registered_type
+    assert is_right.groupby(held_out.registered_type).mean().mean() >= 0.75
 
     scrambled = F.when(F.col("car").rlike("[01]$"), "tractor").otherwise(F.col("vehicle_type"))
     blind = table_of(
@@ -130,3 +128,15 @@ def test_hidden_plates_are_recovered(spark, sample_dir):
     assert len(assigned) >= 0.4 * len(both)
     assert (assigned.car == assigned.car_true).mean() >= 0.9
     assert assigned.confidence.between(0, 1).all()
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_one_car_is_enough_to_learn_from(spark, tmp_path, model):
+    drive = [
+        passage("A7", f"000{n % 3}", 100 * n + days * clock.DAY)
+        for n in range(20)
+        for days in (0, 10)
+    ]
+    vehicles = [("A7", "blue", "taxi", None, None, None, None)]
+    data_dir = write_tables(tmp_path, passages=[*drive, passage(None, "0001")], vehicles=vehicles)
+    assert model(spark, data_dir).count() > 0

@@ -39,9 +39,8 @@ def test_hot_keys_are_sliced_and_give_the_same_rows(spark, configure, monkeypatc
         for car in ("cold", "hot")
         for position, row in enumerate(sorted(r for r in rows if r[0] == car), 1)
     ]
-    assert sorted_rows(
-        numbered.selectExpr("car", "end - copies + copy", "second", "monitor_id")
-    ) == expected
+    positions = numbered.selectExpr("car", "end - copies + copy", "second", "monitor_id")
+    assert sorted_rows(positions) == expected
 
     seconds = [second for _, second, _ in sorted({row for row in rows if row[0] == "hot"})]
     lagged = tracks.with_previous("second", depth=3).rows().where("car = 'hot'")
@@ -107,9 +106,8 @@ def test_page_rank_on_one_way_cycles_and_dead_ends(spark):
     walk = 0.85 * follow / follow.sum(axis=1, keepdims=True) + 0.15 / 7
     scores = graph.page_rank(literal_rows(spark, edges, "source int, target int, weight bigint"))
     expected = np.linalg.matrix_power(walk, 500)[0]
-    assert [
-        score for _, score in sorted_rows(scores, "node", "score")
-    ] == pytest.approx(expected, rel=1e-3)
+    by_node = [score for _, score in sorted_rows(scores, "node", "score")]
+    assert by_node == pytest.approx(expected, rel=1e-3)
 
 
 def test_shortest_paths_prefer_fewer_hops_then_the_smaller_predecessor(spark):

@@ -1,11 +1,16 @@
 """Every query that plain SQL can state returns what that SQL returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from gantryflow.catalog import entry_points
+from gantryflow.operators.timelines import DEFAULT_HOT_KEY_ROWS
 from gantryflow.plain_sql import has_statement
 from tests.support import assert_matches_sql
 
+HOT_KEY_ROWS = "spark.gantryflow.hotKeyRows"
 QUERIES = entry_points()
 STATED = [name for name in QUERIES if has_statement(name)]
 
@@ -18,6 +23,7 @@ SPLITTING_HOT_KEYS = [
     "frequent_routes",
     "link_travel_times",
     "origin_destination_flows",
+    "overnight_stations",
     "passage_companion_counts",
     "passage_gaps",
     "repeat_reading_collapse",
@@ -29,26 +35,56 @@ SPLITTING_HOT_KEYS = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir) > 0
+@pytest.fixture(scope="class")
+def row_counts(request, spark) -> Iterator[dict[str, Future]]:
+    """Check the queries of a test class side by side; on small tables each mostly waits."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+
+    def checked_row_count(name: str) -> int:
+        result = QUERIES[name](spark, data_dir)
+        return assert_matches_sql(result, name, data_dir) if has_statement(name) else result.count()
+
+    selected = [t.callspec.params["name"] for t in request.session.items if t.cls is request.cls]
+    spark.conf.set(HOT_KEY_ROWS, getattr(request.cls, "hot_key_rows", DEFAULT_HOT_KEY_ROWS))
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(checked_row_count, name) for name in selected}
+    spark.conf.unset(HOT_KEY_ROWS)
+
+
+class TestOddRows:
+    tables = "odd_dir"
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, row_counts, name):
+        assert row_counts[name].result() > 0
+
+
+class TestHotKeysSplit:
+    tables = "odd_dir"
+    hot_key_rows = 30
+
+    @pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
+    def test_matches_sql(self, row_counts, name):
+        assert row_counts[name].result() > 0
 
 
-@pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
-def test_with_hot_keys_split(spark, odd_dir, configure, name):
-    configure("hotKeyRows", 30)
-    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+class TestSampleCity:
+    tables = "sample_dir"
 
+    @pytest.mark.parametrize("name", STATED)
+    def test_matches_sql(self, row_counts, name):
+        assert row_counts[name].result() > 0
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_city(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir) > 0
 
+class TestEmptyTables:
+    tables = "empty_dir"
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if has_statement(name):
-        assert_matches_sql(result, name, empty_dir)
-    else:
-        assert result.count() == (name == "approx_distinct_cars")
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_gives_only_the_rows_that_always_exist(self, row_counts, name):
+        always = {
+            "approx_distinct_cars": 1,
+            "passage_quality_report": 8,
+            "station_health_totals": 1,
+            "stream_route_conversion": 4,
+        }
+        assert row_counts[name].result() == always.get(name, 0)

@@ -84,9 +84,8 @@ def test_a_missing_column_fails_the_load(spark, tmp_path, out_dir):
 
 
 def test_a_table_can_come_from_the_catalog(spark, empty_dir, configure):
-    spark.sql(
-        "SELECT 'North' AS AREA_NAME, 7 AS area_id, 0 AS other"
-    ).createOrReplaceTempView("districts")
+    districts = spark.sql("SELECT 'North' AS AREA_NAME, 7 AS area_id, 0 AS other")
+    districts.createOrReplaceTempView("districts")
     configure("table.areas", "catalog:districts")
     assert sorted_rows(read_table(spark, empty_dir, "areas")) == [("7", "North")]
 

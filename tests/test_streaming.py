@@ -151,9 +151,8 @@ def test_live_road_delivers_while_running_and_follows_the_watch_list(
 
     hits = sorted_rows(job.watchlist.result(), "received_at", "car", "saved_at")
     assert hits == [(at(5), "岚A", at(5)), (at(6999), "岚A", at(5)), (at(7001), "B", at(7000))]
-    assert sorted_rows(
-        spark.read.parquet(f"{out_dir}/skipped"), "received_at"
-    ) == [(at(6),), (at(7),)]
+    skipped = spark.read.parquet(f"{out_dir}/skipped")
+    assert sorted_rows(skipped, "received_at") == [(at(6),), (at(7),)]
     assert job.result().count() == 13
     assert not any(query.lastProgress.stateOperators for query in queries)
 
@@ -254,9 +253,8 @@ def test_the_archive_has_a_folder_per_day_and_keeps_bad_payloads(spark, inbox, o
         "day=2024-02-20",
         "day=2024-02-21",
     ]
-    assert sorted_rows(
-        pq.read_table(f"{out_dir}/quarantine"), "status", "payload"
-    ) == [("bad_shape", "a,b")]
+    quarantine = pq.read_table(f"{out_dir}/quarantine")
+    assert sorted_rows(quarantine, "status", "payload") == [("bad_shape", "a,b")]
 
 
 def test_the_feed_comes_from_settings(spark, odd_dir, configure):

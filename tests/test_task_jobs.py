@@ -117,9 +117,9 @@ def test_a_resumed_run_redoes_only_unfinished_tasks(spark, odd_dir, out_dir):
     done = spark.read.parquet(f"{out_dir}/task_ledger").where("outcome = 'done'")
     assert {row.task_type for row in done.collect()} == set(jobs) - {"area_top_roads"}
 
-    assert_matches_sql(
-        runner.run_open_tasks(spark, odd_dir, out_dir, jobs), "task_runner_resume", odd_dir
-    )
+    ledger = runner.run_open_tasks(spark, odd_dir, out_dir, jobs)
+    assert_matches_sql(ledger.drop("problem"), "task_runner_resume", odd_dir)
+    assert ledger.where("task_id = 20").first().problem == "roadFlow is lacking"
     assert started == dict.fromkeys(jobs, 1) | {"area_top_roads": 2}
     roads = rows_of(spark.read.parquet(f"{out_dir}/area_top_roads"), "task_id", "area_id", "place")
     assert set(roads.values()) == {1}
