@@ -83,6 +83,7 @@ class TestEmptyTables:
     def test_gives_only_the_rows_that_always_exist(self, row_counts, name):
         always = {
             "approx_distinct_cars": 1,
+            "flow_subtotals": 1,
             "passage_quality_report": 8,
             "station_health_totals": 1,
             "stream_route_conversion": 4,
