@@ -19,7 +19,7 @@ from gantryflow.sources.frames import literal_rows
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import read_table
-from gantryflow.sources.tasks import TaskError, require_task, to_task, validate_tasks
+from gantryflow.sources.tasks import TaskError, fetch_tasks, require_task, validate_tasks
 
 log = logging.getLogger(__name__)
 
@@ -63,14 +63,14 @@ def run_open_tasks(
     )
     requests = validate_tasks(read_table(spark, data_dir, "job_tasks"))
     unfinished = requests.join(done, "task_id", "anti").withColumn("outcome", refusal)
-    accepted = [to_task(row) for row in unfinished.where(F.col("outcome").isNull()).collect()]
+    accepted = fetch_tasks(unfinished.where(F.col("outcome").isNull()))
 
     refused = unfinished.where(F.col("outcome").isNotNull()).withColumn("input_rows", F.lit(None))
     ledger.write(refused.withColumnsRenamed({"startDate": "start_date", "endDate": "end_date"}))
     one_writer = Lock()
 
     def work_off(job: TaskJob) -> None:
-        own = sorted((t for t in accepted if t.task_type == job.task_type), key=lambda t: t.task_id)
+        own = [task for task in accepted if task.task_type == job.task_type]
         for tasks in batched(own, TASKS_PER_RUN):
             run = TaskRun(spark, data_dir, out_dir, tasks)
             job.run(run)

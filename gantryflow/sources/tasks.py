@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# The most requests that are fetched from the cluster for one run.
+MOST_TASKS = 10_000
+
 DATE_PARAMETERS = ("startDate", "endDate")
 
 # What each type of task needs besides its two dates.
@@ -99,17 +102,22 @@ def validate_tasks(job_tasks: DataFrame) -> DataFrame:
     return requests.withColumn("problem", _problem())
 
 
-def to_task(request: Row) -> Task:
-    """A row of ``validate_tasks`` as a task."""
+def _to_task(request: Row) -> Task:
     params = {name: request[name] for name in _ALL_PARAMETERS if request[name] is not None}
     return Task(request.task_id, request.task_type, params)
 
 
+def fetch_tasks(requests: DataFrame) -> list[Task]:
+    """The rows of ``validate_tasks`` that have no problem, by id."""
+    valid = requests.where(F.col("problem").isNull()).orderBy("task_id").take(MOST_TASKS + 1)
+    if len(valid) > MOST_TASKS:
+        raise TaskError(f"more than {MOST_TASKS} tasks cannot be run at once")
+    return [_to_task(request) for request in valid]
+
+
 def valid_tasks(job_tasks: DataFrame, task_type: str) -> list[Task]:
-    """All requests of one type that can run, whatever their status, by id."""
-    requests = validate_tasks(job_tasks.where(F.col("task_type") == task_type))
-    tasks = [to_task(request) for request in requests.collect() if request.problem is None]
-    return sorted(tasks, key=lambda task: task.task_id)
+    """All requests of one type that can run, whatever their status."""
+    return fetch_tasks(validate_tasks(job_tasks.where(F.col("task_type") == task_type)))
 
 
 def require_task(job_tasks: DataFrame, task_id: int, task_type: str | None = None) -> Task:
@@ -121,7 +129,7 @@ def require_task(job_tasks: DataFrame, task_id: int, task_type: str | None = Non
         raise TaskError(f"task {task_id} is of type {request.task_type}, not {task_type}")
     if request.problem is not None:
         raise TaskError(f"task {task_id} is invalid: {request.problem}")
-    return to_task(request)
+    return _to_task(request)
 
 
 def for_each_task(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
