@@ -110,7 +110,8 @@ def date_key(seconds: ColumnOrName) -> Column:
 
 def minute_key(seconds: ColumnOrName) -> Column:
     """``yyyyMMddHHmm``."""
-    return F.translate(time_text(seconds).substr(1, 16), "- :", "")
+    text = time_text(seconds)
+    return F.concat(date_key(seconds), text.substr(12, 2), text.substr(15, 2))
 
 
 def slot_label(seconds: ColumnOrName) -> Column:

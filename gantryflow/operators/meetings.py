@@ -117,9 +117,10 @@ class Meetings:
             F.when(a_is_light, F.col("car_b")).otherwise(F.col("car_a")).alias("heavy"),
             "monitor_id",
         ).join(stays, ["car", "monitor_id"])
+        nearby = _side(self._in_cells(stays, (-1, 0, 1)), "heavy")
         return (
-            _side(self._in_cells(probes, (-1, 0, 1)), "light")
-            .join(_side(stays, "heavy"), ["spot", "heavy", "monitor_id", "cell"])
+            _side(probes, "light")
+            .join(nearby, ["spot", "heavy", "monitor_id", "cell"])
             .where(self._close("light", "heavy"))
             .drop("spot", "cell")
         )

@@ -1,5 +1,7 @@
 """Groups of cars that travel together."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,25 +47,18 @@ def _keeping_pace(drives: DataFrame, stations: int, headway: int, tolerance: int
     Only drives with the same stretch, a neighbouring start and a similar duration are compared.
     """
     times = F.col("times")
-    keyed = drives.select(
-        "*",
-        F.floor(times[0] / headway).alias("start_cell"),
-        F.floor((times[stations - 1] - times[0]) / tolerance).alias("pace_cell"),
-    )
-    ahead = (
-        keyed.withColumnsRenamed({"id": "source", "car": "car_ahead", "times": "times_ahead"})
-        .withColumn("start_cell", F.explode(F.expr("array(start_cell, start_cell + 1)")))
-        .withColumn(
-            "pace_cell", F.explode(F.expr("array(pace_cell - 1, pace_cell, pace_cell + 1)"))
-        )
-    )
-    gaps = [times[n] - F.col("times_ahead")[n] for n in range(stations)]
+    start = F.floor(times[0] / headway)
+    pace = F.floor((times[stations - 1] - times[0]) / tolerance)
+
+    def in_cells(*shifts: tuple[int, int]) -> DataFrame:
+        cells = (F.xxhash64("stretch", start + later, pace + slower) for later, slower in shifts)
+        return drives.select(F.explode(F.array(*cells)), "id", "times")
+
+    ahead = in_cells(*product((0, 1), (-1, 0, 1))).toDF("cell", "source", "ahead")
+    behind = in_cells((0, 0)).toDF("cell", "target", "behind")
+    gaps = [F.col("behind")[n] - F.col("ahead")[n] for n in range(stations)]
     steady = gaps[0].between(0, headway) & (F.greatest(*gaps) - F.least(*gaps) <= tolerance)
-    return (
-        ahead.join(keyed, ["stretch", "start_cell", "pace_cell"])
-        .where((F.col("car") != F.col("car_ahead")) & steady)
-        .select("source", F.col("id").alias("target"))
-    )
+    return ahead.join(behind, "cell").where((F.col("source") != F.col("target")) & steady)
 
 
 def find_moving_convoys(

@@ -95,7 +95,7 @@ def reconcile_cameras(passages: DataFrame, registry: DataFrame) -> DataFrame:
         .otherwise("reporting")
     )
     counts = camera_counts(passages.where(present("camera_id")), registry)
-    cameras = counts.withColumn("state", state)
+    cameras = materialize(counts.withColumn("state", state))
     stations = cameras.groupBy("monitor_id").agg(
         F.every(F.col("state") == "reporting").alias("station_matches")
     )

@@ -168,14 +168,18 @@ def count_transitions(passages: DataFrame) -> DataFrame:
 
 def most_driven_routes(passages: DataFrame, longest: int = 5, per_length: int = 20) -> DataFrame:
     """The station sequences of each length from two that are driven most often without a pause."""
-    tracks = car_tracks(passages).with_previous("second", "monitor_id", "copies", depth=longest - 1)
-    endings, unbroken = [], F.lit(True)
-    for back in range(1, longest):
-        unbroken &= is_move(back - 1, min_seconds=0)
-        stations = [previous("monitor_id", n) for n in range(back, -1, -1)]
-        endings.append(F.when(unbroken, F.concat_ws(",", *stations)))
-        # A repeated reading can begin or end a route but not lie inside one.
-        unbroken &= F.col(previous("copies", back)) == 1
+    came_from = F.when(is_move(min_seconds=0), F.col("previous_monitor_id"))
+    # A repeated reading can begin or end a route but not lie inside one.
+    tracks = (
+        car_tracks(passages)
+        .with_previous("second", "monitor_id")
+        .with_columns(came_from=came_from, passed_from=F.when(F.col("copies") == 1, came_from))
+        .with_previous("passed_from", depth=longest - 2)
+    )
+    endings, route = [], F.col("monitor_id")
+    for station in ("came_from", *(previous("passed_from", n) for n in range(1, longest - 1))):
+        route = F.concat(F.col(station), F.lit(","), route)
+        endings.append(route)
     counts = (
         tracks.rows()
         .select("car", F.posexplode(F.array(*endings)).alias("index", "route"))
