@@ -1,6 +1,5 @@
 """What a car is used for, judged by when and how it drives."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -96,12 +95,9 @@ def classify_vehicles(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
     movement = describe_movement(passages)
     traits = [name for name in movement.columns if name not in ("car", "passage_count")]
     registered = F.col("registered_type")
-    cars = materialize(
-        movement.join(
-            vehicles.select("car", F.col("vehicle_type").alias("registered_type")), "car", "left"
-        )
-        .withColumn("held_out", registered.isNotNull() & F.right("car", F.lit(1)).isin("0", "1"))
-    )
+    types = vehicles.select("car", F.col("vehicle_type").alias("registered_type"))
+    held_out = registered.isNotNull() & F.right("car", F.lit(1)).isin("0", "1")
+    cars = materialize(movement.join(types, "car", "left").withColumn("held_out", held_out))
     result = ["car", "passage_count", "registered_type", "held_out"]
     examples = cars.where(registered.isNotNull() & ~F.col("held_out"))
     if examples.isEmpty():
@@ -109,16 +105,12 @@ def classify_vehicles(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
 
     weights = examples.groupBy(registered).agg((1 / F.count("*")).alias("weight"))
     indexer = StringIndexer(inputCol="registered_type", outputCol="label").fit(examples)
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=traits, outputCol="features"),
-            LogisticRegression(
-                family="multinomial", weightCol="weight", regParam=0.002, maxIter=20
-            ),
-        ]
-    ).fit(indexer.transform(examples.join(weights, "registered_type")))
+    assembler = VectorAssembler(inputCols=traits, outputCol="features")
+    training = assembler.transform(indexer.transform(examples.join(weights, "registered_type")))
+    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=20).fit(training)
     predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
-    return model.transform(cars).select(*result, predicted.alias("predicted_type"))
+    classified = model.transform(assembler.transform(cars))
+    return classified.select(*result, predicted.alias("predicted_type"))
 
 
 def car_profile_clusters(

@@ -59,9 +59,8 @@ class Meetings:
         candidates = materialize(pairs)
         places = candidates.select(*_PAIR, F.explode(F.lit(crowded)).alias("monitor_id"))
         confirmed = self._look_up(places, self.stays.where(is_crowded))
-        return _with_stations(
-            _places_of(candidates).union(confirmed.select(*places.columns)), min_stations
-        )
+        everywhere = _places_of(candidates).union(confirmed.select(*places.columns))
+        return _with_stations(everywhere, min_stations)
 
     def stays_of(self, pairs: DataFrame) -> DataFrame:
         """Every two stays in which one of these ``pairs`` meets.
@@ -80,24 +79,25 @@ class Meetings:
         if not heaviest:
             return []
         everything, *stations = heaviest
-        while stations and 2 * stations[-1].pairs <= everything.pairs - sum(
-            s.pairs for s in stations
-        ):
-            stations.pop()
+        rest = everything.pairs - sum(station.pairs for station in stations)
+        while stations and stations[-1].pairs <= rest / 2:
+            rest += stations.pop().pairs
         return [station.monitor_id for station in stations]
 
     def _propose(self, stays: DataFrame, involving: DataFrame | None) -> DataFrame:
         """The pair and station of every meeting in these stays."""
         if involving is None:
             probes = self._in_cells(stays, (0, 1))
-            in_order = F.struct("a_first", "a") < F.struct("b_first", "b")
+            in_order = F.expr("a_first < b_first OR (a_first = b_first AND a < b)")
         else:
             probes = self._in_cells(stays.join(involving, "car", "semi"), (-1, 0, 1))
             in_order = F.lit(True)
+        # Written as a range, the station stays out of the join key, which then sorts by radix.
+        same_station = F.expr("monitor_id BETWEEN b_station AND b_station")
         return (
             _side(probes, "a")
-            .join(_side(stays, "b"), ["spot", "monitor_id", "cell"])
-            .where(in_order & (F.col("a") != F.col("b")) & self._close("a", "b"))
+            .join(_side(stays, "b").withColumnRenamed("monitor_id", "b_station"), "spot")
+            .where(in_order & self._close("a", "b") & (F.col("a") != F.col("b")) & same_station)
             .select(
                 F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id"
             )
@@ -148,5 +148,6 @@ def _places_of(pairs: DataFrame) -> DataFrame:
 
 
 def _with_stations(places: DataFrame, at_least: int) -> DataFrame:
-    pairs = places.groupBy(*_PAIR).agg(F.sort_array(F.collect_set("monitor_id")).alias("stations"))
-    return pairs.where(F.size("stations") >= at_least)
+    stations = F.sort_array(F.collect_set("monitor_id")).alias("stations")
+    pairs = places.groupBy(F.xxhash64(*_PAIR), *_PAIR).agg(stations)
+    return pairs.where(F.size("stations") >= at_least).select(*_PAIR, "stations")

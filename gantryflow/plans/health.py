@@ -111,10 +111,9 @@ def find_outages(
     camera from a station without power.
     """
     readings = timed(passages)
+    periods = readings.groupBy(*CAMERA, clock.floor_to("second", longer_than).alias("period"))
     activity = materialize(
-        readings.groupBy(*CAMERA, clock.floor_to("second", longer_than).alias("period")).agg(
-            F.min("second").alias("first"), F.max("second").alias("last")
-        )
+        periods.agg(F.min("second").alias("first"), F.max("second").alias("last"))
     )
     span = activity.agg(F.min("first"), F.max("last")).first()
     cameras = registered_cameras(registry).select(*CAMERA)
