@@ -80,7 +80,7 @@ class CarryingJob(LiveJob):
     def _take_in(self, messages: DataFrame, batch_id: int) -> None:
         progress = self._advance(messages, batch_id)
         carried = self.carried(batch_id - 1)
-        with cached(carried.union(self.reduce(messages).select(*carried.columns))) as rows:
+        with cached(self.reduce(messages).select(*carried.columns).union(carried)) as rows:
             kept = self.carry_over(rows, progress).select(*carried.columns).hint("rebalance")
             run_together(
                 self.spark,

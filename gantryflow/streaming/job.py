@@ -27,6 +27,8 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Rows cached within a micro-batch get as few partitions as their size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sessions are merged before the shuffle, so a hot key sends few rows to its one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

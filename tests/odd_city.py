@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 
 from gantryflow.sources.tables import PASSAGE_COLUMNS
-from tests.support import payload_of, raw_task, task
+from tests.support import passage, payload_of, raw_task, task
 
 STATIONS = ["0000", "0001", "0002", "0003", "0004", "0005", "0011", "1", "11"]
 PLATES = [f"岚A{number:05d}" for number in range(22)] + ["岚a00001", "岚A00001 ", "𠀀A00002", "ＡA00002"]
@@ -94,7 +94,8 @@ def _passages(chance: random.Random) -> list[tuple]:
         for step, station in enumerate(STATIONS[:2]):
             rows.append(_reading(chance, "岚B00001", station, start + timedelta(minutes=step)))
     chance.shuffle(rows)
-    return rows
+    ends_of_time = ("0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-30 23:59:59")
+    return rows + [passage(PLATES[0], "0000", action_time=moment) for moment in ends_of_time]
 
 
 def _feed(chance: random.Random, passages: list[tuple]) -> list[tuple]:

@@ -15,7 +15,7 @@ def test_draws_fill_the_quotas_and_tracks_repeat_per_draw(spark, odd_dir):
     for moment, station, car in sorted_rows(
         run_sql(odd_dir, statement("sightings")), "t", "monitor_id", "car"
     ):
-        hours[f"{moment:%Y-%m-%d_%H}"].add(car)
+        hours[moment.isoformat("_", "hours")].add(car)
         tracks[car].append((moment, station))
     days = Counter(hour[:10] for hour, cars in hours.items() for _ in cars)
     quotas = {
