@@ -49,6 +49,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows`` the whole content of these partitions, also where that means no rows."""
+        self._publish_staged()
         leaves = [f"{self.path}/{leaf}" for part in partitions for leaf in self.partitions(part)]
         old_files = {leaf: folders.any_file_in(self.spark, leaf) for leaf in leaves}
         self.write(rows)
@@ -61,7 +62,7 @@ class StoredTable:
 
         ``merge`` must give the same rows when the same changes are applied twice. The merged
         partitions are completely staged before any stored one is replaced, and a replacement
-        that was cut off is finished by the next upsert, so a stop at any point loses nothing.
+        that was cut off is finished by the next change, so a stop at any point loses nothing.
         """
         self._publish_staged()
         overwritten = []

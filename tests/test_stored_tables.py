@@ -13,7 +13,7 @@ from gantryflow.jobs.passage_load import PassageStore, passage_table_load
 from gantryflow.jobs.slots import slot_upsert_merge
 from gantryflow.jobs.track_history import track_history_merge
 from gantryflow.plain_sql import statement
-from gantryflow.sources.store import StoredTable
+from gantryflow.sources.store import StoredTable, replacing
 from gantryflow.sources.tables import PASSAGE_COLUMNS, read_table
 from tests.support import assert_matches_sql, at, frame, passage, rows_of, run_sql, sorted_rows
 
@@ -54,6 +54,18 @@ def test_a_feed_merge_that_was_cut_off_can_be_rerun(spark, odd_dir, out_dir):
     assert rows_of(merged, *PASSAGE_COLUMNS) == rows_of(expected, *PASSAGE_COLUMNS)
 
 
+def test_a_cut_off_upsert_does_not_come_back_over_a_later_replacement(spark, out_dir):
+    table = StoredTable(spark, out_dir, "id bigint, part int", ("part",))
+    first, second, third = (spark.range(n, n + 1).selectExpr("id", "0 AS part") for n in range(3))
+    table.write(first)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        crash_while_replacing_partitions(patch)
+        table.upsert(second, replacing("id"))
+    table.replace(third, ["part=0"])
+    table.upsert(third, replacing("id"))
+    assert sorted_rows(table.read()) == [(2, 0)]
+
+
 def test_reloading_a_date_replaces_only_that_date_in_both_tables(spark, out_dir):
     store = PassageStore(spark, out_dir)
     still_bad = passage("B", "0001", 86_400, speed="+x")
