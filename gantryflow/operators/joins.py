@@ -1,19 +1,22 @@
-"""Cutting a large table down to the keys of interest before it is aggregated."""
+"""Cutting a large table down to the keys of interest before it is shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Hashes of this many keys make a broadcast of some tens of megabytes.
-MOST_BROADCAST_KEYS = 1_000_000
+# This many rows of a few numbers make a broadcast of some tens of megabytes.
+MOST_BROADCAST_ROWS = 2_000_000
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that match no row of ``keys`` on its columns, if that needs no shuffle.
+    """Drop most rows that match no row of ``keys`` on its columns, without shuffling them.
 
-    With too many keys all rows are kept, because a shuffled join would gather a hot key's rows in
-    one task. Either way the caller aggregates next and then joins with the keys exactly.
+    Each key sets one bit in a table of at most MOST_BROADCAST_ROWS 64-bit words, so the broadcast
+    is bounded however many keys there are. A row that matches is always kept; a few others slip
+    through, so the caller still joins with the keys exactly.
     """
-    hashes = keys.select(F.xxhash64(*keys.columns).alias("key_hash"))
-    if hashes.count() > MOST_BROADCAST_KEYS:
-        return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*keys.columns) == F.col("key_hash"), "semi")
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(MOST_BROADCAST_ROWS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    passes = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(sieve), passes, "semi")

@@ -1,7 +1,8 @@
 """The Spark session, the library's settings and running independent jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,6 +33,20 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
     return spark.conf.get(SETTINGS_PREFIX + name, default)
 
 
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of Spark's own settings for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that begin with the prefix; none if the folder is absent."""
     files, location = _locate(spark, path)
@@ -58,10 +66,11 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed again when the application ends. It must be new."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder that lasts until the application ends or the returned function runs."""
     files, location = _locate(spark, path)
     if files.exists(location):
         raise FileExistsError(path)
     files.mkdirs(location)
     files.deleteOnExit(location)
+    return lambda: files.delete(location, True) and files.cancelDeleteOnExit(location)

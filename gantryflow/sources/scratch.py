@@ -2,13 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gantryflow.session import run_together
+from gantryflow.session import run_together, with_setting
 from gantryflow.sources import folders
 
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,20 +31,59 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/gantryflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_table(rows: DataFrame) -> tuple[DataFrame, Callable[[], object]]:
+    spark = rows.sparkSession
+    path = new_folder(spark, "step")
+    remove = folders.make_temporary_folder(spark, path)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), remove
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table that lasts until the application ends.
 
     This cuts the lineage, survives the loss of executors, and tells Spark the true size of the
     rows, so that it broadcasts them in a join only when they really are small.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    folders.make_temporary_folder(spark, path)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_table(rows)[0]
 
 
 def materialize_together(first: DataFrame, *others: DataFrame) -> list[DataFrame]:
     """``materialize`` for several independent results, computed side by side."""
     steps = (partial(materialize, rows) for rows in (first, *others))
     return run_together(first.sparkSession, *steps)
+
+
+class Workspace:
+    """The intermediate tables of a job with many steps, freed when the ``with`` block ends.
+
+    A step's shuffle files go as soon as its table is written, so the job needs the disk space of
+    its largest step and not that of all steps together.
+    """
+
+    def __init__(self) -> None:
+        self._removers: dict[DataFrame, Callable[[], object]] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*self._removers)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that is read only inside the block."""
+        with with_setting(rows.sparkSession, FREE_SHUFFLE_FILES, "true"):
+            table, remove = _write_table(rows)
+        self._removers[table] = remove
+        return table
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Store a table that outlasts the block."""
+        table = self.store(rows)
+        del self._removers[table]
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables of this workspace that no later step reads."""
+        for table in tables:
+            self._removers.pop(table)()
