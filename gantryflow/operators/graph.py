@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions.values import commonest
-from gantryflow.sources.scratch import materialize
+from gantryflow.sources.scratch import Workspace, materialize
 
 STEPS_PER_STORE = 6
 
@@ -34,16 +34,17 @@ def _renamed(rows: DataFrame, merges: DataFrame, *names: str) -> DataFrame:
     return rows
 
 
-def _groups_after(nodes: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+def _groups_after(work: Workspace, nodes: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
     """Add each node's ``group_id``, the smallest member, and ``group_size`` after these merges."""
     labelled = nodes.withColumn("label", F.col("node"))
-    for merges in passes:
+    for number, merges in enumerate(passes, 1):
         labelled = _renamed(labelled, merges, "label")
-    labelled = materialize(labelled)
+        if number % STEPS_PER_STORE == 0 or number == len(passes):
+            labelled = work.store(labelled)
     groups = labelled.groupBy("label").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return labelled.join(groups, "label").drop("label")
+    return work.result(labelled.join(work.store(groups), "label").drop("label"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,52 +52,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In every pass a node merges into the one with the smallest hash within a few hops. With a new
     hash per pass the graph shrinks by a constant factor whatever its shape, so even a long chain
-    needs only logarithmically many passes (Boegeholz, Brand and Todor, 2020).
+    needs only logarithmically many passes (Boegeholz, Brand and Todor, 2020). Every join is
+    between stored tables, which lets adaptive execution split the rows of a hub.
     """
-    edges = materialize(both_ways(edges.select("source", "target")))
-    nodes = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
-    passes = []
-    while not edges.isEmpty():
-        passes.append(materialize(_luckiest_nearby(edges, seed=len(passes))))
-        contracted = _renamed(edges, passes[-1], "source", "target")
-        edges = materialize(contracted.where(F.col("source") != F.col("target")).distinct())
-    return _groups_after(nodes, passes)
-
-
-def _luckiest_nearby(edges: DataFrame, seed: int, hops: int = 3) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("into"))
-
-    best = edges.groupBy("source").agg(F.min(F.least(ticket("source"), ticket("target"))))
+    with Workspace() as work:
+        edges = work.store(both_ways(edges.select("source", "target")))
+        nodes = edges.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("degree"))
+        passes = []
+        while not edges.isEmpty():
+            passes.append(_luckiest_nearby(work, edges, seed=len(passes)))
+            contracted = _renamed(edges, passes[-1], "source", "target")
+            edges = work.store(contracted.where(F.col("source") != F.col("target")).distinct())
+        return _groups_after(work, nodes, passes)
+
+
+def _luckiest_nearby(work: Workspace, edges: DataFrame, seed: int, hops: int = 3) -> DataFrame:
+    def luckiest(offers: DataFrame) -> DataFrame:
+        own, offered = (F.xxhash64(F.lit(seed), end) for end in ("source", "into"))
+        better = F.when(own < offered, F.col("source")).otherwise(F.col("into"))
+        by_node = offers.groupBy(F.col("source").alias("node"))
+        return work.store(by_node.agg(F.min_by(better, F.least(own, offered)).alias("into")))
+
+    best = luckiest(edges.withColumnRenamed("target", "into"))
     for _ in range(hops - 1):
-        offers = edges.join(best.toDF("target", "offer"), "target")
-        best = offers.groupBy("source").agg(F.min(F.least(ticket("source"), "offer")))
-    return best.toDF("node", "best").select("node", "best.into")
+        best = luckiest(edges.join(best.withColumnRenamed("node", "target"), "target"))
+    return best
 
 
-def communities(edges: DataFrame, small_share: float = 0.06, max_passes: int = 40) -> DataFrame:
+def communities(edges: DataFrame, small_share: float = 0.06) -> DataFrame:
     """Each ``node`` with its weighted ``degree`` in connected groups of high modularity.
 
     Groups start as single nodes. In every pass each picks the neighbour whose link to it most
     exceeds chance, and two that pick each other merge. Groups with less than ``small_share`` of
-    the weight follow their pick into such a merge, which saves passes while there are many. It
-    ends when no two groups gain from merging.
+    the weight follow their pick into such a merge, or toss a coin for whether to join it, so a
+    fixed share of them merges in every pass. It ends when no two groups gain from merging.
     """
 
     def summed(rows: DataFrame) -> DataFrame:
-        return materialize(rows.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-    edges = summed(both_ways(edges))
-    nodes = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    whole = edges.agg(F.sum("weight")).first()[0] or 1
-    passes = []
-    for _ in range(max_passes):
-        picks = materialize(_best_neighbours(edges, whole, small_share))
-        if picks.isEmpty():
-            break
-        passes.append(materialize(_follow_picks(picks)))
-        edges = summed(_renamed(edges, passes[-1], "source", "target"))
-    return _groups_after(nodes, passes)
+        return rows.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+    with Workspace() as work:
+        edges = work.store(summed(both_ways(edges)))
+        degrees = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+        nodes = work.store(degrees)
+        whole = nodes.agg(F.sum("degree")).first()[0] or 1
+        passes = []
+        while not (picks := work.store(_best_neighbours(edges, whole, small_share))).isEmpty():
+            passes.append(work.store(_follow_picks(picks, seed=len(passes))))
+            merged = work.store(summed(_renamed(edges, passes[-1], "source", "target")))
+            work.free(picks, edges)
+            edges = merged
+        return _groups_after(work, nodes, passes)
 
 
 def _best_neighbours(edges: DataFrame, whole: int, small_share: float) -> DataFrame:
@@ -113,15 +119,17 @@ def _best_neighbours(edges: DataFrame, whole: int, small_share: float) -> DataFr
     )
 
 
-def _follow_picks(picks: DataFrame) -> DataFrame:
-    """Merge mutual picks, and small groups that reach such a pair through small groups."""
+def _follow_picks(picks: DataFrame, seed: int) -> DataFrame:
+    """Merge mutual picks, small groups that pick such a pair, and small tails that pick a head."""
     chains = picks.toDF("n0", "small0", "n1")
     for hop in (1, 2, 3):
         chains = chains.join(picks.toDF(f"n{hop}", f"small{hop}", f"n{hop + 1}"), f"n{hop}")
+    is_tail, picks_tail = (F.xxhash64(F.lit(seed), node) < 0 for node in ("n0", "n1"))
     into = (
         F.when(F.expr("n2 = n0"), F.least("n0", "n1"))
         .when(F.expr("small0 AND n3 = n1"), F.least("n1", "n2"))
-        .when(F.expr("small0 AND small1 AND n4 = n2"), F.least("n2", "n3"))
+        .when(is_tail & F.expr("small0 AND small1 AND n4 = n2"), F.least("n2", "n3"))
+        .when(is_tail & F.col("small0") & ~picks_tail, F.col("n1"))
     )
     return chains.select(F.col("n0").alias("node"), into.alias("into")).dropna()
 
