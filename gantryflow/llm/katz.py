@@ -6,7 +6,7 @@ history's backoff weight is computed from all its followers, so its probabilitie
 the unigrams free is the probability of an unknown word. No n-gram is pruned.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions.values import total
 from gantryflow.llm import ngrams
 from gantryflow.llm.arrays import offsets_of, runs
-from gantryflow.llm.parcels import PARCELS, address, post, receive
+from gantryflow.llm.parcels import PARCELS, Columns, address, post, receive
 from gantryflow.llm.texts import portions, texts_of
 from gantryflow.sources.scratch import Workspace
 
@@ -82,24 +82,37 @@ class KatzModel:
     summaries: tuple[Summary, ...]
 
 
+def _map_shards(table: DataFrame, change: Callable[[Columns, int], pa.Table]) -> DataFrame:
+    """Turn the n-grams and the number of each shard into parcels, without a shuffle."""
+
+    def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (pa.table(batch.slice(n, 1)) for batch in batches for n in range(len(batch))):
+            yield from change(receive(row), address(row, "shard")).to_batches()
+
+    return table.mapInArrow(each, PARCELS)
+
+
+def _for_scoring(stored: Columns, shard: int) -> pa.Table:
+    """A shard without the columns that only fitting needs."""
+    names = ("context", "word", "count", "backoff")
+    return post({name: stored[name] for name in names if name in stored}, 0, shard)
+
+
 def _with_backoff(
     histories: DataFrame, followers: DataFrame, lower: Summary, higher: Summary, shards: int
 ) -> DataFrame:
     """Add the log10 ``backoff`` weight to a table, from the table of the next higher order."""
 
-    def sum_by_history(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(n, 1) for batch in batches for n in range(len(batch))):
-            stored = receive(pa.table(row))
-            firsts, _ = runs(stored["context"])
-            place, shard = np.divmod(stored["context"][firsts], shards)
-            order = np.argsort(shard, kind="stable")
-            masses = {
-                "freed": stored["count"] - _kept(stored["count"], higher.shares),
-                "taken": _kept(stored["suffix_count"], lower.shares),
-            }
-            sums = {name: np.add.reduceat(mass, firsts)[order] for name, mass in masses.items()}
-            sent = post(sums | {"row": place[order]}, address(row, "shard"), shard[order])
-            yield from sent.to_batches()
+    def sum_by_history(stored: Columns, sender: int) -> pa.Table:
+        firsts, _ = runs(stored["context"])
+        row, shard = np.divmod(stored["context"][firsts], shards)
+        order = np.argsort(shard, kind="stable")
+        masses = {
+            "freed": stored["count"] - _kept(stored["count"], higher.shares),
+            "taken": _kept(stored["suffix_count"], lower.shares),
+        }
+        sums = {name: np.add.reduceat(mass, firsts)[order] for name, mass in masses.items()}
+        return post(sums | {"row": row[order]}, sender, shard[order])
 
     def normalise(shard_rows: pa.Table, mail: pa.Table) -> pa.Table:
         stored, sent = receive(shard_rows), receive(mail)
@@ -107,10 +120,9 @@ def _with_backoff(
         freed, taken = (np.bincount(sent["row"], sent[name], size) for name in ("freed", "taken"))
         left_below = 1 - taken / stored.get("suffix_count", lower.total)
         weight = np.where(freed > 0, freed / stored["count"] / left_below, 1.0)
-        columns = {name: stored[name] for name in ("context", "word", "count") if name in stored}
-        return post(columns | {"backoff": np.log10(weight)}, 0, address(shard_rows, "shard"))
+        return _for_scoring(stored | {"backoff": np.log10(weight)}, address(shard_rows, "shard"))
 
-    sums = followers.mapInArrow(sum_by_history, PARCELS).groupBy("shard")
+    sums = _map_shards(followers, sum_by_history).groupBy("shard")
     return histories.groupBy("shard").cogroup(sums).applyInArrow(normalise, PARCELS)
 
 
@@ -131,14 +143,15 @@ def fit_katz(docs: DataFrame, order: int = 2, block_bytes: int = BLOCK_BYTES) ->
             answers = ngrams.look_up(sent, counts[-1], level, shards, ["id", "count"])
             known = known.unionByName(work.store(answers))
             sent = ngrams.ngram_parcels(known, level + 1, shards, with_counts=True)
-        counts.append(work.result(ngrams.count_ngrams(sent)))
+        counts.append(work.store(ngrams.count_ngrams(sent)))
         work.free(tokenised)
         summaries = tuple(map(_summarise, counts))
         weighted = [
             work.result(_with_backoff(*counts[n : n + 2], *summaries[n : n + 2], shards))
             for n in range(order - 1)
         ]
-    return KatzModel(shards, (*weighted, counts[-1]), summaries)
+        highest = work.result(_map_shards(counts[-1], _for_scoring))
+    return KatzModel(shards, (*weighted, highest), summaries)
 
 
 def _log_probabilities(block: ngrams.Block, summaries: Sequence[Summary]) -> np.ndarray:
