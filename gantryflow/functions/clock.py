@@ -58,6 +58,11 @@ def seconds_at(moment: datetime) -> int:
     return (moment - datetime(1970, 1, 1)) // timedelta(seconds=1)
 
 
+def micros_at(moment: datetime) -> int:
+    """A Python time without zone as microseconds."""
+    return (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+
+
 def timestamp(seconds: ColumnOrName) -> Column:
     """Seconds as a timestamp without zone."""
     return _epoch() + F.expr("INTERVAL '1' SECOND") * column(seconds)

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock
 from gantryflow.functions.values import ColumnOrName, present, sorted_list
 from gantryflow.session import setting
+from gantryflow.sources.scratch import materialize
 
 DEFAULT_HOT_KEY_ROWS = 10_000
-MOST_HOT_KEYS = 2_000
+MOST_HOT_KEYS = 20_000
 SLICE_SECONDS = 600
 COPIES_PER_BATCH = 10_000
 
@@ -30,13 +31,15 @@ COPIES_PER_BATCH = 10_000
 def find_hot_keys(rows: DataFrame, key: str) -> Column | None:
     """A condition that holds for the values of ``key`` with very many rows, or None if none has.
 
-    At most ``MOST_HOT_KEYS`` hashes are fetched. Any value left over holds less than that
-    fraction of the rows, which a plain window handles; the choice never affects a result.
+    A value is hot with more than ``hotKeyRows`` rows and more than one in MOST_HOT_KEYS of all, so
+    every hot value's hash can be fetched. The choice never affects a result.
     """
-    threshold = int(setting(rows.sparkSession, "hotKeyRows", str(DEFAULT_HOT_KEY_ROWS)))
+    least = int(setting(rows.sparkSession, "hotKeyRows", str(DEFAULT_HOT_KEY_ROWS)))
     counts = rows.where(present(key)).groupBy(F.xxhash64(key).alias("hash")).count()
-    hottest = counts.where(F.col("count") > threshold).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-    hashes = [row.hash for row in hottest.collect()]
+    hottest = counts.where(F.col("count") > least).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+    if len(hottest) == MOST_HOT_KEYS:
+        least = rows.count() // MOST_HOT_KEYS
+    hashes = [row.hash for row in hottest if row["count"] > least]
     return F.xxhash64(key).isin(hashes) if hashes else None
 
 
@@ -71,18 +74,24 @@ class Timelines:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], then_by: Sequence[str], hot: Column | None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        then_by: Sequence[str],
+        hot: Column | None,
+        store: Callable[[DataFrame], DataFrame] = materialize,
     ) -> "Timelines":
         """Order each key's rows by ``second`` and ``then_by``; other columns are dropped.
 
-        Keys must not be null. ``hot`` comes from ``find_hot_keys`` on one of them.
+        Keys must not be null. ``hot`` comes from ``find_hot_keys`` on one of them. The hot rows
+        are reduced and stored once, since later steps read them several times.
         """
         order = ("second", *then_by)
         rows = rows.select(*keys, *order)
         sliced = None
         if hot is not None:
             distinct = rows.where(hot).groupBy(*keys, *order).agg(F.count("*").alias("copies"))
-            sliced = distinct.withColumn("slice", clock.floor_to("second", SLICE_SECONDS))
+            sliced = store(distinct).withColumn("slice", clock.floor_to("second", SLICE_SECONDS))
             rows = rows.where(~hot)
         plain = rows.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
         return cls(tuple(keys), order, plain, sliced)

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,12 @@ def size_of(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, in UTC."""
+    files, location = _locate(spark, path)
+    return datetime.fromtimestamp(files.getFileStatus(location).getModificationTime() / 1000, UTC)
+
+
 def names_in(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """The sorted names in a folder that begin with the prefix; none if the folder is absent."""
     files, location = _locate(spark, path)

@@ -1,9 +1,11 @@
 """Stored results: plain partitioned Parquet tables, written so that reruns are harmless."""
 
+import json
 from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,15 +14,43 @@ from gantryflow.sources.frames import literal_rows, with_schema
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PENDING = "pending"
-_PUBLISHED = "published"
-
 
 def replacing(*key: str) -> Merge:
     """The merge in which a change takes the place of the stored row with the same key."""
     return lambda stored, changes: stored.join(changes, list(key), "anti").unionByName(changes)
 
 
+@dataclass(frozen=True)
+class Bookmark:
+    """A few values that tell how far a job has got.
+
+    Two files are written in turn, so a write that is cut off leaves the values before it.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def read(self) -> dict:
+        """The values last written; none at first."""
+        return self._newest()[1]
+
+    def write(self, values: dict) -> None:
+        """Replace all values."""
+        version = self._newest()[0] + 1
+        folders.write_note(self.spark, f"{self.path}/{version % 2}", json.dumps([version, values]))
+
+    def update(self, **values: object) -> None:
+        """Replace some values."""
+        self.write(self.read() | values)
+
+    def _newest(self) -> list:
+        found = [[0, {}]]
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                found.append(json.loads(folders.read_note(self.spark, f"{self.path}/{turn}") or ""))
+        return max(found, key=lambda entry: entry[0])
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table with one folder per partition and one writer at a time.
@@ -47,36 +77,44 @@ class StoredTable:
         """Replace the partitions that occur in ``rows`` and leave all others alone."""
         self._save(rows, self.path, "dynamic")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files."""
+        self._writer(rows).mode("append").parquet(self.path)
+
     def replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Make ``rows`` the whole content of these partitions, also where that means no rows."""
-        self._publish_staged()
-        leaves = [f"{self.path}/{leaf}" for part in partitions for leaf in self.partitions(part)]
-        old_files = {leaf: folders.any_file_in(self.spark, leaf) for leaf in leaves}
-        self.write(rows)
-        for leaf, old_file in old_files.items():
-            if old_file is not None and folders.exists(self.spark, old_file):
-                self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(leaf)
+        self.finish_rewrite()
+        self._replace(rows, partitions)
+
+    def rewrite(self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace these partitions by ``change`` of their own rows.
+
+        The new rows are completely staged before any stored one is replaced, and a replacement
+        that was cut off is finished by the next change, so a stop at any point loses nothing.
+        """
+        self.finish_rewrite()
+        if partitions := sorted(partitions):
+            self._save(self._clustered(change(self.read(partitions))), self._staging.path, "static")
+            self._staged.write({"partitions": partitions})
+            self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put staged rows in their place, if any are waiting."""
+        if partitions := self._staged.read().get("partitions"):
+            self._replace(self._staging.read(), partitions)
+            self._staged.write({})
 
     def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Rewrite the partitions that ``changes`` touches with ``merge(stored rows, changes)``.
 
-        ``merge`` must give the same rows when the same changes are applied twice. The merged
-        partitions are completely staged before any stored one is replaced, and a replacement
-        that was cut off is finished by the next change, so a stop at any point loses nothing.
+        ``merge`` must give the same rows when the same changes are applied twice.
         """
-        self._publish_staged()
-        overwritten = []
-        if folders.exists(self.spark, self.path):
-            if not (touched := self.partitions_of(changes)):
-                return
-            overwritten = [partition for partition in touched if self.partitions(partition)]
-        merged = self._clustered(merge(self.read(overwritten), changes))
-        if not overwritten:
-            self.write(merged)
-            return
-        self._save(merged, self._staging.path, "static")
-        folders.write_note(self.spark, self._staging_note, _PENDING)
-        self._publish_staged()
+        self.finish_rewrite()
+        touched = self.partitions_of(changes) if folders.exists(self.spark, self.path) else []
+        if overwritten := [partition for partition in touched if self.partitions(partition)]:
+            self.rewrite(overwritten, lambda stored: merge(stored, changes))
+        else:
+            self.write(self._clustered(merge(self.read([]), changes)))
 
     def partitions(self, under: str = "") -> list[str]:
         """The stored partitions, all or those at and below one folder."""
@@ -96,19 +134,25 @@ class StoredTable:
         return StoredTable(self.spark, f"{self.path}.staging/rows", self.schema, self.partition_by)
 
     @property
-    def _staging_note(self) -> str:
-        return f"{self.path}.staging/state"
+    def _staged(self) -> Bookmark:
+        return Bookmark(self.spark, f"{self.path}.staging/pending")
 
-    def _publish_staged(self) -> None:
-        if folders.read_note(self.spark, self._staging_note) == _PENDING:
-            self.write(self._staging.read())
-            folders.write_note(self.spark, self._staging_note, _PUBLISHED)
+    def _replace(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        leaves = [f"{self.path}/{leaf}" for part in partitions for leaf in self.partitions(part)]
+        old_files = {leaf: folders.any_file_in(self.spark, leaf) for leaf in leaves}
+        self.write(rows)
+        for leaf, old_file in old_files.items() if self.partition_by else ():
+            if old_file is not None and folders.exists(self.spark, old_file):
+                self.read([]).drop(*self.partition_by).write.mode("overwrite").parquet(leaf)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition; Spark still spreads a large partition over many tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = with_schema(rows, StructType.fromDDL(self.schema))
-        writer = typed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(path)
+        return typed.write.partitionBy(*self.partition_by)
+
+    def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(path)

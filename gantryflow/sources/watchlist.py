@@ -1,21 +1,26 @@
 """The watch list: editions of wanted plates, each of which replaces the one before.
 
-For the live jobs an edition is text with one plate per line, in a folder named for the moment it
-was saved, such as ``saved_at=20240304T071500.000000``.
+For the live jobs an edition is text with one plate per line: either one file that is edited in
+place, or one folder per edition, named for the moment it was saved, like ``saved_at=20240304T0715``.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gantryflow.functions import clock
 from gantryflow.functions.values import present
+from gantryflow.session import setting
 from gantryflow.sources import folders
 from gantryflow.sources.frames import literal_rows
 
+log = logging.getLogger(__name__)
+
 _PREFIX = "saved_at="
-_PERIOD = "saved_at timestamp_ntz, replaced_at timestamp_ntz"
 
 
 def current_plates(watchlist: DataFrame) -> DataFrame:
@@ -35,30 +40,72 @@ class WatchlistFolder:
     def publish(self, watchlist: DataFrame) -> None:
         """Write the editions of a watch-list table as text; other editions stay."""
         name = F.translate(F.col("saved_at").cast("string"), " -:", "T")
-        line = F.when(F.col("plate").rlike(r"[\r\n]"), "").otherwise(F.col("plate"))
-        lines = watchlist.select(line.alias("plate"), name.alias("saved_at"))
+        is_broken, seen = F.col("plate").rlike(r"[\r\n]"), Observation()
+        lines = watchlist.observe(seen, F.count_if(is_broken).alias("broken")).select(
+            F.when(is_broken, "").otherwise(F.col("plate")).alias("plate"), name.alias("saved_at")
+        )
         writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("saved_at").text(self.path)
+        if broken := seen.get["broken"]:
+            log.warning("%d plates of the watch list hold a line break and are left out", broken)
 
-    def in_force(self, first: datetime, last: datetime) -> DataFrame:
-        """The plates of the editions in force at some time from ``first`` to ``last``.
+    def in_force(self, first: int, last: int) -> DataFrame:
+        """The plates that are wanted at some time between these two microseconds.
 
-        Each comes with its edition's ``saved_at`` and ``replaced_at``, null for the newest.
+        Each comes with its edition's ``saved_at``, and the ``first`` and ``last`` microsecond of
+        the range for which that edition holds.
         """
-        names = [
-            name.removeprefix(_PREFIX) for name in folders.names_in(self.spark, self.path, _PREFIX)
-        ]
-        saved = sorted((datetime.fromisoformat(name), name) for name in names)
-        replaced = [moment for moment, _ in saved[1:]] + [None]
+        names = (n.removeprefix(_PREFIX) for n in folders.names_in(self.spark, self.path, _PREFIX))
+        saved = sorted((clock.micros_at(datetime.fromisoformat(name)), name) for name in names)
+        ends = [moment - 1 for moment, _ in saved[1:]] + [last]
         editions = [
             (name, start, end)
-            for (start, name), end in zip(saved, replaced)
-            if start <= last and (end is None or end > first)
+            for (start, name), end in zip(saved, ends)
+            if start <= last and end >= first
         ]
-        periods = literal_rows(self.spark, editions, f"name string, {_PERIOD}")
+        periods = literal_rows(self.spark, editions, "name string, first bigint, last bigint")
+        periods = periods.withColumn("saved_at", clock.from_micros("first"))
         if not editions:
             return periods.withColumnRenamed("name", "plate")
         reader = self.spark.read.schema("value string, saved_at string")
         paths = [f"{self.path}/{_PREFIX}{name}" for name, _, _ in editions]
         lines = reader.option("basePath", self.path).text(paths).toDF("plate", "name")
         return lines.where(present("plate")).distinct().join(periods, "name").drop("name")
+
+
+@dataclass(frozen=True)
+class WatchlistFile:
+    """One text file that is edited in place. It has to exist, and is read anew every time."""
+
+    spark: SparkSession
+    path: str
+
+    def __post_init__(self) -> None:
+        if not folders.is_file(self.spark, self.path):
+            raise FileNotFoundError(f"there is no watch list at {self.path}")
+
+    def plates(self) -> DataFrame:
+        """Each ``plate`` that the file lists now."""
+        return self.spark.read.text(self.path).toDF("plate").where(present("plate")).distinct()
+
+    def saved_micros(self) -> int:
+        """When the file was last saved, on the city's clock."""
+        zone = ZoneInfo(setting(self.spark, "feed.timeZone", "UTC"))
+        saved = folders.modified_at(self.spark, self.path).astimezone(zone)
+        return clock.micros_at(saved.replace(tzinfo=None))
+
+    def in_force(self, first: int, last: int) -> DataFrame:
+        """As for a folder. A file has no history, so what it lists now holds for any range."""
+        saved_at = clock.from_micros(F.lit(self.saved_micros()))
+        period = {"first": F.lit(first), "last": F.lit(last), "saved_at": saved_at}
+        return self.plates().withColumns(period)
+
+
+Watchlist = WatchlistFolder | WatchlistFile
+
+
+def open_watchlist(spark: SparkSession, path: str) -> Watchlist:
+    """The folder of editions or the single file at a path. Anything else is an error."""
+    if not folders.is_file(spark, path) and folders.names_in(spark, path, _PREFIX):
+        return WatchlistFolder(spark, path)
+    return WatchlistFile(spark, path)

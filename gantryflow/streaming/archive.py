@@ -7,18 +7,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from gantryflow.functions import clock
 from gantryflow.functions.values import null_if_empty
 from gantryflow.operators.readings import reading_status, with_fields, with_second, with_speed
+from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import PASSAGE_COLUMNS
-from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
+from gantryflow.streaming.job import LiveJob, SummarisingJob
+from gantryflow.streaming.timing import arrival_second
 
-RESEND_MICROS = 600 * clock.MICROS
+RESEND_SECONDS = 600
 
 _DECODED = (
     "message_id bigint, status string, action_date string, monitor_id string, camera_id string, "
     "car string, action_time timestamp_ntz, speed int, road_id string, area_id string"
 )
-_DELIVERED = "message_id bigint, received_at timestamp_ntz, payload string"
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -45,51 +45,59 @@ class FeedArchive(LiveJob):
             "day", F.col("action_time").cast("date")
         )
         return {
-            "readings": self.append_to("readings", good).partitionBy("day"),
-            "quarantine": self.append_to("quarantine", decoded.where(~is_good)),
+            "readings": self._sink("readings", good).partitionBy("day"),
+            "quarantine": self._sink("quarantine", decoded.where(~is_good)),
         }
 
     def result(self) -> DataFrame:
-        return self.appended("readings", _DECODED).union(self.appended("quarantine", _DECODED))
+        readings, quarantine = (
+            StoredTable(self.spark, f"{self.out_dir}/{name}", _DECODED, ()).read()
+            for name in ("readings", "quarantine")
+        )
+        return readings.union(quarantine)
 
+    def _sink(self, name: str, rows: DataFrame) -> DataStreamWriter:
+        return rows.writeStream.format("parquet").option("path", f"{self.out_dir}/{name}")
 
-class FirstDeliveries(CarryingJob):
-    """Appends to ``deliveries`` each message whose payload did not come in the ten minutes before.
 
-    Within ten clock minutes only a payload's first message can qualify, so messages shrink to one
-    burst per payload and such period, however often a heartbeat repeats. A burst is carried for as
-    long as it can still make a message a copy; once it is dealt with, it loses its message id.
-    """
+class FirstDeliveries(SummarisingJob):
+    """Keeps in ``deliveries`` each message whose payload did not come in the ten minutes before.
 
-    carried_schema = "payload string, first bigint, message_id bigint, last bigint"
+    Within a period only a payload's first message can qualify, so messages shrink to one burst per
+    payload and period, however often a heartbeat repeats. A late message that shows a stored one to
+    be a copy withdraws it.
+    """
 
-    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
-        super().__init__(spark, feed, out_dir)
-        self.deliveries = self.batch_log("deliveries", _DELIVERED)
+    name = "deliveries"
+    summary_schema = "payload string, opener struct<arrival: bigint, id: bigint>, last bigint"
+    published_schema = "message_id bigint, received_at timestamp_ntz, payload string"
+    period, reach, patience, usual_span = clock.SLOT, 0, 0, RESEND_SECONDS
 
-    def reduce(self, messages: DataFrame) -> DataFrame:
-        opener = F.min(F.struct(F.col("arrival").alias("first"), "message_id"))
-        return (
-            messages.where(F.col("payload").isNotNull())
-            .withColumn("arrival", clock.to_micros("received_at"))
-            .groupBy(_payload_hash(), "payload", clock.floor_to("arrival", RESEND_MICROS))
-            .agg(opener.alias("opener"), F.max("arrival").alias("last"))
-            .select("payload", "opener.*", "last")
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        arrival = clock.to_micros("received_at")
+        opener = F.struct(arrival.alias("arrival"), F.col("message_id").alias("id"))
+        return messages.where(F.col("payload").isNotNull()).select(
+            "payload", opener.alias("opener"), arrival.alias("last"), arrival_second()
         )
 
-    def publish(self, rows: DataFrame, progress: Progress) -> None:
-        settled = rows.where(F.col("first") < self.all_arrived_before(progress))
-        self.deliveries.append(_first_deliveries(settled), progress.batch_id)
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        bursts = summaries.groupBy(_payload_hash().alias("hash"), "payload", "period")
+        return bursts.agg(F.min("opener").alias("opener"), F.max("last").alias("last")).drop("hash")
 
-    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        horizon = self.all_arrived_before(progress)
-        recent = rows.where(F.col("last") + RESEND_MICROS >= horizon)
-        return recent.withColumn(
-            "message_id", F.when(F.col("first") >= horizon, F.col("message_id"))
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        arrival = F.col("opener.arrival")
+        in_order = Window.partitionBy(_payload_hash(), "payload").orderBy(arrival)
+        pause = arrival - F.lag("last").over(in_order)
+        return (
+            summaries.withColumn("is_copy", pause <= RESEND_SECONDS * clock.MICROS)
+            .where(~F.col("is_copy").eqNullSafe(True))
+            .select(F.col("opener.id"), clock.from_micros(arrival), "payload")
+            .toDF("message_id", "received_at", "payload")
+            .withColumns({"begins": arrival_second() - RESEND_SECONDS, "ends": arrival_second()})
         )
 
-    def result(self) -> DataFrame:
-        return self.deliveries.read().union(_first_deliveries(self.carried(self.latest().batch_id)))
+    def wind_up(self) -> None:
+        self.publish(patience=None)
 
 
 def _payload_hash() -> Column:
@@ -97,16 +105,6 @@ def _payload_hash() -> Column:
     return F.xxhash64("payload")
 
 
-def _first_deliveries(bursts: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(_payload_hash(), "payload").orderBy("first", "message_id")
-    pause = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        bursts.withColumn("is_new", F.coalesce(pause > RESEND_MICROS, F.lit(True)))
-        .where(F.col("is_new") & F.col("message_id").isNotNull())
-        .select("message_id", clock.from_micros("first").alias("received_at"), "payload")
-    )
-
-
 def stream_feed_archive(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

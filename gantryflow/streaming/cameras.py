@@ -7,78 +7,69 @@ from gantryflow.functions import clock
 from gantryflow.operators.intervals import quiet_periods
 from gantryflow.operators.readings import feed_records
 from gantryflow.plans.health import CAMERA, registered_cameras
-from gantryflow.session import run_together
 from gantryflow.sources.tables import read_table
-from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
+from gantryflow.streaming.job import SummarisingJob
+from gantryflow.streaming.tables import Batch
+from gantryflow.streaming.timing import arrival_second
 
-SILENCE_MICROS = 1800 * clock.MICROS
+SILENCE_SECONDS = 1800
 
-_SILENCES = (
-    "monitor_id string, camera_id string, silent_from timestamp_ntz, silent_until timestamp_ntz, "
-    "recovered boolean"
-)
 
-
-class CameraSilence(CarryingJob):
+class CameraSilence(SummarisingJob):
     """Watches for cameras that send nothing for more than half an hour.
 
-    A silence is appended to ``silence_alerts`` as soon as the rest of the feed has moved on by
-    that long, and to ``silences`` once it is over. The job carries spells of activity per camera.
+    A silence enters ``silence_alerts`` as soon as the rest of the feed has moved on by that long,
+    and leaves it again if the camera's messages turn out to have been only held up.
     """
 
-    carried_schema = "monitor_id string, camera_id string, first bigint, last bigint"
+    name = "silence_alerts"
+    summary_schema = "monitor_id string, camera_id string, first bigint, last bigint"
+    published_schema = "monitor_id string, camera_id string, silent_from timestamp_ntz"
+    period = reach = SILENCE_SECONDS
 
     def __init__(
         self, spark: SparkSession, feed: Feed, registry: DataFrame, out_dir: str | None = None
     ):
         super().__init__(spark, feed, out_dir)
         self._cameras = registered_cameras(registry).select(*CAMERA)
-        self.alerts = self.batch_log("silence_alerts", _SILENCES)
-        self.silences = self.batch_log("silences", _SILENCES)
 
-    def reduce(self, messages: DataFrame) -> DataFrame:
-        return (
-            feed_records(messages)
-            .withColumn("arrival", clock.to_micros("received_at"))
-            .groupBy(*CAMERA, clock.floor_to("arrival", SILENCE_MICROS))
-            .agg(F.min("arrival").alias("first"), F.max("arrival").alias("last"))
-            .join(self._cameras, list(CAMERA), "semi")
-        )
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        ends = (clock.to_micros("received_at").alias(end) for end in ("first", "last"))
+        return feed_records(messages).select(*CAMERA, *ends, arrival_second())
 
-    def publish(self, rows: DataFrame, progress: Progress) -> None:
-        silences = self._silences(rows, progress)
-        checked_up_to = F.lit(self.progress_at(progress.batch_id - 1).last)
-        is_known = (F.col("since") + SILENCE_MICROS < checked_up_to).eqNullSafe(True)
-        is_over = F.col("until") < self.all_arrived_before(progress)
-        run_together(
-            self.spark,
-            lambda: self.alerts.append(silences.where(~is_known), progress.batch_id),
-            lambda: self.silences.append(silences.where(is_over), progress.batch_id),
-        )
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        spells = summaries.groupBy(*CAMERA, "period")
+        return spells.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
-    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        """All that is settled becomes one spell from the start of the feed."""
-        is_settled = F.col("first") < self.all_arrived_before(progress)
-        first = F.when(is_settled, F.lit(progress.first)).otherwise(F.col("first"))
-        return rows.groupBy(*CAMERA, first.alias("first")).agg(F.max("last").alias("last"))
-
-    def result(self) -> DataFrame:
-        progress, over = self.latest(), self.silences.read()
-        unsettled = self._silences(self.carried(progress.batch_id), progress)
-        return over.union(unsettled.select(*over.columns))
-
-    def _silences(self, spells: DataFrame, progress: Progress) -> DataFrame:
+    def derive(self, summaries: DataFrame) -> DataFrame:
         """The long pauses between a camera's spells and the two ends of the feed."""
-        ends = F.explode(F.lit([progress.first, progress.last]).cast("array<bigint>"))
+        ends = F.explode(F.lit(self.arrivals()).cast("array<bigint>"))
         bounds = self._cameras.withColumn("first", ends).withColumn("last", F.col("first"))
+        spells = summaries.join(self._cameras, list(CAMERA), "semi")
         marks = spells.withColumn("recovered", F.lit(True)).unionByName(
             bounds.withColumn("recovered", F.lit(False))
         )
-        return quiet_periods(marks, CAMERA, SILENCE_MICROS, F.desc("recovered")).withColumns(
-            {"silent_from": clock.from_micros("since"), "silent_until": clock.from_micros("until")}
+        second = F.floor(F.col("since").cast("decimal(20)") / clock.MICROS)
+        pauses = quiet_periods(marks, CAMERA, SILENCE_SECONDS * clock.MICROS, F.desc("recovered"))
+        return pauses.select(
+            *CAMERA,
+            clock.from_micros("since").alias("silent_from"),
+            clock.from_micros("until").alias("silent_until"),
+            "recovered",
+            second.alias("begins"),
+            second.alias("ends"),
         )
 
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        if arrivals := self.arrivals():
+            # Time passing is enough to turn the last half hour's pauses into silences.
+            self.outdate(arrivals[-1] // clock.MICROS - SILENCE_SECONDS)
+        super().take_in(messages, batch)
+
+    def result(self) -> DataFrame:
+        return self.derive(self.summaries.read()).drop("begins", "ends")
+
 
 def stream_camera_silence(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

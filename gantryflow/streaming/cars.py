@@ -1,108 +1,105 @@
 """Following single cars live: where each was last seen, and its trips."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gantryflow.functions import clock
-from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import feed_records, sightings
 from gantryflow.operators.tracks import TRIP_PAUSE_SECONDS
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import by_reading_time, punctual_sightings, too_early
-
-# Folders of the last-seen table; many tasks write to each.
-_SHARDS = 8
+from gantryflow.streaming.job import BatchwiseJob, SummarisingJob, summed
+from gantryflow.streaming.tables import Batch
+from gantryflow.streaming.timing import MOST_LATE_SECONDS, punctual_sightings, too_early
 
 _LAST_SEEN = (
     "car string, last_time timestamp_ntz, message_id bigint, monitor_id string, camera_id string, "
     "first_time timestamp_ntz, readings bigint"
 )
-_TRIPS = (
-    "car string, start_time timestamp_ntz, end_time timestamp_ntz, origin string, "
-    "destination string, readings bigint"
-)
 
 
-class CarLastSeen(LiveJob):
+def _latest(rows: DataFrame) -> DataFrame:
+    names = ("last_time", "message_id", "monitor_id", "camera_id")
+    return rows.groupBy("car", "period").agg(
+        *(F.max(F.struct(*names))[name].alias(name) for name in names),
+        F.min("first_time").alias("first_time"),
+        *summed("readings"),
+    )
+
+
+class CarLastSeen(BatchwiseJob):
     """Keeps each car's latest reading, by the reading's own time, however late it arrives.
 
-    Cars of every partition move in every micro-batch, so upserting each batch would rewrite the
-    whole table every few seconds. Changed cars go to ``changes`` first, whose folders are used in
-    turn, and are upserted into ``last_seen`` every ``upsert_every`` batches. Readers see both.
+    Every micro-batch adds a row for each of its cars to ``last_seen``. ``result`` merges a car's
+    rows as it reads; the stored rows are merged at each compaction and when the job ends.
     """
 
-    def __init__(
-        self, spark: SparkSession, feed: Feed, out_dir: str | None = None, upsert_every: int = 60
-    ):
+    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
         super().__init__(spark, feed, out_dir)
-        self._upsert_every = upsert_every
-        self._cars = self.table("last_seen", f"{_LAST_SEEN}, shard int", "shard")
-        self._changes = self.table("changes", f"{_LAST_SEEN}, turn int", "turn")
-
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        latest = F.max(F.struct("second", "message_id", "monitor_id", "camera_id"))
-        cars = (
-            sightings(feed_records(messages))
-            .where(~too_early())
-            .groupBy("car")
-            .agg(
-                clock.timestamp(latest["second"]).alias("last_time"),
-                *(latest[name].alias(name) for name in ("message_id", "monitor_id", "camera_id")),
-                clock.timestamp(F.min("second")).alias("first_time"),
-                F.count("*").alias("readings"),
-            )
-        )
-        return {"last_seen": self.on_change(cars, self._store)}
+        self._cars = self.live_table("last_seen", _LAST_SEEN, clock.DAY, _latest)
+
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        time, timeless = clock.timestamp("second"), F.lit(0)
+        readings = sightings(feed_records(messages)).where(~too_early())
+        alone = {"first_time": time, "last_time": time, "readings": F.lit(1), "period": timeless}
+        self._cars.append(_latest(readings.withColumns(alone)), timeless, batch)
+
+    def wind_up(self) -> None:
+        self._cars.compact()
 
     def result(self) -> DataFrame:
-        return self._newest(self._cars.read().drop("shard"), self._changes.read().drop("turn"))
+        return self._cars.read()
 
-    def _store(self, cars: DataFrame, batch_id: int) -> None:
-        if turn := batch_id % self._upsert_every:
-            self._changes.write(cars.withColumn("turn", F.lit(turn)))
-            return
-        changes = cars.unionByName(self._changes.read().drop("turn"))
-        shard = F.pmod(F.hash("car"), F.lit(_SHARDS))
-        self._cars.upsert(changes.withColumn("shard", shard), self._newest)
 
-    @staticmethod
-    def _newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A car's number of readings only grows, so it tells which of its rows is current."""
-        return top_rows(stored.unionByName(changes), ["car"], [F.desc("readings")], 1).drop("place")
+def _united() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last"), *summed("readings")]
 
 
-class CarTrips(LiveJob):
-    """Appends to ``trips`` each trip that no punctual reading can extend any more.
+class CarTrips(SummarisingJob):
+    """Writes to ``trips`` each trip that the feed has left behind.
 
-    A trip is a session window, so a reading that arrives out of order can unite two open ones.
+    A car's readings within half an hour of the clock belong to one trip, so they shrink to one
+    summary. A reading that was held up can still extend a written trip or unite two.
     """
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    name = "trips"
+    summary_schema = (
+        "car string, first struct<second: bigint, monitor_id: string>, "
+        "last struct<second: bigint, monitor_id: string>, readings bigint"
+    )
+    published_schema = (
+        "car string, start_time timestamp_ntz, end_time timestamp_ntz, origin string, "
+        "destination string, readings bigint"
+    )
+    period = reach = TRIP_PAUSE_SECONDS
+    patience = TRIP_PAUSE_SECONDS + MOST_LATE_SECONDS
+    usual_span = 2 * clock.HOUR
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
         visit = F.struct("second", "monitor_id")
-        # The aggregates bear the names that the state store gives them, so both read alike.
-        sessions = (
-            by_reading_time(punctual_sightings(messages), self.feed.disorder_seconds)
-            .groupBy("car", F.session_window("instant", f"{TRIP_PAUSE_SECONDS} seconds"))
-            .agg(F.min(visit).alias("min"), F.max(visit).alias("max"), F.count("*").alias("count"))
+        alone = {"first": visit, "last": visit, "readings": F.lit(1)}
+        return punctual_sightings(messages).withColumns(alone)
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("car", "period").agg(*_united())
+
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        begins, ends = F.col("first.second"), F.col("last.second")
+        in_order = Window.partitionBy("car").orderBy(begins)
+        trips = (
+            summaries.withColumn("pause", begins - F.lag(ends).over(in_order))
+            .withColumn("trip", F.count_if(F.col("pause") > TRIP_PAUSE_SECONDS).over(in_order))
+            .groupBy("car", "trip")
+            .agg(*_united())
         )
-        return {"trips": self.append_to("trips", self._trips(sessions))}
-
-    def result(self) -> DataFrame:
-        closed = self.appended("trips", _TRIPS)
-        state = self.open_state("trips")
-        return closed if state is None else closed.union(self._trips(state.select("value.*")))
-
-    @staticmethod
-    def _trips(sessions: DataFrame) -> DataFrame:
-        return sessions.select(
+        return trips.select(
             "car",
-            clock.timestamp("min.second").alias("start_time"),
-            clock.timestamp("max.second").alias("end_time"),
-            F.col("min.monitor_id").alias("origin"),
-            F.col("max.monitor_id").alias("destination"),
-            F.col("count").alias("readings"),
+            clock.timestamp(begins).alias("start_time"),
+            clock.timestamp(ends).alias("end_time"),
+            F.col("first.monitor_id").alias("origin"),
+            F.col("last.monitor_id").alias("destination"),
+            "readings",
+            begins.alias("begins"),
+            ends.alias("ends"),
         )
 
 

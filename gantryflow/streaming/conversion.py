@@ -5,25 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gantryflow.functions.values import half_up_ratio, total
+from gantryflow.functions import clock
+from gantryflow.functions.values import half_up_ratio
+from gantryflow.operators.joins import narrowed_to
 from gantryflow.operators.matching import prefix_matches, route_steps
-from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.timelines import Timelines, find_hot_keys
-from gantryflow.streaming.carry import CarryingJob, Progress
+from gantryflow.sources.frames import cached
+from gantryflow.sources.scratch import Workspace
 from gantryflow.streaming.feed import Feed
+from gantryflow.streaming.job import BatchwiseJob, summed
+from gantryflow.streaming.tables import Batch
 from gantryflow.streaming.timing import punctual_sightings
 
 DEFAULT_ROUTE = ("0000", "0001", "0002", "0003")
 
+_READINGS = "car string, second bigint, monitor_id string, came_with bigint"
 
-class RouteConversion(CarryingJob):
-    """Appends the current matches and rate of every step to ``conversion`` with each micro-batch.
 
-    A late reading can complete a match or break one that was counted. So a batch adds the matches
-    in the carried ends of the tracks with its readings, and takes away those without them.
-    """
+def _by_step(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("step", "period").agg(*summed("matches"))
+
+
+class RouteConversion(BatchwiseJob):
+    """Appends to ``conversion`` how each micro-batch changes the matches of every step.
 
-    carried_schema = "car string, second bigint, monitor_id string"
+    A late reading can complete a match or break one that was counted, across any gap of time. So
+    for the cars in a batch, it adds the matches of their tracks with the new readings and takes
+    away those without them.
+    """
 
     def __init__(
         self, spark: SparkSession, feed: Feed, route: Sequence[str], out_dir: str | None = None
@@ -31,42 +40,27 @@ class RouteConversion(CarryingJob):
         super().__init__(spark, feed, out_dir)
         self._route = list(route)
         self._steps = route_steps(spark, {0: self._route})
-        self.conversion = self.batch_log(
-            "conversion", "step int, prefix string, matches bigint, rate double"
-        )
-
-    def reduce(self, messages: DataFrame) -> DataFrame:
-        return punctual_sightings(messages)
-
-    def publish(self, rows: DataFrame, progress: Progress) -> None:
-        without_new = self.carried(progress.batch_id - 1).withColumn("sign", F.lit(-1))
-        signed = without_new.union(rows.withColumn("sign", F.lit(1)))
-        tracks = Timelines.of(signed, ["car", "sign"], ["monitor_id"], find_hot_keys(rows, "car"))
-        change = prefix_matches(tracks, self._steps, len(self._route)).select(
-            "step", F.col("matches") * F.col("sign")
-        )
-        so_far = self.conversion.read(progress.batch_id - 1).select("step", "matches")
-        self.conversion.append(self._report(so_far.union(change)), progress.batch_id)
-
-    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        """Readings that others may yet get between, and older ones that may have begun a match."""
-        is_settled = F.col("second") < self.all_read_before(progress)
-        newest_first = [F.desc("second"), F.desc("monitor_id")]
-        ends = top_rows(rows.where(is_settled), ["car"], newest_first, len(self._route) - 1)
-        entered = F.bool_or(F.col("monitor_id") == self._route[0]).over(Window.partitionBy("car"))
-        begun = ends.withColumn("entered", entered).where("entered").select(*rows.columns)
-        return rows.where(~is_settled).union(begun)
+        self._readings = self.live_table("conversion_readings", _READINGS, clock.HOUR)
+        self._changes = self.live_table("conversion", "step int, matches bigint", clock.DAY, _by_step)
+
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        new = punctual_sightings(messages).withColumn("came_with", F.lit(batch.number))
+        self._readings.append(new, F.col("second"), batch)
+        is_new = F.col("came_with") == batch.number
+        signs = F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1])))
+        affected = narrowed_to(self._readings.read(), new.select("car"))
+        with Workspace() as work, cached(affected):
+            signed, hot = affected.withColumn("sign", signs), find_hot_keys(affected, "car")
+            tracks = Timelines.of(signed, ["car", "sign"], ["monitor_id"], hot, work.store)
+            change = prefix_matches(tracks, self._steps, len(self._route)).groupBy("step").agg(
+                F.sum(F.col("matches") * F.col("sign")).alias("matches")
+            )
+            self._changes.append(change, F.lit(0), batch)
 
     def result(self) -> DataFrame:
-        batch_id = self.latest().batch_id
-        current = self.conversion.read(batch_id)
-        return current if batch_id >= 0 else self._report(current)
-
-    def _report(self, counts: DataFrame) -> DataFrame:
-        summed = counts.groupBy("step").agg(total("matches").alias("matches"))
         before = F.lag("matches").over(Window.partitionBy("route_id").orderBy("step"))
         return (
-            self._steps.join(summed, "step", "left")
+            self._steps.join(self._changes.read(), "step", "left")
             .fillna(0)
             .select(
                 "step",

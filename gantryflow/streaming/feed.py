@@ -18,9 +18,6 @@ class Feed:
     ``topics`` selects topics; files without a selection give all. ``time_zone`` is the city's,
     to put Kafka's arrival times on the local clock.
 
-    Messages reach a job roughly in the order of ``received_at``. ``disorder_seconds`` is how far
-    a message may trail those of earlier micro-batches, for example because one partition lags;
-    jobs keep their state for that much longer. Within a micro-batch the order is free.
     ``batch_limit`` caps a micro-batch, in files or in Kafka messages. With ``follow`` a job
     keeps running; without, it stops once it has caught up.
     """
@@ -30,7 +27,6 @@ class Feed:
     topics: tuple[str, ...] = ()
     time_zone: str = "UTC"
     trigger_seconds: float = 5
-    disorder_seconds: int = 300
     batch_limit: int | None = None
     follow: bool = False
 
@@ -52,7 +48,6 @@ class Feed:
             ),
             "time_zone": ("timeZone", str),
             "trigger_seconds": ("triggerSeconds", float),
-            "disorder_seconds": ("disorderSeconds", int),
             "batch_limit": ("batchLimit", int),
             "follow": ("follow", lambda text: text.lower() == "true"),
         }

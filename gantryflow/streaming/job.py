@@ -1,79 +1,32 @@
-"""What all live jobs share: starting, checkpointing, catching up and reading the result."""
+"""What all live jobs share: starting, checkpointing, catching up and reading the result.
+
+Messages may come in any order and with any delay, as when one topic lags. A watermark would drop
+those, so the jobs keep no streaming state. They store small mergeable summaries by period of time,
+and work out results from those with ordinary batch operators, which also split hot keys.
+"""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gantryflow.session import SETTINGS_PREFIX
-from gantryflow.sources import folders
+from gantryflow.functions import clock
+from gantryflow.session import with_setting
 from gantryflow.sources.frames import cached
 from gantryflow.sources.scratch import new_folder
-from gantryflow.sources.store import StoredTable
+from gantryflow.sources.store import Bookmark
 from gantryflow.streaming.feed import Feed
+from gantryflow.streaming.tables import Batch, LiveTable, PeriodTable
 
-log = logging.getLogger(__name__)
-
-# Applied to a job's queries unless the session says otherwise.
-STREAM_DEFAULTS = {
-    # State lives on disk rather than on the heap, so a long backlog cannot exhaust an executor.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Rows cached within a micro-batch get as few partitions as their size calls for.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Sessions are merged before the shuffle, so a hot key sends few rows to its one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+# With this, rows cached within a micro-batch get as few partitions as their size calls for.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 _STARTING = Lock()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back afterwards."""
-    with _STARTING:
-        unset = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
-def _batches_with_late_rows(queries: list[StreamingQuery]) -> set[int]:
-    return {
-        progress.batchId
-        for query in queries
-        for progress in query.recentProgress
-        if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-    }
-
-
-class BatchLog:
-    """An append-only table with a folder per micro-batch, so a repeated batch repeats no row."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self._table = StoredTable(spark, path, f"{schema}, batch bigint", ("batch",))
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch."""
-        self._table.replace(rows.withColumn("batch", F.lit(batch_id)), [f"batch={batch_id}"])
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of one micro-batch, or of all."""
-        return self._table.read(None if batch_id is None else [f"batch={batch_id}"]).drop("batch")
-
-
 class LiveJob(ABC):
     """A job whose tables and checkpoints lie in ``out_dir``.
 
@@ -94,6 +47,9 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The answer for all messages so far, open ones included. Read it between micro-batches."""
 
+    def wind_up(self) -> None:
+        """Bring the stored tables into their final form once the queries have ended."""
+
     def start(self) -> list[StreamingQuery]:
         """Take in new messages at the feed's interval until the queries are stopped."""
         return self._start(processingTime=f"{self.feed.trigger_seconds} seconds")
@@ -106,72 +62,143 @@ class LiveJob(ABC):
         """Follow the feed until the job is stopped, or just catch up, as the feed says."""
         return self._finish(self.start()) if self.feed.follow else self.catch_up()
 
-    def table(self, name: str, schema: str, *partition_by: str) -> StoredTable:
-        """One of the job's partitioned tables."""
-        return StoredTable(self.spark, f"{self.out_dir}/{name}", schema, partition_by)
-
-    def batch_log(self, name: str, schema: str) -> BatchLog:
-        """One of the job's append-only tables that is written per micro-batch."""
-        return BatchLog(self.spark, f"{self.out_dir}/{name}", schema)
-
-    def append_to(self, name: str, rows: DataFrame) -> DataStreamWriter:
-        """A query that appends final rows to a table exactly once, through Spark's file sink."""
-        return rows.writeStream.format("parquet").option("path", f"{self.out_dir}/{name}")
-
-    def appended(self, name: str, schema: str) -> DataFrame:
-        """The rows that ``append_to`` has committed."""
-        return self.table(name, schema).read()
-
-    @staticmethod
-    def on_change(totals: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """A query that hands each micro-batch's changed totals to ``store``."""
-
-        def compute_once(changed: DataFrame, batch_id: int) -> None:
-            with cached(changed):
-                store(changed, batch_id)
-
-        return totals.writeStream.outputMode("update").foreachBatch(compute_once)
-
-    def open_state(self, output: str) -> DataFrame | None:
-        """The groups that a query still holds, as ``key`` and ``value``; None before any batch."""
-        checkpoint = self._checkpoint(output)
-        commits = folders.names_in(self.spark, f"{checkpoint}/commits")
-        if not any(name.isdigit() for name in commits):
-            return None
-        return self.spark.read.format("statestore").load(checkpoint)
-
-    def warn_of_disorder(self, batch_id: int) -> None:
-        """Report messages that came after the results they belong to had been settled."""
-        log.warning(
-            "%s: micro-batch %d has messages over %d s behind earlier ones, so its results may be "
-            "off; raise %sfeed.disorderSeconds",
-            type(self).__name__,
-            batch_id,
-            self.feed.disorder_seconds,
-            SETTINGS_PREFIX,
-        )
-
-    def _checkpoint(self, output: str) -> str:
-        return f"{self.out_dir}/checkpoints/{output}"
-
     def _finish(self, queries: list[StreamingQuery]) -> DataFrame:
         """Wait for all queries to end. If one fails, stop the others and raise its error."""
         try:
-            running, reported = queries, set()
+            running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
-                for batch in _batches_with_late_rows(queries) - reported:
-                    self.warn_of_disorder(batch)
-                    reported.add(batch)
         finally:
             for query in queries:
                 query.stop()
+        self.wind_up()
         return self.result()
 
     def _start(self, **trigger: object) -> list[StreamingQuery]:
         outputs = self.outputs(self.feed.messages(self.spark))
-        with _stream_defaults(self.spark):
+        # A query copies the session's settings as it starts, so they can be put back afterwards.
+        with _STARTING, with_setting(self.spark, _COALESCE_CACHED, "true"):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=self._checkpoint(name))
+                writer.trigger(**trigger)
+                .option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}")
+                .start()
                 for name, writer in outputs.items()
             ]
+
+
+class BatchwiseJob(LiveJob):
+    """A live job that reads each micro-batch once and feeds all its tables from it."""
+
+    @abstractmethod
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        """Store what follows from these messages; doing so twice must be harmless."""
+
+    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        return {type(self).__name__: messages.writeStream.foreachBatch(self._each_batch)}
+
+    def live_table(
+        self, name: str, schema: str, seconds: int, *combine: Callable[[DataFrame], DataFrame]
+    ) -> LiveTable:
+        """One of the job's tables that grows with every micro-batch."""
+        return LiveTable(self.spark, f"{self.out_dir}/{name}", schema, seconds, *combine)
+
+    def _each_batch(self, messages: DataFrame, number: int) -> None:
+        with cached(messages):
+            ends = (clock.to_micros(end("received_at")) for end in (F.min, F.max))
+            first, last = messages.agg(*ends).first()
+            if first is not None:
+                self.take_in(messages, Batch(number, first, last))
+
+
+class SummarisingJob(BatchwiseJob):
+    """A live job that stores summaries by period and publishes a table derived from them.
+
+    A published row lies in the period of its last second, ``ends``. It depends only on summaries
+    from ``reach`` seconds before its first second, ``begins``, to as many after its last. Each
+    batch publishes anew the periods that it can have changed, however old they are.
+
+    With a ``patience``, a period is first published when the feed has moved on that many seconds
+    beyond it, so an orderly feed writes every period once. Without, it is kept current.
+    """
+
+    name: str
+    summary_schema: str
+    published_schema: str
+    period: int
+    reach: int
+    patience: int | None = None
+    usual_span = 0
+
+    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
+        super().__init__(spark, feed, out_dir)
+        path, schema = f"{self.out_dir}/{self.name}", self.summary_schema
+        self.summaries = LiveTable(spark, f"{path}_summaries", schema, self.period, self.combine)
+        self._published = PeriodTable.at(spark, path, self.published_schema, self.period)
+        self._bookmark = Bookmark(spark, f"{path}.progress")
+
+    @abstractmethod
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        """One row of ``summary_schema`` per useful message, with its time as ``second``."""
+
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        """Merge the summaries of the same key and ``period``."""
+        return summaries
+
+    @abstractmethod
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        """The rows of ``published_schema`` that follow, with ``begins`` and ``ends``."""
+
+    def arrivals(self) -> list[int]:
+        """The first and the last arrival so far in microseconds; empty before any message."""
+        return self._bookmark.read().get("arrivals", [])
+
+    def published(self) -> DataFrame:
+        """The stored table."""
+        return self._published.read().drop("period")
+
+    def result(self) -> DataFrame:
+        return self.derive(self.summaries.read()).select(*self.published().columns)
+
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        period, placed = F.col("period"), self._published.placed
+        with cached(self.combine(placed(self.summarise(messages), F.col("second")))) as added:
+            self.summaries.append(added, period, batch)
+            earliest = added.agg(F.least(F.min(period), F.lit(batch.first // clock.MICROS))).first()
+        arrivals = [*self.arrivals(), batch.first, batch.last]
+        self._bookmark.update(arrivals=[min(arrivals), max(arrivals)])
+        self.outdate(earliest[0] - self.reach)
+        self.publish(self.patience)
+
+    def outdate(self, second: int) -> None:
+        """Note that the published rows that end from this second on may have changed."""
+        stale_from = min(self._bookmark.read().get("stale_from", second), second)
+        self._bookmark.update(stale_from=stale_from - stale_from % self.period)
+
+    def publish(self, patience: int | None) -> None:
+        """Write the outdated periods that the feed has left behind by so much, or else all."""
+        if not (arrivals := self.arrivals()):
+            return
+        now, since = arrivals[-1] // clock.MICROS, self._bookmark.read()["stale_from"]
+        until = now + self.period if patience is None else now - patience
+        until -= until % self.period
+        if since < until:
+            self._replace(since, until)
+            self._bookmark.update(stale_from=until)
+
+    def _replace(self, since: int, until: int) -> None:
+        """Derive and store the rows that end in a range, looking back until none is cut short."""
+        ends, start = F.col("ends"), since - self.usual_span - self.reach
+        while True:
+            summaries = self.summaries.read(start, until - 1 + self.reach)
+            with cached(self.derive(summaries).where(ends.between(since, until - 1))) as rows:
+                (begins,) = rows.agg(F.min("begins")).first()
+                if begins is None or begins - self.reach >= start:
+                    periods = self._published.between(since, until - 1)
+                    self._published.replace(self._published.placed(rows, ends), periods)
+                    return
+            start -= until - start
+
+
+def summed(*names: str) -> list[Column]:
+    """The sums of these columns under the same names."""
+    return [F.sum(name).alias(name) for name in names]

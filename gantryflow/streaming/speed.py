@@ -2,111 +2,108 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import present
 from gantryflow.operators.readings import feed_records, timed, with_fields, with_speed
+from gantryflow.session import run_together
 from gantryflow.sources.scratch import new_folder
-from gantryflow.sources.watchlist import WatchlistFolder
+from gantryflow.sources.tables import SCHEMAS
+from gantryflow.sources.watchlist import Watchlist
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import arrival_instant, local_time, too_early, too_late
+from gantryflow.streaming.job import BatchwiseJob, summed
+from gantryflow.streaming.tables import Batch
+from gantryflow.streaming.timing import arrival_second, too_early, too_late
 from gantryflow.streaming.watch import WatchlistHits, watchlist_editions
 
-# A micro-batch rewrites only the partitions, of this many seconds each, that it changes.
-_PARTITION_SECONDS = 900
+WINDOW_SECONDS = 60
+STEP_SECONDS = 10
 
-_WINDOWS = (
-    "monitor_id string, window_start timestamp_ntz, window_end timestamp_ntz, "
-    "car_count bigint, speed_sum bigint, avg_speed double, last_batch bigint, period bigint"
-)
-_WINDOW_KEY = ["window_start", "monitor_id", "window_end", "period"]
+_PERIOD_SECONDS = 1800
+_STEPS = "monitor_id string, step bigint, car_count bigint, speed_sum bigint"
 
 
-def sliding_speed(readings: DataFrame) -> DataFrame:
-    """The ``cars`` and the sum of their ``speeds`` per station and window of ``instant``."""
-    totals = readings.groupBy(F.window("instant", "1 minute", "10 seconds"), "monitor_id").agg(
-        F.count("*").alias("cars"), F.sum("speed").alias("speeds")
-    )
-    return totals.select(
+def _added_up(steps: DataFrame) -> DataFrame:
+    keys = [name for name in steps.columns if name not in ("car_count", "speed_sum")]
+    return steps.groupBy(*keys).agg(*summed("car_count", "speed_sum"))
+
+
+def sliding_windows(steps: DataFrame) -> DataFrame:
+    """Flow and mean speed per station and window, from the sums of its ten-second steps."""
+    starts = F.array(*(F.col("step") - back for back in range(0, WINDOW_SECONDS, STEP_SECONDS)))
+    return _added_up(steps.withColumn("step", F.explode(starts))).select(
         "monitor_id",
-        local_time("window.start").alias("window_start"),
-        local_time("window.end").alias("window_end"),
-        "cars",
-        "speeds",
-        clock.floor_to(F.unix_seconds("window.start"), _PARTITION_SECONDS).alias("period"),
+        clock.timestamp("step").alias("window_start"),
+        clock.timestamp(F.col("step") + WINDOW_SECONDS).alias("window_end"),
+        "car_count",
+        "speed_sum",
+        (F.col("speed_sum") / F.col("car_count")).alias("avg_speed"),
     )
 
 
-class _SlidingSpeed(LiveJob):
-    """Keeps the table ``windows`` current by adding each micro-batch's totals to it.
+class _SlidingSpeed(BatchwiseJob):
+    """Appends each micro-batch's sums per station and ten seconds to ``speed_steps``.
 
-    The table is the only state. No window is held in memory and none ever closes, so a message
-    counts however long it was held up.
+    No window is held in memory and none ever closes, so a message counts however long it was held
+    up, and a batch writes only what it brings.
     """
 
     def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
         super().__init__(spark, feed, out_dir)
-        self._windows = self.table("windows", _WINDOWS, "period")
+        self.steps = self.live_table("speed_steps", _STEPS, _PERIOD_SECONDS, _added_up)
 
     def result(self) -> DataFrame:
-        return self._windows.read().drop("last_batch", "period")
-
-    def _add_batch(self, readings: DataFrame, batch_id: int) -> None:
-        def merge(stored: DataFrame, added: DataFrame) -> DataFrame:
-            # A batch that is repeated after a stop finds its own id on the windows it reached.
-            is_repeat = F.col("last_batch") >= batch_id
-            totals = {
-                total: F.when(is_repeat, F.col(total)).otherwise(
-                    F.zeroifnull(total) + F.zeroifnull(part)
-                )
-                for total, part in {"car_count": "cars", "speed_sum": "speeds"}.items()
-            }
-            return (
-                stored.join(added, _WINDOW_KEY, "full")
-                .withColumns({**totals, "last_batch": F.lit(batch_id)})
-                .withColumn("avg_speed", F.col("speed_sum") / F.col("car_count"))
-            )
-
-        self._windows.upsert(sliding_speed(readings), merge)
-
-    def _slide(self, readings: DataFrame, instant: Column) -> DataStreamWriter:
-        timed_speeds = readings.select("monitor_id", "speed", instant.alias("instant"))
-        return timed_speeds.writeStream.foreachBatch(self._add_batch)
+        return sliding_windows(self.steps.read())
+
+    def _add_steps(self, readings: DataFrame, second: Column, batch: Batch) -> None:
+        step = clock.floor_to(second, STEP_SECONDS).alias("step")
+        sums = readings.groupBy("monitor_id", step).agg(
+            F.count("*").alias("car_count"), F.sum("speed").alias("speed_sum")
+        )
+        self.steps.append(sums, F.col("step"), batch)
+
+
+def _has_speed() -> Column:
+    return present("monitor_id") & F.col("speed").isNotNull()
 
 
 class LiveRoad(_SlidingSpeed):
     """Speed windows by arrival time and watch-list hits; unusable messages go to ``skipped``."""
 
     def __init__(
-        self, spark: SparkSession, feed: Feed, editions: WatchlistFolder, out_dir: str | None = None
+        self, spark: SparkSession, feed: Feed, watchlist: Watchlist, out_dir: str | None = None
     ):
         super().__init__(spark, feed, out_dir)
-        self.watchlist = WatchlistHits(spark, feed, editions, self.out_dir)
+        self.watchlist = WatchlistHits(spark, feed, watchlist, self.out_dir)
+        self.skipped = self.live_table("skipped", SCHEMAS["passage_feed"], clock.HOUR)
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
         readings = with_speed(with_fields(messages))
-        usable = present("monitor_id") & F.col("speed").isNotNull()
-        return {
-            "windows": self._slide(readings.where(usable), arrival_instant()),
-            "skipped": self.append_to("skipped", readings.where(~usable).select(*messages.columns)),
-            **self.watchlist.outputs(messages),
-        }
+        run_together(
+            self.spark,
+            lambda: self._add_steps(readings.where(_has_speed()), arrival_second(), batch),
+            lambda: self.skipped.append(readings.where(~_has_speed()), arrival_second(), batch),
+            lambda: self.watchlist.take_in(messages, batch),
+        )
 
 
 class EventTimeSpeed(_SlidingSpeed):
     """Speed windows by the time of the reading; too late or early records go to ``unpunctual``."""
 
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        readings = with_speed(timed(feed_records(messages)))
+    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
+        super().__init__(spark, feed, out_dir)
+        schema = f"{SCHEMAS['passage_feed']}, fault string"
+        self.unpunctual = self.live_table("unpunctual", schema, clock.HOUR)
+
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
         fault = F.when(too_late(), "too_late").when(too_early(), "too_early")
-        faulty = readings.where(fault.isNotNull()).select(*messages.columns, fault.alias("fault"))
-        kept = readings.where(fault.isNull() & present("monitor_id") & F.col("speed").isNotNull())
-        return {
-            "windows": self._slide(kept, F.timestamp_seconds("second")),
-            "unpunctual": self.append_to("unpunctual", faulty),
-        }
+        readings = with_speed(timed(feed_records(messages))).withColumn("fault", fault)
+        faulty, kept = readings.where(fault.isNotNull()), readings.where(fault.isNull())
+        run_together(
+            self.spark,
+            lambda: self._add_steps(kept.where(_has_speed()), F.col("second"), batch),
+            lambda: self.unpunctual.append(faulty, arrival_second(), batch),
+        )
 
 
 def live_road_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
-from gantryflow.functions.values import ColumnOrName
 from gantryflow.operators.readings import feed_records, sightings
 
 # A reading is punctual from this long before its arrival until this long after it.
@@ -12,14 +11,10 @@ MOST_LATE_SECONDS = 600
 MOST_EARLY_SECONDS = 60
 
 
-def arrival_instant() -> Column:
-    """``received_at`` as the zoned type that watermarks need, with the local clock taken as UTC."""
-    return F.timestamp_micros(clock.to_micros("received_at"))
-
-
-def local_time(instant: ColumnOrName) -> Column:
-    """Such an instant back on the local clock."""
-    return clock.from_micros(F.unix_micros(instant))
+def arrival_second() -> Column:
+    """The whole ``second`` in which a message arrived."""
+    micros = clock.floor_to(clock.to_micros("received_at"), clock.MICROS)
+    return F.call_function("div", micros, F.lit(clock.MICROS)).alias("second")
 
 
 def delay_micros() -> Column:
@@ -40,19 +35,3 @@ def too_early() -> Column:
 def punctual_sightings(messages: DataFrame) -> DataFrame:
     """The records with a car, a station and a time close to their arrival."""
     return sightings(feed_records(messages)).where(~too_late() & ~too_early())
-
-
-def by_arrival(rows: DataFrame, disorder_seconds: int) -> DataFrame:
-    """Add ``instant``, the arrival, with a watermark."""
-    timed = rows.withColumn("instant", arrival_instant())
-    return timed.withWatermark("instant", f"{disorder_seconds + 1} seconds")
-
-
-def by_reading_time(punctual: DataFrame, disorder_seconds: int) -> DataFrame:
-    """Add ``instant``, the reading's time, with a watermark that no punctual reading can miss.
-
-    Unpunctual readings must be gone by now, or one wrong clock would expire everyone's state.
-    """
-    slack = MOST_LATE_SECONDS + MOST_EARLY_SECONDS + disorder_seconds + 1
-    timed = punctual.withColumn("instant", F.timestamp_seconds("second"))
-    return timed.withWatermark("instant", f"{slack} seconds")

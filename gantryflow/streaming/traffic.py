@@ -1,138 +1,90 @@
 """Live traffic conditions: congestion at stations and the busiest roads of each area."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import present
+from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import feed_records, with_speed
-from gantryflow.sources.store import replacing
 from gantryflow.sources.tables import read_table
-from gantryflow.streaming.carry import CarryingJob, Progress
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import arrival_instant, by_arrival, local_time
+from gantryflow.streaming.job import SummarisingJob, summed
+from gantryflow.streaming.timing import arrival_second
 
 SLOW_BELOW_KMH = 30
 TOP_ROADS = 3
 
-_EPISODES = (
-    "monitor_id string, episode_start timestamp_ntz, episode_end timestamp_ntz, "
-    "car_count bigint, avg_speed double"
-)
-_RANKING = (
-    "window_start timestamp_ntz, area_id string, place int, area_name string, road_id string, "
-    "car_count bigint, period bigint"
-)
 
+class CongestionEpisodes(SummarisingJob):
+    """Keeps ``episodes`` current: every run of two or more slow five-minute slots at a station."""
 
-class CongestionEpisodes(CarryingJob):
-    """Appends to ``episodes`` each run of two or more slow five-minute slots, once it has ended.
-
-    The job carries the slots that can still change and, as one piece each, the runs before them.
-    """
-
-    carried_schema = "monitor_id string, start bigint, end bigint, cars bigint, speed_sum bigint"
+    name = "episodes"
+    summary_schema = "monitor_id string, second bigint, car_count bigint, speed_sum bigint"
+    published_schema = (
+        "monitor_id string, episode_start timestamp_ntz, episode_end timestamp_ntz, "
+        "car_count bigint, avg_speed double"
+    )
+    period, reach = clock.HOUR, clock.SLOT
+
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        readings = with_speed(feed_records(messages))
+        return readings.where(present("monitor_id") & (F.col("speed") >= 0)).select(
+            "monitor_id",
+            clock.floor_to(arrival_second(), clock.SLOT).alias("second"),
+            F.lit(1).alias("car_count"),
+            F.col("speed").alias("speed_sum"),
+        )
 
-    def __init__(self, spark: SparkSession, feed: Feed, out_dir: str | None = None):
-        super().__init__(spark, feed, out_dir)
-        self.episodes = self.batch_log("episodes", _EPISODES)
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        slots = summaries.groupBy("monitor_id", "second", "period")
+        return slots.agg(*summed("car_count", "speed_sum"))
 
-    def reduce(self, messages: DataFrame) -> DataFrame:
-        start = clock.floor_to(F.unix_seconds(arrival_instant()), clock.SLOT)
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        """Slow slots that touch have the same amount of other time before them."""
+        slow = summaries.where(F.col("speed_sum") < F.col("car_count") * SLOW_BELOW_KMH)
+        nth = F.row_number().over(Window.partitionBy("monitor_id").orderBy("second"))
+        bounds = F.min("second").alias("begins"), F.max("second").alias("ends")
         return (
-            with_speed(feed_records(messages))
-            .where(present("monitor_id") & (F.col("speed") >= 0))
-            .groupBy("monitor_id", start.alias("start"))
-            .agg(F.count("*").alias("cars"), F.sum("speed").alias("speed_sum"))
-            .withColumn("end", F.col("start") + clock.SLOT)
+            slow.withColumn("other_time", F.col("second") - nth * clock.SLOT)
+            .groupBy("monitor_id", "other_time")
+            .agg(*bounds, *summed("car_count", "speed_sum"))
+            .where(F.col("ends") > F.col("begins"))
+            .withColumn("episode_start", clock.timestamp("begins"))
+            .withColumn("episode_end", clock.timestamp(F.col("ends") + clock.SLOT))
+            .withColumn("avg_speed", F.col("speed_sum") / F.col("car_count"))
         )
 
-    def publish(self, rows: DataFrame, progress: Progress) -> None:
-        ended = self._settled_runs(rows, progress).where("has_ended")
-        self.episodes.append(_episodes(ended), progress.batch_id)
-
-    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        lasting = self._settled_runs(rows, progress).where(~F.col("has_ended")).drop("has_ended")
-        unsettled = _added_up(rows).where(~self._is_past(F.col("end"), progress))
-        return lasting.unionByName(unsettled)
-
-    def result(self) -> DataFrame:
-        lasting = _slow_runs(self.carried(self.latest().batch_id))
-        return self.episodes.read().union(_episodes(lasting))
-
-    def _settled_runs(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        runs = _slow_runs(rows.where(self._is_past(F.col("end"), progress)))
-        return runs.withColumn("has_ended", self._is_past(F.col("end") + clock.SLOT, progress))
-
-    def _is_past(self, second: Column, progress: Progress) -> Column:
-        return second * clock.MICROS <= self.all_arrived_before(progress)
-
 
-def _totals() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("cars", "speed_sum")]
+class AreaTopRoads(SummarisingJob):
+    """Keeps ``ranking`` current: the busiest roads of every area, per quarter hour of arrival."""
 
-
-def _added_up(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("monitor_id", "start", "end").agg(*_totals())
-
-
-def _slow_runs(pieces: DataFrame) -> DataFrame:
-    """Join the slow pieces that touch: they have the same amount of other time before them."""
-    slow = _added_up(pieces).where(F.col("speed_sum") < F.col("cars") * SLOW_BELOW_KMH)
-    in_order = Window.partitionBy("monitor_id").orderBy("start")
-    other_time = F.col("end") - F.sum(F.col("end") - F.col("start")).over(in_order)
-    return (
-        slow.withColumn("run", other_time)
-        .groupBy("monitor_id", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *_totals())
-        .drop("run")
+    name = "ranking"
+    summary_schema = "second bigint, area_id string, road_id string, car_count bigint"
+    published_schema = (
+        "window_start timestamp_ntz, area_id string, place int, area_name string, road_id string, "
+        "car_count bigint"
     )
-
-
-def _episodes(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("end") - F.col("start") > clock.SLOT).select(
-        "monitor_id",
-        clock.timestamp("start").alias("episode_start"),
-        clock.timestamp("end").alias("episode_end"),
-        F.col("cars").alias("car_count"),
-        (F.col("speed_sum") / F.col("cars")).alias("avg_speed"),
-    )
-
-
-class AreaTopRoads(LiveJob):
-    """Keeps ``ranking`` current: every road's place in its area, per quarter hour of arrival."""
+    period, reach = 900, 0
 
     def __init__(
         self, spark: SparkSession, feed: Feed, areas: DataFrame, out_dir: str | None = None
     ):
         super().__init__(spark, feed, out_dir)
         self._areas = areas
-        self._ranking = self.table("ranking", _RANKING, "period")
-
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        readings = feed_records(messages).where(present("road_id"))
-        counts = (
-            by_arrival(readings, self.feed.disorder_seconds)
-            .groupBy(F.window("instant", "15 minutes"), "area_id", "road_id")
-            .agg(F.count("*").alias("car_count"))
-            .withColumn("window_start", local_time("window.start"))
-            .withColumn("period", F.unix_seconds("window.start"))
-            .drop("window")
-        )
-        return {"ranking": self.on_change(counts, self._rank)}
 
-    def result(self) -> DataFrame:
-        return self._ranking.read().where(F.col("place") <= TOP_ROADS).drop("period")
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        alone = {"second": clock.floor_to(arrival_second(), self.period), "car_count": F.lit(1)}
+        return feed_records(messages).where(present("road_id")).withColumns(alone)
 
-    def _rank(self, counts: DataFrame, batch_id: int) -> None:
-        def merge(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            roads = replacing("period", "area_id", "road_id")(stored.drop("place"), changed)
-            area = Window.partitionBy("period", "area_id").orderBy(F.desc("car_count"), "road_id")
-            return roads.withColumn("place", F.row_number().over(area))
+    def combine(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("second", "area_id", "road_id", "period").agg(*summed("car_count"))
 
-        self._ranking.upsert(counts.join(self._areas, "area_id"), merge)
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        second, order = F.col("second"), [F.desc("car_count"), "road_id"]
+        ranked = top_rows(summaries, ["second", "area_id"], order, TOP_ROADS)
+        times = {"window_start": clock.timestamp(second), "begins": second, "ends": second}
+        return ranked.join(self._areas, "area_id").withColumns(times)
 
 
 def stream_congestion_episodes(

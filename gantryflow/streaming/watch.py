@@ -1,20 +1,20 @@
 """Live alerts about wanted cars: where they pass, and who comes right after them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from gantryflow.functions import clock
 from gantryflow.operators.meetings import MEETING_SECONDS
 from gantryflow.operators.neighbours import next_readings
 from gantryflow.operators.readings import with_fields
 from gantryflow.session import setting
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.tables import read_table
-from gantryflow.sources.watchlist import WatchlistFolder
-from gantryflow.streaming.carry import CarryingJob, Progress
+from gantryflow.sources.watchlist import Watchlist, WatchlistFolder, open_watchlist
 from gantryflow.streaming.feed import Feed
-from gantryflow.streaming.job import LiveJob
-from gantryflow.streaming.timing import punctual_sightings
+from gantryflow.streaming.job import BatchwiseJob, SummarisingJob
+from gantryflow.streaming.tables import Batch
+from gantryflow.streaming.timing import MOST_LATE_SECONDS, arrival_second, punctual_sightings
 
 FOLLOWERS = 3
 
@@ -22,97 +22,80 @@ _HITS = (
     "message_id bigint, received_at timestamp_ntz, saved_at timestamp_ntz, car string, "
     "monitor_id string, action_time string, payload string"
 )
-_ALERTS = (
-    "lead_message_id bigint, place int, monitor_id string, listed_car string, "
-    "follower_message_id bigint, follower string, seconds_behind bigint"
-)
 
 
-class WatchlistHits(LiveJob):
+class WatchlistHits(BatchwiseJob):
     """Appends to ``hits`` each message whose plate was on the watch list when it arrived.
 
-    The editions are looked up for every micro-batch, so a new one needs no restart.
+    The list is read again for every micro-batch, so a change needs no restart.
     """
 
     def __init__(
-        self, spark: SparkSession, feed: Feed, editions: WatchlistFolder, out_dir: str | None = None
+        self, spark: SparkSession, feed: Feed, watchlist: Watchlist, out_dir: str | None = None
     ):
         super().__init__(spark, feed, out_dir)
-        self._editions = editions
-        self._hits = self.batch_log("hits", _HITS)
-
-    def outputs(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"hits": messages.writeStream.foreachBatch(self._store_hits)}
+        self._watchlist = watchlist
+        self._hits = self.live_table("hits", _HITS, clock.DAY)
 
-    def result(self) -> DataFrame:
-        return self._hits.read()
-
-    def _store_hits(self, messages: DataFrame, batch_id: int) -> None:
-        arrival = F.col("received_at")
-        first, last = messages.agg(F.min(arrival), F.max(arrival)).first()
-        if first is None:
-            return
-        replaced = (arrival >= F.col("replaced_at")).eqNullSafe(True)
+    def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        arrival = clock.to_micros("received_at")
         hits = (
             with_fields(messages)
-            .join(self._editions.in_force(first, last), F.col("car") == F.col("plate"))
-            .where((arrival >= F.col("saved_at")) & ~replaced)
+            .join(self._watchlist.in_force(batch.first, batch.last), F.col("car") == F.col("plate"))
+            .where(arrival.between(F.col("first"), F.col("last")))
         )
-        self._hits.append(hits, batch_id)
+        self._hits.append(hits, arrival_second(), batch)
 
+    def result(self) -> DataFrame:
+        return self._hits.read()
 
-def watchlist_editions(spark: SparkSession, data_dir: str, out_dir: str) -> WatchlistFolder:
-    """The editions in ``spark.gantryflow.watchlist.path``, or else the data folder's, as text."""
+
+def watchlist_editions(spark: SparkSession, data_dir: str, out_dir: str) -> Watchlist:
+    """The list at ``spark.gantryflow.watchlist.path``, or else the data folder's, as text."""
     if (path := setting(spark, "watchlist.path")) is not None:
-        return WatchlistFolder(spark, path)
+        return open_watchlist(spark, path)
     editions = WatchlistFolder(spark, f"{out_dir}/watchlist")
     editions.publish(read_table(spark, data_dir, "watchlist"))
     return editions
 
 
-class FollowingAlerts(CarryingJob):
-    """Appends to ``following_alerts`` the three readings just behind a listed car's.
+class FollowingAlerts(SummarisingJob):
+    """Writes to ``following_alerts`` the three readings just behind a listed car's.
 
-    An alert is written once no late reading can get in between. Until then the job carries the
-    readings of the last few minutes.
+    An alert is written once no punctual reading can get in between, and again if one that was held
+    up does.
     """
 
-    carried_schema = "message_id bigint, monitor_id string, car string, second bigint"
+    name = "following_alerts"
+    summary_schema = "message_id bigint, monitor_id string, car string, second bigint"
+    published_schema = (
+        "lead_message_id bigint, place int, monitor_id string, listed_car string, "
+        "follower_message_id bigint, follower string, seconds_behind bigint"
+    )
+    period = reach = MEETING_SECONDS
+    patience = MEETING_SECONDS + MOST_LATE_SECONDS
 
     def __init__(
         self, spark: SparkSession, feed: Feed, watchlist: DataFrame, out_dir: str | None = None
     ):
         super().__init__(spark, feed, out_dir)
         self._listed = watchlist.select(F.col("plate").alias("car"))
-        self.alerts = self.batch_log("following_alerts", _ALERTS)
-
-    def reduce(self, messages: DataFrame) -> DataFrame:
-        return punctual_sightings(messages)
-
-    def publish(self, rows: DataFrame, progress: Progress) -> None:
-        due = rows.where(self._is_settled(progress))
-        self.alerts.append(self._followers(due, rows), progress.batch_id)
-
-    def carry_over(self, rows: DataFrame, progress: Progress) -> DataFrame:
-        return rows.where(~self._is_settled(progress))
-
-    def result(self) -> DataFrame:
-        recent = self.carried(self.latest().batch_id)
-        return self.alerts.read().union(self._followers(recent, recent))
 
-    def _is_settled(self, progress: Progress) -> Column:
-        return F.col("second") + MEETING_SECONDS < self.all_read_before(progress)
+    def summarise(self, messages: DataFrame) -> DataFrame:
+        return punctual_sightings(messages).select("message_id", "monitor_id", "car", "second")
 
-    def _followers(self, due: DataFrame, readings: DataFrame) -> DataFrame:
-        leads = due.join(self._listed, "car", "semi")
-        return next_readings(leads, readings, MEETING_SECONDS, FOLLOWERS).select(
+    def derive(self, summaries: DataFrame) -> DataFrame:
+        leads, passed = summaries.join(self._listed, "car", "semi"), F.col("lead_second")
+        return next_readings(leads, summaries, MEETING_SECONDS, FOLLOWERS).select(
             "lead_message_id",
             "place",
             "monitor_id",
             F.col("lead_car").alias("listed_car"),
             F.col("message_id").alias("follower_message_id"),
             F.col("car").alias("follower"),
-            (F.col("second") - F.col("lead_second")).alias("seconds_behind"),
+            (F.col("second") - passed).alias("seconds_behind"),
+            passed.alias("begins"),
+            passed.alias("ends"),
         )
 
 

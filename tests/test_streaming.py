@@ -1,6 +1,8 @@
 """Live jobs give the same result however the feed is cut up, stopped and resumed."""
 
+import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -8,12 +10,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from gantryflow.catalog import entry_points
-from gantryflow.sources.watchlist import WatchlistFolder
+from gantryflow.sources.watchlist import WatchlistFile, WatchlistFolder
+from gantryflow.streaming import tables
 from gantryflow.streaming.archive import FeedArchive, FirstDeliveries
 from gantryflow.streaming.cameras import CameraSilence
 from gantryflow.streaming.cars import CarLastSeen, CarTrips
 from gantryflow.streaming.conversion import RouteConversion
 from gantryflow.streaming.feed import Feed, kafka_messages
+from gantryflow.streaming.listings import WatchlistPeriods
 from gantryflow.streaming.speed import EventTimeSpeed, LiveRoad
 from gantryflow.streaming.traffic import CongestionEpisodes
 from gantryflow.streaming.watch import FollowingAlerts
@@ -24,6 +28,7 @@ from tests.support import (
     frame,
     passage,
     payload_of,
+    rows_of,
     sorted_rows,
     write_rows,
 )
@@ -66,16 +71,21 @@ def punctual(car: str, station: str, seconds: int, **others: str) -> tuple[int,
     return seconds, passage(car, station, seconds, **others)
 
 
-def odd_feed_in_parts(parts: int, disorder_seconds: int) -> list[list[tuple]]:
+def odd_feed_in_parts(parts: int, order: str) -> list[list[tuple]]:
     chance = random.Random(7)
-    messages = sorted(
-        odd_tables()["passage_feed"],
-        key=lambda message: message[2] + timedelta(seconds=chance.uniform(0, disorder_seconds)),
-    )
+    keys = {
+        "shuffled": lambda message: chance.random(),
+        "lagging": lambda message: message[2] + timedelta(minutes=20 * (message[1] == "north")),
+    }
+    messages = sorted(odd_tables()["passage_feed"], key=keys[order])
     size = len(messages) // parts + 1
     return [messages[start : start + size] for start in range(0, len(messages), size)]
 
 
+def stored(spark, out_dir: str, name: str):
+    return spark.read.parquet(f"{out_dir}/{name}").drop("period", "batch")
+
+
 def forget_last_commits(out_dir: str) -> None:
     """Leave the checkpoints as a crash would after the last batch with data was written."""
     for checkpoint in Path(out_dir, "checkpoints").iterdir():
@@ -97,24 +107,105 @@ def forget_last_commits(out_dir: str) -> None:
             (log / f".{batch}.crc").unlink(missing_ok=True)
 
 
+# The stored tables that hold the whole result after a run, and those that hold its settled part.
+CURRENT = {
+    "stream_area_top_roads": "ranking",
+    "stream_camera_silence": "silence_alerts",
+    "stream_car_last_seen": "last_seen",
+    "stream_congestion_episodes": "episodes",
+    "stream_first_deliveries": "deliveries",
+}
+SETTLED = {"stream_car_trips": "trips", "stream_following_alerts": "following_alerts"}
+
+
 @pytest.mark.parametrize("name", LIVE_JOBS)
-def test_batches_restarts_and_a_crash_change_nothing(
-    spark, odd_dir, inbox, out_dir, configure, name
+def test_order_batches_restarts_and_a_crash_change_nothing(spark, odd_dir, tmp_path, name):
+    def check(order: str) -> None:
+        session, inbox, out_dir = spark.newSession(), Inbox(tmp_path / order), f"{tmp_path}/{order}-out"
+        session.conf.set("spark.gantryflow.feed.path", str(inbox.folder))
+        for number, part in enumerate(odd_feed_in_parts(3, order)):
+            inbox.add(part)
+            result = LIVE_JOBS[name](session, odd_dir, out_dir)
+            if number == 1:
+                forget_last_commits(out_dir)
+        assert_matches_sql(result, name, odd_dir)
+        if table := (CURRENT | SETTLED).get(name):
+            rows = stored(session, out_dir, table)
+            kept, expected = rows_of(rows), rows_of(result, *rows.columns)
+            assert kept == expected if name in CURRENT else kept and kept <= expected
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, ["shuffled", "lagging"]))
+
+
+def test_a_batch_writes_only_what_it_brings_until_files_are_compacted(
+    spark, inbox, out_dir, monkeypatch
 ):
-    configure("feed.path", inbox.folder)
-    for number, part in enumerate(odd_feed_in_parts(3, inbox.feed.disorder_seconds)):
-        inbox.add(part)
-        result = LIVE_JOBS[name](spark, odd_dir, out_dir)
-        if number == 1:
-            forget_last_commits(out_dir)
-    assert_matches_sql(result, name, odd_dir)
+    monkeypatch.setattr(tables, "BATCHES_PER_COMPACTION", 2)
+    job, files = EventTimeSpeed(spark, inbox.feed, out_dir), []
+    for stations in (range(500), [1], [1]):
+        inbox.send(*(punctual("A", str(station), 0) for station in stations))
+        result = job.catch_up()
+        paths = Path(out_dir, "speed_steps").rglob("*.parquet")
+        files.append({path: pq.read_metadata(path).num_rows for path in paths})
+    assert files[0].items() < files[1].items() and sum(files[1].values()) == 501
+    assert sorted(files[2].values()) == [1, 500]
+    assert rows_of(result, "car_count") == {(1,): 6 * 499, (3,): 6}
+
 
+def test_a_batch_that_was_cut_off_after_writing_is_counted_once(spark, inbox, out_dir, monkeypatch):
+    append = tables.PeriodTable.append
 
-def test_last_seen_is_right_in_any_order_and_between_upserts(spark, odd_dir, inbox, out_dir):
-    for part in odd_feed_in_parts(6, disorder_seconds=100_000):
-        inbox.add(part)
-    job = CarLastSeen(spark, Feed(str(inbox.folder), batch_limit=1), out_dir, upsert_every=3)
-    assert_matches_sql(job.catch_up(), "stream_car_last_seen", odd_dir)
+    def append_and_fail(table, rows):
+        append(table, rows)
+        raise ConnectionError("the cluster went away")
+
+    job = CarLastSeen(spark, inbox.feed, out_dir)
+    inbox.send(punctual("A", "0002", 9))
+    job.catch_up()
+    inbox.send(punctual("A", "0001", 0))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="went away"):
+        patch.setattr(tables.PeriodTable, "append", append_and_fail)
+        job.catch_up()
+    assert sorted_rows(job.catch_up(), "monitor_id", "readings") == [("0002", 2)]
+
+
+def save_list(path: Path, seconds: int, text: str) -> None:
+    path.write_bytes(text.encode())
+    os.utime(path, (0, at(seconds).replace(tzinfo=timezone.utc).timestamp()))
+
+
+def test_a_watch_list_file_must_exist_and_edits_change_the_hits(
+    spark, odd_dir, inbox, tmp_path, out_dir, configure
+):
+    configure("feed.path", inbox.folder)
+    configure("watchlist.path", tmp_path / "wanted.txt")
+    with pytest.raises(FileNotFoundError, match="wanted.txt"):
+        LIVE_JOBS["stream_watchlist_hits"](spark, odd_dir, out_dir)
+    for seconds, text in ((10, "A\n"), (20, "B\n")):
+        save_list(tmp_path / "wanted.txt", seconds, text)
+        inbox.send(punctual("A", "0001", seconds + 1), punctual("B", "0001", seconds + 1))
+        hits = LIVE_JOBS["stream_watchlist_hits"](spark, odd_dir, out_dir)
+    assert sorted_rows(hits, "car", "saved_at") == [("A", at(10)), ("B", at(20))]
+
+
+def test_listings_follow_a_file_that_is_edited_while_the_job_runs(spark, inbox, tmp_path, out_dir):
+    path = tmp_path / "wanted.txt"
+    path.touch()
+    job = WatchlistPeriods(spark, inbox.feed, WatchlistFile(spark, str(path)), out_dir)
+    (query,) = job.start()
+    try:
+        for saved, text, arrival in ((0, "A\r\nB\n\nB", 150), (100, "B", 50), (200, "A\nB", 200)):
+            save_list(path, saved, text)
+            inbox.send(punctual("A", "0001", arrival))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted_rows(job.result()) == [
+        ("A", at(0), at(100), 1, at(50), at(50)),
+        ("A", at(200), None, 1, at(200), at(200)),
+        ("B", at(0), None, 0, None, None),
+    ]
 
 
 def test_live_road_delivers_while_running_and_follows_the_watch_list(
@@ -169,25 +260,32 @@ def test_a_clock_running_ahead_costs_no_other_record_its_place(spark, inbox, out
     ]
 
 
-def test_a_late_reading_unites_two_trips_and_closed_trips_leave_the_state(spark, inbox, out_dir):
+def test_a_late_reading_unites_two_trips_and_closed_trips_are_written(spark, inbox, out_dir):
     job = CarTrips(spark, inbox.feed, out_dir)
     inbox.send(punctual("A", "0001", 0), punctual("A", "0003", 2000))
     assert job.catch_up().count() == 2
     inbox.send((2100, passage("A", "0002", 1800)), punctual("B", "0001", 9000))
     assert job.catch_up().count() == 2
-    assert sorted_rows(spark.read.parquet(f"{out_dir}/trips")) == [
-        ("A", at(0), at(2000), "0001", "0003", 3)
-    ]
-    assert job.open_state("trips").count() == 1
+    assert sorted_rows(job.published()) == [("A", at(0), at(2000), "0001", "0003", 3)]
 
 
-def test_payloads_are_passed_on_while_copies_keep_coming_and_then_forgotten(spark, inbox, out_dir):
+def test_a_trip_of_many_hours_is_written_whole(spark, inbox, out_dir):
+    job = CarTrips(spark, inbox.feed, out_dir)
+    inbox.send(*(punctual("A", "0001", seconds) for seconds in range(0, 36_001, 1800)))
+    job.catch_up()
+    inbox.send((50_000, "ping"))
+    job.catch_up()
+    assert sorted_rows(job.published(), "start_time", "readings") == [(at(0), 21)]
+
+
+def test_a_late_message_withdraws_the_delivery_that_it_shows_to_be_a_copy(spark, inbox, out_dir):
     job = FirstDeliveries(spark, inbox.feed, out_dir)
-    inbox.send((0, "once"), *((seconds, "ping") for seconds in range(0, 6000, 600)))
+    inbox.send((0, "ping"), (1200, "ping"), (90_000, "later"))
+    job.catch_up()
+    assert job.published().count() == 3
+    inbox.send((600, "ping"))
     job.catch_up()
-    stored = sorted_rows(spark.read.parquet(f"{out_dir}/deliveries"), "payload", "received_at")
-    assert stored == [("once", at(0)), ("ping", at(0))]
-    assert set(sorted_rows(job.carried(job.latest().batch_id), "payload")) == {("ping",)}
+    assert sorted_rows(job.published(), "received_at") == [(at(0),), (at(90_000),)]
 
 
 def test_silence_is_raised_once_and_before_the_camera_returns(spark, inbox, out_dir):
@@ -201,19 +299,17 @@ def test_silence_is_raised_once_and_before_the_camera_returns(spark, inbox, out_
     ):
         inbox.send(*arrivals)
         result = job.catch_up()
-    assert sorted_rows(job.alerts.read()) == [("0001", "00011", at(0), at(1801), False)]
+    assert sorted_rows(job.published()) == [("0001", "00011", at(0))]
     assert sorted_rows(result) == [("0001", "00011", at(0), at(2500), False)]
 
 
-def test_an_ended_episode_is_written_and_no_longer_carried(spark, inbox, out_dir):
+def test_a_written_episode_grows_with_later_slots(spark, inbox, out_dir):
     job = CongestionEpisodes(spark, inbox.feed, out_dir)
     inbox.send(*(punctual("A", "0001", seconds, speed="10") for seconds in range(0, 1500, 300)))
     assert sorted_rows(job.catch_up(), "episode_end") == [(at(1500),)]
-    assert job.episodes.read().isEmpty()
     inbox.send(punctual("A", "0001", 1500, speed="16"), (5000, "ping"))
     job.catch_up()
-    assert sorted_rows(job.episodes.read()) == [("0001", at(0), at(1800), 6, 11.0)]
-    assert job.carried(job.latest().batch_id).isEmpty()
+    assert sorted_rows(job.published()) == [("0001", at(0), at(1800), 6, 11.0)]
 
 
 def test_late_readings_break_and_complete_matches(spark, inbox, out_dir):
@@ -234,7 +330,7 @@ def test_followers_are_written_behind_a_flood_of_the_leads_own_readings(spark, i
     ]
     inbox.send(punctual("A", "0001", 0), *[punctual("A", "0001", 40)] * 20, *others, (5000, "ping"))
     job.catch_up()
-    alerts = job.alerts.read().where("lead_message_id = 0")
+    alerts = job.published().where("lead_message_id = 0")
     assert sorted_rows(alerts, "place", "follower", "seconds_behind") == [
         (1, "B", 40),
         (2, "C", 41),
@@ -275,13 +371,3 @@ def test_kafka_records_become_messages_on_the_local_clock(spark):
     messages = kafka_messages(records, ("a", "b"), "Asia/Shanghai")
     assert sorted_rows(messages, "received_at", "payload") == [(at(0), "岚")] * 4
     assert messages.select("message_id").distinct().count() == 4
-
-
-@pytest.mark.parametrize("job_type", [CarTrips, FirstDeliveries])
-def test_more_disorder_than_configured_is_reported(spark, inbox, out_dir, caplog, job_type):
-    job = job_type(spark, inbox.feed, out_dir)
-    for seconds in (9000, 0):
-        assert "disorderSeconds" not in caplog.text
-        inbox.send(punctual("A", "0001", seconds))
-        job.catch_up()
-    assert "disorderSeconds" in caplog.text
