@@ -16,7 +16,7 @@ from gantryflow.jobs.station_flow import STATION_FLOW
 from gantryflow.jobs.task_job import TaskJob, TaskRun
 from gantryflow.session import run_together
 from gantryflow.sources.frames import literal_rows
-from gantryflow.sources.scratch import new_folder
+from gantryflow.sources.scratch import materialize, new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import read_table
 from gantryflow.sources.tasks import TaskError, fetch_tasks, require_task, validate_tasks
@@ -62,15 +62,15 @@ def run_open_tasks(
         .when(F.col("problem").isNotNull(), "rejected")
     )
     requests = validate_tasks(read_table(spark, data_dir, "job_tasks"))
-    unfinished = requests.join(done, "task_id", "anti").withColumn("outcome", refusal)
-    accepted = fetch_tasks(unfinished.where(F.col("outcome").isNull()))
+    unfinished = materialize(requests.join(done, "task_id", "anti").withColumn("outcome", refusal))
+    accepted = unfinished.where(F.col("outcome").isNull())
 
     refused = unfinished.where(F.col("outcome").isNotNull()).withColumn("input_rows", F.lit(None))
     ledger.write(refused.withColumnsRenamed({"startDate": "start_date", "endDate": "end_date"}))
     one_writer = Lock()
 
     def work_off(job: TaskJob) -> None:
-        own = [task for task in accepted if task.task_type == job.task_type]
+        own = fetch_tasks(accepted.where(F.col("task_type") == job.task_type))
         for tasks in batched(own, TASKS_PER_RUN):
             run = TaskRun(spark, data_dir, out_dir, tasks)
             job.run(run)

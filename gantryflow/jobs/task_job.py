@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gantryflow.sources.frames import schema_text
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import read_table
@@ -37,7 +38,7 @@ class TaskRun:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace these tasks' rows of a result table, and return them as stored."""
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        schema = schema_text(rows.schema)
         table = StoredTable(self.spark, f"{self.out_dir}/{name}", schema, ("task_id",))
         table.replace(rows, self.partitions)
         return table.read(self.partitions)

@@ -1,6 +1,7 @@
 """Searches that investigators request as tasks: by area, plate, scene or vehicle description."""
 
 from collections.abc import Sequence
+from datetime import date
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +17,36 @@ from gantryflow.sources.tables import PASSAGE_COLUMNS, read_tables
 from gantryflow.sources.tasks import (
     VEHICLE_PARAMETERS,
     Task,
+    covering,
     for_each_task,
     passages_of_tasks,
     valid_tasks,
 )
 
+# Hours up to 99 put a reading this many days after the date that is written in its time.
+_ROLLOVER_DAYS = 4
+
+# Lists up to this length go to the scan as a filter.
+_MOST_PUSHED_ITEMS = 10_000
+
+
+def _among(name: str, tasks: Sequence[Task], parameter: str) -> Column:
+    """A filter for the scan that every item of the tasks' list parameter passes."""
+    items = sorted(set(chain.from_iterable(task.items(parameter) for task in tasks)))
+    if len(items) > _MOST_PUSHED_ITEMS:
+        return covering(name, zip(items, items))
+    return F.col(name).isin(items)
+
+
+def _written_times(task: Task) -> tuple[str, str]:
+    """A range of texts that holds every ``action_time`` between the task's two times."""
+    try:
+        first, last = (date.fromisoformat(time[:10]).toordinal() for time in task.dates)
+        days = first - _ROLLOVER_DAYS, last + int(task.dates[1][11:13]) // 24 + 1
+        return tuple(date.fromordinal(day).isoformat() for day in days)
+    except ValueError:
+        return "0000", "9999~"
+
 
 def _listed(spark: SparkSession, tasks: Sequence[Task], parameter: str, name: str) -> DataFrame:
     """The distinct non-empty items of each task's list parameter."""
@@ -47,7 +73,8 @@ def search_area(passages: DataFrame, areas: DataFrame, tasks: Sequence[Task]) ->
 def search_cars(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Per task, all passages of the plates in ``cars``."""
     wanted = _listed(passages.sparkSession, tasks, "cars", "car")
-    found = passages_of_tasks(passages, tasks).join(wanted, ["task_id", "car"], "semi")
+    listed = passages.where(_among("car", tasks, "cars"))
+    found = passages_of_tasks(listed, tasks).join(wanted, ["task_id", "car"], "semi")
     return found.select("task_id", *PASSAGE_COLUMNS)
 
 
@@ -61,9 +88,9 @@ def search_scenes(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     written = literal_rows(spark, limits, "task_id bigint, after string, before string")
     periods = written.withColumns({end: clock.parse_seconds(end) for end in ("after", "before")})
     scenes = _listed(spark, tasks, "monitorIds", "monitor_id").join(periods, "task_id")
-    stations = sorted(set(chain.from_iterable(task.items("monitorIds") for task in tasks)))
+    in_time = covering("action_time", map(_written_times, tasks))
     return (
-        timed(passages.where(F.col("monitor_id").isin(stations)))
+        timed(passages.where(_among("monitor_id", tasks, "monitorIds") & in_time))
         .join(scenes, "monitor_id")
         .where((F.col("second") > F.col("after")) & (F.col("second") < F.col("before")))
         .select("task_id", *PASSAGE_COLUMNS, "second")

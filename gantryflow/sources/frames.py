@@ -22,6 +22,11 @@ def with_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def schema_text(schema: StructType) -> str:
+    """A schema as ``name type, name type``."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand while several actions use them. Lost blocks are recomputed."""

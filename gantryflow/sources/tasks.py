@@ -5,14 +5,23 @@ Requests are validated in Spark. The accepted ones become plain Python values, s
 ranges reach the scan of the passages as literal filters, and all tasks of a job share one scan.
 """
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# The most requests that are fetched from the cluster for one run.
-MOST_TASKS = 10_000
+from gantryflow.sources.scratch import materialize
+
+# Requests are fetched from the cluster this many at a time.
+TASKS_PER_PAGE = 2_000
+
+# Up to this many ranges are written into a plan one by one.
+MOST_LITERAL_RANGES = 16
 
 DATE_PARAMETERS = ("startDate", "endDate")
 
@@ -107,17 +116,25 @@ def _to_task(request: Row) -> Task:
     return Task(request.task_id, request.task_type, params)
 
 
-def fetch_tasks(requests: DataFrame) -> list[Task]:
+def in_pages(rows: DataFrame) -> Iterator[list[Row]]:
+    """All rows in the order of their unique ``task_id``, a page at a time."""
+    rest = rows
+    while page := rest.orderBy("task_id").take(TASKS_PER_PAGE):
+        yield page
+        if len(page) < TASKS_PER_PAGE:
+            return
+        rest = rows.where(F.col("task_id") > page[-1].task_id)
+
+
+def fetch_tasks(requests: DataFrame) -> Iterator[Task]:
     """The rows of ``validate_tasks`` that have no problem, by id."""
-    valid = requests.where(F.col("problem").isNull()).orderBy("task_id").take(MOST_TASKS + 1)
-    if len(valid) > MOST_TASKS:
-        raise TaskError(f"more than {MOST_TASKS} tasks cannot be run at once")
-    return [_to_task(request) for request in valid]
+    for page in in_pages(requests.where(F.col("problem").isNull())):
+        yield from map(_to_task, page)
 
 
 def valid_tasks(job_tasks: DataFrame, task_type: str) -> list[Task]:
     """All requests of one type that can run, whatever their status."""
-    return fetch_tasks(validate_tasks(job_tasks.where(F.col("task_type") == task_type)))
+    return list(fetch_tasks(validate_tasks(job_tasks.where(F.col("task_type") == task_type))))
 
 
 def require_task(job_tasks: DataFrame, task_id: int, task_type: str | None = None) -> Task:
@@ -132,26 +149,51 @@ def require_task(job_tasks: DataFrame, task_id: int, task_type: str | None = Non
     return _to_task(request)
 
 
+def _constant(value: object, kind: str) -> Column:
+    """Nested values as a single literal, however many there are."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def for_each_task(rows: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Every row once per task, with its ``task_id``."""
-    task_ids = F.lit([task.task_id for task in tasks]).cast("array<bigint>")
+    task_ids = _constant([task.task_id for task in tasks], "array<bigint>")
     return rows.withColumn("task_id", F.explode(task_ids))
 
 
+def covering(name: str, ranges: Iterable[tuple[str, str]]) -> Column:
+    """A short filter for the scan that every text in one of these inclusive ranges passes."""
+    merged = []
+    for first, last in sorted(ranges):
+        if merged and first <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], last)
+        elif first <= last:
+            merged.append([first, last])
+    step = len(merged) // MOST_LITERAL_RANGES + 1
+    groups = (merged[start : start + step] for start in range(0, len(merged), step))
+    return reduce(or_, (F.col(name).between(g[0][0], g[-1][1]) for g in groups), F.lit(False))
+
+
 def passages_of_tasks(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     """Every passage once per task whose dates include it, compared as text, with ``task_id``."""
-    no_task = F.array().cast("array<bigint>")
-    in_any_range, task_ids = F.lit(False), [no_task]
-    for dates in dict.fromkeys(task.dates for task in tasks):
-        in_range = F.col("action_date").between(*dates)
-        sharing = F.lit([task.task_id for task in tasks if task.dates == dates])
-        task_ids.append(F.when(in_range, sharing).otherwise(no_task))
-        in_any_range |= in_range
-    return passages.where(in_any_range).withColumn("task_id", F.explode(F.concat(*task_ids)))
+    sharing, day = defaultdict(list), F.col("action_date")
+    for task in tasks:
+        sharing[task.dates].append(task.task_id)
+    passages = passages.where(covering("action_date", sharing))
+    if len(sharing) <= MOST_LITERAL_RANGES:
+        none = F.array().cast("array<bigint>")
+        ids = (F.when(day.between(*dates), F.lit(own)).otherwise(none) for dates, own in sharing.items())
+        return passages.withColumn("task_id", F.explode(F.concat(none, *ids)))
+    ranges = _constant(
+        [{"first": first, "last": last, "ids": own} for (first, last), own in sharing.items()],
+        "array<struct<first: string, last: string, ids: array<bigint>>>",
+    )
+    ids = F.flatten(F.filter(ranges, lambda own: day.between(own["first"], own["last"]))["ids"])
+    days = materialize(passages.select(day).distinct().withColumn("task_id", F.explode(ids)))
+    return passages.join(days, "action_date").select(*passages.columns, "task_id")
 
 
 def number_of_task(tasks: Sequence[Task], name: str) -> Column:
     """The count parameter of the task named in a row's ``task_id``."""
-    task_ids = F.lit([task.task_id for task in tasks]).cast("array<bigint>")
-    numbers = F.lit([task.number(name) for task in tasks]).cast("array<bigint>")
+    task_ids = _constant([task.task_id for task in tasks], "array<bigint>")
+    numbers = _constant([task.number(name) for task in tasks], "array<bigint>")
     return F.map_from_arrays(task_ids, numbers)[F.col("task_id")]

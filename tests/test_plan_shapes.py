@@ -63,6 +63,19 @@ def test_ranges_and_pairs_need_no_nested_loop(spark, odd_dir, plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [("station_time_search", "GreaterThanOrEqual(action_time"), ("car_passage_search", "In(car")],
+)
+def test_a_search_reaches_the_scan(spark, odd_dir, plan_of, name, pushed):
+    assert re.search(f"PushedFilters: .*{re.escape(pushed)}", plan_of(entry_points()[name](spark, odd_dir)))
+
+
+def test_hot_plates_are_read_from_their_stored_reduction(spark, odd_dir, plan_of, configure):
+    configure("hotKeyRows", 30)
+    assert plan_of(entry_points()["car_trips"](spark, odd_dir)).count("passages.parquet") == 1
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)

@@ -1,7 +1,7 @@
 """What the task jobs store, how they fail, and how the runner resumes."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,8 +13,16 @@ from gantryflow.jobs.road_reports import ROUTE_CONVERSION
 from gantryflow.jobs.slots import SlotTable
 from gantryflow.jobs.station_flow import STATION_FLOW
 from gantryflow.jobs.task_job import TaskJob
-from gantryflow.sources.tasks import TaskError
-from tests.support import assert_matches_sql, passage, rows_of, sorted_rows, task, write_tables
+from gantryflow.sources.tasks import Task, TaskError, passages_of_tasks, valid_tasks
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    passage,
+    rows_of,
+    sorted_rows,
+    task,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -125,6 +133,22 @@ def test_a_resumed_run_redoes_only_unfinished_tasks(spark, odd_dir, out_dir):
     assert set(roads.values()) == {1}
 
 
+def test_any_number_of_requests_is_fetched_page_by_page(spark):
+    requests = frame(spark, "job_tasks", [task(n, "car_tracking") for n in range(10_001)])
+    assert [found.task_id for found in valid_tasks(requests, "car_tracking")] == list(range(10_001))
+
+
+def test_a_thousand_date_ranges_need_no_huge_plan(spark, configure):
+    configure("spark.sql.codegen.fallback", "false")
+    days = [str(date(2022, 1, 1) + timedelta(n)) for n in range(3010)]
+    ranges = [(days[3 * n], days[3 * n + n % 5]) for n in range(1000)]
+    tasks = [Task(n, "car_tracking", {"startDate": a, "endDate": b}) for n, (a, b) in enumerate(ranges)]
+    passages = frame(spark, "passages", [passage("A", "1", action_date=day) for day in days[::7]])
+    assert sorted_rows(passages_of_tasks(passages, tasks), "task_id", "action_date") == [
+        (n, day) for n, (a, b) in enumerate(ranges) for day in days[::7] if a <= day <= b
+    ]
+
+
 def test_the_command_line_runs_tasks_and_reports(spark, odd_dir, out_dir, tmp_path, capsys):
     folders = ["--data", odd_dir, "--out", out_dir]
     assert cli.main(["task", "11", *folders]) == 0
