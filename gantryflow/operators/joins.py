@@ -1,8 +1,12 @@
-"""Cutting a large table down to the keys of interest before it is shuffled."""
+"""Joins that stay cheap when one side has few keys of interest, or one key has many rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.sources.scratch import materialize
+
+ROWS_PER_BLOCK = 500
+
 # This many rows of a few numbers make a broadcast of some tens of megabytes.
 MOST_BROADCAST_ROWS = 2_000_000
 
@@ -20,3 +24,23 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
     passes = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
     return rows.join(F.broadcast(sieve), passes, "semi")
+
+
+def pair_up(probes: DataFrame, targets: DataFrame, key: str, member: str) -> DataFrame:
+    """Join on a numeric ``key`` whose rows may make far more pairs than they take bytes.
+
+    Adaptive execution goes by bytes and would leave such a key to one task. Here the targets of a
+    key are cut into blocks by their ``member`` column, and each block meets the probes by itself.
+    """
+    sizes = targets.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("blocks"))
+    large = materialize(sizes.where(F.col("blocks") > 1))
+    if large.isEmpty():
+        return probes.join(targets, key)
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    every, own = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64(member), blocks)
+    probes, targets = (
+        side.join(large, key, "left").select(*side.columns, block.alias("block"))
+        for side, block in ((probes, every), (targets, own))
+    )
+    return probes.repartition(tasks, key, "block").join(targets, [key, "block"]).drop("block")

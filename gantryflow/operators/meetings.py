@@ -1,10 +1,11 @@
 """Pairs of cars that pass the same stations at nearly the same time.
 
 Pairing everyone who crosses a crowded station within minutes grows with the square of its
-traffic. Three exact reductions avoid that:
+traffic. Large cells are split over many tasks, and four exact reductions save work:
 
 * A car's readings at a station shrink to one *stay* per time cell, with its first and last
   second. Stays are only ever compared with those of the same or an adjacent cell.
+* A car that is seen at fewer than k stations cannot meet anyone at k, and is left out.
 * A pair that must meet at k stations also meets outside any k - 1 of them. Up to k - 1 crowded
   stations therefore propose no pairs; they are only looked up for pairs found elsewhere.
 * A lookup starts from the car with fewer stays, so a plate that is seen everywhere is never
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import ColumnOrName
+from gantryflow.operators.joins import narrowed_to, pair_up
 from gantryflow.sources.scratch import materialize
 
 MEETING_SECONDS = 300
@@ -52,7 +54,7 @@ class Meetings:
         """
         crowded = self.crowded_stations(min_stations - 1)
         is_crowded = F.col("monitor_id").isin(crowded)
-        found = self._propose(self.stays.where(~is_crowded), involving)
+        found = self._propose(self.of_roaming_cars(min_stations).where(~is_crowded), involving)
         pairs = _with_stations(found, min_stations - len(crowded))
         if not crowded:
             return pairs
@@ -62,6 +64,12 @@ class Meetings:
         everywhere = _places_of(candidates).union(confirmed.select(*places.columns))
         return _with_stations(everywhere, min_stations)
 
+    def of_roaming_cars(self, min_stations: int) -> DataFrame:
+        """The stays without those of nearly all cars that are seen at fewer stations."""
+        used = self.stays.groupBy("car").agg(F.size(F.collect_set("monitor_id")).alias("stations"))
+        roaming = materialize(used.where(F.col("stations") >= min_stations).select("car"))
+        return narrowed_to(self.stays, roaming)
+
     def stays_of(self, pairs: DataFrame) -> DataFrame:
         """Every two stays in which one of these ``pairs`` meets.
 
@@ -94,9 +102,9 @@ class Meetings:
             in_order = F.lit(True)
         # Written as a range, the station stays out of the join key, which then sorts by radix.
         same_station = F.expr("monitor_id BETWEEN b_station AND b_station")
+        targets = _side(stays, "b").withColumnRenamed("monitor_id", "b_station")
         return (
-            _side(probes, "a")
-            .join(_side(stays, "b").withColumnRenamed("monitor_id", "b_station"), "spot")
+            pair_up(_side(probes, "a"), targets, "spot", "b")
             .where(in_order & self._close("a", "b") & (F.col("a") != F.col("b")) & same_station)
             .select(
                 F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id"

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.operators.joins import pair_up
 from gantryflow.sources.scratch import materialize
 
 OWNERS_PER_BLOCK = 500
@@ -62,9 +63,9 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     within_reach = F.least(size_a - F.col("skipped_a"), size_b - F.col("skipped_b")) >= needed
     a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
     shared = F.col("shared")
+    smaller, larger = rarest("a", 2 * threshold / (1 + threshold)), rarest("b", threshold)
     return (
-        rarest("a", 2 * threshold / (1 + threshold))
-        .join(rarest("b", threshold), "token")
+        pair_up(smaller, larger, "token", "set_b")
         .where(a_is_smaller & within_reach)
         .select("set_a", "set_b", size_a, size_b)
         .distinct()

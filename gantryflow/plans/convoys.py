@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.operators.graph import connected_components
+from gantryflow.operators.joins import pair_up
 from gantryflow.operators.meetings import MEETING_SECONDS, Meetings
+from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import sightings
 from gantryflow.operators.timelines import previous
 from gantryflow.operators.tracks import arrivals, car_tracks, is_move
@@ -52,13 +54,36 @@ def _keeping_pace(drives: DataFrame, stations: int, headway: int, tolerance: int
 
     def in_cells(*shifts: tuple[int, int]) -> DataFrame:
         cells = (F.xxhash64("stretch", start + later, pace + slower) for later, slower in shifts)
-        return drives.select(F.explode(F.array(*cells)), "id", "times")
+        return drives.select(F.explode(F.array(*cells)), "id", "times", "stretch")
 
-    ahead = in_cells(*product((0, 1), (-1, 0, 1))).toDF("cell", "source", "ahead")
-    behind = in_cells((0, 0)).toDF("cell", "target", "behind")
+    ahead = in_cells(*product((0, 1), (-1, 0, 1))).toDF("cell", "source", "ahead", "stretch")
+    behind = in_cells((0, 0)).toDF("cell", "target", "behind", "same_stretch")
     gaps = [F.col("behind")[n] - F.col("ahead")[n] for n in range(stations)]
     steady = gaps[0].between(0, headway) & (F.greatest(*gaps) - F.least(*gaps) <= tolerance)
-    return ahead.join(behind, "cell").where((F.col("source") != F.col("target")) & steady)
+    pairs = pair_up(ahead, behind, "cell", "target")
+    return pairs.where(F.expr("source != target AND stretch = same_stretch") & steady)
+
+
+def _compact_groups(chains: DataFrame, stations: int, headway: int) -> DataFrame:
+    """Cut each chain at its widest gaps until a ``piece`` passes every station within the headway.
+
+    The gap at which a chain is cut is halved again and again, and each drive takes the first of
+    its pieces that fits. Evenly spaced traffic so falls apart into single cars.
+    """
+    times = F.col("times")
+    limits = [headway >> halvings for halvings in range(headway.bit_length() + 1)]
+    in_order = Window.partitionBy("group_id", "limit").orderBy(times[0])
+    piece = Window.partitionBy("group_id", "limit", "cuts")
+    spreads = (F.max(times[n]).over(piece) - F.min(times[n]).over(piece) for n in range(stations))
+    fitting = (
+        chains.withColumn("limit", F.explode(F.lit(limits)))
+        .withColumn("gap", times[0] - F.lag(times[0]).over(in_order))
+        .withColumn("cuts", F.count_if(F.col("gap") > F.col("limit")).over(in_order))
+        .withColumn("spread", F.greatest(*spreads))
+        .where(F.col("spread") <= headway)
+        .withColumn("piece", F.struct("group_id", "limit", "cuts"))
+    )
+    return top_rows(fitting, ["id"], [F.desc("limit")], 1)
 
 
 def find_moving_convoys(
@@ -72,14 +97,16 @@ def find_moving_convoys(
 
     Cars in ordinary traffic share roads but drift apart. Two cars drive together if they pass the
     same ``min_stations`` stations in a row, at most ``headway`` seconds apart, and that distance
-    varies by at most ``tolerance`` seconds. A convoy is a chain of such cars, and it lasts for as
-    long as its members stay the same; a short lapse, such as one missed reading, does not end it.
+    varies by at most ``tolerance`` seconds. A convoy is a chain of such cars that passes each
+    station within one ``headway``. It lasts for as long as its members stay the same; a short
+    lapse, such as one missed reading, does not end it.
     """
     drives = _drives(passages, min_stations)
     chains = connected_components(_keeping_pace(drives, min_stations, headway, tolerance))
+    long_chains = chains.where(F.col("group_size") >= min_cars).withColumnRenamed("node", "id")
     legs = (
-        drives.join(chains.where(F.col("group_size") >= min_cars), F.col("id") == F.col("node"))
-        .groupBy("group_id")
+        _compact_groups(drives.join(long_chains, "id"), min_stations, headway)
+        .groupBy("piece")
         .agg(
             F.sort_array(F.collect_set("car")).alias("cars"),
             F.min_by(F.arrays_zip("times", "stretch"), F.struct("car", "times")).alias("visits"),

@@ -71,7 +71,7 @@ def test_a_convoy_is_found_among_cars_that_drift_apart(spark):
     chance, stations = random.Random(5), [f"{n:04d}" for n in range(12)]
     rows = [
         passage(car, station, behind + 100 * n + n % 2 * len(car))
-        for car, behind in [("A", 0), ("BB", 200), ("CCC", 450), ("pair1", 9000), ("pair2", 9010)]
+        for car, behind in [("A", 0), ("BB", 200), ("CCC", 290), ("pair1", 9000), ("pair2", 9010)]
         for n, station in enumerate(stations)
         if (car, n) != ("BB", 5)
     ]
@@ -85,5 +85,12 @@ def test_a_convoy_is_found_among_cars_that_drift_apart(spark):
 
     seen_together = ",".join(stations[:5] + stations[6:])
     assert sorted_rows(find_moving_convoys(frame(spark, "passages", rows))) == [
-        ("A,BB,CCC", 3, seen_together, 11, at(0), at(1553))
+        ("A,BB,CCC", 3, seen_together, 11, at(0), at(1393))
     ]
+
+
+def test_steady_traffic_is_no_convoy_but_a_close_group_within_it_is(spark):
+    starts = {f"steady{n}": 240 * n for n in range(150)} | {"X": 24_010, "Y": 24_025}
+    rows = [passage(car, f"{n:04d}", t + 100 * n) for car, t in starts.items() for n in range(5)]
+    convoys = find_moving_convoys(frame(spark, "passages", rows))
+    assert sorted_rows(convoys, "cars", "station_count") == [("X,Y,steady100", 5)]

@@ -68,7 +68,8 @@ def test_histograms_merge_bare_ids_and_empty_texts(spark):
 
 
 @pytest.mark.parametrize("crowded", [[], ["bridge"], ["bridge", "tunnel"]])
-def test_meetings_are_exact_whichever_stations_are_only_looked_up(spark, crowded):
+def test_meetings_are_exact_whichever_stations_are_only_looked_up(spark, monkeypatch, crowded):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 2)
     chance = random.Random(2)
     cars = [f"car{n:02d}" for n in range(30)] + ["taxi"] * 10
     stations = [f"s{n}" for n in range(8)] * 30 + crowded * 300
@@ -158,10 +159,30 @@ def test_similar_sets_are_all_found_also_in_large_equal_groups(spark, monkeypatc
     assert sorted_rows(pairs, "owner_a", "owner_b", "shared") == expected
 
 
-def test_too_many_keys_are_not_broadcast_and_change_no_result(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 2)
-    rows = spark.range(10)
-    assert joins.narrowed_to(rows, spark.range(2)).count() == 2
-    assert joins.narrowed_to(rows, spark.range(3)) is rows
+def test_cars_seen_at_one_station_each_propose_no_pairs(spark):
+    rows = [(f"car{n}", n % 60, f"s{n % 4}") for n in range(8000)]
+    assert Meetings.of(literal_rows(spark, rows, SIGHTINGS)).of_roaming_cars(3).isEmpty()
+
+
+def test_the_pairs_of_one_large_key_are_made_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 10)
+    rows = spark.range(0, 203, 1, 1).select((F.col("id") / 200).cast("long").alias("key"), "id")
+    pairs = joins.pair_up(rows.toDF("key", "a"), rows.toDF("key", "b"), "key", "b")
+    per_task = rows_of(pairs.select(F.spark_partition_id()))
+    assert per_task.total() == 200**2 + 3**2 and len(per_task) > 4
+
+
+def test_communities_converge_on_a_long_chain_of_rising_weights(spark):
+    edges = [(n, n + 1, 1000 + n) for n in range(2000)]
+    groups = graph.communities(literal_rows(spark, edges, "source int, target int, weight bigint"))
+    in_order = [group for _, group in sorted_rows(groups, "node", "group_id")]
+    assert in_order == sorted(in_order) and 10 < len(set(in_order)) < 70
+
+
+def test_a_crowded_sieve_loses_no_row_and_changes_no_result(spark, odd_dir, monkeypatch):
+    rows = spark.range(1000)
+    assert joins.narrowed_to(rows, spark.range(20)).count() == 20
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 1)
+    assert rows_of(joins.narrowed_to(rows, spark.range(20))) > rows_of(spark.range(20))
     for name in ("watchlist_back_search", "watchlist_followers", "vehicle_attribute_search"):
         assert_matches_sql(entry_points()[name](spark, odd_dir), name, odd_dir)
