@@ -17,8 +17,8 @@ from gantryflow.operators.tracks import arrivals, car_tracks, is_move
 from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import PASSAGE_COLUMNS, read_table
 
-# A reading further than this from the expected second is not considered.
-SEARCH_SECONDS = 120
+# Holes and unread readings are joined on cells of this many seconds.
+CELL_SECONDS = 120
 # Typical error of the expected second, as a share of the hole's duration.
 TIMING_ERROR = 0.07
 # The score that stands for "made by a car that left no hole", as at either end of a trip.
@@ -62,15 +62,18 @@ def _candidates(moves: DataFrame, hidden: DataFrame, spots: DataFrame) -> DataFr
     expected = F.col("departure") + duration * F.col("fraction")
     spread = duration * TIMING_ERROR + 1
     best_score = F.col("chance") / (2 * spread)
-    cells = F.sequence(*(F.floor(expected / SEARCH_SECONDS) + shift for shift in (-1, 1)))
-    in_cells = spots.withColumn("cell", F.floor(F.col("second") / SEARCH_SECONDS))
+    # Beyond this distance from the expected second, the score falls below NO_HOLE_SCORE.
+    radius = spread * F.log(best_score / NO_HOLE_SCORE)
+    ends = F.greatest(expected - radius, "departure"), F.least(expected + radius, "arrival")
+    cells = F.sequence(*(F.floor(end / CELL_SECONDS) for end in ends))
+    in_cells = spots.withColumn("cell", F.floor(F.col("second") / CELL_SECONDS))
     error = F.abs(F.col("second") - expected)
     return (
         moves.join(hidden, ["previous_station", "next_station"])
         .where(best_score > NO_HOLE_SCORE)
         .withColumn("cell", F.explode(cells))
         .join(in_cells, ["monitor_id", "cell"])
-        .where(F.expr("second > departure AND second < arrival") & (error <= SEARCH_SECONDS))
+        .where("second > departure AND second < arrival")
         .withColumn("score", best_score * F.exp(-error / spread))
         .where(F.col("score") > NO_HOLE_SCORE)
         .select(*_HOLE, *_SPOT, "previous_station", "next_station", "score")

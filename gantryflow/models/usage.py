@@ -1,5 +1,7 @@
 """What a car is used for, judged by when and how it drives."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -22,6 +24,15 @@ DAY_PARTS = {
     "midday": (10, 11, 12, 13, 14, 15),
 }
 
+MOST_ITERATIONS = 300
+
+log = logging.getLogger(__name__)
+
+
+def _report_unless_converged(method: str, iterations: int) -> None:
+    if iterations >= MOST_ITERATIONS:
+        log.warning("%s had not converged after %d iterations", method, iterations)
+
 
 def hourly_profiles(passages: DataFrame, min_passages: int = 30) -> DataFrame:
     """For each frequent car, the 24 shares of its passages per hour of day, as ``profile``."""
@@ -40,17 +51,19 @@ def hourly_profiles(passages: DataFrame, min_passages: int = 30) -> DataFrame:
 def cluster_profiles(
     profiles: DataFrame, centers_path: str, clusters: int = 5, seed: int = 0
 ) -> DataFrame:
-    """Cluster profiles by k-means, store the centres as a new table, and give the distances."""
+    """Cluster profiles by k-means, replace the stored centres, and give the distances."""
     profiles = materialize(profiles.sortWithinPartitions("car"))
     points = profiles.withColumn("features", array_to_vector("profile"))
     if len(profiles.select("profile").distinct().take(2)) < 2:
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id")
-        assigned = k_means.fit(points).transform(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=MOST_ITERATIONS, predictionCol="cluster_id")
+        model = k_means.fit(points)
+        _report_unless_converged("k-means", model.summary.numIter)
+        assigned = model.transform(points)
     mean = F.array(*(F.avg(F.col("profile")[n]) for n in HOURS))
     centers = assigned.groupBy("cluster_id").agg(F.count("*").alias("cars"), mean.alias("center"))
-    centers.write.parquet(centers_path)
+    centers.write.mode("overwrite").parquet(centers_path)
     stored = profiles.sparkSession.read.schema(centers.schema).parquet(centers_path)
     squares = F.zip_with("profile", "center", lambda own, center: (own - center) * (own - center))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
@@ -107,7 +120,9 @@ def classify_vehicles(passages: DataFrame, vehicles: DataFrame) -> DataFrame:
     indexer = StringIndexer(inputCol="registered_type", outputCol="label").fit(examples)
     assembler = VectorAssembler(inputCols=traits, outputCol="features")
     training = assembler.transform(indexer.transform(examples.join(weights, "registered_type")))
-    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=20).fit(training)
+    regression = LogisticRegression(weightCol="weight", regParam=0.002, tol=1e-4)
+    model = regression.setMaxIter(MOST_ITERATIONS).fit(training)
+    _report_unless_converged("logistic regression", model.summary.totalIterations)
     predicted = F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int"))
     classified = model.transform(assembler.transform(cars))
     return classified.select(*result, predicted.alias("predicted_type"))

@@ -106,10 +106,10 @@ def named_road_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_histogram_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the daily road histograms as a new table, then merge its texts per area."""
+    """Store the daily road histograms, replacing those of an earlier run, and merge them."""
     path = f"{out_dir or new_folder(spark, 'histograms')}/daily_road_histograms"
     daily = daily_road_histograms(read_table(spark, data_dir, "passages"))
-    daily.write.parquet(path)
+    daily.write.mode("overwrite").parquet(path)
     return merge_histograms(spark.read.schema(daily.schema).parquet(path), ["area_id"])
 
 
