@@ -1,5 +1,9 @@
-"""Packed records: texts of the form ``name=value|name=value``, such as tracks and histograms."""
+"""Packed records: texts of the form ``name=value|name=value``, such as tracks and histograms.
 
+The delimiter between entries may be any text; it is never read as a pattern.
+"""
+
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,9 +22,9 @@ def entry(name: ColumnOrName, value: ColumnOrName) -> Column:
     return F.concat(column(name), F.lit("="), column(value).cast("string"))
 
 
-def entries(record: ColumnOrName) -> Column:
+def entries(record: ColumnOrName, delimiter: str = "|") -> Column:
     """The entries of a record, empty and malformed ones included."""
-    return F.split(record, r"\|")
+    return F.split(record, re.escape(delimiter))
 
 
 def name_of(one_entry: Column) -> Column:
@@ -38,26 +42,31 @@ def is_well_formed(one_entry: Column) -> Column:
     return one_entry.rlike(r"^[^=]+=[^=]+\z")
 
 
-def get_field(record: ColumnOrName, name: str) -> Column:
+def get_field(record: ColumnOrName, name: str, delimiter: str = "|") -> Column:
     """The value of the first well-formed entry of that name, or null."""
-    named = F.filter(entries(record), lambda item: (name_of(item) == name) & is_well_formed(item))
+    items = entries(record, delimiter)
+    named = F.filter(items, lambda item: (name_of(item) == name) & is_well_formed(item))
     return value_of(F.get(named, 0))
 
 
-def set_field(record: ColumnOrName, name: str, value: str) -> Column:
-    """Overwrite the first entry of that name, well-formed or not, and keep all other text."""
+def set_field(record: ColumnOrName, name: str, value: str, delimiter: str = "|") -> Column:
+    """Overwrite the first entry of that name, well-formed or not, and keep all other entries.
+
+    They are written back with ``|`` between them, whatever the delimiter was.
+    """
+    items = entries(record, delimiter)
 
     def overwrite(position: Column) -> Column:
         return F.transform(
-            entries(record),
+            items,
             lambda item, index: F.when(index + 1 == position, f"{name}={value}").otherwise(item),
         )
 
-    first = F.array_position(F.transform(entries(record), name_of), name)
+    first = F.array_position(F.transform(items, name_of), name)
     return F.array_join(_evaluated_once(first, overwrite), "|")
 
 
-def to_map(record: ColumnOrName) -> Column:
+def to_map(record: ColumnOrName, delimiter: str = "|") -> Column:
     """The well-formed entries as a map; of several entries with one name the last wins."""
 
     def numbered(item: Column, index: Column) -> Column:
@@ -68,7 +77,8 @@ def to_map(record: ColumnOrName) -> Column:
             items, lambda item, index: ~item["key"].eqNullSafe(F.get(items, index + 1)["key"])
         )
 
-    by_name = F.sort_array(F.transform(F.filter(entries(record), is_well_formed), numbered))
+    well_formed = F.filter(entries(record, delimiter), is_well_formed)
+    by_name = F.sort_array(F.transform(well_formed, numbered))
     winners = _evaluated_once(by_name, last_of_each_name)
     return F.map_from_entries(F.transform(winners, lambda won: F.struct(won["key"], won["value"])))
 

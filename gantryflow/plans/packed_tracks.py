@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, packed
+from gantryflow.functions.sql_helpers import register_packed_helpers
 from gantryflow.operators.readings import with_parsed
 from gantryflow.sources.tables import read_table
 
@@ -65,3 +66,33 @@ def packed_track_edit(
 ) -> DataFrame:
     """The archive with the time of each track's first visit to one station withheld."""
     return overwrite_field(read_table(spark, data_dir, "track_archive"), station, value)
+
+
+# Stations are counted first, so a car's list is no longer than the number of stations.
+CAR_HISTOGRAMS_SQL = r"""
+WITH counts AS (
+    SELECT car, monitor_id, count(*) AS n
+    FROM {passages}
+    WHERE car != '' AND monitor_id RLIKE r'^[0-9]+\z'
+    GROUP BY car, monitor_id
+), cars AS (
+    SELECT car, collect_list(struct(monitor_id AS station, n)) AS counts FROM counts GROUP BY car
+), records AS (
+    SELECT car, delimiter, station_histogram(counts, delimiter) AS record
+    FROM cars LATERAL VIEW explode(array('|', ';')) AS delimiter
+), unpacked AS (
+    SELECT *, unpack_record(record, delimiter) AS fields FROM records
+)
+SELECT car, delimiter, record,
+       packed_field(record, delimiter, '0000') AS field_value,
+       set_packed_field(record, delimiter, '0000', '0') AS edited,
+       bigint(size(fields)) AS field_count,
+       aggregate(map_values(fields), 0L, (so_far, n) -> so_far + bigint(n)) AS value_sum
+FROM unpacked
+"""
+
+
+def packed_sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each car's station histogram, made, read, edited and unpacked in SQL text."""
+    register_packed_helpers(spark)
+    return spark.sql(CAR_HISTOGRAMS_SQL, passages=read_table(spark, data_dir, "passages"))

@@ -2,10 +2,11 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, packed, values
-from gantryflow.functions.sql_helpers import register_key_helpers
+from gantryflow.functions.sql_helpers import register_key_helpers, register_packed_helpers
 from gantryflow.plans.roads import road_key_functions
 from gantryflow.sources.frames import literal_rows
 from tests.support import rows_of, run_sql
@@ -137,3 +138,18 @@ def test_prefixes_are_even_and_come_off_again(spark, sample_dir):
     busiest = table[table.road_key == table.road_key.mode()[0]]
     shares = busiest.prefixed_key.str[0].value_counts(normalize=True)
     assert len(shares) == 10 and shares.between(0.05, 0.15).all()
+
+
+@pytest.mark.parametrize("delimiter", ["|", ".*", "\\E"])
+def test_packed_helpers_take_any_delimiter_in_python_and_in_sql(spark, delimiter):
+    register_packed_helpers(spark)
+    record = F.lit(delimiter.join(["ab=1", "a", "a=2", "", "a=3"]))
+    row = spark.range(1).select(record.alias("r"), F.lit(delimiter).alias("d"))
+    expected = ("2", "ab=1|a=0|a=2||a=3", {"ab": "1", "a": "3"})
+    in_sql = ("packed_field(r, d, 'a')", "set_packed_field(r, d, 'a', '0')", "unpack_record(r, d)")
+    assert row.selectExpr(*in_sql).first() == expected
+    assert expected == row.select(
+        packed.get_field("r", "a", delimiter),
+        packed.set_field("r", "a", "0", delimiter),
+        packed.to_map("r", delimiter),
+    ).first()
