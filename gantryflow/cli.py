@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.catalog import entry_points
 from gantryflow.jobs.database_export import export_task_results
+from gantryflow.jobs.publishing import (
+    PublishError,
+    prepare_tables,
+    publish_results,
+    result_destination,
+)
 from gantryflow.jobs.runner import run_open_tasks, run_task
 from gantryflow.session import build_session
 from gantryflow.sources.database import Database
 from gantryflow.sources.tables import MissingColumnError
 from gantryflow.sources.tasks import TaskError
+from gantryflow.streaming.listings import follow_watchlist_file
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,7 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     one_task = command("task", "run one task request")
     one_task.add_argument("task_id", type=int)
     one_task.add_argument("--export", action="store_true", help="copy its rows to the database")
-    command("tasks", "run all open task requests, resuming an earlier run in --out")
+    all_tasks = command("tasks", "run all open task requests, resuming an earlier run in --out")
+    all_tasks.add_argument("--export", action="store_true", help="publish them to the result tables")
+    command("listings", "follow the watch-list file and keep the history of its listings")
     by_name = command("run", "run a report, job, model or live job by name", needs_out=False)
     by_name.add_argument("name", choices=entry_points(), metavar="name")
     return parser
@@ -41,7 +50,14 @@ def _parser() -> argparse.ArgumentParser:
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Carry out a parsed command and return its result."""
     if arguments.command == "tasks":
-        return run_open_tasks(spark, arguments.data, arguments.out)
+        ledger = run_open_tasks(spark, arguments.data, arguments.out)
+        if arguments.export:
+            destination = result_destination(spark, arguments.out)
+            prepare_tables(destination)
+            publish_results(destination, arguments.out, ledger)
+        return ledger
+    if arguments.command == "listings":
+        return follow_watchlist_file(spark, arguments.data, arguments.out)
     if arguments.command == "task":
         result = run_task(spark, arguments.data, arguments.out, arguments.task_id)
         if arguments.export:
@@ -62,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     conf = dict(pair.split("=", 1) for pair in arguments.conf)
     try:
         result = execute(build_session(f"gantryflow {arguments.command}", conf), arguments)
-    except (TaskError, MissingColumnError) as error:
+    except (TaskError, MissingColumnError, PublishError, FileNotFoundError) as error:
         print(f"gantryflow: {error}", file=sys.stderr)
         return 1
     if arguments.save:

@@ -18,7 +18,7 @@ _TYPED_SCHEMA = (
 _QUARANTINE_SCHEMA = f"{SCHEMAS['passages']}, status string, filed_under string"
 
 
-def _folder_name(action_date: Column) -> Column:
+def folder_name(action_date: Column) -> Column:
     """The date as written. Null, empty and garbled dates get names of their own that fit a path."""
     return (
         F.when(action_date.rlike(r"^[\d-]{1,32}\z"), action_date)
@@ -40,11 +40,11 @@ class PassageStore:
 
     def load(self, passages: DataFrame) -> None:
         """Replace the dates that occur in these passages, in both tables; other dates stay."""
-        filed = passages.withColumn("filed_under", _folder_name(F.col("action_date")))
+        filed = passages.withColumn("filed_under", folder_name(F.col("action_date")))
         dates = self.typed.partitions_of(
             passages.select("action_date")
             .distinct()
-            .select(_folder_name(F.col("action_date")).alias("filed_under"))
+            .select(folder_name(F.col("action_date")).alias("filed_under"))
         )
         checked = with_parsed(with_second(filed), "kmh", parse_int("speed")).withColumn(
             "status", reading_status(F.col("second"), F.col("kmh"))

@@ -1,19 +1,15 @@
 """The relational database in which areas are kept and users read their reports."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gantryflow.session import SETTINGS_PREFIX, setting
 from gantryflow.sources.frames import cached
 
-# Written tables carry this column, so that several tasks can read them back side by side.
-SHARD = "shard"
-SHARDS = 64
 WRITE_ATTEMPTS = 3
 
 
@@ -53,55 +49,74 @@ class Database:
             with closing(about.getTables(catalog, connection.getSchema(), name, None)) as found:
                 return found.next()
 
-    def read(self, table: str) -> DataFrame:
-        """A table's rows, over several connections if it has a shard column."""
-        reader = self.spark.read.format("jdbc").options(dbtable=table, **self._options())
-        rows = reader.load()
-        if SHARD not in rows.columns:
-            return rows
-        in_parts = reader.options(partitionColumn=SHARD, lowerBound=0, upperBound=SHARDS)
-        return in_parts.load().drop(SHARD)
+    def create(self, table: str, empty: DataFrame) -> None:
+        """Make a table with these columns."""
+        self._write(table, empty, "errorifexists")
+
+    def read(self, table: str, split_by: str | None = None) -> DataFrame:
+        """A table's rows, over several connections if an integer column is named to split by."""
+        if split_by is None:
+            return self.spark.read.format("jdbc").options(dbtable=table, **self._options()).load()
+        rest = f"MOD(ABS(COALESCE({self._names(table)[split_by]}, 0)), {self.connections})"
+        parts = [f"{rest} = {part}" for part in range(self.connections)]
+        return self.spark.read.jdbc(self.url, table, predicates=parts, properties=self._options())
 
-    def replace(self, table: str, rows: DataFrame, task_id: int | None = None) -> None:
-        """Make ``rows`` the content of the table, or of one task's part of it.
+    def replace(self, table: str, rows: DataFrame, task_ids: Sequence[int] | None = None) -> None:
+        """Make ``rows`` the content of the table, or of some tasks' part of it.
 
         The executors fill a staging table, and one transaction then swaps the rows, so readers
-        never see half a report. The table is created if need be.
+        never see half a report. A table that exists keeps its columns, which are matched by name.
         """
-        scope = "" if task_id is None else f" WHERE {self._quoted('task_id')} = {task_id:d}"
-        sharded = rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns), F.lit(SHARDS)))
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
         if not self.has_table(table):
-            self._write(table, sharded.limit(0), "errorifexists")
-        self._write(staging, sharded.limit(0), "errorifexists")
+            self.create(table, rows.limit(0))
+        target = self._names(table)
+        if lacking := [name for name in rows.columns if name not in target]:
+            raise ValueError(f"table {table} lacks the columns {', '.join(lacking)}")
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        self.create(staging, rows.limit(0))
         try:
-            self._fill(staging, sharded)
+            self._fill(staging, rows)
+            into, staged = (", ".join(map(n.get, rows.columns)) for n in (target, self._names(staging)))
             self._transact(
-                f"DELETE FROM {table}{scope}", f"INSERT INTO {table} SELECT * FROM {staging}"
+                f"DELETE FROM {table} {self._only(table, task_ids)}",
+                f"INSERT INTO {table} ({into}) SELECT {staged} FROM {staging}",
             )
         finally:
             self._transact(f"DROP TABLE {staging}")
 
+    def count_by_task(self, table: str, task_ids: Sequence[int]) -> dict[int, int]:
+        """How many rows the table has of each of these tasks, if any."""
+        task, only = self._names(table)["task_id"], self._only(table, task_ids)
+        return dict(self._numbers(f"SELECT {task}, COUNT(*) FROM {table} {only} GROUP BY {task}"))
+
     def _fill(self, staging: str, rows: DataFrame) -> None:
         """Write until the count is right: a task retried after its commit inserts rows twice."""
         with cached(rows):
             expected = rows.count()
             for attempt in range(WRITE_ATTEMPTS):
                 self._write(staging, rows, "overwrite" if attempt else "append")
-                if self._count(staging) == expected:
+                if self._numbers(f"SELECT COUNT(*) FROM {staging}") == [(expected,)]:
                     return
         raise RuntimeError(f"{staging} does not hold the {expected} rows that were written to it")
 
-    def _quoted(self, column: str) -> str:
+    def _names(self, table: str) -> dict[str, str]:
+        """How to write each of a table's columns in a statement, by its name in lower case."""
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-        return f"{quote}{column}{quote}"
+        return {name.lower(): f"{quote}{name}{quote}" for name in self.read(table).columns}
+
+    def _only(self, table: str, task_ids: Sequence[int] | None) -> str:
+        if task_ids is None:
+            return ""
+        return f"WHERE {self._names(table)['task_id']} IN ({', '.join(f'{n:d}' for n in task_ids)})"
 
-    def _count(self, table: str) -> int:
+    def _numbers(self, query: str) -> list[tuple[int, ...]]:
         with self._connection() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-            result.next()
-            return result.getLong(1)
+            result, rows = statement.executeQuery(query), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(map(result.getLong, columns)))
+            return rows
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").options(dbtable=table, **self._options()).mode(mode).save()
