@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
-from gantryflow.llm.arrays import all_characters, chunks, code_points, coded_words, owners
+from gantryflow.llm.arrays import (
+    all_characters,
+    chunks,
+    code_points,
+    coded_words,
+    owners,
+    run_starts,
+)
 from gantryflow.llm.texts import by_id, texts_of
 
 CHARACTER_KINDS = ("symbol", "lower", "upper", "digit", "blank", "line_break", "stop", "shout")
@@ -23,6 +30,7 @@ FEATURES = (
     "long_word_share",
     "distinct_word_share",
     "top_word_share",
+    "stutter_share",
     "distinct_pair_share",
     "distinct_line_share",
 )
@@ -83,6 +91,7 @@ def _measure(texts: pa.Array, kinds: np.ndarray) -> dict[str, np.ndarray]:
         "long_word_share": per_word(sizes > 20),
         "distinct_word_share": distinct_words,
         "top_word_share": top_word,
+        "stutter_share": per_word(~run_starts(text_of, words)),
         "distinct_pair_share": _variety(text_of[1:][follows], pairs.indices.to_numpy(), count)[0],
         "distinct_line_share": _variety(owners(line_counts), line_codes, count)[0],
     }
