@@ -22,7 +22,6 @@ class Boosting:
     rounds: int = 50
     learning_rate: float = 0.05
     regularisation: float = 1.0
-    min_gain: float = 1.0
 
 
 @dataclass(frozen=True)
@@ -79,7 +78,7 @@ def _worth(sums: np.ndarray, plan: Boosting) -> np.ndarray:
 def _tree(sums: np.ndarray, plan: Boosting, depth: int = 2) -> np.ndarray:
     """The Newton step of each cell under the best tree of this depth over a histogram."""
     axes, whole = range(1, sums.ndim), sums.reshape(2, -1).sum(1)
-    gain, axis, cut = plan.min_gain + _worth(whole, plan), 0, 0
+    gain, axis, cut = _worth(whole, plan), 0, 0
     for along in axes if depth else ():
         below = sums.sum(tuple(other for other in axes if other != along)).cumsum(1)[:, :-1]
         gains = _worth(below, plan) + _worth(whole[:, None] - below, plan)
