@@ -46,7 +46,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
         return False
     merges = (pair.split() if isinstance(pair, str) else pair for pair in model["merges"])
     merged = [model["vocab"]["".join(pair)] for pair in merges]
-    fussy = [t for t in definition["added_tokens"] if t["single_word"] or t["lstrip"] or t["rstrip"]]
+    flags = ("single_word", "lstrip", "rstrip")
+    fussy = any(token[flag] for token in definition["added_tokens"] for flag in flags)
     splits_plainly = splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     return splits_plainly and not fussy and merged == sorted(merged)
 

@@ -15,8 +15,10 @@ No task ever holds all occurrences of a repeat, and no pairs of occurrences are
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, PandasCogroupedOps, Window
@@ -203,11 +205,15 @@ def _occurrences(block: _Block, mail: pa.Table) -> Iterator[dict[str, np.ndarray
             yield found | {"start": places["start"][place] + found["offset"], "text": texts[place]}
 
 
+def _bytes_of(docs: DataFrame) -> DataFrame:
+    return by_id(docs, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+
+
 def _with_repeats(docs: DataFrame, min_bytes: int, layout: Layout, fact: str) -> PandasCogroupedOps:
     """The rows of each block together with the parcels that tell its repeats."""
     if not 8 <= min_bytes <= 4096:
         raise ValueError("min_bytes must lie between 8 and 4096")
-    texts = by_id(docs, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = _bytes_of(docs)
     count = portions(texts, layout.block_bytes)
     search = _Search(min_bytes, -(-count // layout.blocks_per_shard), layout.crowded_above, fact)
     # The three visits to the blocks read the same shuffle files.
@@ -273,40 +279,66 @@ def _list_occurrences(rows: pa.Table, mail: pa.Table) -> pa.Table:
     return pa.table(list(np.hstack(parts)), ["repeat_id", "length", "doc_id", "start"])
 
 
+def _joined_pieces(work: Workspace, found: DataFrame) -> DataFrame:
+    """Join the overlapping repeats that lie in the same documents at the same distances."""
+    start, first = F.col("first.start"), F.min(F.struct("doc_id", "start")).alias("first")
+    pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - start)).alias("pattern")
+    along = Window.partitionBy("first.doc_id", "pattern").orderBy(start, "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    passages = (
+        found.join(work.store(found.groupBy("repeat_id").agg(first)), "repeat_id")
+        .groupBy("repeat_id", "first", (start + F.col("length")).alias("end"))
+        .agg(pattern, F.count("*").alias("n_occurrences"))
+        .where(F.col("n_occurrences") > 1)
+        .withColumn("begins", F.coalesce(start > reached, F.lit(True)))
+        .withColumn("passage", F.count_if("begins").over(along))
+        .groupBy(F.col("first.doc_id").alias("first_doc_id"), "pattern", "passage")
+        .agg(
+            F.min(start).alias("first_start"),
+            (F.max("end") - F.min(start)).alias("length"),
+            F.max("n_occurrences").alias("n_occurrences"),
+            F.min_by("repeat_id", start).alias("repeat_id"),
+        )
+        .drop("pattern", "passage")
+    )
+    return work.store(work.store(passages).join(found.drop("length"), "repeat_id"))
+
+
+def _shared_bytes(least: pd.Series, greatest: pd.Series) -> pd.Series:
+    return least.combine(greatest, lambda *digits: len(commonprefix(digits)) // 2)
+
+
+def _extended(work: Workspace, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Extend each repeat to either side for as long as all its occurrences agree.
+
+    All texts of a group begin as its least and its greatest do, so only those two are compared.
+    """
+    start, length = F.col("start"), F.col("length")
+    sides = {
+        "before": F.reverse(F.hex(F.substring("text", 1, start))),
+        "after": F.hex(F.substr("text", start + length + 1)),
+    }
+    shared = F.pandas_udf(_shared_bytes, "long")
+    reach = (shared(F.min(side), F.max(side)).alias(name) for name, side in sides.items())
+    further = work.store(found.join(texts, "doc_id").groupBy("repeat_id").agg(*reach))
+    moved = {name: F.col(name) - F.col("before") for name in ("first_start", "start")}
+    return (
+        found.join(further, "repeat_id")
+        .withColumns(moved | {"length": F.col("before") + length + F.col("after")})
+        .drop("repeat_id", *sides)
+    )
+
+
 def repeat_groups(docs: DataFrame, min_bytes: int = 50, layout: Layout = Layout()) -> DataFrame:
-    """Every occurrence (``doc_id``, ``start``) of the repeats of ``min_bytes`` or more.
+    """Every occurrence (``doc_id``, ``start``) of the maximal repeats of ``min_bytes`` or more.
 
     A repeat is named by ``first_doc_id``, ``first_start`` and ``length``, and comes with its
-    ``n_occurrences``, also those within one document. The shards see a long repeat as overlapping
-    pieces; those with the same occurrences are joined here. So a passage comes back whole, except
-    that it is interrupted where further places share a part of it, which is a repeat of its own.
+    ``n_occurrences``, also those within one document. The shards see a long repeat in pieces,
+    which are joined and extended here. The groups cover every repeated byte; the only maximal
+    repeats not listed are those whose every piece also occurs in further places.
     """
     schema = "repeat_id long, length long, doc_id long, start long"
     told = _with_repeats(docs, min_bytes, layout, "repeat_id")
-    place, start = F.struct("doc_id", "start"), F.col("first.start")
     with Workspace() as work:
         found = work.store(told.applyInArrow(_list_occurrences, schema).distinct())
-        firsts = work.store(found.groupBy("repeat_id").agg(F.min(place).alias("first")))
-        # Pieces of one passage lie in the same documents at the same distances from each other.
-        pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - start)).alias("pattern")
-        pieces = (
-            found.join(firsts, "repeat_id")
-            .groupBy("repeat_id", "first", (start + F.col("length")).alias("end"))
-            .agg(pattern, F.count("*").alias("n_occurrences"))
-            .where(F.col("n_occurrences") > 1)
-        )
-        along = Window.partitionBy("first.doc_id", "pattern").orderBy(start, "end")
-        reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-        passages = (
-            pieces.withColumn("begins", F.coalesce(start > reached, F.lit(True)))
-            .withColumn("passage", F.count_if("begins").over(along))
-            .groupBy(F.col("first.doc_id").alias("first_doc_id"), "pattern", "passage")
-            .agg(
-                F.min(start).alias("first_start"),
-                (F.max("end") - F.min(start)).alias("length"),
-                F.max("n_occurrences").alias("n_occurrences"),
-                F.min_by("repeat_id", start).alias("repeat_id"),
-            )
-        )
-        whole = work.store(passages).join(found.drop("length"), "repeat_id")
-        return work.result(whole.drop("repeat_id", "pattern", "passage"))
+        return work.result(_extended(work, _joined_pieces(work, found), _bytes_of(docs)).distinct())

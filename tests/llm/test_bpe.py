@@ -32,7 +32,7 @@ def library() -> Tokenizer:
 @given(st.integers(), st.integers(1, 400))
 def test_any_cuts_join_to_the_encoding_of_the_whole(codec, library, seed, leaf):
     chance = random.Random(seed)
-    text = "".join(piece * chance.choice([1, 1, 1, 2, 99]) for piece in chance.choices(FRAGMENTS, k=60))
+    text = "".join(chance.choice(FRAGMENTS) * chance.choice([1, 1, 1, 2, 99]) for _ in range(60))
     leaves = [codec.encode(text[at : at + leaf]) for at in range(0, len(text), leaf)]
     assert codec.concatenate(leaves).tolist() == library.encode(text).ids
 

@@ -96,12 +96,13 @@ def test_the_sample_corpus(spark, sample_dir):
     whole = counts.total()
     for doc_id, text in rows:
         own = [counts[token] for token in tokens_of(text)[1:]]
+        add_one = sum(log10((n + 1) / (whole + len(counts) + 1)) for n in own)
         assert found[doc_id] == {
             "doc_id": doc_id,
             "held_out": fold(doc_id, 7) == 2,
             "n_tokens": len(own),
             "n_known": np.count_nonzero(own),
             "train_tokens": whole,
-            "base_score": pytest.approx(sum(log10((n + 1) / (whole + len(counts) + 1)) for n in own)),
+            "base_score": pytest.approx(add_one),
             "score": pytest.approx(plain.score(text)),
         }

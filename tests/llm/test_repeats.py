@@ -24,7 +24,7 @@ def removed_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for start in range(len(data) - width + 1):
             if first_seen.setdefault(data[start : start + width], doc_id) < doc_id:
                 gone.update(range(start, start + width))
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__contains__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(data)), gone.__contains__) if cut]
         kept = bytes(byte for at, byte in enumerate(data) if at not in gone)
         results.append((doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept))
     return results
@@ -60,7 +60,7 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, la
     rows = [(n, prose(n, n % 9) + edited(passage, n)[n % 7 : 40 + 5 * n]) for n in range(70)]
     rows += [(n, "".join(chance.choices("a\0", [30, 1], k=n))) for n in range(100, 130)]
     exact = prose("exact", 30)
-    rows += [(200, exact), (201, exact[:49]), (202, exact[:50]), (203, exact[:30]), (204, exact[30:60])]
+    rows += enumerate([exact, exact[:49], exact[:50], exact[:30], exact[30:60]], 200)
     rows += [(205, prose("own", 20) * 3), *ODD_ROWS]
     found = remove_repeats(documents(spark, rows), width, layout).collect()
     assert sorted(found) == removed_by_brute_force(rows, width)
@@ -69,10 +69,11 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, la
 def test_groups_hold_whole_passages_with_all_their_occurrences(spark):
     passage, chorus = prose("passage", 200), prose("chorus", 15)
     rows = [(n, f"{'#' * n}{n}{passage}{n}") for n in range(3)] + [(5, f"{chorus}+{chorus}")] * 2
-    found = repeat_groups(documents(spark, rows), layout=Layout(1000, 1))
+    found = repeat_groups(documents(spark, [*rows, (4, passage[400:600])]), layout=Layout(1000, 1))
     columns = ("first_doc_id", "first_start", "length", "n_occurrences", "doc_id", "start")
     assert sorted_rows(found, *columns) == [
         *((0, 1, len(passage), 3, n, n + 1) for n in range(3)),
+        *((0, 401, 200, 4, n, start) for n, start in [(0, 401), (1, 402), (2, 403), (4, 0)]),
         *((5, 0, len(chorus), 2, 5, start) for start in (0, len(chorus) + 1)),
     ]
 
