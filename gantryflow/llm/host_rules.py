@@ -5,14 +5,13 @@ through. Small hosts have noisy rates, so every rate is shrunk towards the corpu
 prior that is estimated from the hosts themselves.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions.values import null_if_empty
-from gantryflow.llm.texts import split_words, texts_of
+from gantryflow.llm.texts import given, split_words, texts_of
 from gantryflow.sources.scratch import materialize
 
 WINDOW_WORDS = 5
@@ -42,11 +41,6 @@ class Rules:
         }
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row, however often lambdas within ``use`` refer to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _covered_by_repeats(windows: Column) -> Column:
     numbered = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
 
@@ -62,8 +56,8 @@ def _covered_by_repeats(windows: Column) -> Column:
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(WINDOW_WORDS)))
 
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    starts = _given(F.sort_array(numbered), repeated_starts)
-    return F.when(all_differ, 0).otherwise(_given(starts, covered))
+    starts = given(F.sort_array(numbered), repeated_starts)
+    return F.when(all_differ, 0).otherwise(given(starts, covered))
 
 
 def _repeat_words(words: Column) -> Column:
@@ -71,7 +65,7 @@ def _repeat_words(words: Column) -> Column:
         return F.concat_ws(" ", *(words[at + n] for n in range(WINDOW_WORDS)))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window)
-    return F.when(F.size(words) > WINDOW_WORDS, _given(windows, _covered_by_repeats)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, given(windows, _covered_by_repeats)).otherwise(0)
 
 
 def host_of(source: Column) -> Column:

@@ -1,6 +1,7 @@
 """Reading corpus tables, and the column expressions that the operators share."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def split_words(text: ColumnOrName, separators: str = WHITESPACE) -> Column:
     return F.array_remove(F.split(text, separators), "")
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once per row, however often lambdas within ``use`` refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def portions(texts: DataFrame, bytes_each: int) -> int:
     """Into how many portions of this size the ``text`` column divides; at least one."""
     return max(1, math.ceil(texts.agg(total(F.octet_length("text"))).first()[0] / bytes_each))
