@@ -8,7 +8,7 @@ from gantryflow.functions.values import TOP_PLAUSIBLE_KMH
 from gantryflow.operators.readings import feed_records, timed, with_speed
 from gantryflow.plans.health import CAMERA
 from gantryflow.sources.scratch import materialize
-from gantryflow.sources.tables import read_table
+from gantryflow.sources.tables import read_table, read_tables
 from gantryflow.streaming.timing import delay_micros, too_early, too_late
 
 
@@ -59,6 +59,50 @@ def measure_speed_bias(passages: DataFrame, min_readings: int = 30) -> DataFrame
     )
 
 
+def _log_speeds(passages: DataFrame, side: str) -> DataFrame:
+    """The number, mean and scatter of log speeds per camera, hour of day and kind of day."""
+    moment = clock.hour_of_day("second").alias("hour"), clock.is_weekend("second").alias("weekend")
+    value = F.log("speed")
+    summary = F.struct(
+        F.count("*").alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
+    )
+    readings = with_speed(timed(passages, *CAMERA))
+    plausible = readings.where(F.col("speed").between(1, TOP_PLAUSIBLE_KMH))
+    return plausible.groupBy(*CAMERA, *moment).agg(summary.alias(side))
+
+
+def measure_speed_drift(
+    trusted: DataFrame, audited: DataFrame, tolerance: float = 0.05, min_readings: int = 30
+) -> DataFrame:
+    """By what ``factor`` each camera's speeds have changed since a period that is trusted.
+
+    Like hours of weekdays and of weekends are compared. A camera is ``miscalibrated`` if its factor
+    is off by more than the tolerance plus three standard errors.
+    """
+    old, new = F.col("old"), F.col("new")
+    weight = old["n"] * new["n"] / (old["n"] + new["n"])
+    shift = F.sum(weight * (new["mean"] - old["mean"])) / F.sum(weight)
+    scatter = F.sum(old["n"] * old["variance"] + new["n"] * new["variance"])
+    error = F.sqrt(F.try_divide(scatter, F.sum(old["n"] + new["n"] - 2)) / F.sum(weight))
+    return (
+        _log_speeds(trusted, "old")
+        .join(_log_speeds(audited, "new"), [*CAMERA, "hour", "weekend"])
+        .groupBy(*CAMERA)
+        .agg(
+            F.sum(new["n"]).alias("readings"),
+            F.exp(shift).alias("factor"),
+            error.alias("standard_error"),
+            (F.abs(shift) > tolerance + 3 * error).eqNullSafe(True).alias("miscalibrated"),
+        )
+        .where(F.col("readings") >= min_readings)
+    )
+
+
+def camera_speed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every camera's speeds in the audit week against its own in the stored passages."""
+    return measure_speed_drift(*read_tables(spark, data_dir, "passages", "audit_passages"))
+
+
 def camera_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delays of every camera in the stored feed."""
     return measure_punctuality(read_table(spark, data_dir, "passage_feed"))

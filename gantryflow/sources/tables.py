@@ -20,6 +20,7 @@ PASSAGE_COLUMNS = (
 
 SCHEMAS = {
     "passages": ", ".join(f"{name} string" for name in PASSAGE_COLUMNS),
+    "audit_passages": ", ".join(f"{name} string" for name in PASSAGE_COLUMNS),
     "passage_feed": "message_id bigint, topic string, received_at timestamp_ntz, payload string",
     "camera_registry": "monitor_id string, camera_id string",
     "vehicles": "car string, plate_color string, vehicle_type string, body_color string, "

@@ -28,6 +28,19 @@ def test_a_biased_camera_stands_out_and_a_rush_hour_camera_does_not(answer):
     ]
 
 
+def test_a_camera_that_drifted_by_a_fifth_is_miscalibrated(answer):
+    def week(**factors: float) -> list[tuple]:
+        speeds = [(camera, round(kmh * by)) for camera, by in factors.items() for kmh in (50, 60)]
+        return [passage("A", "1", camera_id=camera, speed=str(kmh)) for camera, kmh in speeds] * 20
+
+    trusted, audited = week(drifted=1, steady=1), week(drifted=1.2, steady=1)
+    found = answer("camera_speed_drift", passages=trusted, audit_passages=audited)
+    assert [(camera, factor, is_off) for _, camera, _, factor, _, is_off in found] == [
+        ("drifted", 1.2, True),
+        ("steady", 1.0, False),
+    ]
+
+
 def test_a_wrong_clock_differs_from_a_slow_link(answer):
     delays = [("ahead", -61), ("ahead", -60), ("slow", 0), ("slow", 600), ("slow", 601)]
     feed = [
