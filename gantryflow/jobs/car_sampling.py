@@ -3,25 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gantryflow.jobs.task_job import TaskJob, TaskRun
+from gantryflow.operators.ranking import top_rows
 from gantryflow.plans.sampling import draw_cars, passages_of_draws, tracks_of_draws
-from gantryflow.session import run_together, setting
+from gantryflow.session import setting
 from gantryflow.sources.tasks import number_of_task
 
+_DRAW = ("date_hour", "draw_no")
+
 
 def store_sample(run: TaskRun) -> DataFrame:
     """Store sampled_cars, sampled_passages and sampled_tracks.
 
-    The two later tables are derived from the stored draws, so all three show the same cars.
+    Each table is derived from the stored one before it, so all three show the same cars.
     """
     passages = run.passages()
     seed = int(setting(run.spark, "sampleSeed", "0"))
     sample_size = number_of_task(run.tasks, "extractNum")
     draws = run.store("sampled_cars", draw_cars(passages, sample_size, ["task_id"], seed))
-    run_together(
-        run.spark,
-        lambda: run.store("sampled_passages", passages_of_draws(passages, draws, ["task_id"])),
-        lambda: run.store("sampled_tracks", tracks_of_draws(passages, draws, ["task_id"])),
-    )
+    details = run.store("sampled_passages", passages_of_draws(passages, draws, ["task_id"]))
+    first_draws = top_rows(draws, ["task_id", "car"], _DRAW, 1)
+    once = details.join(first_draws, ["task_id", *_DRAW], "semi").drop(*_DRAW)
+    run.store("sampled_tracks", tracks_of_draws(once, draws, ["task_id"]))
     return draws
 
 

@@ -40,7 +40,9 @@ def pair_up(probes: DataFrame, targets: DataFrame, key: str, member: str) -> Dat
     blocks = F.coalesce("blocks", F.lit(1))
     every, own = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.xxhash64(member), blocks)
     probes, targets = (
-        side.join(large, key, "left").select(*side.columns, block.alias("block"))
+        side.join(large, key, "left")
+        .select(*side.columns, block.alias("block"))
+        .repartition(tasks, key, "block")
         for side, block in ((probes, every), (targets, own))
     )
-    return probes.repartition(tasks, key, "block").join(targets, [key, "block"]).drop("block")
+    return probes.join(targets, [key, "block"]).drop("block")
