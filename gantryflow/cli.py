@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     one_task.add_argument("task_id", type=int)
     one_task.add_argument("--export", action="store_true", help="copy its rows to the database")
     all_tasks = command("tasks", "run all open task requests, resuming an earlier run in --out")
-    all_tasks.add_argument("--export", action="store_true", help="publish them to the result tables")
+    all_tasks.add_argument("--export", action="store_true", help="fill the result tables too")
     command("listings", "follow the watch-list file and keep the history of its listings")
     by_name = command("run", "run a report, job, model or live job by name", needs_out=False)
     by_name.add_argument("name", choices=entry_points(), metavar="name")

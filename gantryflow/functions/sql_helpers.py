@@ -33,8 +33,8 @@ _PACKED_HELPERS = (
     """set_packed_field(record STRING, delimiter STRING, name STRING, value STRING) RETURNS STRING
        COMMENT 'Overwrites the first entry of that name; entries come back separated by |.'
        RETURN transform(
-           array(array_position(
-               transform(packed_entries(record, delimiter), e -> substring_index(e, '=', 1)), name)),
+           array(array_position(transform(packed_entries(record, delimiter),
+               e -> substring_index(e, '=', 1)), name)),
            found -> array_join(transform(packed_entries(record, delimiter),
                (e, i) -> if(i + 1 = found, name || '=' || value, e)), '|'))[0]""",
     r"""unpack_record(record STRING, delimiter STRING) RETURNS MAP<STRING, STRING>
@@ -42,8 +42,8 @@ _PACKED_HELPERS = (
        RETURN transform(
            array(sort_array(transform(
                filter(packed_entries(record, delimiter), e -> e RLIKE r'^[^=]+=[^=]+\z'),
-               (e, i) -> named_struct(
-                   'key', substring_index(e, '=', 1), 'i', i, 'value', substring_index(e, '=', -1))))),
+               (e, i) -> named_struct('key', substring_index(e, '=', 1), 'i', i,
+                   'value', substring_index(e, '=', -1))))),
            items -> map_from_entries(transform(
                filter(items, (e, i) -> NOT e.key <=> get(items, i + 1).key),
                e -> struct(e.key, e.value))))[0]""",

@@ -11,7 +11,7 @@ from gantryflow.functions.values import commonest, present
 from gantryflow.session import run_together
 from gantryflow.sources.scratch import Workspace, new_folder
 from gantryflow.sources.store import StoredTable
-from gantryflow.sources.tables import PASSAGE_COLUMNS, SCHEMAS, read_tables, table_path
+from gantryflow.sources.tables import SCHEMAS, read_tables, table_path
 
 _REPAIRABLE = ("monitor_id", "car", "road_id", "area_id")
 _LOG = f"{SCHEMAS['passages']}, column_name string, old_value string, new_value string"

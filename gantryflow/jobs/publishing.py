@@ -84,9 +84,9 @@ class ParquetTables:
             by_task = StoredTable(self.spark, path, schema_text(schema), ("task_id",))
             by_task.replace(rows, [f"task_id={task_id}" for task_id in task_ids])
         else:
-            others, own = ~F.col("task_id").isin(task_ids).eqNullSafe(True), with_schema(rows, schema)
+            others = ~F.col("task_id").isin(task_ids).eqNullSafe(True)
             flat = StoredTable(self.spark, path, schema_text(schema), ())
-            flat.rewrite([""], lambda stored: stored.where(others).union(own))
+            flat.rewrite([""], lambda stored: stored.where(others).union(with_schema(rows, schema)))
 
     def count_by_task(self, table: str, task_ids: Sequence[int]) -> dict[int, int]:
         """How many rows the table has of each of these tasks, if any."""
@@ -122,7 +122,9 @@ def prepare_tables(destination: Destination) -> None:
     run_together(spark, *absent)
 
 
-def _stored_result(spark: SparkSession, out_dir: str, name: str, ids: list[int]) -> DataFrame | None:
+def _stored_result(
+    spark: SparkSession, out_dir: str, name: str, ids: list[int]
+) -> DataFrame | None:
     if name == SlotTable.NAME:
         return SlotTable(spark, out_dir).read().where(F.col("task_id").isin(ids))
     paths = (f"{out_dir}/{name}/task_id={task_id}" for task_id in ids)

@@ -67,6 +67,7 @@ def count_cars_under_way(passages: DataFrame, areas: DataFrame) -> DataFrame:
     tracks = car_tracks(passages.join(areas, "area_id", "semi"), keep=["area_id"])
     first = clock.floor_to(F.col("previous_second") + (clock.SLOT - 1), clock.SLOT)
     marks = F.sequence(first, F.col("second") - 1, F.lit(clock.SLOT))
+    in_city = F.sum("cars").over(Window.partitionBy("mark_time"))
     leaves = F.col("area_id") != F.col("previous_area_id")
     return (
         tracks.with_previous("second", "monitor_id", "area_id")
@@ -76,7 +77,7 @@ def count_cars_under_way(passages: DataFrame, areas: DataFrame) -> DataFrame:
         .groupBy("previous_area_id", clock.timestamp("mark"))
         .agg(F.count("*"), F.count_if(leaves))
         .toDF("area_id", "mark_time", "cars", "leaving_cars")
-        .withColumn("city_share", F.col("cars") / F.sum("cars").over(Window.partitionBy("mark_time")))
+        .withColumn("city_share", F.col("cars") / in_city)
     )
 
 

@@ -109,7 +109,7 @@ def estimate_area_overlap(passages: DataFrame, areas: DataFrame) -> DataFrame:
 def approx_distinct_cars(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per station and day, replacing those of an earlier run, and answer from them."""
+    """Store a sketch per station and day, replacing earlier ones, and answer from them."""
     path = f"{out_dir or new_folder(spark, 'sketches')}/station_day_sketches"
     sketches = sketch_station_days(read_table(spark, data_dir, "passages"))
     sketches.write.mode("overwrite").parquet(path)

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -21,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING = Lock()
+_changed: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+
 
 def build_session(app_name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts come from ``conf`` or spark-submit."""
@@ -35,16 +39,22 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
 
 @contextmanager
 def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of Spark's own settings for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+    """Change one of Spark's own settings for as long as any thread is in such a ``with`` block."""
+    with _CHANGING:
+        users, before = _changed.get((spark, key)) or (0, spark.conf.get(key, None))
+        _changed[spark, key] = users + 1, before
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _CHANGING:
+            users, before = _changed.pop((spark, key))
+            if users > 1:
+                _changed[spark, key] = users - 1, before
+            elif before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -76,7 +76,9 @@ class Database:
         self.create(staging, rows.limit(0))
         try:
             self._fill(staging, rows)
-            into, staged = (", ".join(map(n.get, rows.columns)) for n in (target, self._names(staging)))
+            into, staged = (
+                ", ".join(map(names.get, rows.columns)) for names in (target, self._names(staging))
+            )
             self._transact(
                 f"DELETE FROM {table} {self._only(table, task_ids)}",
                 f"INSERT INTO {table} ({into}) SELECT {staged} FROM {staging}",

@@ -181,7 +181,7 @@ def passages_of_tasks(passages: DataFrame, tasks: Sequence[Task]) -> DataFrame:
     passages = passages.where(covering("action_date", sharing))
     if len(sharing) <= MOST_LITERAL_RANGES:
         none = F.array().cast("array<bigint>")
-        ids = (F.when(day.between(*dates), F.lit(own)).otherwise(none) for dates, own in sharing.items())
+        ids = (F.when(day.between(*span), F.lit(sharing[span])).otherwise(none) for span in sharing)
         return passages.withColumn("task_id", F.explode(F.concat(none, *ids)))
     ranges = _constant(
         [{"first": first, "last": last, "ids": own} for (first, last), own in sharing.items()],

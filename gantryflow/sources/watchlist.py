@@ -1,7 +1,7 @@
 """The watch list: editions of wanted plates, each of which replaces the one before.
 
 For the live jobs an edition is text with one plate per line: either one file that is edited in
-place, or one folder per edition, named for the moment it was saved, like ``saved_at=20240304T0715``.
+place, or one folder per edition, named for when it was saved, such as ``saved_at=20240304T0715``.
 """
 
 import logging

@@ -20,6 +20,7 @@ from gantryflow.streaming.timing import punctual_sightings
 DEFAULT_ROUTE = ("0000", "0001", "0002", "0003")
 
 _READINGS = "car string, second bigint, monitor_id string, came_with bigint"
+_CHANGES = "step int, matches bigint"
 
 
 def _by_step(changes: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ class RouteConversion(BatchwiseJob):
         self._route = list(route)
         self._steps = route_steps(spark, {0: self._route})
         self._readings = self.live_table("conversion_readings", _READINGS, clock.HOUR)
-        self._changes = self.live_table("conversion", "step int, matches bigint", clock.DAY, _by_step)
+        self._changes = self.live_table("conversion", _CHANGES, clock.DAY, _by_step)
 
     def take_in(self, messages: DataFrame, batch: Batch) -> None:
         new = punctual_sightings(messages).withColumn("came_with", F.lit(batch.number))

@@ -7,7 +7,6 @@ and work out results from those with ordinary batch operators, which also split
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,6 @@ from gantryflow.streaming.tables import Batch, LiveTable, PeriodTable
 # With this, rows cached within a micro-batch get as few partitions as their size calls for.
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
-_STARTING = Lock()
-
 
 class LiveJob(ABC):
     """A job whose tables and checkpoints lie in ``out_dir``.
@@ -77,7 +74,7 @@ class LiveJob(ABC):
     def _start(self, **trigger: object) -> list[StreamingQuery]:
         outputs = self.outputs(self.feed.messages(self.spark))
         # A query copies the session's settings as it starts, so they can be put back afterwards.
-        with _STARTING, with_setting(self.spark, _COALESCE_CACHED, "true"):
+        with with_setting(self.spark, _COALESCE_CACHED, "true"):
             return [
                 writer.trigger(**trigger)
                 .option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}")
@@ -115,7 +112,8 @@ class SummarisingJob(BatchwiseJob):
 
     A published row lies in the period of its last second, ``ends``. It depends only on summaries
     from ``reach`` seconds before its first second, ``begins``, to as many after its last. Each
-    batch publishes anew the periods that it can have changed, however old they are.
+    batch publishes anew the periods that it can have changed, however old they are. Rows that
+    last longer than the ``usual_span`` make it look further back.
 
     With a ``patience``, a period is first published when the feed has moved on that many seconds
     beyond it, so an orderly feed writes every period once. Without, it is kept current.

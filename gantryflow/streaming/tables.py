@@ -83,7 +83,8 @@ class LiveTable:
         reached = [*mark["grown"], *batch.seconds]
         mark |= {"batch": batch.number, "grown": [min(reached), max(reached)]}
         self._bookmark.write(mark | {"complete": False})
-        self._table.append(self._table.placed(rows, second).withColumn("batch", F.lit(batch.number)))
+        numbered = rows.withColumn("batch", F.lit(batch.number))
+        self._table.append(self._table.placed(numbered, second))
         self._bookmark.write(mark | {"complete": True, "appended": mark["appended"] + 1})
 
     def compact(self) -> None:

@@ -68,7 +68,8 @@ def test_ranges_and_pairs_need_no_nested_loop(spark, odd_dir, plan_of, name):
     [("station_time_search", "GreaterThanOrEqual(action_time"), ("car_passage_search", "In(car")],
 )
 def test_a_search_reaches_the_scan(spark, odd_dir, plan_of, name, pushed):
-    assert re.search(f"PushedFilters: .*{re.escape(pushed)}", plan_of(entry_points()[name](spark, odd_dir)))
+    plan = plan_of(entry_points()[name](spark, odd_dir))
+    assert re.search(f"PushedFilters: .*{re.escape(pushed)}", plan)
 
 
 def test_hot_plates_are_read_from_their_stored_reduction(spark, odd_dir, plan_of, configure):

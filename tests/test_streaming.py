@@ -121,7 +121,8 @@ SETTLED = {"stream_car_trips": "trips", "stream_following_alerts": "following_al
 @pytest.mark.parametrize("name", LIVE_JOBS)
 def test_order_batches_restarts_and_a_crash_change_nothing(spark, odd_dir, tmp_path, name):
     def check(order: str) -> None:
-        session, inbox, out_dir = spark.newSession(), Inbox(tmp_path / order), f"{tmp_path}/{order}-out"
+        session, inbox = spark.newSession(), Inbox(tmp_path / order)
+        out_dir = f"{inbox.folder}-out"
         session.conf.set("spark.gantryflow.feed.path", str(inbox.folder))
         for number, part in enumerate(odd_feed_in_parts(3, order)):
             inbox.add(part)

@@ -142,7 +142,9 @@ def test_a_thousand_date_ranges_need_no_huge_plan(spark, configure):
     configure("spark.sql.codegen.fallback", "false")
     days = [str(date(2022, 1, 1) + timedelta(n)) for n in range(3010)]
     ranges = [(days[3 * n], days[3 * n + n % 5]) for n in range(1000)]
-    tasks = [Task(n, "car_tracking", {"startDate": a, "endDate": b}) for n, (a, b) in enumerate(ranges)]
+    tasks = [
+        Task(n, "car_tracking", {"startDate": a, "endDate": b}) for n, (a, b) in enumerate(ranges)
+    ]
     passages = frame(spark, "passages", [passage("A", "1", action_date=day) for day in days[::7]])
     assert sorted_rows(passages_of_tasks(passages, tasks), "task_id", "action_date") == [
         (n, day) for n, (a, b) in enumerate(ranges) for day in days[::7] if a <= day <= b

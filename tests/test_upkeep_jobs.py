@@ -85,7 +85,8 @@ def test_results_fill_existing_tables_and_leave_other_tasks_alone(spark, tmp_pat
     )
     tracks = f"{out_dir}/published/car_track"
     columns = "track string, car string, task_id bigint, track_date string"
-    literal_rows(spark, [("", "old", 3, None), ("", "other", 9, None)], columns).write.parquet(tracks)
+    earlier = literal_rows(spark, [("", "old", 3, None), ("", "other", 9, None)], columns)
+    earlier.write.parquet(tracks)
     assert cli.main(["tasks", "--data", data_dir, "--out", out_dir, "--export"]) == 0
     assert sorted_rows(task_results_publish(spark, data_dir, out_dir)) == [
         (1, "monitor_state", 1),
