@@ -1,6 +1,7 @@
 """The step-by-step conversion of a route, kept current from the feed."""
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from gantryflow.functions import clock
 from gantryflow.functions.values import half_up_ratio
 from gantryflow.operators.joins import narrowed_to
 from gantryflow.operators.matching import prefix_matches, route_steps
+from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.timelines import Timelines, find_hot_keys
 from gantryflow.sources.frames import cached
 from gantryflow.sources.scratch import Workspace
+from gantryflow.sources.store import Bookmark, StoredTable
 from gantryflow.streaming.feed import Feed
 from gantryflow.streaming.job import BatchwiseJob, summed
 from gantryflow.streaming.tables import Batch
@@ -19,10 +22,17 @@ from gantryflow.streaming.timing import punctual_sightings
 
 DEFAULT_ROUTE = ("0000", "0001", "0002", "0003")
 
+# The open matches of this many hours are kept; a batch from before those reads all readings.
+_HOURS_KEPT = 48
+
 _READINGS = "car string, second bigint, monitor_id string, came_with bigint"
 _CHANGES = "step int, matches bigint"
 
 
+def _turn(hour: int) -> int:
+    return hour // clock.HOUR % _HOURS_KEPT
+
+
 def _by_step(changes: DataFrame) -> DataFrame:
     return changes.groupBy("step", "period").agg(*summed("matches"))
 
@@ -32,7 +42,8 @@ class RouteConversion(BatchwiseJob):
 
     A late reading can complete a match or break one that was counted, across any gap of time. So
     for the cars in a batch, it adds the matches of their tracks with the new readings and takes
-    away those without them.
+    away those without them. Of all earlier hours it needs only the matches that were still open at
+    the start of a recent one, which it stores as the feed moves on.
     """
 
     def __init__(
@@ -43,13 +54,21 @@ class RouteConversion(BatchwiseJob):
         self._steps = route_steps(spark, {0: self._route})
         self._readings = self.live_table("conversion_readings", _READINGS, clock.HOUR)
         self._changes = self.live_table("conversion", _CHANGES, clock.DAY, _by_step)
+        path = f"{self.out_dir}/open_matches"
+        self._open = StoredTable(spark, path, f"{_READINGS}, turn int", ("turn",))
+        self._open_hours = Bookmark(spark, f"{path}.progress")
 
     def take_in(self, messages: DataFrame, batch: Batch) -> None:
+        earliest = batch.seconds[0]
+        hours = [hour for hour in self._open_hours.read().get("hours", []) if hour <= earliest]
+        self._open_hours.write({"hours": hours})
         new = punctual_sightings(messages).withColumn("came_with", F.lit(batch.number))
         self._readings.append(new, F.col("second"), batch)
         is_new = F.col("came_with") == batch.number
         signs = F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([1, -1])))
-        affected = narrowed_to(self._readings.read(), new.select("car"))
+        begun = self._open.read(f"turn={_turn(hour)}" for hour in hours[-1:]).drop("turn")
+        history = begun.unionByName(self._readings.read(max(hours, default=-inf)))
+        affected = narrowed_to(history, new.select("car"))
         with Workspace() as work, cached(affected):
             signed, hot = affected.withColumn("sign", signs), find_hot_keys(affected, "car")
             tracks = Timelines.of(signed, ["car", "sign"], ["monitor_id"], hot, work.store)
@@ -57,6 +76,25 @@ class RouteConversion(BatchwiseJob):
                 F.sum(F.col("matches") * F.col("sign")).alias("matches")
             )
             self._changes.append(change, F.lit(0), batch)
+        if (hour := earliest - earliest % clock.HOUR - clock.HOUR) > max(hours, default=-inf):
+            self._store_open_matches(history, hours, hour)
+
+    def _store_open_matches(self, history: DataFrame, hours: list[int], hour: int) -> None:
+        """Store the ends of the tracks that, just before this hour, spell a start of the route."""
+        newest_first, depth = [F.desc("second"), F.desc("monitor_id")], len(self._route) - 1
+        ends = top_rows(history.where(F.col("second") < hour), ["car"], newest_first, depth)
+        car = Window.partitionBy("car")
+        spelled = F.reverse(F.collect_list("monitor_id").over(car.orderBy("place")))
+        still_open = (
+            ends.withColumn("begins", spelled == F.slice(F.lit(self._route), 1, F.col("place")))
+            .withColumn("is_open", F.bool_or("begins").over(car))
+            .where("is_open")
+            .withColumn("turn", F.lit(_turn(hour)))
+        )
+        others = [other for other in hours if _turn(other) != _turn(hour)]
+        self._open_hours.write({"hours": others})
+        self._open.replace(still_open, [f"turn={_turn(hour)}"])
+        self._open_hours.write({"hours": [*others, hour]})
 
     def result(self) -> DataFrame:
         before = F.lag("matches").over(Window.partitionBy("route_id").orderBy("step"))

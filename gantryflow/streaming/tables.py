@@ -13,6 +13,9 @@ from gantryflow.streaming.timing import MOST_EARLY_SECONDS, MOST_LATE_SECONDS
 
 BATCHES_PER_COMPACTION = 64
 
+# Up to this many periods are looked up by name, which takes no longer as the table ages.
+MOST_NAMED_PERIODS = 32
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -42,6 +45,9 @@ class PeriodTable(StoredTable):
 
     def between(self, first: float, last: float) -> list[str]:
         """The stored periods that hold any second from ``first`` to ``last``."""
+        if last - first < MOST_NAMED_PERIODS * self.seconds:
+            wanted = range(first - first % self.seconds, last + 1, self.seconds)
+            return [name for start in wanted for name in self.partitions(f"period={start}")]
         starts = {name: int(name.removeprefix("period=")) for name in self.partitions()}
         return [name for name, start in starts.items() if first - self.seconds < start <= last]
 
@@ -98,7 +104,11 @@ class LiveTable:
         return self._combine(self._table.read(periods).drop("batch")).drop("period")
 
     def _compacted(self, mark: dict) -> dict:
-        finished = mark["batch"] if mark["complete"] else mark["batch"] - 1
+        finished = mark["batch"]
+        if not mark["complete"]:
+            # The next commit would adopt the files of a killed write, so bring them to light now.
+            self._table.append(self._table.read([]))
+            finished -= 1
         grown = self._table.between(*mark["grown"]) if mark["grown"] else []
 
         def merged(stored: DataFrame) -> DataFrame:

@@ -321,6 +321,9 @@ def test_late_readings_break_and_complete_matches(spark, inbox, out_dir):
     assert sorted_rows(job.catch_up()) == [(1, "1", 2, None), (2, "1,2", 0, 0.0)]
     inbox.send(punctual("slow", "2", 9000))
     assert sorted_rows(job.catch_up()) == [(1, "1", 2, None), (2, "1,2", 1, 0.5)]
+    assert set(rows_of(stored(spark, out_dir, "open_matches"), "car")) == {("slow",)}
+    inbox.send(punctual("slow", "9", -8000))
+    assert sorted_rows(job.catch_up()) == [(1, "1", 2, None), (2, "1,2", 0, 0.0)]
 
 
 def test_followers_are_written_behind_a_flood_of_the_leads_own_readings(spark, inbox, out_dir):
