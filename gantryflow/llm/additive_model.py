@@ -19,7 +19,7 @@ class Boosting:
     bins: int = 64
     pair_bins: int = 16
     pairs: int = 8
-    rounds: int = 50
+    cycles: int = 50
     learning_rate: float = 0.05
     regularisation: float = 1.0
 
@@ -123,7 +123,7 @@ def fit_additive_model(
 
     def boost(terms: Sequence[Term], grow: Callable[[np.ndarray, Boosting], np.ndarray]) -> None:
         placed = [(term, term.cells(rows)) for term in terms]
-        for term, cells in placed * plan.rounds:
+        for term, cells in placed * plan.cycles:
             sums = _histogram(term, cells, labels, _probability(log_odds))
             step = plan.learning_rate * grow(sums, plan)
             term.table[...] += step

@@ -109,12 +109,14 @@ class _Search:
         return mix(hashes) % (self.shards << 32)
 
     def send_anchors(self, rows: pa.Table) -> pa.Table:
+        """A block's distinct anchors, each with its number of contexts there."""
         block = _Block(rows)
         keys, copies = np.unique(self._keys(block.contexts(self.width)[2]), return_counts=True)
         columns = {"anchor": keys.astype(np.int32), "copies": copies.astype(np.int32)}
         return post(columns, block.number, keys >> 32)
 
     def count_anchors(self, mail: pa.Table) -> pa.Table:
+        """A shard's answer: whether each anchor is alone, shared or crowded."""
         asked = receive(mail)
         anchor = np.unique(asked["anchor"], return_inverse=True)[1]
         copies = np.bincount(anchor, asked["copies"])
@@ -123,6 +125,7 @@ class _Search:
         return post(answers, asked["block"], address(mail, "shard"))
 
     def send_contexts(self, rows: pa.Table, mail: pa.Table) -> pa.Table:
+        """A block's distinct contexts that may repeat, and the places where it has them."""
         block = _Block(rows)
         starts, windows, hashes = block.contexts(self.width)
         state = receive(mail)["state"][np.unique(self._keys(hashes), return_inverse=True)[1]]
@@ -150,6 +153,7 @@ class _Search:
         return pa.concat_tables([post(questions, block.number, keys[order] >> 32), parked])
 
     def find_repeats(self, mail: pa.Table) -> pa.Table:
+        """A shard's answer: the offset and length of every maximal repeat in each context."""
         if (shard := address(mail, "shard")) < 0:
             return mail
         asked = receive(mail)
