@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.llm.buckets import in_tiles, with_pivots
-from gantryflow.llm.texts import readable, split_words, texts_of
+from gantryflow.llm.texts import given, readable, split_words, texts_of
 from gantryflow.operators.graph import connected_components
 from gantryflow.operators.joins import narrowed_to
 from gantryflow.sources.scratch import Workspace
 
 LINES_PER_TILE_SIDE = 128
 
-# Edit distances are first sought within these limits, which is far cheaper for close copies.
-EDIT_LIMITS = (16, 256, 4096)
+# Lines are first compared in pieces of at least this length, aligned by their first characters.
+PIECE_CHARS = 48
+ALIGNING_CHARS = 16
 
 
 @dataclass(frozen=True)
@@ -87,16 +88,36 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     return counted.withColumn("simhash", simhash).drop("ones", "headroom")
 
 
-def _similar(pairs: DataFrame, wording: DataFrame, likeness: Likeness) -> DataFrame:
-    """Those pairs of a ``source`` and a ``target`` line whose edit similarity is high enough."""
-    most = likeness.most_edits(F.length("left"), F.length("right"))
+def _edits_piece_by_piece(left: Column, right: Column) -> Column:
+    """An upper bound on the edit distance, tight for close copies and far from quadratic."""
+
+    def pieces(text: Column, starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.length(text) + 1)
+        return F.zip_with(starts, ends, lambda start, end: F.substr(text, start, end - start))
+
+    def aligned(start: Column) -> Column:
+        found = F.instr(right, F.substr(left, start, F.lit(ALIGNING_CHARS)))
+        return F.struct(start.alias("left"), F.when(start == 1, 1).otherwise(found).alias("right"))
+
+    def edits(cuts: Column) -> Column:
+        both = pieces(left, cuts["left"]), pieces(right, F.sort_array(cuts["right"]))
+        each = F.zip_with(*both, lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
+        return F.aggregate(each, F.lit(0), lambda so_far, more: so_far + more)
 
-    def within(limit: Column) -> Column:
-        return F.call_function("levenshtein", F.col("left"), F.col("right"), limit) >= 0
+    step = F.greatest(F.sqrt(F.length(left)).cast("int"), F.lit(PIECE_CHARS))
+    cuts = F.transform(F.sequence(F.lit(1), F.length(left), step), aligned)
+    return given(F.filter(cuts, lambda cut: cut["right"] > 0), edits)
 
-    is_similar = within(most)
-    for limit in reversed(EDIT_LIMITS):
-        is_similar = F.when((most > limit) & within(F.lit(limit)), True).otherwise(is_similar)
+
+def _similar(pairs: DataFrame, wording: DataFrame, likeness: Likeness) -> DataFrame:
+    """Those pairs of a ``source`` and a ``target`` line whose edit similarity is high enough."""
+    left, right = F.col("left"), F.col("right")
+    most = likeness.most_edits(F.length(left), F.length(right))
+    is_similar = (
+        F.when(F.abs(F.length(left) - F.length(right)) > most, False)
+        .when(_edits_piece_by_piece(left, right) <= most, True)
+        .otherwise(F.call_function("levenshtein", left, right, most) >= 0)
+    )
     return (
         pairs.join(wording.toDF("target", "right"), "target")
         .join(wording.toDF("source", "left"), "source")
@@ -184,7 +205,7 @@ def drop_duplicate_lines(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), listed_in)
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    rewritten = F.transform(F.array(F.split(readable("text"), "\n")), remaining)[0]
+    rewritten = given(F.split(readable("text"), "\n"), remaining)
     return (
         docs.drop(listed_in)
         .join(dropped, "doc_id", "left")
