@@ -18,12 +18,21 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     is bounded however many keys there are. A row that matches is always kept; a few others slip
     through, so the caller still joins with the keys exactly.
     """
+    return _sieved(rows, keys, "semi")
+
+
+def apart_from(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Just the rows that ``narrowed_to`` drops; none of them matches a key."""
+    return _sieved(rows, keys, "anti")
+
+
+def _sieved(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     hashed = F.xxhash64(*keys.columns)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(MOST_BROADCAST_ROWS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
     sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
     passes = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
-    return rows.join(F.broadcast(sieve), passes, "semi")
+    return rows.join(F.broadcast(sieve), passes, how)
 
 
 def pair_up(probes: DataFrame, targets: DataFrame, key: str, member: str) -> DataFrame:
