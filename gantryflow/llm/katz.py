@@ -6,12 +6,14 @@ history's backoff weight is computed from all its followers, so its probabilitie
 the unigrams free is the probability of an unknown word. No n-gram is pruned.
 """
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions.values import total
@@ -19,6 +21,7 @@ from gantryflow.llm import ngrams
 from gantryflow.llm.arrays import offsets_of, runs
 from gantryflow.llm.parcels import PARCELS, Columns, address, post, receive
 from gantryflow.llm.texts import portions, texts_of
+from gantryflow.sources import folders
 from gantryflow.sources.scratch import Workspace
 
 BLOCK_BYTES = 8 << 20
@@ -81,6 +84,25 @@ class KatzModel:
     tables: tuple[DataFrame, ...]
     summaries: tuple[Summary, ...]
 
+    def save(self, path: str) -> None:
+        """Store the model in a new folder, so that later applications can score with it."""
+        for order, table in enumerate(self.tables, 1):
+            table.write.partitionBy("shard").parquet(f"{path}/order-{order}")
+        summaries = [vars(own) | {"shares": own.shares.tolist()} for own in self.summaries]
+        note = json.dumps({"shards": self.shards, "summaries": summaries})
+        folders.write_note(self.tables[0].sparkSession, f"{path}/model.json", note)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The model that ``save`` stored there."""
+        if (note := folders.read_note(spark, f"{path}/model.json")) is None:
+            raise FileNotFoundError(f"there is no model at {path}")
+        saved = json.loads(note)
+        summaries = [Summary(**s | {"shares": np.array(s["shares"])}) for s in saved["summaries"]]
+        paths = (f"{path}/order-{n + 1}" for n in range(len(summaries)))
+        tables = map(spark.read.schema(PARCELS).parquet, paths)
+        return cls(saved["shards"], tuple(tables), tuple(summaries))
+
 
 def _map_shards(table: DataFrame, change: Callable[[Columns, int], pa.Table]) -> DataFrame:
     """Turn the n-grams and the number of each shard into parcels, without a shuffle."""

@@ -8,7 +8,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from gantryflow.llm.katz import LEAST_DISCOUNT, fit_katz, good_turing_shares, score_texts
+from gantryflow.llm.katz import LEAST_DISCOUNT, KatzModel, fit_katz, good_turing_shares, score_texts
 from gantryflow.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_ROWS, by_doc, documents, fold, no_documents, stored_rows
 
@@ -83,6 +83,13 @@ def test_scores_equal_those_of_the_normalised_plain_model(spark, order):
     assert [row.score for row in found] == pytest.approx(expected, rel=1e-9)
 
 
+def test_a_saved_model_scores_alike(spark, out_dir):
+    texts = ["a b a c", "b a"]
+    fit_katz(documents(spark, enumerate(texts))).save(out_dir)
+    scored = score_texts(documents(spark, [(1, "c b a d")]), KatzModel.load(spark, out_dir))
+    assert scored.first().score == pytest.approx(PlainKatz(texts, 2).score("c b a d"))
+
+
 def test_no_documents(spark):
     model = fit_katz(no_documents(spark))
     assert score_texts(no_documents(spark), model).isEmpty()
