@@ -159,6 +159,8 @@ def test_a_batch_that_was_cut_off_after_writing_is_counted_once(spark, inbox, ou
 
     def append_and_fail(table, rows):
         append(table, rows)
+        # A killed write leaves the files of its finished tasks where the next commit looks.
+        rows.write.partitionBy("period").parquet(f"{table.path}/_temporary/0/task_0_0_m_0")
         raise ConnectionError("the cluster went away")
 
     job = CarLastSeen(spark, inbox.feed, out_dir)
