@@ -218,8 +218,11 @@ def score_texts(docs: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTE
         known, asked = ngrams.own_parcels(tokenised), ngrams.unigram_parcels(tokenised)
         for order, table in enumerate(model.tables, 1):
             names = ["count", "id", "backoff"] if order < len(model.tables) else ["count"]
-            answers = ngrams.look_up(asked, table, order, shards, names)
-            known = known.unionByName(work.store(answers))
-            asked = ngrams.ngram_parcels(known, order + 1, shards, with_counts=False)
+            with Workspace() as step:
+                if order > 1:
+                    asked = ngrams.ngram_parcels(known, order, shards, with_counts=False)
+                    asked = step.store(asked)
+                answers = ngrams.look_up(asked, table, order, shards, names)
+                known = known.unionByName(work.store(answers))
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         return work.result(known.groupBy("block").applyInArrow(evaluate, schema))
