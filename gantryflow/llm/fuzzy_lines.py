@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from gantryflow.llm.buckets import in_tiles, with_pivots
 from gantryflow.llm.texts import given, readable, split_words, texts_of
 from gantryflow.operators.graph import connected_components
-from gantryflow.operators.joins import narrowed_to
+from gantryflow.operators.joins import apart_from, narrowed_to
 from gantryflow.sources.scratch import Workspace
 
 LINES_PER_TILE_SIDE = 128
 
+# The two halves of the 128-bit hash that tells normalised lines apart.
+DIGEST = ["digest_high", "digest_low"]
+
+# A text of up to this many bytes has fewer than 2^15 words, so 16 bits can count them.
+SHORT_TEXT_BYTES = (1 << 16) - 2
+
 # Lines are first compared in pieces of at least this length, aligned by their first characters.
 PIECE_CHARS = 48
 ALIGNING_CHARS = 16
@@ -62,32 +68,41 @@ def _normalised(lines: DataFrame) -> DataFrame:
     return found.select("doc_id", "line_no", words.alias("words"))
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``digest``, ``length`` and ``simhash`` of all non-blank lines."""
-    normal, hashed = F.array_join("words", " "), F.col("hashed")
+def _fingerprints(texts: DataFrame, counter_bits: int) -> DataFrame:
+    digest = {name: F.xxhash64(F.lit(name), "words") for name in DIGEST}
     features = (
-        _normalised(_lines(texts_of(docs)))
-        .withColumns({"digest": F.unhex(F.md5(normal)), "length": F.length(normal)})
+        _normalised(_lines(texts))
+        .withColumns(digest)
         .withColumn("word", F.explode(F.array_distinct("words")))
         .withColumn("hashed", F.xxhash64("word"))
     )
-    # Each sum counts two bits of the hashes at once, one in either half of a long.
-    halves = F.lit(1 << 32 | 1)
-    ones = F.array(*(F.sum(F.shiftright(hashed, bit).bitwiseAND(halves)) for bit in range(32)))
-    counted = features.groupBy("doc_id", "line_no", "digest", "length").agg(
-        ones.alias("ones"),
-        (((1 << 30) - 1 - F.shiftright(F.count("*"), 1)) * halves).alias("headroom"),
+    # Each sum counts several bits of the hashes at once, in counters that lie side by side.
+    lanes, top = F.lit(sum(1 << bit for bit in range(0, 64, counter_bits))), counter_bits - 2
+    ones = (F.sum(F.shiftright("hashed", bit).bitwiseAND(lanes)) for bit in range(counter_bits))
+    counted = features.groupBy("doc_id", "line_no", *DIGEST).agg(
+        F.array(*reversed(list(ones))).alias("ones"),
+        (((1 << top) - 1 - F.shiftright(F.count("*"), 1)) * lanes).alias("headroom"),
     )
 
-    def with_majority(bits: Column, count: Column) -> Column:
-        """The headroom makes a count carry into bit 30 just if most words have the bit set."""
-        carried = F.shiftright(count + F.col("headroom"), 30).bitwiseAND(halves)
+    def with_majority(bits: Column, counters: Column) -> Column:
+        """The headroom makes a counter carry into its top just if most words have the bit set."""
+        carried = F.shiftright(counters + F.col("headroom"), top).bitwiseAND(lanes)
         return F.shiftleft(bits, 1).bitwiseOR(carried)
 
     simhash = F.aggregate("ones", F.lit(0).cast("long"), with_majority)
     return counted.withColumn("simhash", simhash).drop("ones", "headroom")
 
 
+def fingerprint_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no``, the DIGEST and the ``simhash`` of all non-blank lines."""
+    texts, is_short = texts_of(docs), F.octet_length("text") <= SHORT_TEXT_BYTES
+    # The rows of a repeated id add up in the same counters, so they too get the wide ones.
+    repeated = texts.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    single = apart_from(texts, repeated)
+    wide = single.where(~is_short).union(narrowed_to(texts, repeated))
+    return _fingerprints(single.where(is_short), 16).union(_fingerprints(wide, 32))
+
+
 def _edits_piece_by_piece(left: Column, right: Column) -> Column:
     """An upper bound on the edit distance, tight for close copies and far from quadratic."""
 
@@ -96,13 +111,18 @@ def _edits_piece_by_piece(left: Column, right: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.substr(text, start, end - start))
 
     def aligned(start: Column) -> Column:
-        found = F.instr(right, F.substr(left, start, F.lit(ALIGNING_CHARS)))
-        return F.struct(start.alias("left"), F.when(start == 1, 1).otherwise(found).alias("right"))
+        own, other = (F.substr(text, start, F.lit(ALIGNING_CHARS)) for text in (left, right))
+        found = F.when((start == 1) | (own == other), start).otherwise(F.instr(right, own))
+        return F.struct(start.alias("left"), found.alias("right"))
+
+    def at_most(one: Column, other: Column) -> Column:
+        longer = F.greatest(F.length(one), F.length(other))
+        unequal = F.when(longer > 4 * PIECE_CHARS, longer).otherwise(F.levenshtein(one, other))
+        return F.when(one == other, 0).otherwise(unequal)
 
     def edits(cuts: Column) -> Column:
         both = pieces(left, cuts["left"]), pieces(right, F.sort_array(cuts["right"]))
-        each = F.zip_with(*both, lambda a, b: F.when(a == b, 0).otherwise(F.levenshtein(a, b)))
-        return F.aggregate(each, F.lit(0), lambda so_far, more: so_far + more)
+        return F.aggregate(F.zip_with(*both, at_most), F.lit(0), lambda so_far, more: so_far + more)
 
     step = F.greatest(F.sqrt(F.length(left)).cast("int"), F.lit(PIECE_CHARS))
     cuts = F.transform(F.sequence(F.lit(1), F.length(left), step), aligned)
@@ -113,9 +133,10 @@ def _similar(pairs: DataFrame, wording: DataFrame, likeness: Likeness) -> DataFr
     """Those pairs of a ``source`` and a ``target`` line whose edit similarity is high enough."""
     left, right = F.col("left"), F.col("right")
     most = likeness.most_edits(F.length(left), F.length(right))
+    bound = F.when(F.length(left) <= F.length(right), _edits_piece_by_piece(left, right))
     is_similar = (
         F.when(F.abs(F.length(left) - F.length(right)) > most, False)
-        .when(_edits_piece_by_piece(left, right) <= most, True)
+        .when(bound.otherwise(_edits_piece_by_piece(right, left)) <= most, True)
         .otherwise(F.call_function("levenshtein", left, right, most) >= 0)
     )
     return (
@@ -128,14 +149,16 @@ def _similar(pairs: DataFrame, wording: DataFrame, likeness: Likeness) -> DataFr
 
 def _links(work: Workspace, docs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
     keyed = lines.withColumn("bucket", F.explode(likeness.buckets(F.col("simhash"))))
-    members = work.store(with_pivots(work, keyed.select("bucket", "node", "length", "first.*")))
+    members = work.store(with_pivots(work, keyed.select("bucket", "node", "first.*")))
     wanted = members.select("node", "doc_id", "line_no").distinct()
-    fetched = narrowed_to(_lines(texts_of(docs)), members.select("doc_id", "line_no"))
+    holders = narrowed_to(texts_of(docs), members.select("doc_id"))
+    fetched = narrowed_to(_lines(holders), members.select("doc_id", "line_no"))
     wording = work.store(
         _normalised(fetched)
         .select("doc_id", "line_no", F.array_join("words", " ").alias("wording"))
         .join(wanted, ["doc_id", "line_no"])
         .select("node", "wording")
+        .distinct()
     )
 
     others = members.where(F.col("node") != F.col("pivot")).drop("doc_id", "line_no")
@@ -144,15 +167,13 @@ def _links(work: Workspace, docs: DataFrame, lines: DataFrame, likeness: Likenes
     strays = others.join(settled.toDF("node", "pivot"), ["node", "pivot"], "anti")
     tiles = in_tiles(work, work.store(strays), others, "bucket", F.lit(1 / LINES_PER_TILE_SIDE))
     probes, targets = (
-        tiles.where(side).select("tile", "node", "length").toDF("tile", end, f"{end}_length")
+        tiles.where(side).select("tile", F.col("node").alias(end))
         for side, end in (("is_probe", "source"), ("NOT is_probe", "target"))
     )
-    lengths = F.col("source_length"), F.col("target_length")
     rest = (
         probes.hint("merge")
         .join(targets, "tile")
         .where(F.col("source") != F.col("target"))
-        .where(F.abs(lengths[0] - lengths[1]) <= likeness.most_edits(*lengths))
         .select(F.greatest("source", "target"), F.least("source", "target"))
         .distinct()
     )
@@ -170,7 +191,7 @@ def duplicate_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
     with Workspace() as work:
         occurrences = work.store(fingerprint_lines(docs))
         lines = work.store(
-            occurrences.groupBy("digest", "length", "simhash")
+            occurrences.groupBy(*DIGEST, "simhash")
             .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
@@ -178,15 +199,16 @@ def duplicate_lines(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFra
         repeated = work.store(
             lines.join(groups, "node", "left")
             .where((F.col("copies") > 1) | F.col("group_id").isNotNull())
-            .select("digest", "first", F.coalesce("group_id", "node").alias("group_id"))
+            .select(*DIGEST, "first", F.coalesce("group_id", "node").alias("group_id"))
         )
         keepers = work.store(repeated.groupBy("group_id").agg(F.min("first").alias("kept")))
         return work.result(
-            narrowed_to(occurrences, repeated.select("digest"))
-            .join(repeated.join(keepers, "group_id"), "digest")
+            narrowed_to(occurrences, repeated.select(DIGEST))
+            .join(repeated.join(keepers, "group_id"), DIGEST)
             .where(place != F.col("kept"))
             .select("doc_id", "line_no", "kept.doc_id", "kept.line_no")
             .toDF("doc_id", "line_no", "kept_doc_id", "kept_line_no")
+            .distinct()
         )
 
 

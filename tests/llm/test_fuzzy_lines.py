@@ -22,13 +22,16 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def test_a_simhash_has_the_bits_that_most_words_have(spark):
-    docs = documents(spark, [(size, prose(size, size)) for size in (1, 2, 7, 70_000)])
+    sizes = (1, 2, 7, 9000, 70_000, *[300] * 300)
+    docs = documents(spark, [(size, prose(size, size)) for size in sizes])
     hashes = F.transform(F.array_distinct(F.split("text", " ")), lambda word: F.xxhash64(word))
     words = dict(docs.select("doc_id", hashes).collect())
-    for doc_id, simhash in fingerprint_lines(docs).select("doc_id", "simhash").collect():
+    found = sorted_rows(fingerprint_lines(docs), "doc_id", "simhash")
+    assert [doc_id for doc_id, _ in found] == sorted(set(sizes))
+    for doc_id, simhash in found:
         for bit in range(64):
             votes = sum(word >> bit & 1 for word in words[doc_id])
-            assert simhash >> (bit ^ 31) & 1 == (2 * votes > len(words[doc_id]))
+            assert simhash >> bit & 1 == (2 * votes > len(words[doc_id]))
 
 
 def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, monkeypatch):
