@@ -7,7 +7,9 @@ distance are linked, and each connected group keeps only its first occurrence.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,9 @@ DIGEST = ["digest_high", "digest_low"]
 # A text of up to this many bytes has fewer than 2^15 words, so 16 bits can count them.
 SHORT_TEXT_BYTES = (1 << 16) - 2
 
+# The votes of this many words fit four-bit counters, and enter the aggregation as one row.
+WORDS_PER_BALLOT = 7
+
 # Lines are first compared in pieces of at least this length, aligned by their first characters.
 PIECE_CHARS = 48
 ALIGNING_CHARS = 16
@@ -68,29 +73,51 @@ def _normalised(lines: DataFrame) -> DataFrame:
     return found.select("doc_id", "line_no", words.alias("words"))
 
 
-def _fingerprints(texts: DataFrame, counter_bits: int) -> DataFrame:
+def _lanes(width: int, value: int = 1) -> Column:
+    """The 64-bit number that holds ``value`` in each of its counters of ``width`` bits."""
+    return F.lit(sum(value << bit for bit in range(0, 64, width)))
+
+
+def _ballots(texts: DataFrame) -> DataFrame:
+    """For each handful of a line's distinct words: its ``voters``, and their votes for each bit.
+
+    The four-bit counter at bit b of ``votes_<n>`` tells how many of the hashes have bit b + n set.
+    """
     digest = {name: F.xxhash64(F.lit(name), "words") for name in DIGEST}
-    features = (
+    words = (F.get("words", F.col("start") + n) for n in range(WORDS_PER_BALLOT))
+    hashes = {
+        f"hash_{n}": F.when(word.isNull(), 0).otherwise(F.xxhash64(word))
+        for n, word in enumerate(words)
+    }
+    votes = {
+        f"votes_{n}": reduce(add, (F.shiftright(name, n).bitwiseAND(_lanes(4)) for name in hashes))
+        for n in range(4)
+    }
+    starts = F.sequence(F.lit(0), F.size("words"), F.lit(WORDS_PER_BALLOT))
+    voters = F.least(F.size("words") - F.col("start"), F.lit(WORDS_PER_BALLOT))
+    return (
         _normalised(_lines(texts))
-        .withColumns(digest)
-        .withColumn("word", F.explode(F.array_distinct("words")))
-        .withColumn("hashed", F.xxhash64("word"))
-    )
-    # Each sum counts several bits of the hashes at once, in counters that lie side by side.
-    lanes, top = F.lit(sum(1 << bit for bit in range(0, 64, counter_bits))), counter_bits - 2
-    ones = (F.sum(F.shiftright("hashed", bit).bitwiseAND(lanes)) for bit in range(counter_bits))
-    counted = features.groupBy("doc_id", "line_no", *DIGEST).agg(
-        F.array(*reversed(list(ones))).alias("ones"),
-        (((1 << top) - 1 - F.shiftright(F.count("*"), 1)) * lanes).alias("headroom"),
+        .withColumns(digest | {"words": F.array_distinct("words")})
+        .withColumn("start", F.explode(starts))
+        .withColumns(hashes | {"voters": voters})
+        .where(F.col("voters") > 0)
+        .withColumns(votes)
     )
 
-    def with_majority(bits: Column, counters: Column) -> Column:
-        """The headroom makes a counter carry into its top just if most words have the bit set."""
-        carried = F.shiftright(counters + F.col("headroom"), top).bitwiseAND(lanes)
-        return F.shiftleft(bits, 1).bitwiseOR(carried)
 
-    simhash = F.aggregate("ones", F.lit(0).cast("long"), with_majority)
-    return counted.withColumn("simhash", simhash).drop("ones", "headroom")
+def _fingerprints(texts: DataFrame, counter_bits: int) -> DataFrame:
+    """Each sum counts the votes for several bits at once, in counters that lie side by side."""
+    top = counter_bits - 2
+    # With this added, a counter carries into its top just if most words have the bit set.
+    headroom = ((1 << top) - 1 - F.shiftright(F.sum("voters"), 1)) * _lanes(counter_bits)
+
+    def majorities(bit: int) -> Column:
+        votes = F.shiftright(f"votes_{bit % 4}", bit - bit % 4).bitwiseAND(_lanes(counter_bits, 15))
+        carried = F.shiftright(F.sum(votes) + headroom, top).bitwiseAND(_lanes(counter_bits))
+        return F.shiftleft(carried, bit)
+
+    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), map(majorities, range(counter_bits)))
+    return _ballots(texts).groupBy("doc_id", "line_no", *DIGEST).agg(simhash.alias("simhash"))
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
