@@ -35,6 +35,9 @@ WORDS_PER_BALLOT = 7
 PIECE_CHARS = 48
 ALIGNING_CHARS = 16
 
+# In that first comparison, unequal pieces beyond this length count as wholly different.
+LONGEST_PIECE = 2048
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -138,13 +141,23 @@ def _edits_piece_by_piece(left: Column, right: Column) -> Column:
         return F.zip_with(starts, ends, lambda start, end: F.substr(text, start, end - start))
 
     def aligned(start: Column) -> Column:
-        own, other = (F.substr(text, start, F.lit(ALIGNING_CHARS)) for text in (left, right))
-        found = F.when((start == 1) | (own == other), start).otherwise(F.instr(right, own))
-        return F.struct(start.alias("left"), found.alias("right"))
+        """Look nearby first, since a repetitive line has the same characters in many places."""
+        own = F.substr(left, start, F.lit(ALIGNING_CHARS))
+        nearby = F.position(own, right, start - PIECE_CHARS)
+        found = given(nearby, lambda at: F.when(at > 0, at).otherwise(F.instr(right, own)))
+        return F.struct(start.alias("left"), F.when(start == 1, 1).otherwise(found).alias("right"))
+
+    def steady(cuts: Column) -> Column:
+        """Leave out chance matches: the cuts that are shifted much more than the one before."""
+
+        def jump(cut: Column, before: Column) -> Column:
+            return F.abs(cut["right"] - before["right"] - (cut["left"] - before["left"]))
+
+        return F.filter(cuts, lambda cut, n: (n == 0) | (jump(cut, cuts[n - 1]) <= PIECE_CHARS))
 
     def at_most(one: Column, other: Column) -> Column:
         longer = F.greatest(F.length(one), F.length(other))
-        unequal = F.when(longer > 4 * PIECE_CHARS, longer).otherwise(F.levenshtein(one, other))
+        unequal = F.when(longer > LONGEST_PIECE, longer).otherwise(F.levenshtein(one, other))
         return F.when(one == other, 0).otherwise(unequal)
 
     def edits(cuts: Column) -> Column:
@@ -152,8 +165,9 @@ def _edits_piece_by_piece(left: Column, right: Column) -> Column:
         return F.aggregate(F.zip_with(*both, at_most), F.lit(0), lambda so_far, more: so_far + more)
 
     step = F.greatest(F.sqrt(F.length(left)).cast("int"), F.lit(PIECE_CHARS))
-    cuts = F.transform(F.sequence(F.lit(1), F.length(left), step), aligned)
-    return given(F.filter(cuts, lambda cut: cut["right"] > 0), edits)
+    last = F.greatest(F.length(left) - ALIGNING_CHARS, F.lit(1))
+    cuts = F.transform(F.sequence(F.lit(1), last, step), aligned)
+    return given(given(F.filter(cuts, lambda cut: cut["right"] > 0), steady), edits)
 
 
 def _similar(pairs: DataFrame, wording: DataFrame, likeness: Likeness) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.llm import fuzzy_lines
 from gantryflow.llm.fuzzy_lines import drop_duplicate_lines, duplicate_lines, fingerprint_lines
+from gantryflow.sources.frames import literal_rows
 from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, prose, smallest_connected
 from tests.support import sorted_rows
 
@@ -56,6 +57,18 @@ def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, m
     assert found == sorted((line, first) for line, first in kept.items() if line != first)
 
 
+def test_the_quick_bound_is_never_too_low_and_settles_long_repetitive_copies(spark):
+    chant = " ".join([prose("chant", 30)] * 100)
+    long_pairs = [(chant, edited(chant, *range(5, 3000, 37))), (chant[100:], chant)]
+    lines = [prose(n, n) for n in range(1, 60, 7)]
+    short_pairs = [*combinations(lines, 2), *((line, edited(line, 0)) for line in lines)]
+    pairs = literal_rows(spark, long_pairs + short_pairs, "one string, other string")
+    bound = fuzzy_lines._edits_piece_by_piece(pairs.one, pairs.other)
+    bounds = {(one, other): edits for one, other, edits in pairs.select("*", bound).collect()}
+    assert all(bounds[pair] >= edit_distance(*pair) for pair in short_pairs)
+    assert all(0 < bounds[pair] < len(chant) / 10 for pair in long_pairs)
+
+
 def test_texts_lose_their_copies_and_nothing_else(spark):
     own, long = prose("own", 20), dict(ODD_ROWS)[905]
     given_and_left = {
