@@ -9,7 +9,7 @@ agree with the tokens that the halves already had.
 import json
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 from typing import Self
@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.llm.arrays import as_lists, chunks
+from gantryflow.llm.arrays import as_lists, chunks, offsets_of
 from gantryflow.llm.texts import by_id, texts_of
 
 # The pieces that byte-level BPE merges within. Taking blanks 256 at a time changes no match, but
@@ -76,6 +76,19 @@ class Codec:
         }
         return cls(ranks, special)
 
+    def with_special_tokens(self, tokens: Iterable[str]) -> Self:
+        """This vocabulary with those of the tokens that it lacks, under the next free ids."""
+        lacking = dict.fromkeys(token for token in tokens if token not in self.special_tokens)
+        added = {token: number for number, token in enumerate(lacking, len(self._token_bytes))}
+        return replace(self, special_tokens=self.special_tokens | added)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        ids = self.ranks | {token.encode(): n for token, n in self.special_tokens.items()}
+        sizes = np.zeros(max(ids.values()) + 1, np.int64)
+        sizes[list(ids.values())] = list(map(len, ids))
+        return sizes
+
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(
@@ -86,6 +99,11 @@ class Codec:
         """The ids of a text, in one go. The strings of special tokens become those tokens."""
         return self._merger.encode_to_numpy(text, allowed_special="all").astype(np.int32)
 
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and the byte at which each token starts followed by the length of the text."""
+        ids = self.encode(text)
+        return ids, offsets_of(self._token_bytes[ids])
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; bytes that are no valid UTF-8 become replacement characters."""
         return self._merger.decode(ids.tolist())

@@ -1,7 +1,7 @@
 """Turning conversations into token ids with a loss mask over what the assistant says.
 
 A conversation is rendered as one string and encoded once. The tokenizer reports each token's
-characters, and a binary search of those offsets finds the tokens within each assistant text. The
+bytes, and a binary search of those offsets finds the tokens within each assistant text. The
 template's markers are tokens of their own, so no token straddles the edge of a text.
 """
 
@@ -10,7 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, groupby, permutations
 from operator import itemgetter
 
 import numpy as np
@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from gantryflow.llm.arrays import ranges, runs
-from gantryflow.llm.bpe import tokenizer_definition
+from gantryflow.llm.bpe import Codec
 from gantryflow.llm.texts import readable
 
 Turn = tuple[str, str]
@@ -47,6 +46,8 @@ class ChatTemplate:
     def __post_init__(self) -> None:
         if any(len(marker) < 2 or "\\" in marker for marker in self.markers()):
             raise ValueError("a marker needs two characters or more, and no backslash")
+        if any(one.startswith(other) for one, other in permutations(set(self.markers()), 2)):
+            raise ValueError("no marker may be the beginning of another")
 
     def markers(self) -> list[str]:
         """The markers in the order in which a turn has them."""
@@ -56,14 +57,9 @@ class ChatTemplate:
 class ChatFormat:
     """A template together with a byte-level tokenizer, to which its markers are added."""
 
-    def __init__(self, definition: str, template: ChatTemplate) -> None:
-        self._template = template
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.post_processor = None
-        self._tokenizer.add_special_tokens(template.markers())
-        controls = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+    def __init__(self, codec: Codec, template: ChatTemplate) -> None:
+        self._template, self._codec = template, codec.with_special_tokens(template.markers())
+        controls = self._codec.special_tokens
         self._unsafe = re.compile(rf"\\|(?={'|'.join(map(re.escape, controls))}).", re.DOTALL)
         turn = "{}{}(.*?){}(.*?){}".format(*map(re.escape, template.markers()))
         self._turn = re.compile(turn, re.DOTALL)
@@ -78,34 +74,43 @@ class ChatFormat:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, np.ndarray]:
-        """The turns as one string, and where each one's text starts and ends in it."""
+        """The turns as one string, and the bytes at which each one's text starts and ends."""
         marks, pieces, spans, length = self._template, [], [], 0
         for role, text in turns:
             head = marks.turn_start + marks.role_start + self.escape(role) + marks.role_end
             body = self.escape(text)
-            spans.append((length + len(head), length + len(head) + len(body)))
+            start = length + len(head.encode())
+            end = start + len(body.encode())
+            spans.append((start, end))
             pieces.append(head + body + marks.turn_end)
-            length += len(pieces[-1])
+            length = end + len(marks.turn_end.encode())
         return "".join(pieces), np.array(spans)
 
     def encode(self, turns: Sequence[Turn], trained_roles: Sequence[str]) -> dict[str, object]:
         """The ``formatted`` turns, their ``ids`` and a ``loss_mask`` over the trained texts."""
         formatted, spans = self.render(turns)
-        encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets).T
+        ids, offsets = self._codec.encode_with_offsets(formatted)
         starts, ends = spans[[role in trained_roles for role, _ in turns]].T
-        firsts = np.searchsorted(token_ends, starts, "right")
-        mask = np.zeros(len(encoding), bool)
-        mask[ranges(firsts, np.searchsorted(token_starts, ends) - firsts)] = True
-        return {"formatted": formatted, "ids": np.array(encoding.ids, np.int32), "loss_mask": mask}
+        firsts = np.searchsorted(offsets[1:], starts, "right")
+        mask = np.zeros(len(ids), bool)
+        mask[ranges(firsts, np.searchsorted(offsets[:-1], ends) - firsts)] = True
+        return {"formatted": formatted, "ids": ids, "loss_mask": mask}
 
-    def decode(self, ids: list[int], mask: list[bool]) -> tuple[str, list[Turn], str]:
+    def decode(self, ids: np.ndarray, mask: np.ndarray) -> tuple[str, list[Turn], str]:
         """The formatted string, its turns and the unescaped text under the mask, from ids alone."""
-        formatted = self._tokenizer.decode(ids, skip_special_tokens=False)
+        formatted = self._codec.decode(ids)
         turns = [(self.unescape(r), self.unescape(t)) for r, t in self._turn.findall(formatted)]
-        masked = (ids[first:end] for first, end in zip(*runs(np.array(mask))) if mask[first])
-        texts = (self._tokenizer.decode(run, skip_special_tokens=False) for run in masked)
-        return formatted, turns, "".join(map(self.unescape, texts))
+        masked = (ids[first:end] for first, end in zip(*runs(mask)) if mask[first])
+        return formatted, turns, "".join(self.unescape(self._codec.decode(run)) for run in masked)
+
+
+def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows as dictionaries, with lists as arrays."""
+    columns = (
+        column.to_numpy(False) if pa.types.is_list(column.type) else column.to_pylist()
+        for column in batch.columns
+    )
+    return (dict(zip(batch.column_names, values)) for values in zip(*columns))
 
 
 def _map_rows(
@@ -120,7 +125,7 @@ def _map_rows(
             for batch in batches
             for first in range(0, len(batch), ROWS_PER_BATCH)
         )
-        converted = convert(row for some in slices for row in some.to_pylist())
+        converted = convert(row for some in slices for row in _rows_of(some))
         for some in batched(converted, ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
@@ -153,10 +158,9 @@ def format_conversations(
     or text is empty. Rows without a turn come last, rows of the same turn are ordered by role and
     text, repeated rows all stay, and rows without a ``conv_id`` are one conversation.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    chat = ChatFormat(Codec.load(tokenizer_path), template)
 
     def encode(rows: Iterable[dict]) -> Iterator[dict]:
-        chat = ChatFormat(definition, template)
         for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
             for part, turns in enumerate(_parts(own, part_chars)):
                 place = {"conv_id": conv_id, "section": section, "part": part}
@@ -182,10 +186,9 @@ def audit_conversations(
     ``turns_sha256`` covers role, line feed, text, line feed of every turn, and ``loss_sha256`` the
     text under the mask. A digest is sequential, so one task streams through a conversation's parts.
     """
-    definition = tokenizer_definition(tokenizer_path)
+    chat = ChatFormat(Codec.load(tokenizer_path), template)
 
     def audit(rows: Iterable[dict]) -> Iterator[dict]:
-        chat = ChatFormat(definition, template)
         for conv_id, parts in groupby(rows, itemgetter("conv_id")):
             counts, all_turns, all_loss = Counter(), hashlib.sha256(), hashlib.sha256()
             for part in parts:

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from gantryflow.llm.bpe import tokenizer_definition
+from gantryflow.llm.bpe import Codec, tokenizer_definition
 from gantryflow.llm.chat import ChatFormat, ChatTemplate, audit_conversations, format_conversations
 from gantryflow.sources.frames import literal_rows
 from tests.llm.corpus import prose, sha256
@@ -21,14 +22,14 @@ texts = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 @pytest.fixture(scope="module")
 def chat() -> ChatFormat:
-    return ChatFormat(tokenizer_definition(), ChatTemplate())
+    return ChatFormat(Codec.load(), ChatTemplate())
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.just("assistant") | texts, texts), min_size=1, max_size=5))
 def test_no_text_can_forge_a_turn_or_move_the_mask(chat, turns):
     encoded = chat.encode(turns, ["assistant"])
-    ids, mask = encoded["ids"].tolist(), encoded["loss_mask"].tolist()
+    ids, mask = encoded["ids"], encoded["loss_mask"]
     answers = "".join(text for role, text in turns if role == "assistant")
     assert chat.decode(ids, mask) == (encoded["formatted"], turns, answers)
     assert sum(token >= 50_256 for token in ids) == 4 * len(turns)
@@ -39,6 +40,15 @@ def test_the_template(chat):
     assert formatted == "<s>[INST]user[/INST]a<\\/s>\\\\</s><s>[INST]assistant[/INST]b</s>"
     with pytest.raises(ValueError, match="marker"):
         ChatTemplate(turn_end="|")
+    with pytest.raises(ValueError, match="beginning"):
+        ChatTemplate(turn_end="<s>end")
+
+
+def test_the_ids_are_those_of_the_tokenizer_with_the_markers_added(chat):
+    tokenizer = Tokenizer.from_str(tokenizer_definition())
+    tokenizer.add_special_tokens(ChatTemplate().markers())
+    encoded = chat.encode([("user", "".join(FRAGMENTS)), ("assistant", prose(1, 50) + "  ")], [])
+    assert encoded["ids"].tolist() == tokenizer.encode(encoded["formatted"]).ids
 
 
 def test_odd_rows_are_ordered_and_read_back(spark):
