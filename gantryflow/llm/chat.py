@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from gantryflow.llm.arrays import ranges, runs
 from gantryflow.llm.bpe import Codec
 from gantryflow.llm.texts import readable
+from gantryflow.sources.scratch import materialize
 
 Turn = tuple[str, str]
 
@@ -33,6 +34,15 @@ PART_CHARS = 1 << 20
 
 ROWS_PER_BATCH = 32
 
+_PARTS = (
+    "conv_id long, section long, part int, "
+    "formatted string, ids array<int>, loss_mask array<boolean>"
+)
+_AUDITS = (
+    "conv_id long, n_turns long, turns_sha256 string, "
+    "loss_chars long, loss_sha256 string, formatted_chars long"
+)
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -144,6 +154,14 @@ def _parts(rows: Iterable[dict], most_chars: int) -> Iterator[list[Turn]]:
         yield turns
 
 
+def _oversized(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The ``long_id`` of each conversation that may not fit one part."""
+    chars = F.sum(F.length("role") + F.length("text") + 1)
+    is_long = (chars > part_chars) | (F.min("section") < F.max("section"))
+    judged = turns.groupBy(F.col("conv_id").alias("long_id")).agg(is_long.alias("is_long"))
+    return materialize(judged.where("is_long").select("long_id"))
+
+
 def format_conversations(
     conversations: DataFrame,
     tokenizer_path: str | None = None,
@@ -153,7 +171,7 @@ def format_conversations(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role``, ``text`` as ``formatted``, ``ids``, ``loss_mask``.
 
-    A conversation is one row, unless it is so long that it comes as several in the order of
+    A conversation is one row, unless it is ``oversized`` and may come as several in the order of
     ``section`` and ``part``; put together, those are exactly what one row would hold. A null role
     or text is empty. Rows without a turn come last, rows of the same turn are ordered by role and
     text, repeated rows all stay, and rows without a ``conv_id`` are one conversation.
@@ -168,14 +186,20 @@ def format_conversations(
 
     numbers = (F.col(name).cast("long") for name in ("conv_id", "turn"))
     section = F.coalesce(F.expr(f"turn div {SECTION_TURNS}"), F.lit(np.iinfo(np.int64).max))
-    ordered = (
-        conversations.select(*numbers, readable("role"), readable("text"))
-        .withColumn("section", section)
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-    )
-    columns = "formatted string, ids array<int>, loss_mask array<boolean>"
-    return _map_rows(ordered, encode, f"conv_id long, section long, part int, {columns}")
+    turns = conversations.select(*numbers, readable("role"), readable("text"))
+    turns = turns.withColumn("section", section)
+    oversized = _oversized(turns, part_chars)
+
+    def formatted(how: str) -> DataFrame:
+        ordered = (
+            turns.join(oversized, F.col("conv_id").eqNullSafe(F.col("long_id")), how)
+            .repartition("conv_id", "section")
+            .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
+        )
+        return _map_rows(ordered, encode, _PARTS).withColumn("oversized", F.lit(how == "semi"))
+
+    # As separate branches, a reader of only one kind does not have the other encoded.
+    return formatted("anti").union(formatted("semi"))
 
 
 def audit_conversations(
@@ -184,7 +208,8 @@ def audit_conversations(
     """Per conversation, what its ids and mask decode to, as counts and SHA-256 digests.
 
     ``turns_sha256`` covers role, line feed, text, line feed of every turn, and ``loss_sha256`` the
-    text under the mask. A digest is sequential, so one task streams through a conversation's parts.
+    text under the mask. A digest is sequential, so the parts of an oversized conversation are
+    shuffled to one task that streams through them; all other rows are read where they lie.
     """
     chat = ChatFormat(Codec.load(tokenizer_path), template)
 
@@ -199,10 +224,8 @@ def audit_conversations(
             digests = {"turns_sha256": all_turns.hexdigest(), "loss_sha256": all_loss.hexdigest()}
             yield {"conv_id": conv_id, **counts, **digests}
 
-    parts = formatted.drop("formatted").repartition("conv_id")
-    return _map_rows(
-        parts.sortWithinPartitions("conv_id", "section", "part"),
-        audit,
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long",
-    )
+    rows = formatted.select("conv_id", "section", "part", "ids", "loss_mask", "oversized")
+    parts = rows.where("oversized").repartition("conv_id")
+    in_order = parts.sortWithinPartitions("conv_id", "section", "part")
+    whole = rows.where("NOT oversized")
+    return _map_rows(whole, audit, _AUDITS).union(_map_rows(in_order, audit, _AUDITS))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from gantryflow.llm.bpe import Codec, tokenizer_definition
 from gantryflow.llm.chat import ChatFormat, ChatTemplate, audit_conversations, format_conversations
 from gantryflow.sources.frames import literal_rows
+from gantryflow.sources.scratch import materialize
 from tests.llm.corpus import prose, sha256
 from tests.support import rows_of
 
@@ -80,9 +81,19 @@ def test_the_parts_of_an_endless_conversation_add_up_to_the_whole(spark, chat):
     rows = literal_rows(spark, [(1, 50 * n, *turn) for n, turn in enumerate(turns)], TURNS)
     parts = sorted(format_conversations(rows, part_chars=1000).collect())
     assert len({part.section for part in parts}) == 4 < len(parts)
+    assert all(part.oversized for part in parts)
     for name, whole in chat.encode(turns, ["assistant"]).items():
         assert [item for part in parts for item in part[name]] == list(whole)
 
 
+def test_the_audit_is_the_same_however_conversations_are_cut_and_stored(spark):
+    turns = [(n % 7 or None, n, "assistant", prose(n, 1 + n % 7)) for n in range(70)]
+    rows = literal_rows(spark, turns, TURNS)
+    cut = materialize(format_conversations(rows, part_chars=400).repartition(5))
+    assert set(rows_of(cut, "oversized")) == {(True,), (False,)}
+    whole = format_conversations(rows)
+    assert rows_of(audit_conversations(cut)) == rows_of(audit_conversations(whole))
+
+
 def test_no_conversations(spark):
     assert audit_conversations(format_conversations(literal_rows(spark, [], TURNS))).isEmpty()
