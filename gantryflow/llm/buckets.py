@@ -6,6 +6,8 @@ the *strays*, which do not resemble the pivot, are then compared with the other
 connected groups are exactly those that comparing all pairs would give.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,16 @@ from gantryflow.operators.joins import narrowed_to
 from gantryflow.sources.scratch import Workspace
 
 
-def with_pivots(work: Workspace, members: DataFrame) -> DataFrame:
+def with_pivots(work: Workspace, members: DataFrame, passes: int = 1) -> DataFrame:
     """The members (``bucket``, ``node``) that are not alone, with their bucket's ``pivot``.
 
     The pivot is the node with most company over all its buckets; among edited copies, that tends
-    to be the original.
+    to be the original. Counting the buckets in several ``passes`` takes less disk at a time.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("company"))
-    shared = work.store(sizes.where(F.col("company") > 1))
+    shared = sizes.where(F.col("company") > 1)
+    part = F.pmod(F.xxhash64("bucket"), F.lit(passes)) if passes > 1 else F.lit(0)
+    shared = reduce(DataFrame.union, [work.store(shared.where(part == n)) for n in range(passes)])
     members = work.store(narrowed_to(members, shared.select("bucket")).join(shared, "bucket"))
     ranked = members.withColumn("company", F.sum("company").over(Window.partitionBy("node")))
     pivots = ranked.groupBy("bucket").agg(commonest("node", "company").alias("pivot"))

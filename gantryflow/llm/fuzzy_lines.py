@@ -1,9 +1,17 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Built-in functions only.
 
-A line is normalised to its lower-case runs of letters and digits. Distinct lines get a 64-bit
-SimHash of their words, which is cut into blocks: lines that differ in at most d bits agree in all
-but d blocks (Manku, Jain and Das Sarma, 2007). Lines that agree in that way and are close in edit
-distance are linked, and each connected group keeps only its first occurrence.
+A line is normalised to its lower-case runs of letters and digits. Distinct lines become candidates
+in any of three ways:
+
+1. A 64-bit SimHash of their words is cut into blocks: lines that differ in at most d bits agree in
+   all but d blocks (Manku, Jain and Das Sarma, 2007). One changed word mostly moves more bits.
+2. The smallest hashes of their byte n-grams, in order, are their *sketch*. Lines with much text in
+   common very likely have a run of it in common, wherever the edits lie.
+3. Short lines have too few n-grams for that, and meet if leaving out a word or a character of one
+   or both makes them equal.
+
+Candidates that are close in edit distance are linked, and each connected group keeps only its first
+occurrence. No link is false, but a pair can be missed if its edits break most of its n-grams.
 """
 
 from dataclasses import dataclass
@@ -31,6 +39,18 @@ SHORT_TEXT_BYTES = (1 << 16) - 2
 # The votes of this many words fit four-bit counters, and enter the aggregation as one row.
 WORDS_PER_BALLOT = 7
 
+# A sketch holds this many hashes of n-grams, and any so many in a row make a join key.
+GRAM_BYTES = 8
+SKETCH_HASHES = 32
+RUN_HASHES = 3
+
+# Lines up to these sizes also get a join key for each word or character left out.
+FEW_WORDS = 24
+FEW_CHARS = 40
+
+# The join keys outweigh the text, so only a part of them is shuffled at a time.
+COUNTING_PASSES = 4
+
 # Lines are first compared in pieces of at least this length, aligned by their first characters.
 PIECE_CHARS = 48
 ALIGNING_CHARS = 16
@@ -43,9 +63,10 @@ LONGEST_PIECE = 2048
 class Likeness:
     """Which lines are linked.
 
-    All but ``differing`` of their SimHashes' ``blocks`` have to agree, and their edit similarity,
-    one minus the distance over the longer length, has to reach ``similarity``. The default joins
-    on 32 bits; beyond about 10^9 distinct lines, more blocks keep unrelated lines from meeting.
+    Their edit similarity, one minus the distance over the longer length, has to reach
+    ``similarity``. Besides the lines that meet by their wording, those are compared that agree in
+    all but ``differing`` of their SimHashes' ``blocks``. The default joins on 32 bits; beyond about
+    10^9 distinct lines, more blocks keep unrelated lines from meeting.
     """
 
     similarity: float = 0.8
@@ -133,6 +154,64 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     return _fingerprints(single.where(is_short), 16).union(_fingerprints(wide, 32))
 
 
+def _sketch_buckets(wording: Column) -> Column:
+    """One join key for every run of a line's sketch."""
+
+    def windows(size: Column, width: int) -> Column:
+        return F.sequence(F.lit(1), F.greatest(size - width + 1, F.lit(1)))
+
+    def sketch(data: Column) -> Column:
+        starts = windows(F.length(data), GRAM_BYTES)
+        hashes = F.transform(starts, lambda at: F.xxhash64(F.substr(data, at, F.lit(GRAM_BYTES))))
+        return F.slice(F.sort_array(F.array_distinct(hashes)), 1, SKETCH_HASHES)
+
+    def runs(hashes: Column) -> Column:
+        starts = windows(F.size(hashes), RUN_HASHES)
+        return F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, RUN_HASHES)))
+
+    return given(given(F.concat(F.lit(" "), wording, F.lit(" ")).cast("binary"), sketch), runs)
+
+
+def _omission_buckets(wording: Column) -> Column:
+    """Join keys for a line itself and, if it is short, for it less any one word or character."""
+    length = F.length(wording)
+
+    def without_char(at: Column) -> Column:
+        return F.overlay(wording, F.lit(""), at, 1)
+
+    def less_a_word(words: Column) -> Column:
+        def without(_: Column, n: Column) -> Column:
+            return F.concat_ws(" ", F.slice(words, 1, n), F.slice(words, n + 2, FEW_WORDS))
+
+        # A rest that is the lesser part of its line, such as an article, says nothing about it.
+        rests = F.filter(F.transform(words, without), lambda rest: 2 * F.length(rest) >= length)
+        return F.when(F.size(words) <= FEW_WORDS, rests).otherwise(F.array())
+
+    less_a_char = F.transform(F.sequence(F.lit(1), length), without_char)
+    variants = F.concat(
+        F.array(wording),
+        given(F.split(wording, " ", FEW_WORDS + 1), less_a_word),
+        F.when(length <= FEW_CHARS, less_a_char).otherwise(F.array()),
+    )
+    return F.transform(variants, lambda variant: F.xxhash64(variant))
+
+
+def _with_buckets(docs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``length`` and all ``buckets`` of each distinct line that can resemble another."""
+    wording, length = F.col("wording"), F.col("length")
+    buckets = F.concat(
+        likeness.buckets(F.col("simhash")), _sketch_buckets(wording), _omission_buckets(wording)
+    )
+    buckets = F.when(likeness.most_edits(length, length + 1) > 0, F.array_distinct(buckets))
+    return (
+        _normalised(_lines(texts_of(docs)))
+        .select("doc_id", "line_no", F.array_join("words", " ").alias("wording"))
+        .join(lines.select("first.*", "node", "simhash"), ["doc_id", "line_no"])
+        .withColumn("length", F.length(wording))
+        .select("node", "doc_id", "line_no", "length", buckets.alias("buckets"))
+    )
+
+
 def _edits_piece_by_piece(left: Column, right: Column) -> Column:
     """An upper bound on the edit distance, tight for close copies and far from quadratic."""
 
@@ -189,8 +268,10 @@ def _similar(pairs: DataFrame, wording: DataFrame, likeness: Likeness) -> DataFr
 
 
 def _links(work: Workspace, docs: DataFrame, lines: DataFrame, likeness: Likeness) -> DataFrame:
-    keyed = lines.withColumn("bucket", F.explode(likeness.buckets(F.col("simhash"))))
-    members = work.store(with_pivots(work, keyed.select("bucket", "node", "first.*")))
+    with Workspace() as step:
+        keyed = step.store(_with_buckets(docs, lines, likeness))
+        keyed = keyed.withColumn("bucket", F.explode("buckets")).drop("buckets")
+        members = work.store(with_pivots(step, keyed, COUNTING_PASSES))
     wanted = members.select("node", "doc_id", "line_no").distinct()
     holders = narrowed_to(texts_of(docs), members.select("doc_id"))
     fetched = narrowed_to(_lines(holders), members.select("doc_id", "line_no"))
@@ -208,13 +289,15 @@ def _links(work: Workspace, docs: DataFrame, lines: DataFrame, likeness: Likenes
     strays = others.join(settled.toDF("node", "pivot"), ["node", "pivot"], "anti")
     tiles = in_tiles(work, work.store(strays), others, "bucket", F.lit(1 / LINES_PER_TILE_SIDE))
     probes, targets = (
-        tiles.where(side).select("tile", F.col("node").alias(end))
+        tiles.where(side).select("tile", "node", "length").toDF("tile", end, f"{end}_length")
         for side, end in (("is_probe", "source"), ("NOT is_probe", "target"))
     )
+    one, other = F.col("source_length"), F.col("target_length")
     rest = (
         probes.hint("merge")
         .join(targets, "tile")
         .where(F.col("source") != F.col("target"))
+        .where(F.abs(one - other) <= likeness.most_edits(one, other))
         .select(F.greatest("source", "target"), F.least("source", "target"))
         .distinct()
     )

@@ -22,6 +22,10 @@ def edit_distance(one: str, other: str) -> int:
     return above[-1]
 
 
+def is_similar(one: str, other: str) -> bool:
+    return 5 * edit_distance(one, other) <= max(len(one), len(other))
+
+
 def test_a_simhash_has_the_bits_that_most_words_have(spark):
     sizes = (1, 2, 7, 9000, 70_000, *[300] * 300)
     docs = documents(spark, [(size, prose(size, size)) for size in sizes])
@@ -38,25 +42,39 @@ def test_a_simhash_has_the_bits_that_most_words_have(spark):
 def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "LINES_PER_TILE_SIDE", 7)
     chance, words, lines = random.Random(2), prose("drift", 12).split(), []
-    for step in range(40):
+    for step in range(56):
         for at in chance.sample(range(11), 5 if step % 8 == 0 else 1):
             words[at : at + 2] = words[at + 1], words[at]
         lines += [" ".join(words), edited(" ".join(words), step % 12)]
     lines = list(dict.fromkeys(lines))
     docs = documents(spark, enumerate(lines))
-    simhash = dict(fingerprint_lines(docs).select("doc_id", "simhash").collect())
-
-    def linked(one: int, other: int) -> bool:
-        blocks = {bit % 4 for bit in range(64) if (simhash[one] ^ simhash[other]) >> bit & 1}
-        longer = max(len(lines[one]), len(lines[other]))
-        return len(blocks) <= 2 and 5 * edit_distance(lines[one], lines[other]) <= longer
-
-    kept = smallest_connected(simhash, (p for p in combinations(simhash, 2) if linked(*p)))
+    ids = range(len(lines))
+    links = ((a, b) for a, b in combinations(ids, 2) if is_similar(lines[a], lines[b]))
+    kept = smallest_connected(ids, links)
     assert 3 < len(set(kept.values())) < len(lines) - 20
     found = sorted_rows(duplicate_lines(docs), "doc_id", "kept_doc_id")
     assert found == sorted((line, first) for line, first in kept.items() if line != first)
 
 
+def test_edited_lines_of_any_length_are_found_just_if_they_are_similar(spark):
+    # The lines and their typos are made up for the test.
+    chance, pairs = random.Random(5), []
+    for seed, size in enumerate((1, 2, 3, 5, 10, 15, 30, 60, 100) * 8):
+        replaced, shortened, mistyped = (prose((seed, n), size).split() for n in range(3))
+        at = chance.randrange(size)
+        pairs += [
+            (" ".join(replaced), " ".join([*replaced[:at], prose(seed, 1), *replaced[at + 1 :]])),
+            (" ".join(shortened), " ".join(shortened[:at] + shortened[at + 1 :])),
+            (" ".join(mistyped), edited(" ".join(mistyped), *range(at % 15, size, 15))),
+        ]
+    unspaced = "".join(chr(0x4E00 + chance.randrange(3000)) for _ in range(80))
+    pairs.append((unspaced, unspaced[:20] + unspaced[23:60] + "山" + unspaced[60:]))
+    docs = documents(spark, enumerate(line for pair in pairs for line in pair))
+    expected = [(2 * n + 1, 2 * n) for n, pair in enumerate(pairs) if is_similar(*pair)]
+    assert 150 < len(expected) < len(pairs) - 20
+    assert sorted_rows(duplicate_lines(docs), "doc_id", "kept_doc_id") == expected
+
+
 def test_the_quick_bound_is_never_too_low_and_settles_long_repetitive_copies(spark):
     chant = " ".join([prose("chant", 30)] * 100)
     long_pairs = [(chant, edited(chant, *range(5, 3000, 37))), (chant[100:], chant)]
