@@ -10,7 +10,7 @@ losing a match. The consecutive windows that share an anchor make up a *context*
 3. Each shard sorts the suffixes of its contexts and scans their interval tree for maximal repeats.
 4. The blocks turn the repeats of their contexts back into places in their documents.
 
-No task ever holds all occurrences of a repeat, and no pairs of occurrences are formed.
+In these steps no task holds all occurrences of a repeat, and no pairs of occurrences are formed.
 """
 
 from collections.abc import Callable, Iterator
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.llm.arrays import as_lists, mix, offsets_of, owners, ranges, runs, slices_by_load
 from gantryflow.llm.parcels import PARCELS, Columns, address, post, receive
-from gantryflow.llm.suffix_array import maximal_repeats, sort_suffixes
+from gantryflow.llm.suffix_array import DIVERSE, diverse_intervals, maximal_repeats, sort_suffixes
 from gantryflow.llm.texts import by_id, portions
 from gantryflow.sources.scratch import Workspace
 
@@ -276,73 +276,73 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, layout: Layout = Layout
 
 def _list_occurrences(rows: pa.Table, mail: pa.Table) -> pa.Table:
     block, parts = _Block(rows), [np.empty((4, 0), np.int64)]
+    data = np.frombuffer(block.data, np.uint8)
     for found in _occurrences(block, mail):
         text = found["text"]
         start = found["start"] - block.offsets[text]
-        parts.append((found["repeat_id"], found["length"], block.doc_ids[text], start))
-    return pa.table(list(np.hstack(parts)), ["repeat_id", "length", "doc_id", "start"])
-
-
-def _joined_pieces(work: Workspace, found: DataFrame) -> DataFrame:
-    """Join the overlapping repeats that lie in the same documents at the same distances."""
-    start, first = F.col("first.start"), F.min(F.struct("doc_id", "start")).alias("first")
-    pattern = F.bit_xor(F.xxhash64("doc_id", F.col("start") - start)).alias("pattern")
-    along = Window.partitionBy("first.doc_id", "pattern").orderBy(start, "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    passages = (
-        found.join(work.store(found.groupBy("repeat_id").agg(first)), "repeat_id")
-        .groupBy("repeat_id", "first", (start + F.col("length")).alias("end"))
-        .agg(pattern, F.count("*").alias("n_occurrences"))
-        .where(F.col("n_occurrences") > 1)
-        .withColumn("begins", F.coalesce(start > reached, F.lit(True)))
-        .withColumn("passage", F.count_if("begins").over(along))
-        .groupBy(F.col("first.doc_id").alias("first_doc_id"), "pattern", "passage")
-        .agg(
-            F.min(start).alias("first_start"),
-            (F.max("end") - F.min(start)).alias("length"),
-            F.max("n_occurrences").alias("n_occurrences"),
-            F.min_by("repeat_id", start).alias("repeat_id"),
-        )
-        .drop("pattern", "passage")
-    )
-    return work.store(work.store(passages).join(found.drop("length"), "repeat_id"))
+        before = np.where(start > 0, data[found["start"] - 1].astype(np.int64), DIVERSE)
+        parts.append((found["repeat_id"], before, block.doc_ids[text], start))
+    return pa.table(list(np.hstack(parts)), ["repeat_id", "before", "doc_id", "start"])
 
 
-def _shared_bytes(least: pd.Series, greatest: pd.Series) -> pd.Series:
-    return least.combine(greatest, lambda *digits: len(commonprefix(digits)) // 2)
+def _beginnings(work: Workspace, found: DataFrame) -> DataFrame:
+    """The places of the pieces that cannot be extended to the left in the whole texts either."""
+    is_diverse = (F.min("before") == DIVERSE) | (F.min("before") < F.max("before"))
+    diverse = work.store(found.groupBy("repeat_id").agg(is_diverse.alias("begins")).where("begins"))
+    return found.join(diverse, "repeat_id", "semi").select("doc_id", "start").distinct()
 
 
-def _extended(work: Workspace, found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Extend each repeat to either side for as long as all its occurrences agree.
+def _shared_bytes(one: pd.Series, other: pd.Series) -> pd.Series:
+    return one.combine(other, lambda *both: len(commonprefix(both)))
 
-    All texts of a group begin as its least and its greatest do, so only those two are compared.
-    """
-    start, length = F.col("start"), F.col("length")
-    sides = {
-        "before": F.reverse(F.hex(F.substring("text", 1, start))),
-        "after": F.hex(F.substr("text", start + length + 1)),
-    }
-    shared = F.pandas_udf(_shared_bytes, "long")
-    reach = (shared(F.min(side), F.max(side)).alias(name) for name, side in sides.items())
-    further = work.store(found.join(texts, "doc_id").groupBy("repeat_id").agg(*reach))
-    moved = {name: F.col(name) - F.col("before") for name in ("first_start", "start")}
+
+def _whole_suffixes(places: DataFrame, texts: DataFrame, min_bytes: int) -> DataFrame:
+    """For each ``head`` of ``min_bytes``, the enhanced suffix array of the places that have it."""
+    start, order = F.col("start"), Window.partitionBy("head").orderBy("suffix", "doc_id", "start")
+    byte = F.conv(F.hex(F.substr("text", start, F.lit(1))), 16, 10).cast("int")
+    before = F.when(start > 0, byte).otherwise(DIVERSE).alias("before")
     return (
-        found.join(further, "repeat_id")
-        .withColumns(moved | {"length": F.col("before") + length + F.col("after")})
-        .drop("repeat_id", *sides)
+        places.join(texts, "doc_id")
+        .select("doc_id", "start", before, F.substr("text", start + 1).alias("suffix"))
+        .withColumn("head", F.substring("suffix", 1, min_bytes))
+        .distinct()
+        .withColumns({"rank": F.row_number().over(order), "next": F.lead("suffix").over(order)})
+        .withColumn("next", F.coalesce("next", F.lit(b"")))
+        .withColumn("common", F.pandas_udf(_shared_bytes, "long")("suffix", "next"))
+        .drop("suffix", "next")
     )
 
 
+def _list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    suffixes = pa.Table.from_batches(batches).sort_by("rank")
+    doc_ids, starts = (suffixes[name].to_numpy() for name in ("doc_id", "start"))
+    commons, befores = (suffixes[name].to_pylist() for name in ("common", "before"))
+    for length, at, size in diverse_intervals(commons, befores):
+        doc_id, start = doc_ids[at : at + size], starts[at : at + size]
+        first = np.lexsort((start, doc_id))[0]
+        facts = {
+            "first_doc_id": doc_id[first],
+            "first_start": start[first],
+            "length": length,
+            "n_occurrences": size,
+        }
+        columns = {name: np.full(size, value) for name, value in facts.items()}
+        yield pa.record_batch(columns | {"doc_id": doc_id, "start": start})
+
+
 def repeat_groups(docs: DataFrame, min_bytes: int = 50, layout: Layout = Layout()) -> DataFrame:
-    """Every occurrence (``doc_id``, ``start``) of the maximal repeats of ``min_bytes`` or more.
+    """Every occurrence (``doc_id``, ``start``) of all maximal repeats of ``min_bytes`` or more.
 
     A repeat is named by ``first_doc_id``, ``first_start`` and ``length``, and comes with its
-    ``n_occurrences``, also those within one document. The shards see a long repeat in pieces,
-    which are joined and extended here. The groups cover every repeated byte; the only maximal
-    repeats not listed are those whose every piece also occurs in further places.
+    ``n_occurrences``, also those within one document. The shards see a long repeat in pieces, which
+    tell where maximal repeats begin. The suffixes from there to the end of their texts are sorted
+    and scanned here; those that begin with the same ``min_bytes`` are one task's work.
     """
-    schema = "repeat_id long, length long, doc_id long, start long"
+    places = "doc_id long, start long"
+    pieces = f"repeat_id long, before long, {places}"
+    groups = f"first_doc_id long, first_start long, length long, n_occurrences long, {places}"
     told = _with_repeats(docs, min_bytes, layout, "repeat_id")
     with Workspace() as work:
-        found = work.store(told.applyInArrow(_list_occurrences, schema).distinct())
-        return work.result(_extended(work, _joined_pieces(work, found), _bytes_of(docs)).distinct())
+        found = work.store(told.applyInArrow(_list_occurrences, pieces))
+        suffixes = _whole_suffixes(_beginnings(work, found), _bytes_of(docs), min_bytes)
+        return work.result(suffixes.groupBy("head").applyInArrow(_list_groups, groups))

@@ -52,7 +52,8 @@ def sort_suffixes(strings: pa.Array, suffixes: np.ndarray) -> SuffixArray:
     return SuffixArray(string, offset, length, before, np.append(common, 0))
 
 
-def _diverse_intervals(commons: list[int], befores: list[int]) -> Iterator[tuple[int, int, int]]:
+def diverse_intervals(commons: list[int], befores: list[int]) -> Iterator[tuple[int, int, int]]:
+    """The prefix length, first suffix and size of each interval that follows different bytes."""
     stack = [(0, 0, DIVERSE)]
     for at, (common, before) in enumerate(zip(commons, befores)):
         first = at
@@ -83,7 +84,7 @@ def maximal_repeats(
     subtree = np.cumsum(previous == 0)
     splits = (common > 0) & ((before == DIVERSE) | (before != np.roll(before, -1)))
     scanned = np.flatnonzero(np.isin(subtree, subtree[splits], kind="table"))
-    found = _diverse_intervals(common[scanned].tolist(), before[scanned].tolist())
+    found = diverse_intervals(common[scanned].tolist(), before[scanned].tolist())
     length, first, size = np.fromiter(found, (np.int64, 3)).T
 
     is_leaf = suffixes.length > np.maximum(common, previous)

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import groupby
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,31 @@ def test_groups_hold_whole_passages_with_all_their_occurrences(spark):
     ]
 
 
+def groups_by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
+    places, results = defaultdict(list), []
+    for doc_id, text in rows:
+        data = text.encode()
+        for start, end in combinations(range(len(data) + 1), 2):
+            if end - start >= width:
+                sides = data[start - 1 : start] or doc_id, data[end : end + 1] or doc_id
+                places[data[start:end]].append(((doc_id, start), *sides))
+    for repeat, found in places.items():
+        own, befores, afters = zip(*found)
+        if len(set(befores)) > 1 and len(set(afters)) > 1:
+            results += [(*min(own), len(repeat), len(own), *place) for place in own]
+    return sorted(results)
+
+
+@pytest.mark.parametrize(("width", "layout"), [(50, Layout()), (11, Layout(2000, 2, 3))])
+def test_groups_of_near_copies_equal_brute_force(spark, width, layout):
+    # The passage and its edited copies are made up for the test.
+    chance, passage = random.Random(4), prose("family", 50, "abcdefghé")
+    rows = [(n, edited(passage, *chance.sample(range(5, 50, 9), 2))) for n in range(12)]
+    rows += [(20, "ab" * 60), (21, "\0" * 70), (22, passage[30:150] * 2)]
+    found = repeat_groups(documents(spark, rows), width, layout)
+    assert sorted_rows(found) == groups_by_brute_force(rows, width)
+
+
 def test_no_documents_and_no_text(spark):
     assert remove_repeats(no_documents(spark)).isEmpty()
     assert remove_repeats(documents(spark, [(1, None)])).collect() == [(1, 0, [], b"")]
