@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach (HDFS, object stores, local disks)."""
 
 from collections.abc import Callable
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def join_parts(spark: SparkSession, folder: str, path: str) -> None:
+    """Stream the part files that Spark wrote to a folder into one file, a buffer at a time."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as joined:
+        for name in names_in(spark, folder, "part-"):
+            source, part = _locate(spark, f"{folder}/{name}")
+            with closing(source.open(part)) as stream:
+                stream.transferTo(joined)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text stored by ``write_note``, or None."""
     files, location = _locate(spark, path)
