@@ -87,6 +87,13 @@ def test_the_quick_bound_is_never_too_low_and_settles_long_repetitive_copies(spa
     assert all(0 < bounds[pair] < len(chant) / 10 for pair in long_pairs)
 
 
+def test_the_quick_bound_does_not_work_out_the_distance_of_unrelated_lines(spark):
+    one, other = prose("one", 100), prose("other", 100)
+    pair = literal_rows(spark, [(one, other)], "one string, other string")
+    (bound,) = pair.select(fuzzy_lines._edits_piece_by_piece(pair.one, pair.other)).first()
+    assert bound == max(len(one), len(other)) > edit_distance(one, other)
+
+
 def test_texts_lose_their_copies_and_nothing_else(spark):
     own, long = prose("own", 20), dict(ODD_ROWS)[905]
     given_and_left = {
