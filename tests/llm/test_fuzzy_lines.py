@@ -39,6 +39,16 @@ def test_a_simhash_has_the_bits_that_most_words_have(spark):
             assert simhash >> bit & 1 == (2 * votes > len(words[doc_id]))
 
 
+def test_a_sketch_holds_the_smallest_distinct_hashes_in_order(spark):
+    lines = ["ab", "la " * 200 + "end", prose("sketch", 80), prose("wide", 20, "岚山汀é")]
+    padded = {line: f" {line} ".encode() for line in lines}
+    rows = [(line, b[n : n + 8]) for line, b in padded.items() for n in range(max(len(b) - 7, 1))]
+    grams = literal_rows(spark, rows, "line string, gram binary")
+    hashed = grams.groupBy("line").agg(F.collect_set(F.xxhash64("gram")).alias("hashes"))
+    for hashes, sketch in hashed.select("hashes", fuzzy_lines._sketch(F.col("line"))).collect():
+        assert sketch == sorted(hashes)[:32]
+
+
 def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "LINES_PER_TILE_SIDE", 7)
     chance, words, lines = random.Random(2), prose("drift", 12).split(), []
