@@ -80,11 +80,13 @@ class Timelines:
         then_by: Sequence[str],
         hot: Column | None,
         store: Callable[[DataFrame], DataFrame] = materialize,
+        tasks: int | None = None,
     ) -> "Timelines":
         """Order each key's rows by ``second`` and ``then_by``; other columns are dropped.
 
         Keys must not be null. ``hot`` comes from ``find_hot_keys`` on one of them. The hot rows
-        are reduced and stored once, since later steps read them several times.
+        are reduced and stored once, since later steps read them several times. The others are
+        dealt to this many ``tasks``, or to as many as Spark chooses.
         """
         order = ("second", *then_by)
         rows = rows.select(*keys, *order)
@@ -93,7 +95,8 @@ class Timelines:
             distinct = rows.where(hot).groupBy(*keys, *order).agg(F.count("*").alias("copies"))
             sliced = store(distinct).withColumn("slice", clock.floor_to("second", SLICE_SECONDS))
             rows = rows.where(~hot)
-        plain = rows.repartition(*keys).withColumn("copies", F.lit(1).cast("long"))
+        dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+        plain = dealt.withColumn("copies", F.lit(1).cast("long"))
         return cls(tuple(keys), order, plain, sliced)
 
     def rows(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.operators.readings import sightings
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.operators.timelines import Fold, Timelines, find_hot_keys, opens_session, previous
 
 TRIP_PAUSE_SECONDS = 1800
@@ -17,8 +18,8 @@ def car_tracks(passages: DataFrame, by: Sequence[str] = (), keep: Sequence[str]
     ``by`` names columns that give a car separate tracks, such as ``task_id``; ``keep`` names
     further columns to carry along, which also break remaining ties.
     """
-    hot = find_hot_keys(passages, "car")
-    return Timelines.of(sightings(passages), ("car", *by), ("monitor_id", *keep), hot)
+    hot, tasks = find_hot_keys(passages, "car"), tasks_for(passages)
+    return Timelines.of(sightings(passages), ("car", *by), ("monitor_id", *keep), hot, tasks=tasks)
 
 
 def arrivals(tracks: Timelines) -> Timelines:
