@@ -6,30 +6,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.operators.joins import pair_up
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.sources.scratch import materialize
 
 OWNERS_PER_BLOCK = 500
 
+# The 64-bit words of a set's signature, in which each of its items flips one bit.
+SIGNATURE = [f"bits{n}" for n in range(8)]
+
 
 def _at_least(share: Fraction, size: Column) -> Column:
     """The least whole number that is this share of the size."""
     return F.ceil(size * share.numerator / share.denominator).cast("int")
 
 
+def _signature_word(number: int) -> Column:
+    def flip(bits: Column, token: Column) -> Column:
+        place = F.pmod(F.hash(token), F.lit(64 * len(SIGNATURE)))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+        return F.when(F.shiftright(place, 6) == number, bits.bitwiseXOR(bit)).otherwise(bits)
+
+    return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+
+
 def similar_owners(items: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """All pairs of owners whose sets of items have at least this Jaccard similarity.
 
     ``items`` has the columns ``owner`` and ``item``; the result has owner_a, owner_b, shared and
     similarity. Equal sets are compared only once. Others are candidates only if they share one
     of their few rarest items (prefix filtering, Xiao et al., 2008), so an item that nearly
-    everyone has brings no two sets together.
+    everyone has brings no two sets together. Two sets differ in at least as many items as their
+    signatures do in bits, which rules out most candidates before their items are fetched.
     """
     by_rarity = items.groupBy("item").count().orderBy("count", "item")
     tokens = materialize(by_rarity.select("item", F.monotonically_increasing_id().alias("token")))
+    tasks = tasks_for(items)
     owners = materialize(
         items.join(tokens, "item")
         .select("owner", "token")
+        .repartition(tasks, "owner", "token")
         .distinct()
+        .repartition(tasks, "owner")
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
         .where(F.size("tokens") >= min_size)
@@ -38,6 +55,7 @@ def similar_owners(items: DataFrame, threshold: Fraction, min_size: int) -> Data
         owners.groupBy("tokens")
         .agg(F.count("*").alias("owners"))
         .withColumn("set", F.monotonically_increasing_id())
+        .withColumns({name: _signature_word(n) for n, name in enumerate(SIGNATURE)})
     )
     equal = sets.where(F.col("owners") > 1).select(
         F.col("set").alias("set_a"),
@@ -48,31 +66,43 @@ def similar_owners(items: DataFrame, threshold: Fraction, min_size: int) -> Data
     return _pairs_of_owners(_similar_sets(sets, threshold).unionByName(equal), sets, owners)
 
 
-def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _needed(threshold: Fraction) -> Column:
+    """How many items two sets of ``size_a`` and ``size_b`` have to share."""
+    return _at_least(threshold / (1 + threshold), F.col("size_a") + F.col("size_b"))
+
+
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def rarest(side: str, must_share: Fraction) -> DataFrame:
         size = F.size("tokens")
         prefix = F.slice("tokens", 1, size - _at_least(must_share, size) + 1)
-        rows = sets.select("set", size, F.posexplode(prefix))
-        return rows.toDF(f"set_{side}", f"size_{side}", f"skipped_{side}", "token")
-
-    def contents(side: str) -> DataFrame:
-        return sets.select(F.col("set").alias(f"set_{side}"), F.col("tokens").alias(side))
+        rows = sets.select("set", *SIGNATURE, size, F.posexplode(prefix))
+        names = (f"{name}_{side}" for name in ("set", *SIGNATURE, "size", "skipped"))
+        return rows.toDF(*names, "token")
 
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    needed = _at_least(threshold / (1 + threshold), size_a + size_b)
+    size_a, size_b, needed = F.col("size_a"), F.col("size_b"), _needed(threshold)
     within_reach = F.least(size_a - F.col("skipped_a"), size_b - F.col("skipped_b")) >= needed
     a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b")))
-    shared = F.col("shared")
+    differing = sum(F.bit_count(F.expr(f"{name}_a ^ {name}_b")) for name in SIGNATURE)
     smaller, larger = rarest("a", 2 * threshold / (1 + threshold)), rarest("b", threshold)
     return (
         pair_up(smaller, larger, "token", "set_b")
-        .where(a_is_smaller & within_reach)
+        .where(a_is_smaller & within_reach & (differing <= size_a + size_b - 2 * needed))
         .select("set_a", "set_b", size_a, size_b)
         .distinct()
+    )
+
+
+def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    def contents(side: str) -> DataFrame:
+        return sets.select(F.col("set").alias(f"set_{side}"), F.col("tokens").alias(side))
+
+    size_a, size_b, shared = F.col("size_a"), F.col("size_b"), F.col("shared")
+    return (
+        _candidates(sets, threshold)
         .join(contents("a"), "set_a")
         .join(contents("b"), "set_b")
         .withColumn("shared", F.size(F.array_intersect("a", "b")))
-        .where(shared >= needed)
+        .where(shared >= _needed(threshold))
         .select("set_a", "set_b", shared, (shared / (size_a + size_b - shared)).alias("similarity"))
     )
 

@@ -186,3 +186,20 @@ def test_a_crowded_sieve_loses_no_row_and_changes_no_result(spark, odd_dir, monk
     assert rows_of(joins.narrowed_to(rows, spark.range(20))) > rows_of(spark.range(20))
     for name in ("watchlist_back_search", "watchlist_followers", "vehicle_attribute_search"):
         assert_matches_sql(entry_points()[name](spark, odd_dir), name, odd_dir)
+
+
+def test_sets_that_share_just_one_rare_item_are_no_candidates(spark, monkeypatch):
+    chance, found, candidates = random.Random(3), [], similarity._candidates
+    sets = [{-1 - n % 20, *chance.sample(range(100), 19)} for n in range(100)]
+    sets.append(sets[0] - {max(sets[0])})
+    rows = [(owner, item) for owner, own in enumerate(sets) for item in own]
+
+    def recording(*given):
+        found.append(candidates(*given))
+        return found[-1]
+
+    monkeypatch.setattr(similarity, "_candidates", recording)
+    items = literal_rows(spark, rows, "owner int, item int")
+    pairs = similarity.similar_owners(items, Fraction(4, 5), 5)
+    assert sorted_rows(pairs) == [(0, 100, 19, 0.95)]
+    assert found[0].count() == 1
