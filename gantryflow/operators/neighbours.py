@@ -11,14 +11,16 @@ from gantryflow.operators.ranking import top_rows
 _SECOND = ["monitor_id", "second"]
 
 
-def look_around(seen: DataFrame, reach: int, hot: Column | None) -> DataFrame:
+def look_around(seen: DataFrame, reach: int, hot: Column | None, tasks: int) -> DataFrame:
     """Each distinct station, second and car with its ``companions`` and the sighting ``ahead``.
 
     Companions are other cars' sightings within ``reach`` seconds: the station's traffic around
     that second less the car's own. The one ahead is the latest earlier companion, the smallest
-    plate on ties. ``hot`` marks the stations that are too busy for one task.
+    plate on ties. ``hot`` marks the stations that are too busy for one task; the others are
+    dealt to this many ``tasks``.
     """
-    ordinary = (seen if hot is None else seen.where(~hot)).repartition("monitor_id").distinct()
+    ordinary = seen if hot is None else seen.where(~hot)
+    ordinary = ordinary.repartition(tasks, "monitor_id").distinct()
     rows = _with_own(_with_traffic(ordinary, F.lit(1), reach), reach)
     if hot is not None:
         rows = rows.unionByName(_at_hot_stations(seen.where(hot).distinct(), reach))

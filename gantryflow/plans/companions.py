@@ -13,6 +13,7 @@ from gantryflow.operators.neighbours import look_around
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import sightings
 from gantryflow.operators.similarity import similar_owners
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.operators.timelines import find_hot_keys
 from gantryflow.sources.scratch import materialize
 from gantryflow.sources.tables import read_table, read_tables
@@ -116,7 +117,8 @@ def rank_followers(
 def count_companions(passages: DataFrame, reach: int = MEETING_SECONDS) -> DataFrame:
     """For every sighting, how many sightings of other cars are near it, and the car just ahead."""
     seen = sightings(passages).select("monitor_id", "second", "car")
-    return look_around(seen, reach, find_hot_keys(passages, "monitor_id")).select(
+    hot = find_hot_keys(passages, "monitor_id")
+    return look_around(seen, reach, hot, tasks_for(passages)).select(
         "monitor_id",
         clock.timestamp("second").alias("event_time"),
         "car",
