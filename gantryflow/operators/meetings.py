@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import ColumnOrName
-from gantryflow.operators.joins import narrowed_to, pair_up
+from gantryflow.operators.joins import narrowed_to, pair_in_time, pair_up
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.sources.scratch import materialize
 
 MEETING_SECONDS = 300
@@ -38,8 +39,12 @@ class Meetings:
     def of(cls, sightings: DataFrame, gap: int = MEETING_SECONDS) -> "Meetings":
         """Prepare the meetings among these sightings."""
         cell = clock.floor_to("second", gap).alias("cell")
-        stays = sightings.groupBy("car", "monitor_id", cell).agg(
-            F.min("second").alias("first"), F.max("second").alias("last")
+        stay = ("car", "monitor_id", "cell")
+        stays = (
+            sightings.select("car", "monitor_id", cell, "second")
+            .repartition(tasks_for(sightings), *stay)
+            .groupBy(*stay)
+            .agg(F.min("second").alias("first"), F.max("second").alias("last"))
         )
         return cls(materialize(stays), gap)
 
@@ -55,14 +60,15 @@ class Meetings:
         crowded = self.crowded_stations(min_stations - 1)
         is_crowded = F.col("monitor_id").isin(crowded)
         found = self._propose(self.of_roaming_cars(min_stations).where(~is_crowded), involving)
-        pairs = _with_stations(found, min_stations - len(crowded))
+        tasks = tasks_for(self.stays)
+        pairs = _with_stations(found, min_stations - len(crowded), tasks)
         if not crowded:
             return pairs
         candidates = materialize(pairs)
         places = candidates.select(*_PAIR, F.explode(F.lit(crowded)).alias("monitor_id"))
         confirmed = self._look_up(places, self.stays.where(is_crowded))
         everywhere = _places_of(candidates).union(confirmed.select(*places.columns))
-        return _with_stations(everywhere, min_stations)
+        return _with_stations(everywhere, min_stations, tasks)
 
     def of_roaming_cars(self, min_stations: int) -> DataFrame:
         """The stays without those of nearly all cars that are seen at fewer stations."""
@@ -95,20 +101,20 @@ class Meetings:
     def _propose(self, stays: DataFrame, involving: DataFrame | None) -> DataFrame:
         """The pair and station of every meeting in these stays."""
         if involving is None:
-            probes = self._in_cells(stays, (0, 1))
-            in_order = F.expr("a_first < b_first OR (a_first = b_first AND a < b)")
+            near = pair_in_time(stays, "monitor_id", "cell", self.gap).selectExpr(
+                "a.monitor_id",
+                *(f"{side}.car AS {side}" for side in "ab"),
+                *(f"{side}.{end} AS {side}_{end}" for side in "ab" for end in ("first", "last")),
+            )
+            near = near.where("a_first < b_first OR (a_first = b_first AND a < b)")
         else:
             probes = self._in_cells(stays.join(involving, "car", "semi"), (-1, 0, 1))
-            in_order = F.lit(True)
-        # Written as a range, the station stays out of the join key, which then sorts by radix.
-        same_station = F.expr("monitor_id BETWEEN b_station AND b_station")
-        targets = _side(stays, "b").withColumnRenamed("monitor_id", "b_station")
-        return (
-            pair_up(_side(probes, "a"), targets, "spot", "b")
-            .where(in_order & self._close("a", "b") & (F.col("a") != F.col("b")) & same_station)
-            .select(
-                F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id"
-            )
+            # Written as a range, the station stays out of the join key, which then sorts by radix.
+            same_station = F.expr("monitor_id BETWEEN b_station AND b_station")
+            targets = _side(stays, "b").withColumnRenamed("monitor_id", "b_station")
+            near = pair_up(_side(probes, "a"), targets, "spot", "b").where(same_station)
+        return near.where(self._close("a", "b") & (F.col("a") != F.col("b"))).select(
+            F.least("a", "b").alias("car_a"), F.greatest("a", "b").alias("car_b"), "monitor_id"
         )
 
     def _look_up(self, places: DataFrame, stays: DataFrame) -> DataFrame:
@@ -127,7 +133,7 @@ class Meetings:
         ).join(stays, ["car", "monitor_id"])
         nearby = _side(self._in_cells(stays, (-1, 0, 1)), "heavy")
         return (
-            _side(probes, "light")
+            narrowed_to(_side(probes, "light"), nearby.select("spot", "heavy"))
             .join(nearby, ["spot", "heavy", "monitor_id", "cell"])
             .where(self._close("light", "heavy"))
             .drop("spot", "cell")
@@ -155,7 +161,7 @@ def _places_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(*_PAIR, F.explode("stations").alias("monitor_id"))
 
 
-def _with_stations(places: DataFrame, at_least: int) -> DataFrame:
+def _with_stations(places: DataFrame, at_least: int, tasks: int) -> DataFrame:
     stations = F.sort_array(F.collect_set("monitor_id")).alias("stations")
-    pairs = places.groupBy(F.xxhash64(*_PAIR), *_PAIR).agg(stations)
+    pairs = places.repartition(tasks, *_PAIR).groupBy(F.xxhash64(*_PAIR), *_PAIR).agg(stations)
     return pairs.where(F.size("stations") >= at_least).select(*_PAIR, "stations")

@@ -203,3 +203,14 @@ def test_sets_that_share_just_one_rare_item_are_no_candidates(spark, monkeypatch
     pairs = similarity.similar_owners(items, Fraction(4, 5), 5)
     assert sorted_rows(pairs) == [(0, 100, 19, 0.95)]
     assert found[0].count() == 1
+
+
+@pytest.mark.parametrize("rows_per_block", [2, 20, 500])
+def test_rows_near_in_time_are_paired_once_in_any_crowd(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", rows_per_block)
+    chance = random.Random(4)
+    rows = [(n, chance.choice("xxxy"), chance.randrange(-100, 100)) for n in range(200)]
+    given = literal_rows(spark, rows, "id int, place string, second long")
+    pairs = joins.pair_in_time(given, "place", "second", 5).selectExpr("a.id AS a", "b.id AS b")
+    near = [(a[0], b[0]) for a in rows for b in rows if a[1] == b[1] and 0 <= b[2] - a[2] <= 5]
+    assert sorted_rows(pairs) == near
