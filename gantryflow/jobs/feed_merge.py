@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions.values import null_if_empty, present
+from gantryflow.operators.joins import apart_from, narrowed_to
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import feed_records
 from gantryflow.sources import folders
@@ -36,9 +37,15 @@ def latest_readings(messages: DataFrame) -> DataFrame:
 
 
 def _apply(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    stored_ones = stored.select(*IDENTITY, F.lit("updated").alias("origin")).distinct()
+    """Merge without shuffling the stored rows that no reading can replace."""
+    minute = F.col("action_time").substr(1, 16).alias("minute")
+    late = narrowed_to(readings.select(*IDENTITY, minute), stored.select(minute))
+    late = materialize(late.select(IDENTITY))
+    contested = narrowed_to(stored, late)
+    stored_ones = contested.select(*IDENTITY, F.lit("updated").alias("origin")).distinct()
     marked = readings.join(stored_ones, IDENTITY, "left").fillna("inserted", ["origin"])
-    return stored.join(readings, IDENTITY, "anti").unionByName(marked)
+    merged = contested.join(late, IDENTITY, "anti").unionByName(marked)
+    return apart_from(stored, late).unionByName(merged.hint("rebalance", "reading_day"))
 
 
 class MergedPassages:
@@ -57,7 +64,8 @@ class MergedPassages:
 
     def merge(self, messages: DataFrame) -> None:
         """Upsert the feed's readings, rewriting only the days that they belong to."""
-        self._table.upsert(materialize(_with_reading_day(latest_readings(messages))), _apply)
+        readings = materialize(_with_reading_day(latest_readings(messages)))
+        self._table.upsert(readings, _apply, compact=False)
 
     def read(self) -> DataFrame:
         """The whole table."""

@@ -3,8 +3,9 @@
 import pytest
 
 from gantryflow.catalog import entry_points
+from gantryflow.jobs.feed_merge import MergedPassages
 from gantryflow.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, at, frame, passage, payload_of
 
 SIZED = [
     "passage_companion_counts",
@@ -26,3 +27,15 @@ def test_the_number_of_tasks_follows_the_number_of_readings(spark, odd_dir, conf
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) > 3 * usual
+
+
+def test_a_merge_copies_untouched_passages_without_a_shuffle(spark, out_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    cars = [f"car{n}" for n in range(60, 0, -1)]
+    table = MergedPassages(spark, out_dir)
+    table.seed(frame(spark, "passages", [passage(car, "0001") for car in cars]).coalesce(1))
+    corrected = payload_of(passage(cars[0], "0001", speed="70"))
+    table.merge(frame(spark, "passage_feed", [(1, "cameras", at(5), corrected)]))
+    rows = table.read().collect()
+    assert [row.car for row in rows if row.origin == "kept"] == cars[1:]
+    assert [(row.speed, row.origin) for row in rows if row.car == cars[0]] == [("70", "updated")]
