@@ -153,7 +153,7 @@ def count_transitions(passages: DataFrame) -> DataFrame:
         .rows()
         .select("car", F.inline(steps))
         .where(F.col("from_station").isNotNull() & (F.col("times") > 0))
-        .groupBy("from_station", "to_station", F.when(is_step, F.col("car")))
+        .groupBy("from_station", "to_station", "car")
         .agg(F.sum("times").alias("times"))
         .groupBy("from_station", "to_station")
         .agg(F.sum("times").alias("matches"), F.count("*").alias("cars"))
