@@ -1,9 +1,11 @@
 """The work of one task stays the same size however many readings there are."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gantryflow.catalog import entry_points
 from gantryflow.jobs.feed_merge import MergedPassages
+from gantryflow.jobs.passage_load import PassageStore
 from gantryflow.sources.tables import read_table
 from tests.support import assert_matches_sql, at, frame, passage, payload_of
 
@@ -40,3 +42,18 @@ def test_a_merge_copies_untouched_passages_without_a_shuffle(spark, out_dir, con
     rows = table.read().collect()
     assert [row.car for row in rows if row.origin == "kept"] == cars[1:]
     assert [(row.speed, row.origin) for row in rows if row.car == cars[0]] == [("70", "updated")]
+
+
+def test_a_load_keeps_a_file_open_per_date_instead_of_sorting(spark, out_dir, monkeypatch):
+    key, allowed, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        allowed.append(int(spark.conf.get(key)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    month = [passage("car", "0001", n % 31 * 86400) for n in range(93)]
+    store = PassageStore(spark, out_dir)
+    store.load(frame(spark, "passages", month).coalesce(1))
+    assert min(allowed) > 31 and spark.conf.get(key) == "0"
+    assert len(store.typed.read().inputFiles()) == 31 and store.typed.read().count() == 93
