@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock
 from gantryflow.functions.values import ID_WIDTHS, parse_int, total, zero_pad
 from gantryflow.operators.readings import sightings, with_second, with_speed
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.operators.timelines import Fold, Timelines, find_hot_keys
 from gantryflow.sources.frames import literal_rows
 from gantryflow.sources.tables import PASSAGE_COLUMNS, read_table, read_tables
@@ -68,9 +69,8 @@ def profile_quality(passages: DataFrame) -> DataFrame:
 def collapse_repeats(passages: DataFrame, max_gap: int = 5) -> DataFrame:
     """One row per real crossing: a chain of readings of one car at one station, seconds apart."""
     readings = with_speed(sightings(passages))
-    visits = Timelines.of(
-        readings, ["car", "monitor_id"], ["speed"], find_hot_keys(passages, "car")
-    )
+    hot, tasks = find_hot_keys(passages, "car"), tasks_for(passages)
+    visits = Timelines.of(readings, ["car", "monitor_id"], ["speed"], hot, tasks=tasks)
     crossings = visits.with_sessions("crossing", max_gap).summarise(
         "crossing",
         first_time=Fold.using(F.min, clock.timestamp("second")),
