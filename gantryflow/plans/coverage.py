@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.functions.values import total
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.operators.timelines import opens_session, previous
 from gantryflow.operators.tracks import TRIP_PAUSE_SECONDS, arrivals, car_tracks, is_move
 from gantryflow.sources.tables import read_table, read_tables
@@ -46,6 +47,7 @@ def estimate_missed_reads(passages: DataFrame, min_drives: int = 5) -> DataFrame
     reads, misses = (total(F.when(kind, count)) for kind in (middle.isNotNull(), middle.isNull()))
     return (
         _daily_drives(passages)
+        .repartition(tasks_for(passages), *way)
         .withColumn("drives", F.sum(count).over(Window.partitionBy(*way)))
         .withColumn("through", F.sum(count).over(Window.partitionBy(*way, middle)))
         .withColumn("monitor_id", F.max(usual).over(Window.partitionBy(*way)))

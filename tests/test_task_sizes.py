@@ -10,6 +10,7 @@ from gantryflow.sources.tables import read_table
 from tests.support import assert_matches_sql, at, frame, passage, payload_of
 
 SIZED = [
+    "station_missed_reads",
     "repeat_reading_collapse",
     "station_transitions",
     "passage_companion_counts",
