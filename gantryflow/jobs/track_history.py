@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, packed
 from gantryflow.operators.readings import sightings
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.operators.timelines import Fold, Timelines, find_hot_keys
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
@@ -18,8 +19,9 @@ _SCHEMA = (
 
 
 def _unite(stored: DataFrame, added: DataFrame) -> DataFrame:
+    visits = stored.unionByName(added)
     return (
-        stored.unionByName(added)
+        visits.repartition(tasks_for(visits), *_VISIT)
         .groupBy(*_VISIT)
         .agg(F.max("in_archive").alias("in_archive"), F.max("in_passages").alias("in_passages"))
     )
@@ -55,7 +57,8 @@ class TrackHistory:
         """One row per car, with its whole history as ``station=time|...`` and its origin."""
         stored = self._table.read()
         order = ["monitor_id", "in_archive", "in_passages"]
-        visits = Timelines.of(stored, ["car"], order, find_hot_keys(stored, "car"))
+        hot = find_hot_keys(stored, "car")
+        visits = Timelines.of(stored, ["car"], order, hot, tasks=tasks_for(stored))
         histories = visits.summarise(
             track=visits.joined(packed.entry("monitor_id", clock.time_text("second")), "|"),
             visit_count=Fold.using(F.sum, "copies"),
