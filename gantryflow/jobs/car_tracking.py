@@ -37,9 +37,18 @@ def timed_tracks(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _last_visits(passages: DataFrame) -> DataFrame:
+    """Each car's last visit per station; of two spellings of its time, that with the later date.
+
+    A valid time follows from its second and the days that its hour runs over. Both fit one number,
+    whose maximum Spark finds without the sorting that it needs for a text.
+    """
+    days_over = F.floor(F.col("action_time").substr(12, 2).cast("int") / 24)
     visits = sightings(passages).groupBy("car", "monitor_id", "task_id")
-    latest = visits.agg(F.max(F.struct("second", "action_time")).alias("visit"))
-    return latest.select("task_id", "car", "monitor_id", "visit.*")
+    latest = visits.agg(F.max(F.col("second") * 8 + 7 - days_over).alias("visit"))
+    second, days_over = F.shiftright("visit", 3), 7 - F.col("visit").bitwiseAND(7)
+    hour = F.lpad((clock.hour_of_day(second) + 24 * days_over).cast("string"), 2, "0")
+    written = F.overlay(clock.time_text(second - days_over * clock.DAY), hour, 12)
+    return latest.withColumns({"second": second, "action_time": written}).drop("visit")
 
 
 def store_tracks(run: TaskRun) -> DataFrame:

@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from gantryflow.catalog import entry_points
+from gantryflow.jobs import car_tracking
 from gantryflow.jobs.feed_merge import MergedPassages
 from gantryflow.jobs.passage_load import PassageStore
 from gantryflow.sources.tables import read_table
-from tests.support import assert_matches_sql, at, frame, passage, payload_of
+from tests.support import assert_matches_sql, at, frame, passage, payload_of, sorted_rows
 
 SIZED = [
+    "task_runner_resume",
     "track_history_merge",
     "station_missed_reads",
     "repeat_reading_collapse",
@@ -60,3 +62,18 @@ def test_a_load_keeps_a_file_open_per_date_instead_of_sorting(spark, out_dir, mo
     store.load(frame(spark, "passages", month).coalesce(1))
     assert min(allowed) > 31 and spark.conf.get(key) == "0"
     assert len(store.typed.read().inputFiles()) == 31 and store.typed.read().count() == 93
+
+
+def test_last_visits_keep_their_spelling_and_need_no_sort(spark, capsys):
+    # The odd times are made up for the test; each car's last visit comes first.
+    times = {
+        "a": ["2024-03-01 01:10:00", "2024-02-29 25:10:00", "2024-02-28 49:10:00"],
+        "b": ["2024-02-26 99:59:59", "2024-03-01 03:59:58"],
+        "c": ["0001-01-01 24:00:00", "0001-01-01 23:59:59"],
+        "d": ["9999-12-31 48:00:01", "1969-12-31 23:59:59"],
+    }
+    rows = [passage(car, "0001", action_time=time) for car in times for time in times[car]]
+    visits = car_tracking._last_visits(frame(spark, "passages", rows).selectExpr("*", "1 task_id"))
+    assert sorted_rows(visits, "car", "action_time") == [(car, times[car][0]) for car in times]
+    visits.explain()
+    assert "Sort" not in capsys.readouterr().out
