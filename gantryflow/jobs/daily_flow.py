@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock
 from gantryflow.functions.values import null_if_empty
 from gantryflow.operators.readings import timed
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.sources.scratch import new_folder
 from gantryflow.sources.store import StoredTable
 from gantryflow.sources.tables import read_table
@@ -30,20 +31,24 @@ class DailyFlow:
 
     def apply_load(self, load_id: int, passages: DataFrame) -> None:
         """Take in a load and rewrite the days it touches. A load replaces one of the same id."""
+        key = ("flow_date", "monitor_id", "car")
         cars = (
             timed(passages, "monitor_id")
-            .groupBy(
+            .select(
                 clock.date_of("second").alias("flow_date"),
                 "monitor_id",
                 null_if_empty("car").alias("car"),
             )
+            .repartitionByRange(tasks_for(passages), *key)
+            .groupBy(*key)
             .count()
             .withColumn("load_id", F.lit(load_id))
         )
         self._cars.replace(cars, self._partitions_of(load_id))
         days = [partition.split("/")[0] for partition in self._partitions_of(load_id)]
+        contributions = self._cars.read(days)
         flow = (
-            self._cars.read(days)
+            contributions.repartition(tasks_for(contributions), *key)
             .groupBy("monitor_id", "flow_date")
             .agg(
                 F.sum("count").alias("car_count"),

@@ -11,6 +11,7 @@ from gantryflow.sources.tables import read_table
 from tests.support import assert_matches_sql, at, frame, passage, payload_of, sorted_rows
 
 SIZED = [
+    "daily_flow_refresh",
     "task_runner_resume",
     "track_history_merge",
     "station_missed_reads",
