@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock
 from gantryflow.functions.values import commonest
 from gantryflow.operators.quantiles import exact_quantiles
+from gantryflow.operators.sizing import tasks_for
 from gantryflow.operators.tracks import car_tracks, moves, trips
 from gantryflow.sources.tables import read_table, read_tables
 
@@ -71,6 +72,7 @@ def measure_links(passages: DataFrame, min_moves: int = 5) -> DataFrame:
     """Median and slow travel time per link and hour, and the delay against the link's best hour."""
     link = ["from_station", "to_station"]
     by_hour = moves(passages).withColumn("start_hour", clock.hour_of_day("departure"))
+    by_hour = by_hour.repartition(tasks_for(passages), *link, "start_hour")
     times = exact_quantiles(
         by_hour, [*link, "start_hour"], "seconds", median_seconds=50, p90_seconds=90
     )
