@@ -1,13 +1,11 @@
 """Groups of cars that travel together."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.operators.graph import connected_components
-from gantryflow.operators.joins import pair_up
+from gantryflow.operators.joins import pair_in_time
 from gantryflow.operators.meetings import MEETING_SECONDS, Meetings
 from gantryflow.operators.ranking import top_rows
 from gantryflow.operators.readings import sightings
@@ -46,22 +44,15 @@ def _drives(passages: DataFrame, stations: int) -> DataFrame:
 def _keeping_pace(drives: DataFrame, stations: int, headway: int, tolerance: int) -> DataFrame:
     """Link each drive to those just behind it that keep their distance along the whole stretch.
 
-    Only drives with the same stretch, a neighbouring start and a similar duration are compared.
+    Only drives with the same stretch that start within one headway are compared.
     """
-    times = F.col("times")
-    start = F.floor(times[0] / headway)
-    pace = F.floor((times[stations - 1] - times[0]) / tolerance)
-
-    def in_cells(*shifts: tuple[int, int]) -> DataFrame:
-        cells = (F.xxhash64("stretch", start + later, pace + slower) for later, slower in shifts)
-        return drives.select(F.explode(F.array(*cells)), "id", "times", "stretch")
-
-    ahead = in_cells(*product((0, 1), (-1, 0, 1))).toDF("cell", "source", "ahead", "stretch")
-    behind = in_cells((0, 0)).toDF("cell", "target", "behind", "same_stretch")
-    gaps = [F.col("behind")[n] - F.col("ahead")[n] for n in range(stations)]
-    steady = gaps[0].between(0, headway) & (F.greatest(*gaps) - F.least(*gaps) <= tolerance)
-    pairs = pair_up(ahead, behind, "cell", "target")
-    return pairs.where(F.expr("source != target AND stretch = same_stretch") & steady)
+    started = drives.select("id", "stretch", "times", F.col("times")[0].alias("start"))
+    gaps = [F.col("b.times")[n] - F.col("a.times")[n] for n in range(stations)]
+    return (
+        pair_in_time(started, "stretch", "start", headway)
+        .where(F.expr("a.id != b.id") & (F.greatest(*gaps) - F.least(*gaps) <= tolerance))
+        .selectExpr("a.id AS source", "b.id AS target")
+    )
 
 
 def _compact_groups(chains: DataFrame, stations: int, headway: int) -> DataFrame:

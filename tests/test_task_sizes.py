@@ -7,6 +7,8 @@ from gantryflow.catalog import entry_points
 from gantryflow.jobs import car_tracking
 from gantryflow.jobs.feed_merge import MergedPassages
 from gantryflow.jobs.passage_load import PassageStore
+from gantryflow.plans import convoys
+from gantryflow.sources.frames import literal_rows
 from gantryflow.sources.tables import read_table
 from tests.support import assert_matches_sql, at, frame, passage, payload_of, sorted_rows
 
@@ -79,3 +81,14 @@ def test_last_visits_keep_their_spelling_and_need_no_sort(spark, capsys):
     assert sorted_rows(visits, "car", "action_time") == [(car, times[car][0]) for car in times]
     visits.explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_drives_in_light_traffic_are_linked_without_a_join(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    times = ([2200, 2260], [2500, 2580], [2501, 2602], [2900, 2960])
+    rows = [(n, ["0001", "0002"], own) for n, own in enumerate(times)]
+    drives = literal_rows(spark, rows, "id long, stretch array<string>, times array<long>")
+    links = convoys._keeping_pace(drives, 2, 300, 20)
+    assert sorted_rows(links, "source", "target") == [(0, 1)]
+    links.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
