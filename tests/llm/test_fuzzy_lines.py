@@ -1,6 +1,7 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
+from collections.abc import Iterator
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from gantryflow.llm import fuzzy_lines
 from gantryflow.llm.fuzzy_lines import drop_duplicate_lines, duplicate_lines, fingerprint_lines
 from gantryflow.sources.frames import literal_rows
+from gantryflow.sources.scratch import Workspace
 from tests.llm.corpus import ODD_ROWS, documents, edited, no_documents, prose, smallest_connected
 from tests.support import sorted_rows
 
@@ -26,6 +28,18 @@ def is_similar(one: str, other: str) -> bool:
     return 5 * edit_distance(one, other) <= max(len(one), len(other))
 
 
+def rows_of_joins(plan) -> Iterator[int]:
+    """How many rows each join of an executed plan made."""
+    if plan.nodeName().endswith("Join"):
+        yield plan.metrics().apply("numOutputRows").value()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from rows_of_joins(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        yield from rows_of_joins(plan.plan())
+    for n in range(plan.children().size()):
+        yield from rows_of_joins(plan.children().apply(n))
+
+
 def test_a_simhash_has_the_bits_that_most_words_have(spark):
     sizes = (1, 2, 7, 9000, 70_000, *[300] * 300)
     docs = documents(spark, [(size, prose(size, size)) for size in sizes])
@@ -66,6 +80,38 @@ def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, m
     assert found == sorted((line, first) for line, first in kept.items() if line != first)
 
 
+def test_lines_that_only_share_a_passage_make_no_table_of_pairs(spark, monkeypatch):
+    # The quotation and the text around it are made up for the test.
+    lines = [f"{prose(n, 8)} {prose('quotation', 16)} {prose(-n, 8)}" for n in range(1, 301)]
+    lines.append(edited(lines[7], 2, 30))
+    made, store = [], Workspace.store
+
+    def counting(work, rows):
+        if "target" in rows.columns:
+            rows.collect()
+            made.extend(rows_of_joins(rows._jdf.queryExecution().executedPlan()))
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", counting)
+    found = duplicate_lines(documents(spark, enumerate(lines)))
+    assert sorted_rows(found, "doc_id", "kept_doc_id") == [(300, 7)]
+    assert 0 < max(made) < 10 * len(lines)
+
+
+def test_the_ends_rule_out_a_shared_passage_but_no_similar_pair(spark):
+    # The lines and their typos are made up for the test.
+    chance, close = random.Random(3), []
+    for seed in range(200):
+        line = prose(seed, seed % 12 + 1, "abé岚🙂")
+        typed = "".join(chance.choices([c, "", "b", c + "a"], [20, 1, 1, 1])[0] for c in line)
+        close.append((line, typed, edit_distance(line, typed), True))
+    quote, one, other = prose("quotation", 30), prose("one", 40)[:99], prose("other", 40)[:99]
+    apart = [(quote + one, quote + other, 58, False), (one + quote, other + quote, 58, False)]
+    pairs = literal_rows(spark, close + apart, "one string, other string, edits int, close boolean")
+    within = fuzzy_lines._ends_are_within(pairs.one, pairs.other, pairs.edits)
+    assert pairs.where(within == pairs.close).count() == len(close + apart)
+
+
 def test_edited_lines_of_any_length_are_found_just_if_they_are_similar(spark):
     # The lines and their typos are made up for the test.
     chance, pairs = random.Random(5), []
