@@ -32,10 +32,6 @@ def rows_of_joins(plan) -> Iterator[int]:
     """How many rows each join of an executed plan made."""
     if plan.nodeName().endswith("Join"):
         yield plan.metrics().apply("numOutputRows").value()
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        yield from rows_of_joins(plan.executedPlan())
-    if plan.nodeName().endswith("QueryStage"):
-        yield from rows_of_joins(plan.plan())
     for n in range(plan.children().size()):
         yield from rows_of_joins(plan.children().apply(n))
 
@@ -80,7 +76,9 @@ def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, m
     assert found == sorted((line, first) for line, first in kept.items() if line != first)
 
 
-def test_lines_that_only_share_a_passage_make_no_table_of_pairs(spark, monkeypatch):
+def test_lines_that_only_share_a_passage_make_no_table_of_pairs(spark, monkeypatch, configure):
+    # Adaptive execution would take a join that makes no rows out of the plan.
+    configure("spark.sql.adaptive.enabled", False)
     # The quotation and the text around it are made up for the test.
     lines = [f"{prose(n, 8)} {prose('quotation', 16)} {prose(-n, 8)}" for n in range(1, 301)]
     lines.append(edited(lines[7], 2, 30))
