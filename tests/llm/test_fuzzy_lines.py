@@ -1,9 +1,10 @@
 """Line deduplication against comparing all pairs of lines."""
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gantryflow.llm import fuzzy_lines
@@ -36,6 +37,11 @@ def rows_of_joins(plan) -> Iterator[int]:
         yield from rows_of_joins(plan.children().apply(n))
 
 
+def never_computed(result_type: str) -> Callable[..., Column]:
+    """A stand-in for a costly expression, which fails the job if any row needs it."""
+    return lambda *_: F.raise_error(F.lit("the costly way was taken")).cast(result_type)
+
+
 def test_a_simhash_has_the_bits_that_most_words_have(spark):
     sizes = (1, 2, 7, 9000, 70_000, *[300] * 300)
     docs = documents(spark, [(size, prose(size, size)) for size in sizes])
@@ -59,6 +65,46 @@ def test_a_sketch_holds_the_smallest_distinct_hashes_in_order(spark):
         assert sketch == sorted(hashes)[:32]
 
 
+def test_the_small_hashes_give_the_same_sketch_as_all_hashes(spark):
+    lines = [prose(n, n, "abcdé岚🙂") for n in (*range(1, 120), 9000)]
+    lines += ["a", *(" ".join([prose(n, n)] * 40) for n in (1, 5, 30))]
+    # Rows that repeat a document's id give one node several wordings.
+    by_node = [(n // 2, line) for n, line in enumerate(lines)]
+    rows = literal_rows(spark, by_node, "node long, wording string")
+    sketched = fuzzy_lines._with_sketches(rows).select("node", "wording", "sketch")
+    expected = rows.select("*", fuzzy_lines._sketch(rows.wording))
+    assert sorted(sketched.collect()) == sorted(expected.collect())
+
+
+def test_ordinary_lines_are_sketched_without_sorting_all_their_hashes(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_sketch", never_computed("array<long>"))
+    lines = [prose(n, 40) for n in range(10)]
+    found = duplicate_lines(documents(spark, enumerate([*lines, edited(lines[3], 5, 20)])))
+    assert sorted_rows(found, "doc_id", "kept_doc_id") == [(10, 3)]
+
+
+def test_a_line_that_meets_its_pivot_by_chance_is_ruled_out_by_its_ends(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_edits_piece_by_piece", never_computed("int"))
+    # Both pairs differ in one long word, and share fewer than LIKELY_BUCKETS buckets.
+    lines = [f"{prose(n // 2, 12)} {prose(n + 50, 8).replace(' ', '')}" for n in range(4)]
+    assert duplicate_lines(documents(spark, enumerate(lines))).isEmpty()
+
+
+def test_short_lines_get_one_key_for_each_word_or_character_left_out(spark):
+    lines = ["a", "so so good", "the unabridged", *(prose(n, n, "abé岚🙂") for n in range(1, 27))]
+    rows = []
+    for line in lines:
+        words = line.split(" ")
+        rests = (" ".join(words[:n] + words[n + 1 :]) for n in range(len(words)))
+        variants = {line, *(r for r in rests if len(words) <= 24 and 2 * len(r) >= len(line))}
+        variants |= {line[:n] + line[n + 1 :] for n in range(len(line)) if len(line) <= 40}
+        rows += [(line, variant) for variant in variants]
+    by_line = literal_rows(spark, rows, "line string, variant string").groupBy("line")
+    hashed = by_line.agg(F.collect_list(F.xxhash64("variant")))
+    for _, hashes, keys in hashed.select("*", fuzzy_lines._omission_buckets(hashed.line)).collect():
+        assert sorted(keys) == sorted(hashes)
+
+
 def test_groups_equal_those_of_all_pairs_also_where_the_pivot_is_unlike(spark, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "LINES_PER_TILE_SIDE", 7)
     chance, words, lines = random.Random(2), prose("drift", 12).split(), []
@@ -148,6 +194,33 @@ def test_the_quick_bound_does_not_work_out_the_distance_of_unrelated_lines(spark
     assert bound == max(len(one), len(other)) > edit_distance(one, other)
 
 
+def test_long_repetitive_copies_are_linked_without_their_full_distance(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_is_within", never_computed("boolean"))
+    # The stammered lines are made up for the test.
+    words = "re ntwh oure esble hetion {} hely onates"
+    lines = [
+        " ".join(word for word in words.format(changed).split() for _ in range(300))
+        for changed in ("th", "thmaoa")
+    ]
+    found = duplicate_lines(documents(spark, enumerate(lines)))
+    assert sorted_rows(found, "doc_id", "kept_doc_id") == [(1, 0)]
+
+
+def test_the_middles_of_two_lines_tell_their_exact_distance(spark):
+    # The lines and their typos are made up for the test.
+    chance, pairs = random.Random(7), [("la la", "la la"), ("la la", "la la la"), ("a", "🙂")]
+    for seed in range(150):
+        line = " ".join([prose(seed, seed % 7 + 1, "abé岚🙂")] * (seed % 3 + 1))
+        weights = [seed + 1, 1, 1, 1]
+        typed = "".join(chance.choices([c, "", "b", c + "a"], weights)[0] for c in line)
+        pairs.append((line, typed))
+    rows = [(*pair, edit_distance(*pair) - less, not less) for pair in pairs for less in (0, 1)]
+    cases = literal_rows(spark, rows, "one string, other string, edits int, close boolean")
+    cases = cases.where("edits >= 0")
+    within = fuzzy_lines._middles_are_within(cases.one, cases.other, cases.edits)
+    assert all(close == found for close, found in cases.select("close", within).collect())
+
+
 def test_texts_lose_their_copies_and_nothing_else(spark):
     own, long = prose("own", 20), dict(ODD_ROWS)[905]
     given_and_left = {
