@@ -14,9 +14,11 @@ from gantryflow.operators.tracks import car_tracks
 from gantryflow.session import run_together
 
 
-def timed_tracks(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def timed_tracks(
+    passages: DataFrame, by: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """Each car's whole track as ``station=time|...``, with times as the cameras wrote them."""
-    tracks = car_tracks(passages, by, keep=["action_time"])
+    tracks = car_tracks(passages, by, keep=["action_time"], row_count=row_count)
     entries = repeated(packed.entry("monitor_id", "action_time"), F.col("copies"), "|")
     summaries = tracks.summarise(
         track=tracks.joined(entries, "|"),
@@ -54,7 +56,7 @@ def _last_visits(passages: DataFrame) -> DataFrame:
 def store_tracks(run: TaskRun) -> DataFrame:
     """Store car_tracks, stamped with the run date, and the tasks' part of the slot table."""
     passages = run.passages()
-    stamped = timed_tracks(passages, ["task_id"]).withColumn(
+    stamped = timed_tracks(passages, ["task_id"], run.row_count).withColumn(
         "track_date", F.lit(run.run_date.isoformat())
     )
     tracks, _ = run_together(

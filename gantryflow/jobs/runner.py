@@ -1,11 +1,14 @@
 """Working through the open task requests, with a ledger that lets a stopped run resume."""
 
 import logging
+from collections import Counter
 from collections.abc import Mapping
 from functools import partial
 from itertools import batched
 from threading import Lock
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,12 +70,13 @@ def run_open_tasks(
 
     refused = unfinished.where(F.col("outcome").isNotNull()).withColumn("input_rows", F.lit(None))
     ledger.write(refused.withColumnsRenamed({"startDate": "start_date", "endDate": "end_date"}))
+    input_rows = _count_together(spark, data_dir, out_dir, accepted)
     one_writer = Lock()
 
     def work_off(job: TaskJob) -> None:
         own = fetch_tasks(accepted.where(F.col("task_type") == job.task_type))
         for tasks in batched(own, TASKS_PER_RUN):
-            run = TaskRun(spark, data_dir, out_dir, tasks)
+            run = TaskRun(spark, data_dir, out_dir, tasks, input_rows=input_rows)
             job.run(run)
             entries = _done_entries(run)
             with one_writer:
@@ -83,10 +87,34 @@ def run_open_tasks(
     return ledger.read()
 
 
-def _done_entries(run: TaskRun) -> DataFrame:
+def _count_passages(run: TaskRun) -> dict[int, int]:
     counts = dict(run.passages().groupBy("task_id").count().collect())
+    return {task.task_id: counts.get(task.task_id, 0) for task in run.tasks}
+
+
+def _count_together(
+    spark: SparkSession, data_dir: str, out_dir: str, requests: DataFrame
+) -> dict[int, int]:
+    """Each task's number of passages, from scans that tasks of all types share.
+
+    Tasks that share an id, or whose scan fails, are left out, and their own run counts them. So an
+    unreadable day stops only the jobs that need it.
+    """
+    counts, uses = {}, Counter()
+    for tasks in batched(fetch_tasks(requests), TASKS_PER_RUN):
+        ids = [task.task_id for task in tasks]
+        uses.update(ids)
+        try:
+            counts |= _count_passages(TaskRun(spark, data_dir, out_dir, tasks))
+        except (Py4JJavaError, PySparkException):
+            log.warning("could not count the passages of tasks %s together", ids, exc_info=True)
+    return {task_id: count for task_id, count in counts.items() if uses[task_id] == 1}
+
+
+def _done_entries(run: TaskRun) -> DataFrame:
+    counts = _count_passages(run) if run.row_count is None else run.input_rows
     entries = [
-        (task.task_id, task.task_type, *task.dates, "done", counts.get(task.task_id, 0), None)
+        (task.task_id, task.task_type, *task.dates, "done", counts[task.task_id], None)
         for task in run.tasks
     ]
     return literal_rows(run.spark, entries, _LEDGER_SCHEMA)

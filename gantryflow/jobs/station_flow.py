@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from gantryflow.jobs.task_job import TaskJob, TaskRun
 from gantryflow.operators.ranking import top_rows
 from gantryflow.plans.health import health_totals, station_health
-from gantryflow.plans.stations import DETAIL_COLUMNS, fastest_passages
+from gantryflow.plans.stations import (
+    DETAIL_COLUMNS,
+    count_speed_bands,
+    counted_passages,
+    fastest_passages,
+    fastest_stations,
+)
 from gantryflow.session import run_together
 from gantryflow.sources.frames import literal_rows
-from gantryflow.sources.scratch import materialize
+from gantryflow.sources.scratch import materialize, materialize_together
 from gantryflow.sources.tasks import for_each_task, number_of_task
 
 
@@ -36,10 +42,18 @@ def _ranking(run: TaskRun, health: DataFrame) -> DataFrame:
 
 
 def store_station_flow(run: TaskRun) -> DataFrame:
-    """Store station_health, top_stations, top_station_passages and fastest_passages."""
+    """Store station_health, top_stations, top_station_passages and fastest_passages.
+
+    One count by camera and speed band gives the health and both rankings of stations.
+    """
     passages = run.passages()
     registry = for_each_task(run.read("camera_registry"), run.tasks)
-    health = materialize(station_health(passages, registry, ["task_id"]))
+    cameras = materialize(count_speed_bands(passages, ["task_id", "camera_id"]))
+    health, fastest = materialize_together(
+        station_health(cameras, registry, ["task_id"], counted_passages()),
+        fastest_stations(cameras, ["task_id"]),
+    )
+    at_top_speed = fastest_passages(passages, ["task_id"], chosen=fastest)
 
     def store_busiest() -> DataFrame:
         ranking = run.store("top_stations", _ranking(run, health))
@@ -51,7 +65,7 @@ def store_station_flow(run: TaskRun) -> DataFrame:
         run.spark,
         store_busiest,
         lambda: run.store("station_health", _totals(run, health)),
-        lambda: run.store("fastest_passages", fastest_passages(passages, ["task_id"])),
+        lambda: run.store("fastest_passages", at_top_speed),
     )
     return ranking
 

@@ -1,6 +1,6 @@
 """What the five task jobs share: how they are started and where their results go."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -15,13 +15,23 @@ from gantryflow.sources.tasks import Task, passages_of_tasks, require_task, vali
 
 @dataclass(frozen=True)
 class TaskRun:
-    """One run of a job for some tasks of its type, which share the scans of the input."""
+    """One run of a job for some tasks of its type, which share the scans of the input.
+
+    ``input_rows`` has the number of passages of each task id for which they are counted already.
+    """
 
     spark: SparkSession
     data_dir: str
     out_dir: str
     tasks: Sequence[Task]
     run_date: date = field(default_factory=date.today)
+    input_rows: Mapping[int, int] = field(default_factory=dict)
+
+    @property
+    def row_count(self) -> int | None:
+        """How many rows ``passages`` gives, or None if that is not known."""
+        counts = [self.input_rows.get(task.task_id) for task in self.tasks]
+        return None if None in counts else sum(counts)
 
     @property
     def partitions(self) -> list[str]:

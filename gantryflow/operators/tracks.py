@@ -12,13 +12,19 @@ from gantryflow.operators.timelines import Fold, Timelines, find_hot_keys, opens
 TRIP_PAUSE_SECONDS = 1800
 
 
-def car_tracks(passages: DataFrame, by: Sequence[str] = (), keep: Sequence[str] = ()) -> Timelines:
+def car_tracks(
+    passages: DataFrame,
+    by: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    row_count: int | None = None,
+) -> Timelines:
     """Each car's sightings by time, then station.
 
     ``by`` names columns that give a car separate tracks, such as ``task_id``; ``keep`` names
-    further columns to carry along, which also break remaining ties.
+    further columns to carry along, which also break remaining ties. The passages' ``row_count``,
+    if it is known, saves a scan.
     """
-    hot, tasks = find_hot_keys(passages, "car"), tasks_for(passages)
+    hot, tasks = find_hot_keys(passages, "car"), tasks_for(passages, row_count)
     return Timelines.of(sightings(passages), ("car", *by), ("monitor_id", *keep), hot, tasks=tasks)
 
 

@@ -20,26 +20,28 @@ def registered_cameras(registry: DataFrame) -> DataFrame:
     return registry.where(present(*CAMERA))
 
 
-def camera_counts(passages: DataFrame, registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def camera_counts(
+    passages: DataFrame, registry: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
     """``registry_rows`` and ``passage_count`` per station and camera.
 
-    Counting a union instead of joining shrinks a busy station before anything is shuffled.
+    A row of ``passages`` stands for ``weight`` of them. Counting a union instead of joining
+    shrinks a busy station before anything is shuffled.
     """
     keys = [*by, *CAMERA]
-    seen = passages.where(present("monitor_id")).select(*keys, F.lit(False).alias("listed"))
+    seen = passages.where(present("monitor_id")).select(*keys, F.lit(weight).alias("weight"))
     listed = registered_cameras(registry).select(*keys, F.lit(True).alias("listed"))
     return (
-        seen.unionByName(listed)
+        seen.unionByName(listed, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(
-            F.count_if("listed").alias("registry_rows"),
-            F.count_if(~F.col("listed")).alias("passage_count"),
-        )
+        .agg(F.count("listed").alias("registry_rows"), total("weight").alias("passage_count"))
     )
 
 
-def station_health(passages: DataFrame, registry: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The state of every registered station.
+def station_health(
+    passages: DataFrame, registry: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
+    """The state of every registered station; ``weight`` is as in ``camera_counts``.
 
     A station is ``silent`` without passages, ``normal`` if as many cameras reported as are
     registered, and ``abnormal`` otherwise. Only the numbers are compared, so a camera that was
@@ -48,7 +50,7 @@ def station_health(passages: DataFrame, registry: DataFrame, by: Sequence[str] =
     reported = F.col("passage_count") > 0
     unseen = F.when(~reported, F.array_repeat("camera_id", F.col("registry_rows").cast("int")))
     stations = (
-        camera_counts(passages, registry, by)
+        camera_counts(passages, registry, by, weight)
         .groupBy(*by, "monitor_id")
         .agg(
             F.sum("registry_rows").alias("registered_count"),

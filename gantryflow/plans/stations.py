@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
@@ -79,6 +79,11 @@ def count_speed_bands(passages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def counted_passages() -> Column:
+    """How many passages a row of ``count_speed_bands`` stands for."""
+    return sum(map(F.col, _BAND_COUNTS), F.col("other_count"))
+
+
 def _fastest_first() -> list:
     return [*(F.desc(name) for name in reversed(_BAND_COUNTS)), "monitor_id"]
 
@@ -89,15 +94,33 @@ def rank_by_speed(passages: DataFrame) -> DataFrame:
     return ranked.select("monitor_id", F.col("place").cast("int"), *_BAND_COUNTS, "other_count")
 
 
+def fastest_stations(bands: DataFrame, by: Sequence[str] = (), stations: int = 5) -> DataFrame:
+    """The stations where cars most often pass fast, with their ``station_place``.
+
+    ``bands`` comes from ``count_speed_bands`` and may be divided further, such as by camera.
+    """
+    station = [*by, "monitor_id"]
+    totals = bands.groupBy(*station).agg(*(F.sum(name).alias(name) for name in _BAND_COUNTS))
+    chosen = top_rows(totals, by, _fastest_first(), stations, "station_place")
+    return chosen.select(*station, "station_place")
+
+
 def fastest_passages(
-    passages: DataFrame, by: Sequence[str] = (), stations: int = 5, per_station: int = 10
+    passages: DataFrame,
+    by: Sequence[str] = (),
+    stations: int = 5,
+    per_station: int = 10,
+    chosen: DataFrame | None = None,
 ) -> DataFrame:
-    """The fastest passages at each of the stations where cars most often pass fast."""
+    """The fastest passages at each of the stations where cars most often pass fast.
+
+    A caller that has the ``fastest_stations`` already gives them as ``chosen``, which saves a scan.
+    """
     station = [*by, "monitor_id"]
     details = ["action_date", "camera_id", "car", "action_time", "road_id"]
-    bands = count_speed_bands(passages, by)
-    chosen = top_rows(bands, by, _fastest_first(), stations, "station_place")
-    at_chosen = passages.join(F.broadcast(chosen.select(*station, "station_place")), station)
+    if chosen is None:
+        chosen = fastest_stations(count_speed_bands(passages, by), by, stations)
+    at_chosen = passages.join(F.broadcast(chosen), station)
     candidates = with_speed(at_chosen).where(F.col("speed").isNotNull())
     fastest = top_rows(candidates, station, [F.desc("speed"), *details], per_station)
     return fastest.select(*station, "place", "station_place", "speed", *details)

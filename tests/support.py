@@ -9,7 +9,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gantryflow.plain_sql import statement
 from gantryflow.sources.frames import literal_rows
@@ -68,6 +70,13 @@ def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFram
     return literal_rows(spark, rows, SCHEMAS[table])
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    is_read = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(is_read()), reads
+
+
 def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Write rows of an input table as one Parquet file, which appears complete or not at all."""
     columns = [column.split() for column in SCHEMAS[table].split(", ")]

@@ -9,6 +9,7 @@ import pytest
 from gantryflow import cli
 from gantryflow.jobs import runner
 from gantryflow.jobs.car_tracking import CAR_TRACKING
+from gantryflow.jobs.publishing import task_results_publish
 from gantryflow.jobs.road_reports import ROUTE_CONVERSION
 from gantryflow.jobs.slots import SlotTable
 from gantryflow.jobs.station_flow import STATION_FLOW
@@ -16,6 +17,7 @@ from gantryflow.jobs.task_job import TaskJob
 from gantryflow.sources.tasks import Task, TaskError, passages_of_tasks, valid_tasks
 from tests.support import (
     assert_matches_sql,
+    counting_reads,
     frame,
     passage,
     rows_of,
@@ -133,6 +135,84 @@ def test_a_resumed_run_redoes_only_unfinished_tasks(spark, odd_dir, out_dir):
     assert set(roads.values()) == {1}
 
 
+def test_published_tasks_share_their_scans_of_the_passages(spark, tmp_path, out_dir, configure):
+    rows = [passage(car, station, 60 * n) for car in "AB" for n, station in enumerate("123")]
+    passages, reads = counting_reads(frame(spark, "passages", rows))
+    passages.createOrReplaceTempView("counted_passages")
+    configure("table.passages", "catalog:counted_passages")
+    tasks = [
+        task(1, "station_flow", topNum="1"),
+        task(2, "car_sampling", extractNum="9"),
+        task(3, "car_tracking"),
+    ]
+    data_dir = write_tables(tmp_path / "data", camera_registry=[("1", "11")], job_tasks=tasks)
+    assert task_results_publish(spark, data_dir, out_dir).count() == 9
+    # One scan for the ledger, two for sampling, and three each for flow and tracking.
+    assert reads.value == 9 * len(rows)
+
+
+def test_station_flow_counts_odd_rows_like_the_single_reports(spark, tmp_path, out_dir):
+    # The malformed speeds are made up for the test.
+    speeds = [None, "", "N/A", "-1", "0", "59", "60", "90", "+120", "99999999999"]
+    stations = [None, "", *"1234567"]
+    rows = [
+        passage(car, station, speed=speed, camera_id=camera)
+        for n, station in enumerate(stations)
+        for speed in speeds[: n + 2]
+        for car, camera in [("A", "a"), ("A", "a"), (None, None), ("", "")]
+    ]
+    rows += [passage("B", "1", speed="x")] * 40
+    registry = [("1", "a"), ("1", "a"), ("1", "b"), ("2", "a"), ("3", None), (None, "a")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        passages=rows,
+        camera_registry=[*registry, ("7", "a"), ("8", "a")],
+        job_tasks=[task(1, "station_flow", topNum="2")],
+    )
+    ranking = STATION_FLOW.run_task(spark, data_dir, out_dir, 1)
+    assert sorted_rows(ranking, "place", "monitor_id", "car_count") == [(1, "1", 56), (2, "7", 40)]
+
+    def stored(name: str):
+        return spark.read.parquet(f"{out_dir}/{name}/task_id=1")
+
+    assert_matches_sql(stored("station_health"), "station_health_totals", data_dir)
+    assert_matches_sql(stored("fastest_passages"), "fastest_ten_passages", data_dir)
+    at_busiest = Counter(row[:7] for row in rows if row[1] in ("1", "7"))
+    assert rows_of(stored("top_station_passages")) == at_busiest
+
+
+IDLE_JOBS = {name: TaskJob(name, lambda run: None) for name in ("car_tracking", "area_top_roads")}
+
+
+def test_the_ledger_counts_odd_rows_empty_ranges_and_a_reused_id(spark, tmp_path, out_dir):
+    rows = [passage(None, None), passage(None, None), passage("A", "1", action_date=None)]
+    tasks = [
+        task(1, "car_tracking"),
+        task(2, "car_tracking", endDate="2023-01-01"),
+        task(3, "area_top_roads"),
+    ]
+    reused = [task(4, "car_tracking"), task(4, "area_top_roads")]
+    for name, requests in [("first", tasks), ("then", reused)]:
+        data_dir = write_tables(tmp_path / name, passages=rows, job_tasks=requests)
+        ledger = runner.run_open_tasks(spark, data_dir, out_dir, IDLE_JOBS)
+    assert sorted_rows(ledger, "task_id", "input_rows") == [(1, 2), (2, 0), (3, 2), (4, 2)]
+
+
+def test_an_unreadable_day_stops_only_the_job_that_needs_it(spark, tmp_path, out_dir, configure):
+    days = tmp_path / "days"
+    rows = frame(spark, "passages", [passage("A", "1"), passage("A", "1", 86_400)])
+    rows.write.partitionBy("action_date").parquet(str(days))
+    # The damaged file is made up for the test.
+    (days / "action_date=2024-02-21" / "damaged.parquet").write_text("no Parquet file")
+    configure("table.passages", days)
+    tasks = [task(1, "car_tracking", endDate="2024-02-20"), task(2, "area_top_roads")]
+    data_dir = write_tables(tmp_path / "data", job_tasks=tasks)
+    with pytest.raises(Exception, match="damaged.parquet"):
+        runner.run_open_tasks(spark, data_dir, out_dir, IDLE_JOBS)
+    ledger = spark.read.parquet(f"{out_dir}/task_ledger")
+    assert sorted_rows(ledger, "task_id", "outcome", "input_rows") == [(1, "done", 1)]
+
+
 def test_any_number_of_requests_is_fetched_page_by_page(spark):
     requests = frame(spark, "job_tasks", [task(n, "car_tracking") for n in range(10_001)])
     assert [found.task_id for found in valid_tasks(requests, "car_tracking")] == list(range(10_001))
