following_suspects: stop rescanning the stays to count and look them up

Symptom: Finding pairs parsed the passages twice and scanned the whole table of stays ten times.
Evidence: Three of these passes only counted rows to size a shuffle. Four more read all 4.9 million stays to get the same 0.5 million at the crowded station.
Fix: The shuffles are sized once, from a count of the passages that reads no column, and the stays at crowded stations are picked out once for the lookup.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1492 -> 1524 s, shuffle 6.81 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 6.95 -> 4.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 347 -> 347 MB; at 6 GB of input CPU 7610 -> 6950 s, shuffle 50.48 -> 49.66 GB, spill 0.00 -> 0.00 GB, read 48.76 -> 29.26 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 515 -> 615 MB; with hot keys, at 1 GB of input CPU 2306 -> 1945 s, shuffle 15.33 -> 15.33 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 5.14 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 533 -> 499 MB.

@@ -62,11 +62,14 @@ def pair_up(probes: DataFrame, targets: DataFrame, key: str, member: str) -> Dat
     return probes.join(targets, [key, "block"]).drop("block")
 
 
-def pair_in_time(rows: DataFrame, group: str, time: str, reach: int) -> DataFrame:
+def pair_in_time(
+    rows: DataFrame, group: str, time: str, reach: int, tasks: int | None = None
+) -> DataFrame:
     """All rows ``a`` and ``b`` of one ``group``, as structs, with b from 0 to ``reach`` after a.
 
     Rows are shuffled once, by period of time; those near its end also visit the next period. A
     window then finds each row's forerunners. Only crowded periods are joined, in many tasks.
+    The rows are counted to size the shuffle, unless its number of ``tasks`` is given.
     """
     width, row = REACHES_PER_PERIOD * reach, F.struct(*rows.columns)
     periods = F.array(clock.floor_to(time, width), clock.floor_to(F.col(time) + reach, width))
@@ -78,7 +81,7 @@ def pair_in_time(rows: DataFrame, group: str, time: str, reach: int) -> DataFram
     within_reach = Window.partitionBy("period", group).orderBy(time).rangeBetween(-reach, 0)
     pairs = (
         apart_from(dealt, crowded)
-        .repartition(tasks_for(rows), "period", group)
+        .repartition(tasks or tasks_for(rows), "period", group)
         .withColumn("forerunners", F.collect_list(row).over(within_reach))
         .where(at_home)
         .select(F.explode("forerunners").alias("a"), row.alias("b"))

@@ -34,19 +34,26 @@ class Meetings:
 
     stays: DataFrame
     gap: int
+    tasks: int
 
     @classmethod
-    def of(cls, sightings: DataFrame, gap: int = MEETING_SECONDS) -> "Meetings":
-        """Prepare the meetings among these sightings."""
+    def of(
+        cls, sightings: DataFrame, gap: int = MEETING_SECONDS, tasks: int | None = None
+    ) -> "Meetings":
+        """Prepare the meetings among these sightings.
+
+        The large shuffles get this many ``tasks``; without it, the sightings are counted first.
+        """
+        tasks = tasks or tasks_for(sightings)
         cell = clock.floor_to("second", gap).alias("cell")
         stay = ("car", "monitor_id", "cell")
         stays = (
             sightings.select("car", "monitor_id", cell, "second")
-            .repartition(tasks_for(sightings), *stay)
+            .repartition(tasks, *stay)
             .groupBy(*stay)
             .agg(F.min("second").alias("first"), F.max("second").alias("last"))
         )
-        return cls(materialize(stays), gap)
+        return cls(materialize(stays), gap, tasks)
 
     def cell_of(self, second: ColumnOrName) -> Column:
         """The time cell of a reading."""
@@ -60,15 +67,14 @@ class Meetings:
         crowded = self.crowded_stations(min_stations - 1)
         is_crowded = F.col("monitor_id").isin(crowded)
         found = self._propose(self.of_roaming_cars(min_stations).where(~is_crowded), involving)
-        tasks = tasks_for(self.stays)
-        pairs = _with_stations(found, min_stations - len(crowded), tasks)
+        pairs = _with_stations(found, min_stations - len(crowded), self.tasks)
         if not crowded:
             return pairs
         candidates = materialize(pairs)
         places = candidates.select(*_PAIR, F.explode(F.lit(crowded)).alias("monitor_id"))
-        confirmed = self._look_up(places, self.stays.where(is_crowded))
+        confirmed = self._look_up(places, materialize(self.stays.where(is_crowded)))
         everywhere = _places_of(candidates).union(confirmed.select(*places.columns))
-        return _with_stations(everywhere, min_stations, tasks)
+        return _with_stations(everywhere, min_stations, self.tasks)
 
     def of_roaming_cars(self, min_stations: int) -> DataFrame:
         """The stays without those of nearly all cars that are seen at fewer stations."""
@@ -101,7 +107,7 @@ class Meetings:
     def _propose(self, stays: DataFrame, involving: DataFrame | None) -> DataFrame:
         """The pair and station of every meeting in these stays."""
         if involving is None:
-            near = pair_in_time(stays, "monitor_id", "cell", self.gap).selectExpr(
+            near = pair_in_time(stays, "monitor_id", "cell", self.gap, self.tasks).selectExpr(
                 "a.monitor_id",
                 *(f"{side}.car AS {side}" for side in "ab"),
                 *(f"{side}.{end} AS {side}_{end}" for side in "ab" for end in ("first", "last")),
@@ -118,7 +124,10 @@ class Meetings:
         )
 
     def _look_up(self, places: DataFrame, stays: DataFrame) -> DataFrame:
-        """The stays in which each pair meets at the station named with it."""
+        """The stays in which each pair meets at the station named with it.
+
+        ``stays`` is read four times, so it should be a stored table of just the stays in question.
+        """
         weights = stays.groupBy("car", "monitor_id").count()
         for car in _PAIR:
             places = places.join(

@@ -43,7 +43,8 @@ def list_slot_cars(passages: DataFrame) -> DataFrame:
 
 def find_following_pairs(passages: DataFrame, min_stations: int = 3) -> DataFrame:
     """The pairs of cars that pass several stations within five minutes of each other."""
-    return Meetings.of(sightings(passages)).pairs(min_stations).select(
+    meetings = Meetings.of(sightings(passages), tasks=tasks_for(passages))
+    return meetings.pairs(min_stations).select(
         "car_a",
         "car_b",
         F.size("stations").cast("long").alias("shared_stations"),
