watchlist_followers: search only the traffic behind wanted cars

Symptom: Ranking the followers of a few wanted cars read 75.2 million rows from 5.1 million passages.
Evidence: Stays were built for all traffic, 4.9 million of them, and scanned in every later step, though only 0.86 million lie near a wanted car. Pairs were also looked up twice at the crowded stations.
Fix: The wanted cars' sightings are found first, and stays are built only at their stations, in the same or the next five-minute cell. Crowded stations are left to the lookup that counts the followed sightings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1542 -> 660 s, shuffle 7.31 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 2.01 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 347 -> 242 MB; at 6 GB of input CPU 7149 -> 2866 s, shuffle 54.87 -> 16.24 GB, spill 0.00 -> 0.00 GB, read 62.33 -> 14.80 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 646 -> 432 MB; with hot keys, at 1 GB of input CPU 1853 -> 944 s, shuffle 9.66 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 9.64 -> 2.51 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 317 -> 348 MB.

@@ -59,10 +59,14 @@ class Meetings:
         """The time cell of a reading."""
         return clock.floor_to(second, self.gap).alias("cell")
 
-    def pairs(self, min_stations: int, involving: DataFrame | None = None) -> DataFrame:
+    def pairs(
+        self, min_stations: int, involving: DataFrame | None = None, confirm: bool = True
+    ) -> DataFrame:
         """The pairs ``car_a`` < ``car_b`` that meet at enough stations, with these ``stations``.
 
-        ``involving`` limits them to the pairs with at least one of its cars.
+        ``involving`` limits them to the pairs with at least one of its cars. Without ``confirm``,
+        every pair is taken to meet at the crowded stations. That gives some pairs and stations too
+        many, and suits ``stays_of``, which looks them all up anyway.
         """
         crowded = self.crowded_stations(min_stations - 1)
         is_crowded = F.col("monitor_id").isin(crowded)
@@ -70,6 +74,8 @@ class Meetings:
         pairs = _with_stations(found, min_stations - len(crowded), self.tasks)
         if not crowded:
             return pairs
+        if not confirm:
+            return pairs.withColumn("stations", F.sort_array(F.concat("stations", F.lit(crowded))))
         candidates = materialize(pairs)
         places = candidates.select(*_PAIR, F.explode(F.lit(crowded)).alias("monitor_id"))
         confirmed = self._look_up(places, materialize(self.stays.where(is_crowded)))

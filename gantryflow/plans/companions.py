@@ -52,6 +52,16 @@ def find_following_pairs(passages: DataFrame, min_stations: int = 3) -> DataFram
     )
 
 
+def _in_wake_of(seen: DataFrame, everyone: DataFrame) -> DataFrame:
+    """The sightings at the station of one in ``seen``, in its time cell or the next.
+
+    A few others slip through, as in ``narrowed_to``.
+    """
+    cell = clock.floor_to("second", MEETING_SECONDS)
+    wake = seen.select("monitor_id", F.explode(F.array(cell, cell + MEETING_SECONDS)).alias("cell"))
+    return narrowed_to(everyone.withColumn("cell", cell), wake).drop("cell")
+
+
 def _followed_seconds(meetings: Meetings, pairs: DataFrame, listed: DataFrame) -> DataFrame:
     """Per listed ``car``, follower, station and time cell, which seconds of it are followed.
 
@@ -88,20 +98,18 @@ def rank_followers(
 ) -> DataFrame:
     """For each wanted car, the cars that most often pass a station within five minutes after it.
 
-    Whoever follows a car also meets it, so sightings are only counted for pairs that meet often
-    enough.
+    Only sightings in the wake of a wanted car take part. Whoever follows a car also meets it there,
+    so sightings are only counted for pairs that may meet often enough.
     """
     listed = materialize(current_plates(watchlist).toDF("car"))
-    meetings = Meetings.of(sightings(passages))
-    pairs = materialize(meetings.pairs(min_stations, listed))
-    seen = (
-        sightings(narrowed_to(passages, listed))
-        .select("car", "monitor_id", "second", meetings.cell_of("second"))
-        .distinct()
+    seen = materialize(
+        sightings(narrowed_to(passages, listed)).select("car", "monitor_id", "second").distinct()
     )
+    meetings = Meetings.of(_in_wake_of(seen, sightings(passages)), tasks=tasks_for(passages))
+    pairs = materialize(meetings.pairs(min_stations, listed, confirm=False))
     counts = (
         _followed_seconds(meetings, pairs, listed)
-        .join(seen, ["cell", "car", "monitor_id"])
+        .join(seen.select("*", meetings.cell_of("second")), ["cell", "car", "monitor_id"])
         .where((F.col("second") < F.col("before")) | (F.col("second") >= F.col("from")))
         .groupBy(F.col("car").alias("listed_car"), "follower")
         .agg(

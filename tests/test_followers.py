@@ -1,15 +1,24 @@
 """How much the searches for followers read, and what they make of odd rows."""
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from gantryflow.operators.meetings import Meetings
 from gantryflow.operators.readings import sightings
-from gantryflow.plans.companions import find_following_pairs
-from tests.support import counting_reads, frame, passage, sorted_rows
+from gantryflow.plans.companions import find_following_pairs, rank_followers, watchlist_followers
+from tests.support import (
+    assert_matches_sql,
+    at,
+    counting_reads,
+    frame,
+    passage,
+    sorted_rows,
+    write_tables,
+)
 
-CROWD = [passage(f"car{n}", "bridge", n) for n in range(60)]
+CROWD = [passage(f"car{n}", "bridge", 7200 + n) for n in range(60)]
 
 
 def drive(car: str | None, start: int, stations=("a", "b", "bridge"), **others) -> list[tuple]:
@@ -50,3 +59,46 @@ def test_following_pairs_ignore_repeated_and_unusable_rows(spark, crowd):
 
 def test_no_passages_give_no_pairs(spark):
     assert find_following_pairs(frame(spark, "passages", [])).isEmpty()
+
+
+def followers_of(spark, rows: list[tuple], *plates: str | None) -> list[tuple]:
+    """The ranked followers of these plates."""
+    watchlist = frame(spark, "watchlist", [(at(0), plate) for plate in plates])
+    return sorted_rows(rank_followers(frame(spark, "passages", rows), watchlist))
+
+
+def test_followers_are_looked_up_once_and_only_behind_wanted_cars(spark, monkeypatch):
+    stays_at_lookups, look_up = [], Meetings._look_up
+
+    def recording(meetings, *tables):
+        stays_at_lookups.append(meetings.stays.count())
+        return look_up(meetings, *tables)
+
+    monkeypatch.setattr(Meetings, "_look_up", recording)
+    near = [*CROWD, *drive("wanted", 0), *drive("behind", 10)]
+    rows = [*near, *drive("earlier", -600), *drive("later", 900), *drive("elsewhere", 10, "xyz")]
+    assert followers_of(spark, rows, "wanted") == [("wanted", 1, "behind", 3, 3)]
+    assert stays_at_lookups == [len(near)]
+
+
+@pytest.mark.parametrize("crowd", [[], CROWD])
+def test_followers_ignore_repeated_and_unusable_rows(spark, crowd):
+    found = followers_of(spark, ODD_ROWS + crowd, "lead", "lead", "near", "", None)
+    assert found == [("lead", 1, "near", 3, 3)]
+
+
+@pytest.mark.parametrize(("rows", "plates"), [([], ["lead"]), (ODD_ROWS, [])])
+def test_an_empty_table_gives_no_followers(spark, rows, plates):
+    assert followers_of(spark, rows, *plates) == []
+
+
+def test_followers_at_the_edges_of_time_cells_match_the_sql(spark, tmp_path):
+    chance = random.Random(3)
+    seconds = [300 * cell + edge for cell in range(12) for edge in (-1, 0, 1)]
+    stations = [*"abcde", *["bridge", "tunnel"] * 5]
+    rows = [
+        passage(f"car{n % 30}", chance.choice(stations), chance.choice(seconds)) for n in range(600)
+    ]
+    watchlist = [(at(0), f"car{n}") for n in range(3)]
+    data_dir = write_tables(tmp_path, passages=rows, watchlist=watchlist)
+    assert assert_matches_sql(watchlist_followers(spark, data_dir), "watchlist_followers", data_dir)
